@@ -1,0 +1,70 @@
+"""Small bookkeeping operations on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through Hadoop with the session's own credentials and settings."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = uri
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def qualified(self) -> str:
+        """The location with its scheme, as tools other than Hadoop need it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def children(self) -> list[Location]:
+        """What the folder directly holds; nothing if it is missing."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return [self / entry.getPath().getName() for entry in entries]
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a new small file, which appears whole or not at all."""
+        draft = self._path.suffix(".draft")
+        stream = self._fs.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._path):
+            raise OSError(f"could not create {self.uri}")
+
+
+class WorkFolder(Location):
+    """A uniquely named folder made by this run. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -1,0 +1,65 @@
+"""Scratch space in the cluster's shared checkpoint folder.
+
+Results that are costly and used more than once are written there as Parquet. Unlike a cache, such
+a table outlives the loss of any executor, cuts the lineage, and tells the planner its true size.
+"""
+
+import logging
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sheetmill.sinks.location import WorkFolder
+
+log = logging.getLogger(__name__)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmill-"))
+    return context.getCheckpointDir()
+
+
+def output_dir(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a job's output, or else a new one in the scratch space."""
+    if chosen:
+        return chosen.rstrip("/")
+    folder = WorkFolder(spark, scratch_root(spark), purpose).uri
+    log.info("no output folder given; writing to %s", folder)
+    return folder
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and return them as read from it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table that lasts until the application ends."""
+    folder = _stage_folder(rows.sparkSession)
+    table = written(rows, folder.uri)
+    folder.remove_at_exit()
+    return table
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for a table that is needed only within the block."""
+    folder = _stage_folder(rows.sparkSession)
+    try:
+        yield written(rows, folder.uri)
+    finally:
+        folder.remove()
+
+
+def _stage_folder(spark: SparkSession) -> WorkFolder:
+    return WorkFolder(spark, scratch_root(spark), "stage")
