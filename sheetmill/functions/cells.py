@@ -23,11 +23,6 @@ def text_at(col: Column | int) -> Column:
     return text_of(cell_at(col))
 
 
-def is_number(cell: Column) -> Column:
-    """Whether a cell is a number, or a text that is a plain decimal number."""
-    return (cell["kind"] == "number") | text_of(cell).rlike(_PLAIN_NUMBER)
-
-
 def figure_of(cell: Column) -> Column:
     """The exact figure in a number cell, or in a text cell that is a plain decimal number.
 

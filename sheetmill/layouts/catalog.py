@@ -149,7 +149,7 @@ INVESTMENT_BY_SECTOR = (
         start=FirstText(1),
         readings=_previous_and_this("investment_by_sector"),
         span=QUARTER,
-        end_at_last_number=True,
+        end_at_last_figure=True,
     ),
 )
 
@@ -163,7 +163,7 @@ UNEMPLOYMENT = tuple(
         start=start,
         readings=tuple(Reading(area, label_col + n) for n, area in enumerate(("overall", "urban", "rural"), start=1)),
         span=QUARTER,
-        end_at_last_number=True,
+        end_at_last_figure=True,
         label_col=label_col,
     )
     for name, periods, start, label_col in (
@@ -182,7 +182,7 @@ FARMING = (
         start=FirstText(1),
         readings=(Reading("area", value_col=2), Reading("yield", value_col=3), Reading("output", value_col=4)),
         span=QUARTER,
-        end_at_last_number=True,
+        end_at_last_figure=True,
     ),
     Layout(
         name="herds_and_forest",
@@ -192,6 +192,6 @@ FARMING = (
         start=FirstText(1),
         readings=_previous_and_this("output"),
         span=QUARTER,
-        end_at_last_number=True,
+        end_at_last_figure=True,
     ),
 )

@@ -122,8 +122,8 @@ class Layout:
     # Whether ``start`` only finds a heading, so that the table begins at the first label from there.
     skip_heading: bool = False
     footer_rows: int = 0
-    # Whether the table ends at the last row with a number, however many notes follow.
-    end_at_last_number: bool = False
+    # Whether the table ends at the last row with a figure, however many notes follow.
+    end_at_last_figure: bool = False
     label_col: int = 1
     # Where to take the label from when the same row has no text in ``label_col``.
     fallback_label_col: int | None = None
@@ -142,7 +142,7 @@ class Layout:
 
     def last_row(self) -> Column:
         """Probe for the row at which the table ends."""
-        return grid.last_number_row() if self.end_at_last_number else grid.last_row_above_footer(self.footer_rows)
+        return grid.last_figure_row() if self.end_at_last_figure else grid.last_row_above_footer(self.footer_rows)
 
     def covers_report(self) -> Column:
         """Whether the layout is the one to use for a row's report period."""

@@ -50,6 +50,7 @@ def figure_history(facts: DataFrame) -> DataFrame:
     The rows are first reduced to one statement per workbook, so a window holds only the editions of
     the two reports that print the figure.
     """
+    first_row_reported_first = F.col("row_pos") + F.when(F.col("vintage") == "reported", 0.0).otherwise(0.5)
     in_load_order = Window.partitionBy(*GDP_FIGURE).orderBy(*EDITION_ORDER)
     place = F.row_number().over(in_load_order)
     opens_version = (place == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_load_order))
@@ -58,7 +59,7 @@ def figure_history(facts: DataFrame) -> DataFrame:
         with_key(facts, "sector")
         .withColumn("quarter", F.coalesce("quarter", F.lit(0)))
         .groupBy(*GDP_FIGURE, *EDITION_ORDER)
-        .agg(F.min_by("value", "row_pos").alias("value"))
+        .agg(F.min_by("value", first_row_reported_first).alias("value"))
         .withColumn("opens_version", opens_version)
         .filter("opens_version")
         .select(*GDP_FIGURE, place.alias("version"), "value", "workbook_id", *validity)

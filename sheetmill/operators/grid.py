@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import is_number, text_at
+from sheetmill.functions.cells import figure_of, text_at
 from sheetmill.functions.text import Keywords, text_key
 from sheetmill.operators.relational import named
 
@@ -55,9 +55,9 @@ def last_row_above_footer(footer_rows: int) -> Column:
     return F.max("row_idx") - footer_rows
 
 
-def last_number_row() -> Column:
-    """Probe for the last row that holds a number, as such or written as text."""
-    return F.max(F.when(F.exists("cells", is_number), F.col("row_idx")))
+def last_figure_row() -> Column:
+    """Probe for the last row that holds a figure in any column."""
+    return F.max(F.when(F.exists("cells", lambda cell: figure_of(cell).isNotNull()), F.col("row_idx")))
 
 
 def last_text(col: int) -> Column:

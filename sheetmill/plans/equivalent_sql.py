@@ -1,14 +1,16 @@
 """The DuckDB statements that lie beside the jobs, which the tests compare the jobs with.
 
 ``NAME.sql`` states what the job or intermediate result of that name holds. A line ``-- uses: a, b``
-names the other statements that it reads like tables. Some read decoded HTML or workbooks, which SQL
-cannot produce; whoever runs them has to supply those as views.
+names the other statements that it reads like tables. Some read parsed HTML, which SQL cannot
+produce; whoever runs them has to supply that as views. ``key_of(column)`` is shorthand for
+the text key.
 """
 
 import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+_TEXT_KEY = r"lower(regexp_replace(strip_accents(translate(\1, 'đĐ', 'dd')), '[^A-Za-z]', '', 'g'))"
 
 
 def names() -> list[str]:
@@ -35,4 +37,4 @@ def _with_uses(name: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"key_of\(([^()]+)\)", _TEXT_KEY, _FILES[name].read_text(encoding="utf-8"))

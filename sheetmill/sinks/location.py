@@ -38,6 +38,9 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

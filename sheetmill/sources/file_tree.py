@@ -36,7 +36,9 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     The result lists the keys that are no possible file name, such as those that would lead out of
     the tree. Files are moved into place whole, so a repeated task does no harm.
     """
-    write = partial(_write, Location(files.sparkSession, root).qualified())
+    tree = Location(files.sparkSession, root)
+    (tree / _UNFINISHED).make_folder()
+    write = partial(_write, tree.qualified())
     return files.select(*FILE_KEY, "content").mapInArrow(write, "archive_id bigint, path string, detail string")
 
 
@@ -67,7 +69,6 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = fs.FileSystem.from_uri(root)
-    store.create_dir(f"{base}/{_UNFINISHED}")
     draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
     for batch in batches:
         for file in batch.to_pylist():
