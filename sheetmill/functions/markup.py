@@ -25,10 +25,12 @@ _TEXT = rf"(?:[^<]++|(?!{_MARKUP})<)++"
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
-# Entities that HTML also accepts without a semicolon. They are the common ones, and Spark searches
-# a map from its start, so they come first. Numbers 128 to 159 stand for Windows-1252 characters.
-_BARE_ENTITIES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+# Entities that HTML also accepts without a semicolon, like 'not', and those that begin alike, like 'notin;'.
+_BARE_ENTITIES = tuple(name for name in html5 if not name.endswith(";"))
+_LONGER_THAN_BARE = [name for name in html5 if name.startswith(_BARE_ENTITIES) and name.rstrip(";") not in html5]
+# Spark searches a map from its start, so the bare entities, which are the common ones, come first.
 _NAMED_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=lambda name: name.rstrip(";") not in html5)}
+# Numbers 128 to 159 stand for Windows-1252 characters.
 _C1_CONTROLS = "".join(map(chr, range(128, 160)))
 _WINDOWS_1252 = "".join(html.unescape(f"&#{ord(control)};") for control in _C1_CONTROLS)
 
@@ -49,7 +51,7 @@ def start_tag(name: str, *, having: str | None = None, lacking: str | None = Non
 
 def links(page: Column | str, *, lacking: str | None = None) -> Column:
     """The ``href`` of every ``a`` element that has one, in document order."""
-    anchors = _find_all(page, start_tag("a", having="href", lacking=lacking))
+    anchors = _find_all(page, start_tag("a", having="href", lacking=lacking), _up_to(f"<a{_NAME_END}"))
     values = F.transform(anchors, lambda tag: _attribute_value(tag, "href"))
     return F.transform(values, lambda value: decode_entities(value, in_attribute=True))
 
@@ -64,8 +66,11 @@ def element_texts(page: Column | str, name: str, **conditions: str) -> Column:
     def clean(piece: Column) -> Column:
         return F.btrim(decode_entities(piece), F.lit(_WHITE_SPACE))
 
-    elements = _find_all(page, start_tag(name, **conditions) + _up_to(_any_tag(name)))
-    return F.transform(elements, lambda element: F.array_join(F.transform(_find_all(element, _TEXT), clean), ""))
+    def text_in(element: Column) -> Column:
+        return F.array_join(F.transform(_find_all(element, _TEXT, f"(?:{_MARKUP})*+"), clean), "")
+
+    element = start_tag(name, **conditions) + _up_to(_any_tag(name))
+    return F.transform(_find_all(page, element, _up_to(f"<{name}{_NAME_END}")), text_in)
 
 
 def first_element(page: Column | str, name: str, **conditions: str) -> Column:
@@ -84,13 +89,13 @@ def first_element(page: Column | str, name: str, **conditions: str) -> Column:
 
     rest = F.regexp_extract(page, f"(?is)^{_up_to(start_tag(name, **conditions))}(.*)", 1)
     section = f"{_any_tag(name)}{_TAG_BODY}>?{_up_to(_any_tag(name))}"
-    return _evaluate_once(_find_all(rest, section), until_closed)
+    return _evaluate_once(_find_all(rest, section, ""), until_closed)
 
 
 def decode_entities(text: Column, *, in_attribute: bool = False) -> Column:
     """Replace named and numeric entities. In an attribute, '&copy=1' is a parameter, not an entity."""
-    bare = f"(?:{'|'.join(_BARE_ENTITIES)})" + ("(?![=A-Za-z0-9])" if in_attribute else "")
-    entity = f"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|{bare})"
+    bare = f"(?:{'|'.join(_BARE_ENTITIES)})" + ("(?:;|(?![=A-Za-z0-9]))" if in_attribute else ";?")
+    entity = f"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|{'|'.join(_LONGER_THAN_BARE)}|{bare}|[A-Za-z0-9]++;)"
     named = F.from_json(F.lit(json.dumps(_NAMED_ENTITIES)), F.lit("map<string,string>"))
 
     def decode(piece: Column) -> Column:
@@ -113,9 +118,9 @@ def _numbered_character(entity: Column) -> Column:
     return F.when(is_character, F.translate(character, _C1_CONTROLS, _WINDOWS_1252)).otherwise("�")
 
 
-def _find_all(page: Column | str, pattern: str) -> Column:
-    """All matches of ``pattern`` that start outside comments, scripts and tags."""
-    return F.array_remove(F.regexp_extract_all(page, F.lit(f"(?is)({pattern})|{_MARKUP}|[^<]++"), 1), "")
+def _find_all(page: Column | str, pattern: str, skipping: str) -> Column:
+    """All matches of ``pattern`` outside comments, scripts and tags. It is only tried where ``skipping`` ends."""
+    return F.array_remove(F.regexp_extract_all(page, F.lit(f"(?is){skipping}(?:({pattern})|{_MARKUP}|<)?"), 1), "")
 
 
 def _up_to(pattern: str) -> str:

@@ -41,9 +41,11 @@ def title_month(title: Column | str) -> Column:
 
     The greatest wins because longer tokens contain shorter ones: 'quý iii' also holds 'quý i'.
     """
-    lowered = F.lower(title)
-    head = F.left(lowered, F.length(lowered) - _YEAR_SUFFIX_LENGTH)
-    return F.greatest(*(F.when(head.rlike("|".join(tokens)), month) for month, tokens in MONTH_TOKENS.items()))
+
+    def is_named(month: int) -> Column:
+        return F.rlike(title, F.lit(f"(?isu)(?:{'|'.join(MONTH_TOKENS[month])}).{{{_YEAR_SUFFIX_LENGTH}}}"))
+
+    return F.coalesce(*(F.when(is_named(month), month) for month in reversed(MONTH_TOKENS)))
 
 
 def month_index(year: str = "year", month: str = "month") -> Column:

@@ -3,7 +3,6 @@
 import re
 import string
 import unicodedata
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -35,6 +34,12 @@ def has_key(text: Column | str) -> Column:
     return F.rlike(text, F.lit("[A-Za-z]")) | (text_key(text) != "")
 
 
+def key_equals(text: Column | str, key: str) -> Column:
+    """Whether a text has the given key. One plain letter that the key lacks settles that cheaply."""
+    other_letters = "".join(sorted(set(string.ascii_letters) - set(key + key.upper())))
+    return ~F.rlike(text, F.lit(f"[{other_letters}]")) & (text_key(text) == key)
+
+
 def key_words(text: Column | str) -> Column:
     """The keys of a text's words, as an array."""
     return F.regexp_extract_all(F.regexp_replace(_fold(text, True), r"\p{M}+", ""), F.lit("[a-z]+"), 0)
@@ -54,20 +59,18 @@ class Keywords:
     any_of: tuple[str, ...] = ()
     none_of: tuple[str, ...] = ()
 
-    @property
-    def pattern(self) -> str:
-        """The rule as one regular expression, so that a filter computes its costly key only once."""
+    def matches(self, text: Column | str, *, ignore_case: bool = False) -> Column:
+        """Whether the text meets the rule; null for a null text.
+
+        The rule is one regular expression, so that a filter computes a costly key only once.
+        """
         parts = [f"(?=.*{re.escape(word)})" for word in self.all_of]
         parts += [f"(?!.*{re.escape(word)})" for word in self.none_of]
         if self.any_of:
             parts.append(f"(?=.*(?:{'|'.join(map(re.escape, self.any_of))}))")
         if self.equals is not None:
             parts.append(rf"{re.escape(self.equals)}\z")
-        return "".join(parts)
-
-    def matches(self, text: Column | str) -> Column:
-        """Whether the text meets the rule; null for a null text."""
-        return matches_any(text, [self])
+        return F.rlike(text, F.lit(("(?is)^" if ignore_case else "(?s)^") + "".join(parts)))
 
 
 def containing(*words: str) -> Keywords:
@@ -75,11 +78,6 @@ def containing(*words: str) -> Keywords:
     return Keywords(all_of=words)
 
 
-def matches_any(text: Column | str, rules: Iterable[Keywords]) -> Column:
-    """Whether the text meets at least one of the rules."""
-    return F.rlike(text, F.lit(f"(?s)^(?:{'|'.join(rule.pattern for rule in rules)})"))
-
-
 def take_until(texts: Column, marker: str | None) -> Column:
     """The elements of an array before the first that contains ``marker``; all if none does."""
     if marker is None:

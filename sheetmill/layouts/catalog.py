@@ -12,7 +12,7 @@ NOT_MONTHLY_TRADE = ("quy", "gia")
 
 # Sheets known by name: GDP, imports, exports, and the abbreviation of total realised investment.
 SHEETS_BY_NAME = {
-    "gdp": SheetRule("lower_name", containing("gdp"), take_last=True),
+    "gdp": SheetRule("name", containing("gdp"), take_last=True),
     "import": SheetRule("name_key", Keywords(any_of=("nk", "nhapkhau"), none_of=NOT_MONTHLY_TRADE), take_last=True),
     "export": SheetRule("name_key", Keywords(any_of=("xk", "xuatkhau"), none_of=NOT_MONTHLY_TRADE), take_last=True),
     "investment": SheetRule("name_key", containing("ttxh"), take_last=False),

@@ -1,12 +1,13 @@
 """The parts that a layout is made of. Each knows the expression that applies it to a sheet."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.functions.text import Keywords, text_key
+from sheetmill.functions.text import Keywords, key_equals, text_key
 from sheetmill.operators import grid
 
 MONTH, QUARTER, YEAR = 1, 3, 12
@@ -20,28 +21,31 @@ class Periods:
     last: int | None = None
     months: tuple[int, ...] = ()
 
-    def cover_report(self) -> Column:
-        """Whether a row's report period is among these, in a form that Parquet scans can prune by."""
-        year, month = F.col("report_year"), F.col("report_month")
-        covered = month.isin(*self.months) if self.months else F.lit(True)
-        if self.first is not None:
-            first_year, first_month = divmod(self.first, 100)
-            covered &= (year > first_year) | ((year == first_year) & (month >= first_month))
-        if self.last is not None:
-            last_year, last_month = divmod(self.last, 100)
-            covered &= (year < last_year) | ((year == last_year) & (month <= last_month))
-        return covered
+    @property
+    def condition(self) -> str:
+        """The test of a report's period as SQL, in plain comparisons that Parquet scans can prune by."""
+        bound = "(report_year {0} {1} OR report_year = {1} AND report_month {0}= {2})"
+        ends = {">": self.first, "<": self.last}
+        tests = [bound.format(side, *divmod(period, 100)) for side, period in ends.items() if period is not None]
+        if self.months:
+            tests.append(f"report_month IN ({', '.join(map(str, self.months))})")
+        return " AND ".join(tests) or "true"
+
+
+def report_is_in(periods: Iterable[Periods]) -> Column:
+    """Whether a row's report period is in any of the given ones."""
+    return F.expr(" OR ".join(dict.fromkeys(each.condition for each in periods)))
 
 
 @dataclass(frozen=True)
 class SheetRule:
     """Picks the first or last sheet of a workbook that meets ``keywords``.
 
-    The keywords test the key of the sheet's name, its lower-cased name, or the key of each text in
+    The keywords test the sheet's name in any case, the key of that name, or the key of each text in
     column 0 ('title').
     """
 
-    tests: Literal["name_key", "lower_name", "title"]
+    tests: Literal["name", "name_key", "title"]
     keywords: Keywords
     take_last: bool
 
@@ -49,7 +53,9 @@ class SheetRule:
         """Whether a sheet meets the rule. For a title this is a probe of :func:`grid.outline`."""
         if self.tests == "title":
             return grid.first_row_led_by(self.keywords).isNotNull()
-        return self.keywords.matches(text_key("sheet_name") if self.tests == "name_key" else F.lower("sheet_name"))
+        if self.tests == "name":
+            return self.keywords.matches("sheet_name", ignore_case=True)
+        return self.keywords.matches(text_key("sheet_name"))
 
     def pick(self, candidate: Column | str) -> Column:
         """Aggregate a workbook's candidates, structs that start with ``sheet_idx``, to the chosen one."""
@@ -87,7 +93,7 @@ class Relabel:
 
     def applies_to(self, printed: Column) -> Column:
         if self.key is not None:
-            return text_key(printed) == self.key
+            return key_equals(printed, self.key)
         if self.text is not None:
             return printed.contains(self.text)
         return F.col("row_pos") == self.row_pos
@@ -146,7 +152,4 @@ class Layout:
 
     def covers_report(self) -> Column:
         """Whether the layout is the one to use for a row's report period."""
-        covered = F.lit(False)
-        for periods in self.periods:
-            covered |= periods.cover_report()
-        return covered
+        return report_is_in(self.periods)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import cell_at, figure_at, figure_of, text_at, text_of
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
-from sheetmill.layouts.spec import MONTH, QUARTER, Layout, SheetRule
+from sheetmill.layouts.spec import MONTH, QUARTER, Layout, SheetRule, report_is_in
 from sheetmill.operators import grid
 from sheetmill.operators.relational import earliest_per, named
 from sheetmill.schemas import REPORT_PERIOD
+from sheetmill.sinks.scratch import stage
 
 WORKBOOK_KEY = ("workbook_id",)
 
@@ -38,7 +39,7 @@ _LAYOUT_FIELDS = (
 
 def extract(rows: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY) -> DataFrame:
     """The facts of all layouts in all workbooks; see :func:`read_facts` for the columns."""
-    return read_facts(rows, locate_tables(rows, layouts, key), layouts, key)
+    return read_facts(rows, stage(locate_tables(rows, layouts, key)), layouts, key)
 
 
 def pick_sheets(rows: DataFrame, rules: Mapping[str, SheetRule], **probes: Column) -> DataFrame:
@@ -66,19 +67,19 @@ def locate_tables(rows: DataFrame, layouts: Sequence[Layout], key: Sequence[str]
 
     ``table`` is the layout's place in ``layouts``. ``sheet_idx`` is null if a needed sheet is
     missing, and ``first_row`` if the start is. ``last_row`` and ``unit`` complete the description.
+    The result is read more than once, so it is worth staging.
     """
     workbook = grid.workbook_columns(rows)
-    covered = {layout.periods: layout.covers_report() for layout in _one_per_periods(layouts)}
 
     def entry(n: int, layout: Layout) -> Column:
         whole = [m for m, other in enumerate(layouts) if (other.name, other.item) == (layout.name, layout.item)]
         complete = reduce(operator.and_, (F.isnotnull(f"table_{m}") for m in whole))
         place = F.when(complete, F.col(f"table_{n}"))
-        return F.when(covered[layout.periods], F.struct(*named(table=F.lit(n), place=place)))
+        return F.when(layout.covers_report(), F.struct(*named(table=F.lit(n), place=place)))
 
     tables = (
         grid.outline(
-            rows.filter(reduce(operator.or_, covered.values())),
+            _of_covered_periods(rows, layouts),
             **{f"table_{n}": _candidate_place(layout) for n, layout in enumerate(layouts)},
         )
         .groupBy(*workbook)
@@ -87,7 +88,9 @@ def locate_tables(rows: DataFrame, layouts: Sequence[Layout], key: Sequence[str]
         .filter(F.isnotnull("table"))
         .select(*workbook, "table", "place.*")
     )
-    return _skip_headings(rows, tables, layouts, key) if any(layout.skip_heading for layout in layouts) else tables
+    if any(layout.skip_heading for layout in layouts):
+        return _skip_headings(rows, stage(tables), layouts, key)
+    return tables
 
 
 def table_rows(
@@ -103,8 +106,9 @@ def table_rows(
         for n, each in enumerate(layouts)
         for rule in each.relabels
     ]
+    within_reach = _of_covered_periods(rows, layouts).withColumn("cells", F.slice("cells", 1, sheet_width(layouts)))
     return (
-        grid.rows_within(_rows_worth_joining(rows, layouts), tables, key)
+        grid.rows_within(within_reach, tables, key)
         .withColumn("printed_label", F.coalesce(text_at(layout["label_col"]), text_at(layout["fallback_label_col"])))
         .withColumn("label", F.coalesce(*relabelled, printed))
         .filter(F.isnotnull("label"))
@@ -168,7 +172,8 @@ def missing_tables(
         *workbook,
         *named(item=layout["item"], layout=layout["name"], series=layout["readings"][0]["series"], step=failed_step),
     )
-    failed = earliest_per(expected.join(facts, [*key, "layout", "series"], "left_anti"), [*key, "item"], ["step"])
+    given = facts.select(*key, "layout", "series").distinct()
+    failed = earliest_per(expected.join(given, given.columns, "left_anti"), [*key, "item"], ["step"])
     reason = F.get(F.lit(list(REJECT_REASONS)), F.col("step"))
     detail = F.concat_ws(": ", "layout", F.get(F.lit(list(REJECT_REASONS.values())), F.col("step")))
     return failed.select(*workbook, "item", *named(reason=reason, detail=detail))
@@ -191,7 +196,7 @@ def _candidate_place(layout: Layout) -> Column:
         last_row=layout.last_row(),
         unit=F.lit(None).cast("string") if layout.unit_col is None else grid.last_text(layout.unit_col),
     )
-    return F.when(layout.sheet.is_met(), F.struct("sheet_idx", *place))
+    return F.when(layout.sheet.is_met(), F.struct("sheet_idx", "sheet_name", *place))
 
 
 def _skip_headings(rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str]) -> DataFrame:
@@ -207,13 +212,8 @@ def _skip_headings(rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout]
     )
 
 
-def _rows_worth_joining(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Leave out, before the shuffle, the periods, sheets and columns that no layout can want."""
-    rows = rows.filter(reduce(operator.or_, (layout.covers_report() for layout in _one_per_periods(layouts))))
-    rules = dict.fromkeys(layout.sheet for layout in layouts)
-    if all(rule.tests != "title" for rule in rules):
-        rows = rows.filter(reduce(operator.or_, (rule.is_met() for rule in rules)))
-    return rows.withColumn("cells", F.slice("cells", 1, sheet_width(layouts)))
+def _of_covered_periods(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    return rows.filter(report_is_in(periods for layout in layouts for periods in layout.periods))
 
 
 def _readings(rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str]) -> DataFrame:
@@ -237,7 +237,3 @@ def _description(layouts: Sequence[Layout]) -> list[Column]:
 def _layout_of_table(layouts: Sequence[Layout]) -> Column:
     """The settings of a row's layout, looked up by ``table`` in one constant array."""
     return F.get(F.from_json(F.lit(json.dumps(list(map(asdict, layouts)))), _LAYOUT_FIELDS), F.col("table"))
-
-
-def _one_per_periods(layouts: Sequence[Layout]) -> list[Layout]:
-    return list({layout.periods: layout for layout in layouts}.values())

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.operators.relational import named
+from sheetmill.operators.relational import look_up, named
 from sheetmill.sinks.scratch import stage
 
-MAX_SHORTCUTS_PER_NODE = 16
+STEPS_PER_PASS = 5
+MAX_JUMPS_THROUGH_NODE = 16
+# Jumps along a cycle would double for ever; this keeps every depth within an int.
+MAX_JUMP = 1 << 24
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,25 +29,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def hop_distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The least number of directed edges (``src``, ``dst``) from any seed ``node`` to each reachable one.
 
-    Distances are relaxed until none improves. Breadth-first search would need one pass per hop, so
+    Distances are relaxed until none improves. Breadth-first search would need one step per hop, so
     each pass also joins the longest jumps so far into jumps of twice the length, and a chain takes a
     logarithmic number of passes. Jumps only save passes: the edges alone make the result exact.
     """
-    inner = stage(
+    start = seeds.select("node", F.lit(0).alias("depth")).distinct()
+    jumps = longest = stage(
         edges.filter(F.col("src") != F.col("dst"))
         .join(seeds.select(F.col("node").alias("dst")), "dst", "left_anti")
         .select("src", "dst", F.lit(1).alias("hops"))
         .distinct()
     )
-    start = seeds.select("node", F.lit(0).alias("depth")).distinct()
-    known = stage(_offers(start, inner).groupBy("node").agg(F.min("depth").alias("depth")))
-    jumps = longest = inner
+    # Nothing leads back into the seeds, so they take part in the first hop only.
+    known = _relax(start, jumps).filter("improved")
     while True:
-        known = stage(_relax(known, jumps))
+        for _ in range(STEPS_PER_PASS):
+            known = _relax(known, jumps)
+        known = stage(known)
         if known.filter("improved").isEmpty():
             return start.unionByName(known.drop("improved"))
-        longest = stage(_doubled(longest))
-        jumps = jumps if longest.isEmpty() else jumps.unionByName(longest)
+        if not longest.isEmpty():
+            longest = stage(_doubled(longest))
+            jumps = jumps.unionByName(longest)
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
@@ -53,14 +59,14 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least neighbour of its root."""
-    moved = links.join(_least_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    moved = look_up(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its least root, and link its other roots to that one."""
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(*named(node=member, root=F.col("least"))).distinct()
+    return look_up(links, _least_roots(links), ["node"]).select(*named(node=member, root=F.col("least"))).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -74,29 +80,28 @@ def _degrees(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return ends.groupBy("node").agg(*named(leaving=F.count_if(F.col("end") == 0), entering=F.sum("end")))
 
 
-def _offers(known: DataFrame, jumps: DataFrame) -> DataFrame:
-    reached = known.withColumnRenamed("node", "src").join(jumps, "src")
-    return reached.select(*named(node=F.col("dst"), depth=F.col("depth") + F.col("hops")))
-
-
 def _relax(known: DataFrame, jumps: DataFrame) -> DataFrame:
-    held = known.select("node", "depth", F.col("depth").alias("held"))
+    """Let every reached node keep its depth and offer one to each node that it has a jump to."""
+    depth = F.col("depth")
+    kept = F.struct("node", depth, depth.alias("held"))
+    offered = F.struct(*named(node=F.col("dst"), depth=depth + F.col("hops"), held=F.lit(None).cast("int")))
     return (
-        held.unionByName(_offers(known, jumps), allowMissingColumns=True)
+        known.join(jumps.withColumnRenamed("src", "node"), "node", "left")
+        .select(F.inline(F.array(kept, offered)))
+        .filter(depth.isNotNull())
         .groupBy("node")
-        .agg(*named(depth=F.min("depth"), improved=~F.min("depth").eqNullSafe(F.min("held"))))
+        .agg(*named(depth=F.min(depth), improved=~F.min(depth).eqNullSafe(F.min("held"))))
     )
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
     """Join jumps end to end, except at hubs, where that would multiply them."""
     through = F.col("leaving") * F.col("entering")
-    narrow = _degrees(jumps, "src", "dst").filter(through.between(1, MAX_SHORTCUTS_PER_NODE))
-    first = jumps.select("src", F.col("dst").alias("node")).join(narrow, "node", "left_semi")
+    narrow = _degrees(jumps, "src", "dst").filter(through.between(1, MAX_JUMPS_THROUGH_NODE))
+    first = look_up(jumps.select("src", F.col("dst").alias("node")), narrow, ["node"], "left_semi")
     return (
         first.join(jumps.withColumnRenamed("src", "node"), "node")
-        .filter(F.col("src") != F.col("dst"))
-        .select("src", "dst", F.try_multiply("hops", F.lit(2)).alias("hops"))
-        .filter(F.col("hops") < 1 << 30)
+        .filter((F.col("src") != F.col("dst")) & (F.col("hops") < MAX_JUMP))
+        .select("src", "dst", (F.col("hops") * 2).alias("hops"))
         .distinct()
     )

@@ -17,6 +17,8 @@ from sheetmill.operators.relational import named
 
 ROW_KEY = ("workbook_id", "sheet_idx", "row_idx")
 ROWS_PER_BLOCK = 4096
+# Sheet names are hashed into this many buckets, which bounds the set of them that is broadcast.
+NAME_BUCKETS = 1 << 16
 
 
 def workbook_columns(rows: DataFrame) -> list[str]:
@@ -70,7 +72,8 @@ def rows_within(rows: DataFrame, spans: DataFrame, key: Sequence[str] = ("workbo
     """The rows from each span's ``first_row`` to its ``last_row``, numbered from 0 as ``row_pos``.
 
     A span names its sheet by the workbook's ``key`` and ``sheet_idx``, and passes all its columns on.
-    The join is on blocks of rows, so a very long sheet is spread over many tasks.
+    Sheets that are named like no span's ``sheet_name`` are dropped before the shuffle. The join is on
+    blocks of rows, so a very long sheet is spread over many tasks.
     """
 
     def block_of(row: str) -> Column:
@@ -78,8 +81,12 @@ def rows_within(rows: DataFrame, spans: DataFrame, key: Sequence[str] = ("workbo
 
     first, last, row_idx = F.col("first_row"), F.col("last_row"), F.col("row_idx")
     blocks = F.sequence(block_of("first_row"), block_of("last_row"))
+    name_bucket = F.pmod(F.hash("sheet_name"), NAME_BUCKETS)
+    wanted_names = F.broadcast(spans.select(name_bucket.alias("name_bucket")).distinct())
     return (
-        rows.select(*key, "sheet_idx", block_of("row_idx").alias("block"), "row_idx", "cells")
+        rows.withColumn("name_bucket", name_bucket)
+        .join(wanted_names, "name_bucket", "left_semi")
+        .select(*key, "sheet_idx", block_of("row_idx").alias("block"), "row_idx", "cells")
         .join(spans.filter(first <= last).withColumn("block", F.explode(blocks)), [*key, "sheet_idx", "block"])
         .filter(row_idx.between(first, last))
         .withColumn("row_pos", row_idx - first)

@@ -7,7 +7,7 @@ from sheetmill.functions.cells import figure_at, text_at
 from sheetmill.functions.text import text_key
 from sheetmill.layouts import catalog
 from sheetmill.operators import extraction, grid
-from sheetmill.operators.relational import latest_per, named
+from sheetmill.operators.relational import latest_per, look_up, named
 from sheetmill.schemas import EDITION_ORDER
 
 ARCHIVE_QUARTER = ("archive_id", "year", "quarter")
@@ -19,7 +19,7 @@ def backfill(facts: DataFrame) -> DataFrame:
     """The reported rows, and the restated rows of those quarters that no report of their own covers."""
     reported = facts.filter(F.col("vintage") == "reported")
     covered = reported.select(*ARCHIVE_QUARTER).distinct()
-    fills = facts.filter(F.col("vintage") == "restated").join(covered, list(ARCHIVE_QUARTER), "left_anti")
+    fills = look_up(facts.filter(F.col("vintage") == "restated"), covered, ARCHIVE_QUARTER, "left_anti")
     return reported.unionByName(fills).distinct()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import is_report_file, path_period
 from sheetmill.functions.periods import month_index
-from sheetmill.operators.relational import earliest_per, latest_per, named, rows_with_ids
+from sheetmill.operators.relational import earliest_per, fill_cores, latest_per, look_up, named, rows_with_ids
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD
 
 WRITE_ORDER = ("stored_at", "put_id")
@@ -31,12 +31,15 @@ def load_files(writes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The key, period and ``content`` of listed files; by default of all that are in the store.
 
     The listing is made from the small columns alone, so overwritten versions are never decoded.
-    Decoding costs far more than moving bytes, so a store too small to fill the cores is spread out.
     """
     listed = list_files(writes) if listed is None else listed
-    files = rows_with_ids(writes, listed.select("put_id")).select(*FILE_KEY, *named(**path_period("path")), "content")
-    cores = writes.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, *FILE_KEY) if writes.rdd.getNumPartitions() < cores else files
+    files = rows_with_ids(balanced_for_decoding(writes), listed.select("put_id"))
+    return files.select(*FILE_KEY, *named(**path_period("path")), "content")
+
+
+def balanced_for_decoding(scan: DataFrame) -> DataFrame:
+    """Even out a scan of files that has few splits per core. Decoding costs far more than moving bytes."""
+    return fill_cores(scan, tasks_per_core=4)
 
 
 def duplicates(writes: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def duplicates(writes: DataFrame) -> DataFrame:
     )
     same_period = F.col("period") == F.col("original_period")
     return (
-        files.join(originals, group)
+        look_up(files, originals, group)
         .filter(F.col("path") != F.col("original_path"))
         .select(*FILE_KEY, "original_path", "copies", same_period.alias("same_period"))
     )

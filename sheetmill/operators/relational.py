@@ -40,13 +40,24 @@ def _one_per(
     return rows.groupBy(*keys).agg(chosen, *named(**totals)).select(*keys, "chosen.*", *totals)
 
 
-def rows_of_latest_workbook(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """All rows that each group has from its workbook that is greatest in ``order``.
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold very many, to an aggregate with one row per key.
 
-    The choice is made among one row per workbook, and then joined back.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
+    aggregate by the join's own keys does not. Joining on a hash of the keys as well makes it so.
     """
-    chosen = latest_per(rows.select(*group, *order).distinct(), group, order)
-    return rows.join(chosen, [*group, "workbook_id"], "left_semi")
+    rows, summary = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, summary))
+    return rows.join(summary, [*keys, "key_hash"], how).drop("key_hash")
+
+
+def latest_workbooks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``workbook_id`` of each group that is greatest in ``order``, chosen among one row per workbook."""
+    return latest_per(rows.select(*group, *order).distinct(), group, order).select(*group, "workbook_id")
+
+
+def rows_of_latest_workbook(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows that each group has from its workbook that is greatest in ``order``."""
+    return rows.join(latest_workbooks(rows, group, order), [*group, "workbook_id"], "left_semi")
 
 
 def totals_before(
@@ -83,6 +94,15 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, *, max_broadcast: int = MAX_B
     return rows.join(F.broadcast(ids) if few else ids, ids.columns, "left_semi")
 
 
+def fill_cores(scan: DataFrame, tasks_per_core: int = 1) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cluster busy with costly work on each row.
+
+    A large table has splits enough and is left where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores * tasks_per_core else scan
+
+
 def with_key(rows: DataFrame, label: str) -> DataFrame:
     """Add the text key of a label as ``{label}_key``, and drop the rows whose label has no letters."""
     return rows.filter(has_key(label)).withColumn(f"{label}_key", text_key(label))

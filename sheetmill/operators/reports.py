@@ -9,7 +9,7 @@ from sheetmill.functions.addresses import bronze_key
 from sheetmill.functions.periods import month_of, title_month, title_year
 from sheetmill.operators import listings
 from sheetmill.operators.fetches import is_good
-from sheetmill.operators.relational import latest_per, named, union_all
+from sheetmill.operators.relational import latest_per, look_up, named, union_all
 from sheetmill.schemas import ADDRESS, FILE_KEY, REPORT_PERIOD
 
 MonthSource = Literal["countdown", "title"]
@@ -49,7 +49,7 @@ def count_down_months(reports: DataFrame) -> DataFrame:
     )
     distance = F.col("report_no") - F.col("seed_no")
     month = F.when(distance >= 0, month_of(F.col("seed_month") - 1 - distance))
-    return reports.join(seeds, "archive_id", "left").select(*reports.columns, month.alias("report_month"))
+    return look_up(reports, seeds, ["archive_id"], "left").select(*reports.columns, month.alias("report_month"))
 
 
 def audit_countdown(reports: DataFrame) -> DataFrame:
@@ -75,10 +75,9 @@ def discover(chained: DataFrame, attachments: DataFrame, months: MonthSource) ->
         .otherwise("ok")
     )
     articles = attachments.select("archive_id", F.col("url").alias("article_url"), "fetch_id", "attachment_url")
+    linked = listings.with_links(dated_reports(chained, months), chained).withColumnRenamed("link", "article_url")
     return (
-        listings.with_links(dated_reports(chained, months), chained)
-        .withColumnRenamed("link", "article_url")
-        .join(articles, ["archive_id", "article_url"], "left")
+        look_up(linked, articles, ["archive_id", "article_url"], "left")
         .select("archive_id", "seq", "title", "article_url", "attachment_url", *REPORT_PERIOD, status.alias("status"))
         .withColumn("bronze_key", F.when(F.col("status") == "ok", bronze_key(*REPORT_PERIOD, "attachment_url")))
     )
@@ -86,12 +85,10 @@ def discover(chained: DataFrame, attachments: DataFrame, months: MonthSource) ->
 
 def follow_attachments(reports: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add ``download`` to discovered reports: 'ok', 'fetch_failed', 'not_fetched', or null if none is due."""
-    outcomes = (
-        downloads.groupBy("archive_id", F.col("url").alias("attachment_url"))
-        .agg(F.when(F.bool_or(is_good(downloads)), "ok").otherwise("fetch_failed").alias("download"))
-    )
+    outcome = F.when(F.bool_or(is_good(downloads)), "ok").otherwise("fetch_failed")
+    outcomes = downloads.groupBy("archive_id", F.col("url").alias("attachment_url")).agg(outcome.alias("download"))
     download = F.when(F.col("status") == "ok", F.coalesce("download", F.lit("not_fetched")))
-    followed = reports.join(outcomes, ["archive_id", "attachment_url"], "left")
+    followed = look_up(reports, outcomes, ["archive_id", "attachment_url"], "left")
     return followed.select(*reports.columns, download.alias("download"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.graph import connected_components
-from sheetmill.operators.relational import named
+from sheetmill.operators.relational import look_up, named
 from sheetmill.sinks.scratch import stage
 
 _DIGEST_LENGTH = 64
@@ -24,7 +24,7 @@ def cluster_keys(counts: DataFrame, key: str, uses: str, min_letters: int) -> Da
     clusters = members.groupBy("root").agg(
         *named(standard_key=F.min_by(key, F.struct(rarity, key)), cluster_size=F.count("*"))
     )
-    return members.join(clusters, "root").select(*counts.columns, "standard_key", "cluster_size")
+    return look_up(members, clusters, ["root"]).select(*counts.columns, "standard_key", "cluster_size")
 
 
 def _one_edit_links(keys: DataFrame, key: Column) -> DataFrame:

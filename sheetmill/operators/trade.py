@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.numbers import growth_pct, ratio
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
-from sheetmill.operators.relational import earliest_per, named, rows_of_latest_workbook, with_key
+from sheetmill.functions.text import has_key, key_equals, text_key
+from sheetmill.operators.relational import latest_per, latest_workbooks, named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, PRECEDENCE, TOTAL
 
 TRADE_MONTH = ("archive_id", "flow", "year", "month")
@@ -17,7 +18,7 @@ SERIES = ("archive_id", "flow", "product_key")
 CURRENT_COLUMNS = (*TRADE_MONTH, "product_key", "product", "vintage", "workbook_id", "quantity", "value")
 
 # Whole cars are printed as an "of which" line, so a sum over products would count them twice.
-INCLUDED_ELSEWHERE = ("otonguyenchiec",)
+WHOLE_CARS_KEY = "otonguyenchiec"
 
 
 def current_figures(facts: DataFrame) -> DataFrame:
@@ -25,9 +26,23 @@ def current_figures(facts: DataFrame) -> DataFrame:
 
     A restatement beats the first estimate, and a new edition replaces the whole table.
     """
-    counting = with_key(rows_of_latest_workbook(facts, TRADE_MONTH, PRECEDENCE), "product")
-    first_rows = earliest_per(counting.select(*CURRENT_COLUMNS, "row_pos"), [*TRADE_MONTH, "product_key"], ["row_pos"])
-    return first_rows.select(*CURRENT_COLUMNS)
+    return as_current(prevailing_facts(facts))
+
+
+def prevailing_facts(facts: DataFrame) -> DataFrame:
+    """The first row for each ``product_key``, even an empty one, of the workbook that counts for a month.
+
+    The result can stand in for ``facts`` when more arrive. Each product is reduced to its best row
+    first, so that repeats and superseded editions shrink before anything is shuffled.
+    """
+    keyed = facts.withColumn("product_key", text_key("product"))
+    best = latest_per(keyed, [*TRADE_MONTH, "product_key"], [*PRECEDENCE, -F.col("row_pos")])
+    return best.join(latest_workbooks(facts, TRADE_MONTH, PRECEDENCE), [*TRADE_MONTH, "workbook_id"], "left_semi")
+
+
+def as_current(prevailing: DataFrame) -> DataFrame:
+    """The current figures among prevailing facts: those whose label has letters to tell the product by."""
+    return prevailing.filter(has_key("product")).select(*CURRENT_COLUMNS)
 
 
 def revisions(facts: DataFrame) -> DataFrame:
@@ -157,6 +172,7 @@ def value_quantiles(facts: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     """Estimate quantiles of the first estimates per flow and year, with a sketch of bounded size.
 
     The sketch works in doubles, so a second aggregate finds the exact decimal behind each estimate.
+    The estimates that are broadcast for it are two rows for each year.
     """
     group, value = ["flow", "year"], F.col("value")
     figures = (
@@ -167,11 +183,12 @@ def value_quantiles(facts: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     )
     estimates = figures.groupBy(*group).agg(F.percentile_approx("rounded", list(quantiles.values()), 1000).alias("at"))
     exact = [F.min(F.when(F.col("rounded") == F.col("at")[n], value)).alias(name) for n, name in enumerate(quantiles)]
-    return figures.join(estimates, group).groupBy(*group).agg(F.count("*").alias("figures"), *exact)
+    return figures.join(F.broadcast(estimates), group).groupBy(*group).agg(F.count("*").alias("figures"), *exact)
 
 
 def _summable(current: DataFrame) -> DataFrame:
-    return current.filter(~F.col("product_key").isin(*INCLUDED_ELSEWHERE))
+    """Leave out whole cars. A test of ``product_key`` would be pushed into the scan, to compute it again."""
+    return current.filter(~key_equals("product", WHOLE_CARS_KEY))
 
 
 def _yearly_values(current: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.operators import articles, fetches, listings, reports
+from sheetmill.operators import fetches, listings, reports
 from sheetmill.operators.relational import union_all
 from sheetmill.operators.reports import MonthSource
-from sheetmill.plans.crawl.pages import listing_pages
+from sheetmill.plans.crawl.pages import last_attachment, listing_pages
 from sheetmill.schemas import ADDRESS, FILE_KEY, REPORT_PERIOD
 from sheetmill.sinks.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
@@ -43,12 +43,12 @@ class Crawl:
     @cached_property
     def chained(self) -> DataFrame:
         """The listing pages up to the stop marker, each with its place in the archive."""
-        return listings.chain_pages(self.pages, self.stop_marker)
+        return stage(listings.chain_pages(self.pages, self.stop_marker))
 
     @cached_property
     def discovered(self) -> DataFrame:
         """The listed reports with their articles, attachments and keys."""
-        return reports.discover(self.chained, articles.attachments(self.input("article_pages")), self.months)
+        return reports.discover(self.chained, last_attachment(self.spark, self.data_dir), self.months)
 
     @cached_property
     def followed(self) -> DataFrame:

@@ -7,7 +7,7 @@ from sheetmill.functions import periods
 from sheetmill.operators import articles, fetches, graph, listings
 from sheetmill.schemas import ADDRESS
 from sheetmill.sinks.scratch import stage
-from sheetmill.sources.inputs import read_input
+from sheetmill.sources.inputs import read_input, read_pages
 
 
 def page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every listing page into one row with its titles and links."""
     archives = read_input(spark, data_dir, "report_archives")
-    return listings.parse_pages(read_input(spark, data_dir, "listing_pages"), archives)
+    return listings.parse_pages(read_pages(spark, data_dir, "listing_pages"), archives)
 
 
 def listing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +43,23 @@ def title_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each archive's next report is due, to schedule its next crawl."""
     archives = read_input(spark, data_dir, "report_archives")
-    return listings.next_releases(read_input(spark, data_dir, "listing_pages"), archives)
+    return listings.next_releases(read_pages(spark, data_dir, "listing_pages"), archives)
 
 
 def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every link of every fetched article, in document order."""
-    links = articles.article_links(read_input(spark, data_dir, "article_pages"))
+    links = articles.article_links(read_pages(spark, data_dir, "article_pages"))
     return links.select(*ADDRESS, F.posexplode("links").alias("pos", "href"))
 
 
 def last_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each article's workbook: the last of its links to a spreadsheet."""
-    return articles.attachments(read_input(spark, data_dir, "article_pages")).drop("fetched_at")
+    return articles.attachments(read_pages(spark, data_dir, "article_pages")).drop("fetched_at")
 
 
 def article_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links from a listed article to every other, to reach posts that no listing shows."""
-    posts = stage(articles.article_links(read_input(spark, data_dir, "article_pages")))
+    posts = stage(articles.article_links(read_pages(spark, data_dir, "article_pages")))
     post = F.struct(*ADDRESS)
     nodes = posts.select(post.alias("node"), articles.attachment_among("links").isNotNull().alias("has_workbook"))
     listed = listing_links(spark, data_dir).withColumnRenamed("href", "url").select(post.alias("node")).distinct()

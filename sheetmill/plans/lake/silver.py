@@ -11,7 +11,7 @@ from sheetmill.plans.crawl.discovery import STOP_MARKER, Crawl
 from sheetmill.plans.lake.bronze import store_crawl
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD, WORKBOOK
 from sheetmill.sinks.bronze import BronzeStore
-from sheetmill.sinks.runs import current_run
+from sheetmill.sinks.runs import current_run, run_number
 from sheetmill.sinks.scratch import output_dir
 from sheetmill.sinks.silver import SilverStore
 from sheetmill.sinks.table import Table, publish
@@ -38,13 +38,15 @@ def extract_incremental(
 ) -> DataFrame:
     """Extract only the files that are new or rewritten, and count the rows that each now has.
 
-    With ``first_run_before``, the writes before that time are caught up with in a run of their own.
+    With ``first_run_before``, a new store first takes the writes before that time in a run of their own.
     """
     writes = read_input(spark, data_dir, "bronze_objects")
     silver = SilverStore(spark, output_dir(spark, silver_dir, "silver"))
-    if first_run_before:
-        silver.catch_up(writes.filter(F.col("stored_at") < F.lit(first_run_before).cast("timestamp_ntz")))
-    silver.catch_up(writes)
+    if first_run_before and run_number(spark, silver.folder) == 1:
+        with current_run(spark, silver.folder) as run:
+            silver.catch_up(writes.filter(F.col("stored_at") < F.to_timestamp_ntz(F.lit(first_run_before))), run.number)
+    with current_run(spark, silver.folder) as run:
+        silver.catch_up(writes, run.number)
     return silver.file_summary()
 
 
@@ -81,7 +83,7 @@ def pages_to_silver(
         if not run.has_done("bronze"):
             store_crawl(Crawl(spark, data_dir, stop_marker, months), bronze)
             run.mark_done("bronze")
-        silver.rebuild(bronze.read())
+        silver.rebuild(objects.balanced_for_decoding(bronze.read()))
     return silver.facts().join(bronze.origins.read().drop("attachment_url"), [*FILE_KEY, *REPORT_PERIOD], "left")
 
 

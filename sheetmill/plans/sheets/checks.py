@@ -20,7 +20,7 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_measures(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Log the trade figures that were printed but are no readable number, with the cell of each."""
     rows = read_sheets(spark, data_dir)
-    cells = extraction.unreadable_figures(rows, extraction.locate_tables(rows, TRADE.layouts), TRADE.layouts)
+    cells = extraction.unreadable_figures(rows, stage(extraction.locate_tables(rows, TRADE.layouts)), TRADE.layouts)
     return publish(cells.withColumnRenamed("series", "flow"), f"{output_dir(spark, out_dir, 'sheets')}/measure_rejects")
 
 

@@ -14,12 +14,13 @@ from sheetmill.operators import extraction, grid
 from sheetmill.operators.relational import named
 from sheetmill.plans.sheets.explore import MEASURE_COLS
 from sheetmill.schemas import REPORT_PERIOD, WORKBOOK
+from sheetmill.sinks.scratch import stage
 from sheetmill.sources.inputs import read_sheets
 
 
 def quarter_end_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the workbooks that end a quarter, the only ones with GDP and investment."""
-    return _workbooks(spark, data_dir).filter(catalog.QUARTER_ENDS.cover_report())
+    return _workbooks(spark, data_dir).filter(catalog.QUARTER_ENDS.condition)
 
 
 def quarter_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +120,14 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trim(spark: SparkSession, data_dir: str, first_row: Column, footer_rows: int = 0) -> DataFrame:
     rows = read_sheets(spark, data_dir)
-    spans = grid.outline(rows, first_row=first_row, last_row=grid.last_row_above_footer(footer_rows))
+    spans = stage(grid.outline(rows, first_row=first_row, last_row=grid.last_row_above_footer(footer_rows)))
     texts = named(lead=text_at(0), label=text_at(1))
     return grid.rows_within(rows, spans).select(*grid.ROW_KEY, "block", "row_pos", *texts).distinct().drop("block")
 
 
 def _table_rows(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
     rows = read_sheets(spark, data_dir)
-    return extraction.table_rows(rows, extraction.locate_tables(rows, layouts), layouts)
+    return extraction.table_rows(rows, stage(extraction.locate_tables(rows, layouts)), layouts)
 
 
 def _relabelled(labelled: DataFrame) -> DataFrame:

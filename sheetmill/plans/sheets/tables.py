@@ -117,9 +117,10 @@ def extract_by_layout(spark: SparkSession, data_dir: str, *, out_dir: str | None
     publish(faulty, f"{out_dir}/layout_rejects")
 
     table = Table(spark, f"{out_dir}/layout_figures", StructType.fromDDL(_LAYOUT_FIGURES), ("layout", *REPORT_PERIOD))
-    table.overwrite(table.no_rows())
+    table.clear()
     for some_layouts in batched(stored.usable_layouts(layouts), LAYOUTS_PER_PASS):
-        table.append(extraction.extract(read_sheets(spark, data_dir), some_layouts).withColumnRenamed("series", "measure"))
+        facts = extraction.extract(read_sheets(spark, data_dir), some_layouts)
+        table.append(facts.withColumnRenamed("series", "measure"))
     return table.read()
 
 

@@ -33,7 +33,7 @@ def stream_extract_all(
     """Extract GDP, trade and investment from workbooks as they arrive, keeping the silver tables current."""
     job = StreamJob(spark, data_dir, "extract_all", out_dir, batches, every)
     silver = SilverStore(spark, job.out_dir)
-    job.for_each_batch(job.input("bronze_objects"), lambda batch, _: silver.catch_up(batch))
+    job.for_each_batch(job.input("bronze_objects"), silver.catch_up)
     return silver.facts()
 
 

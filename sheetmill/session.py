@@ -1,8 +1,10 @@
 """Spark session set-up, and helpers for running work on a session that the caller owns."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_holders: Counter = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit decides it."""
@@ -24,17 +29,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors are on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those of ``settings`` that the session leaves unset, for the length of the block.
+
+    Blocks in several threads share a setting, and the last one to end takes it back.
+    """
+    with _holders_lock:
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -25,12 +25,17 @@ class Run:
         (self.folder / step).create()
 
 
-@contextmanager
-def current_run(spark: SparkSession, job_dir: str) -> Iterator[Run]:
-    """The job's last run if that was left unfinished, or else a new one. Leaving the block finishes it."""
+def run_number(spark: SparkSession, job_dir: str) -> int:
+    """The number of the job's last run if that was left unfinished, or else of the next, counted from 1."""
     runs = Location(spark, f"{job_dir}/runs")
     last = max((int(folder.name) for folder in runs.children()), default=1)
-    number = last + (runs / str(last) / _FINISHED).exists()
-    run = Run(number, runs / str(number))
+    return last + 1 if (runs / str(last) / _FINISHED).exists() else last
+
+
+@contextmanager
+def current_run(spark: SparkSession, job_dir: str) -> Iterator[Run]:
+    """The run that is due. It counts as finished once the block ends without an error."""
+    number = run_number(spark, job_dir)
+    run = Run(number, Location(spark, f"{job_dir}/runs/{number}"))
     yield run
     run.mark_done(_FINISHED)

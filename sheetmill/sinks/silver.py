@@ -12,10 +12,9 @@ from sheetmill.operators import objects
 from sheetmill.operators.file_extraction import extract_files
 from sheetmill.operators.relational import latest_per, union_all
 from sheetmill.schemas import FILE_COLUMNS, FILE_KEY, REPORT_PERIOD
-from sheetmill.session import default_settings, run_together
-from sheetmill.sinks.runs import current_run
+from sheetmill.session import run_together
 from sheetmill.sinks.scratch import staged
-from sheetmill.sinks.table import WRITE_SETTINGS, Table
+from sheetmill.sinks.table import Table
 
 _FILE = (*FILE_KEY, *REPORT_PERIOD)
 
@@ -52,9 +51,10 @@ class SilverStore:
 
     def rebuild(self, files: DataFrame) -> None:
         """Make the store hold exactly what the files give. They have a key, a period and ``content``."""
+        self.ledger.clear()
         self._extract(files, Table.overwrite)
 
-    def catch_up(self, writes: DataFrame) -> None:
+    def catch_up(self, writes: DataFrame, run: int) -> None:
         """Extract the logged writes that are newer than what the ledger has for their key.
 
         Each replaces all that its key gave before. The ledger is written last, so after a stop the
@@ -65,14 +65,14 @@ class SilverStore:
         same_key = [F.col(f"listed.{name}") == F.col(f"done.{name}") for name in FILE_KEY]
         not_newer = F.struct("listed.stored_at", "listed.put_id") <= F.struct("done.stored_at", "done.put_id")
         unprocessed = listed.alias("listed").join(done, [*same_key, not_newer], "left_anti")
-        with current_run(self.spark, self.folder) as run, staged(unprocessed) as pending:
+        with staged(unprocessed) as pending:
             if not pending.isEmpty():
                 self._extract(objects.load_files(writes, pending), partial(Table.replace, on=FILE_KEY, keys=pending))
-                self.ledger.append(pending.withColumn("run", F.lit(run.number)))
+                self.ledger.append(pending.withColumn("run", F.lit(run)))
 
     def _extract(self, files: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:
         layouts = [layout for dataset in self.tables for layout in dataset.layouts]
-        with extract_files(files, layouts) as result, default_settings(self.spark, WRITE_SETTINGS):
+        with extract_files(files, layouts) as result:
             outputs = [(table, dataset.from_facts(result.facts, _FILE)) for dataset, table in self.tables.items()]
             outputs += [(self.rejects, result.rejects), (self.damaged_sheets, result.damaged_sheets)]
             run_together(self.spark, *(partial(write, table, rows) for table, rows in outputs))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmill.operators.relational import look_up
 from sheetmill.session import default_settings
 from sheetmill.sinks.location import Location, WorkFolder
 from sheetmill.sinks.scratch import written
@@ -35,10 +36,14 @@ class Table:
     schema: StructType
     partition_by: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether a write to the table was ever begun."""
+        return self._root.exists()
+
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written. A stopped rewrite is seen as complete."""
-        if not self._root.exists():
-            return self.no_rows()
+        if not self.exists():
+            return self._no_rows()
         rows = self._parquet(self.path)
         for entry in self._unfinished():
             folders, content = self._planned_rewrite(entry)
@@ -47,10 +52,10 @@ class Table:
 
     def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that match ``keys``, read from the partitions of those keys only."""
-        if not self._root.exists():
-            return self.no_rows()
+        if not self.exists():
+            return self._no_rows()
         nearby = self.read().filter(self._folder.isin(self._folders_of(keys)))
-        return nearby.join(keys.select(*on).distinct(), list(on), "left_semi")
+        return look_up(nearby, self._distinct(keys, on), on, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
         """Make the table from ``rows``, unless some write to it has been completed before."""
@@ -61,6 +66,11 @@ class Table:
         """Make ``rows`` the whole table."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self.overwrite(self._no_rows())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
         self._write(rows, "append")
@@ -75,7 +85,7 @@ class Table:
         that were to be kept. The new content is therefore journalled first, and the next call
         finishes a stopped rewrite. Repeating a call, stopped or not, leaves the same table.
         """
-        if not self._root.exists():
+        if not self.exists():
             self.append(rows)
             return
         for entry in self._unfinished():
@@ -87,7 +97,7 @@ class Table:
         folders = self._folders_of(self.matching(keys, on))
         if folders:
             stored = self._parquet(self.path).filter(self._folder.isin(folders))
-            kept = stored.join(keys.select(*on).distinct(), list(on), "left_anti")
+            kept = look_up(stored, self._distinct(keys, on), on, "left_anti")
             kept.write.parquet(f"{entry.uri}/kept")
             (entry / _READY).create("\n".join(folders))
             self._rewrite(entry)
@@ -99,7 +109,7 @@ class Table:
         self._write(content, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over folders that get no rows, though they too must lose theirs.
         for emptied in set(folders) - set(self._folders_of(content)):
-            self.no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         (entry / _DONE).create()
 
     def _unfinished(self) -> list[Location]:
@@ -116,17 +126,20 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         # With an attempt id of its own, a write cannot commit the task files that a killed one left.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
-        with default_settings(self.spark, WRITE_SETTINGS if self.partition_by else {}):
+        with default_settings(rows.sparkSession, WRITE_SETTINGS if self.partition_by else {}):
             rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders of some rows. Tables are split by period, so the calendar bounds them."""
         return [folder for (folder,) in rows.select(*self.partition_by).distinct().select(self._folder).collect()]
 
+    def _distinct(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+        return keys.select([F.col(name).cast(self.schema[name].dataType) for name in on]).distinct()
+
     def _parquet(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
-    def no_rows(self) -> DataFrame:
+    def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
 
     @property

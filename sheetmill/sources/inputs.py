@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.operators.relational import fill_cores
 from sheetmill.schemas import INPUTS
 
 
@@ -15,6 +16,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
+def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a log of HTML pages that are to be parsed. They compress so well that few bytes are much work."""
+    return fill_cores(read_input(spark, data_dir, name))
+
+
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sheet rows without their load time, which only matters when editions are compared."""
     return read_input(spark, data_dir, "sheet_rows").drop("loaded_at")

@@ -6,7 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 Cell = tuple[str, str | None, float | None]
 
@@ -21,6 +21,7 @@ MAX_ROWS, MAX_COLS = 1_048_576, 16_384
 _BUILT_IN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]))
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _DAY_ZERO = datetime(1899, 12, 30)
+_CHUNK_BYTES = 1 << 18
 
 
 class Workbook:
@@ -42,7 +43,8 @@ class Workbook:
         """The (kind, text, num) of a sheet's cells that have a value, by row and column."""
         grid: dict[int, dict[int, Cell]] = {}
         row_idx = -1
-        for row, namespace in self._stream(self._parts[self._sheet_ids[sheet_idx]], "row"):
+        for row in self._children(self._parts[self._sheet_ids[sheet_idx]], "*/{*}sheetData"):
+            namespace = _namespace(row)
             row_idx = int(row.get("r") or row_idx + 2) - 1
             col_idx = -1
             for element in row.findall(f"{namespace}c"):
@@ -73,7 +75,7 @@ class Workbook:
     def _shared_string(self, index: int) -> str:
         if self._strings is None:
             part = self._parts.get("sharedStrings", "xl/sharedStrings.xml")
-            self._strings = [_joined_runs(item, namespace) for item, namespace in self._stream(part, "si")]
+            self._strings = [_joined_runs(item, _namespace(item)) for item in self._children(part, "*")]
         return self._strings[index]
 
     def _shows_date(self, style: str) -> bool:
@@ -96,14 +98,23 @@ class Workbook:
     def _optional_part(self, member: str) -> Element:
         return fromstring(self._zip.read(member)) if member in self._zip.namelist() else Element("missing")
 
-    def _stream(self, member: str, tag: str) -> Iterator[tuple[Element, str]]:
-        """Yield the elements of one kind with their namespace, never holding the whole tree."""
-        suffix = "}" + tag
+    def _children(self, member: str, path: str) -> Iterator[Element]:
+        """Yield the children of a part's element as they are parsed, never holding the whole tree."""
+        builder = TreeBuilder()
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
         with self._zip.open(member) as xml:
-            for _, element in iterparse(xml):
-                if element.tag.endswith(suffix) or element.tag == tag:
-                    yield element, element.tag.removesuffix(tag)
-                    element.clear()
+            while chunk := xml.read(_CHUNK_BYTES):
+                for parent in document.findall(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+                parser.feed(chunk)
+        parser.close()
+        yield from document.findall(f"{path}/*")
+
+
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
 def _column_index(address: str) -> int:

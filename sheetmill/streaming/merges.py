@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.functions.text import text_key
 from sheetmill.operators import objects
-from sheetmill.operators.relational import earliest_per, rows_of_latest_workbook
-from sheetmill.operators.trade import CURRENT_COLUMNS, TRADE_MONTH
+from sheetmill.operators.trade import TRADE_MONTH, as_current, prevailing_facts
 from sheetmill.schemas import FILE_KEY, INPUTS, PRECEDENCE, REPORT_PERIOD
 from sheetmill.sinks.bronze import OBJECT_COLUMNS
 from sheetmill.sinks.scratch import staged
@@ -52,11 +50,9 @@ class CurrentTrade:
 
     def merge(self, batch: DataFrame) -> None:
         """Let a batch compete with the stored figures of the months that it touches."""
-        months = batch.select(*TRADE_MONTH)
-        rivals = self.table.matching(months, TRADE_MONTH).drop("product_key").unionByName(batch)
-        counting = rows_of_latest_workbook(rivals, TRADE_MONTH, PRECEDENCE).withColumn("product_key", text_key("product"))
-        self.table.replace(earliest_per(counting, [*TRADE_MONTH, "product_key"], ["row_pos"]), TRADE_MONTH)
+        rivals = self.table.matching(batch, TRADE_MONTH).drop("product_key").unionByName(batch)
+        self.table.replace(prevailing_facts(rivals), TRADE_MONTH)
 
     def read(self) -> DataFrame:
         """The current figures."""
-        return self.table.read().filter(F.col("product_key") != "").select(*CURRENT_COLUMNS)
+        return as_current(self.table.read())

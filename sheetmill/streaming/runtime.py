@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheetmill.schemas import INPUTS
-from sheetmill.session import default_settings
+from sheetmill.session import default_settings, is_local
 from sheetmill.sinks.location import Location
 from sheetmill.sinks.scratch import output_dir
 from sheetmill.sinks.table import Table
@@ -77,7 +77,10 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoints/{self.name}")
-        with default_settings(self.spark, STATE_SETTINGS):
+        context = self.spark.sparkContext
+        # Every state partition opens a store in each batch, and one machine has no use for 200 of them.
+        partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(self.spark) else {}
+        with default_settings(self.spark, STATE_SETTINGS | partitions):
             query = writer.trigger(**self._trigger).start()
         try:
             query.awaitTermination()

@@ -20,6 +20,8 @@ class _Events(HTMLParser):
         self.events.append(("#comment", {}))
 
     def handle_data(self, data):
+        if self.cdata_elem:
+            return
         joined = self.events.pop()[1] if self.events and self.events[-1][0] == "#text" else ""
         self.events.append(("#text", joined + data))
 
