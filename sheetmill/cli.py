@@ -17,10 +17,10 @@ Job = Callable[..., DataFrame]
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of ``(spark, data_dir)`` in the plans package, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "sheetmill.plans.")]
+    names = [found.name for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sheetmill.schemas import FIGURE
 
 _PLAIN_NUMBER = r"^ *-?[0-9]+(\.[0-9]+)? *\z"
+_LOCAL_NUMBER = r"^-?([0-9]++|[0-9]{1,3}(\.[0-9]{3})++)(,[0-9]++)?\z"
+_FOOTNOTE_MARK = r"\(\*+\) *\z"
 
 
 def cell_at(col: Column | int) -> Column:
@@ -34,6 +36,16 @@ def figure_of(cell: Column) -> Column:
     )
 
 
+def local_figure(text: Column) -> Column:
+    """The figure in a text with a decimal comma or a footnote mark, such as '1.234,5' or '12(*)'.
+
+    Points count as thousands separators only before a decimal comma, or if there are several.
+    """
+    bare = F.trim(F.regexp_replace(text, _FOOTNOTE_MARK, ""))
+    plain = F.when(bare.rlike(_PLAIN_NUMBER), bare).when(bare.rlike(_LOCAL_NUMBER), F.translate(bare, ",.", "."))
+    return plain.try_cast(FIGURE)
+
+
 def figure_at(col: Column | int) -> Column:
     """The figure in a column of the row."""
     return figure_of(cell_at(col))

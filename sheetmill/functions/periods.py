@@ -24,6 +24,7 @@ MONTH_TOKENS = {
     12: ("12", "mười hai", "quý iv"),
 }
 _YEAR_SUFFIX_LENGTH = len("năm 2025")
+_MONTH_AND_YEAR = r"(?iu)th[aá]\p{M}*ng\s*(0?[1-9]|1[0-2])/([0-9]{4})"
 
 
 def is_report_title(title: Column | str) -> Column:
@@ -48,6 +49,12 @@ def title_month(title: Column | str) -> Column:
     return F.coalesce(*(F.when(is_named(month), month) for month in reversed(MONTH_TOKENS)))
 
 
+def heading_period(text: Column) -> Column:
+    """The month index that a heading such as 'Ước tháng 3/2025' names; null if it names none."""
+    month, year = (F.regexp_extract(text, _MONTH_AND_YEAR, group).try_cast("int") for group in (1, 2))
+    return year * 12 + month - 1
+
+
 def month_index(year: str = "year", month: str = "month") -> Column:
     """Months since January of year 0, so that stepping through the calendar is plain arithmetic."""
     return F.col(year) * 12 + F.col(month) - 1

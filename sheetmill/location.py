@@ -33,6 +33,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[Location]:
         """What the folder directly holds; nothing if it is missing."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

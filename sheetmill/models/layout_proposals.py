@@ -9,11 +9,11 @@ votes on the rest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import text_at, text_of
+from sheetmill.functions.cells import text_of
 from sheetmill.functions.text import text_key
 from sheetmill.layouts.catalog import TOTAL_MARKER
 from sheetmill.operators.relational import latest_per, named
-from sheetmill.sinks.scratch import stage
+from sheetmill.scratch import stage
 
 SHEET = ["workbook_id", "sheet_idx"]
 SHAPE = ["title_key", "label_col", "measure_cols"]
@@ -27,7 +27,7 @@ _PERIOD_WORDS = r"(?<=.)(quy(i{1,3}|iv))?(thang)?(nam)?\z"
 def propose_layouts(rows: DataFrame, min_sheets: int) -> DataFrame:
     """One row per shape that at least ``min_sheets`` sheets have, in the form of the layouts table.
 
-    ``sheets``, the usual ``start_row`` and ``sheet_name``, and an example help to judge a proposal.
+    The number of ``sheets``, their usual ``start_row`` and an example help to weigh a proposal.
     """
 
     def vote(name: str) -> Column:
@@ -47,11 +47,14 @@ def propose_layouts(rows: DataFrame, min_sheets: int) -> DataFrame:
         )
     )
     columns = F.concat_ws("_", F.col("label_col").cast("string"), F.col("measure_cols").cast("array<string>"))
+    digest = F.left(F.md5(F.concat("title_key", columns)), F.lit(8))
     return groups.filter(F.col("sheets") >= min_sheets).select(
-        F.concat_ws("_", F.left("title_key", F.lit(40)), F.left(F.md5(F.concat("title_key", columns)), F.lit(8))).alias("layout"),
+        F.concat_ws("_", F.left("title_key", F.lit(40)), digest).alias("layout"),
         "first_period",
         "last_period",
-        *named(title_keys=F.array("title_key"), take_last=F.lit(True), start_marker=F.nullif("start_marker", F.lit(""))),
+        F.array("title_key").alias("title_keys"),
+        F.lit(True).alias("take_last"),
+        F.nullif("start_marker", F.lit("")).alias("start_marker"),
         "footer_rows",
         "label_col",
         F.transform("measure_cols", measure).alias("measures"),
@@ -76,11 +79,9 @@ def _describe_rows(rows: DataFrame) -> DataFrame:
 
     own_label_col = F.array_max(F.filter(columns_of("text"), lambda col: col < F.get("number_cols", 0)))
     period = F.col("report_year") * 100 + F.col("report_month")
-    return (
-        rows.withColumn("number_cols", columns_of("number"))
-        .select(*SHEET, "row_idx", "number_cols", *named(period=period, own_label_col=own_label_col, texts=F.transform("cells", text_of)))
-        .distinct()
-    )
+    traits = named(period=period, own_label_col=own_label_col, texts=F.transform("cells", text_of))
+    numbered = rows.withColumn("number_cols", columns_of("number"))
+    return numbered.select(*SHEET, "row_idx", "number_cols", *traits).distinct()
 
 
 def _data_blocks(described: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def _surroundings(placed: DataFrame) -> DataFrame:
         start_row=F.when(has_marker, F.max(above) + 1).otherwise(F.col("top")),
         footer_rows=F.coalesce(F.max(row_idx) - note_row + 1, F.lit(0)),
     )
-    return placed.withColumn("lead", text_key(F.get("texts", 0))).groupBy(*SHEET, "period", "label_col", "top").agg(*found)
+    keyed = placed.withColumn("lead", text_key(F.get("texts", 0)))
+    return keyed.groupBy(*SHEET, "period", "label_col", "top").agg(*found)
 
 
 def _measure_columns(placed: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""What changes between workbooks: figures between editions of a report, and sheets between quarters."""
+"""Workbooks in time: the editions of one report, drift between reports, and wrongly dated ones."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.periods import month_index, month_of, year_of
+from sheetmill.functions.cells import text_of
+from sheetmill.functions.periods import heading_period, month_index, month_of, year_of
 from sheetmill.functions.text import text_key
+from sheetmill.operators.grid import workbook_columns
 from sheetmill.operators.relational import latest_per, named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, REPORT_PERIOD
 
@@ -55,6 +57,20 @@ def changed_figures(trade: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def misfiled(rows: DataFrame) -> DataFrame:
+    """The workbooks whose headings name another month than the one that they are filed under.
+
+    Headings name the report's month and earlier ones to compare it with, so the latest counts.
+    """
+    printed = F.col("printed")
+    named_in_row = F.array_max(F.transform("cells", lambda cell: heading_period(text_of(cell))))
+    found = named(
+        printed_year=year_of(printed), printed_month=month_of(printed), months_off=month_index(*REPORT_PERIOD) - printed
+    )
+    workbooks = rows.groupBy(*workbook_columns(rows)).agg(F.max(named_in_row).alias("printed"))
+    return workbooks.select(*workbook_columns(rows), *found).filter(F.col("months_off") != 0)
+
+
 def sheet_drift(rows: DataFrame, months_apart: int) -> DataFrame:
     """The sheets, by the key of their name, that a report has gained or lost since an earlier one."""
     report, period = ["archive_id", "period"], F.col("period")

@@ -20,7 +20,7 @@ from sheetmill.layouts.spec import MONTH, QUARTER, Layout, SheetRule, report_is_
 from sheetmill.operators import grid
 from sheetmill.operators.relational import earliest_per, named
 from sheetmill.schemas import REPORT_PERIOD
-from sheetmill.sinks.scratch import stage
+from sheetmill.scratch import stage
 
 WORKBOOK_KEY = ("workbook_id",)
 

@@ -11,7 +11,7 @@ from sheetmill.layouts.spec import Layout
 from sheetmill.operators import extraction
 from sheetmill.operators.relational import named
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD
-from sheetmill.sinks.scratch import staged
+from sheetmill.scratch import staged
 from sheetmill.sources.workbooks import decode_failures, decode_workbooks, grid_rows
 
 

@@ -72,10 +72,14 @@ def real_growth(facts: DataFrame) -> DataFrame:
     precedence = F.struct(*PRECEDENCE, (-F.col("row_pos")).alias("height"))
     constant = F.col("constant_value")
     year_before = F.max(constant).over(Window.partitionBy(*sector_quarter).orderBy("year").rangeBetween(-1, -1))
+
+    def value_at(basis: str) -> Column:
+        return F.max_by("value", F.when(F.col("price_basis") == basis, precedence)).alias(f"{basis}_value")
+
     return (
         with_key(facts.filter(F.isnotnull("quarter")), "sector")
         .groupBy("archive_id", "sector_key", "year", "quarter")
-        .agg(*(F.max_by("value", F.when(F.col("price_basis") == b, precedence)).alias(f"{b}_value") for b in PRICE_BASES))
+        .agg(*map(value_at, PRICE_BASES))
         .withColumn("deflator", 100 * ratio(F.col("current_value"), constant))
         .withColumn("real_growth_pct", growth_pct(constant, year_before))
     )

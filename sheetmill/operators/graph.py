@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.relational import look_up, named
-from sheetmill.sinks.scratch import stage
+from sheetmill.scratch import stage
 
 STEPS_PER_PASS = 5
 MAX_JUMPS_THROUGH_NODE = 16

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
-from sheetmill.sinks.scratch import stage
+from sheetmill.scratch import stage
 
 _DIGEST_LENGTH = 64
 

@@ -15,7 +15,7 @@ from sheetmill.operators.relational import union_all
 from sheetmill.operators.reports import MonthSource
 from sheetmill.plans.crawl.pages import last_attachment, listing_pages
 from sheetmill.schemas import ADDRESS, FILE_KEY, REPORT_PERIOD
-from sheetmill.sinks.scratch import output_dir, stage
+from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions import periods
 from sheetmill.operators import articles, fetches, graph, listings
 from sheetmill.schemas import ADDRESS
-from sheetmill.sinks.scratch import stage
+from sheetmill.scratch import stage
 from sheetmill.sources.inputs import read_input, read_pages
 
 

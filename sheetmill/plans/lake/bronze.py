@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import addresses
-from sheetmill.operators import grid, objects, reports
+from sheetmill.operators import editions, grid, objects, reports
 from sheetmill.operators.reports import MonthSource
 from sheetmill.plans.crawl.discovery import STOP_MARKER, Crawl
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD
+from sheetmill.scratch import output_dir, stage
 from sheetmill.session import run_together
 from sheetmill.sinks.bronze import BronzeStore
-from sheetmill.sinks.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources import workbooks
 from sheetmill.sources.inputs import read_input
@@ -42,6 +42,14 @@ def crawl_to_bronze(
     return store.read().drop("content")
 
 
+def misfiled_workbooks(
+    spark: SparkSession, data_dir: str, *, stop_marker: str | None = STOP_MARKER, months: MonthSource = "countdown"
+) -> DataFrame:
+    """Find the crawled workbooks that would be stored under another month than their own headings name."""
+    crawled = objects.balanced_for_decoding(stage(Crawl(spark, data_dir, stop_marker, months).objects()))
+    return editions.misfiled(workbooks.grid_rows(workbooks.decode_workbooks(crawled)))
+
+
 def bronze_sink(spark: SparkSession, data_dir: str, *, bronze_dir: str | None = None) -> DataFrame:
     """Store the newest bytes of every key in the write log, and list the store."""
     store = BronzeStore(spark, output_dir(spark, bronze_dir, "bronze"))

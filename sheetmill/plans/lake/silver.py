@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.layouts.datasets import SILVER_LAYOUTS, TRADE
-from sheetmill.operators import extraction, objects
+from sheetmill.operators import extraction, objects, trade
 from sheetmill.operators.file_extraction import extract_files
 from sheetmill.operators.reports import MonthSource
 from sheetmill.plans.crawl.discovery import STOP_MARKER, Crawl
 from sheetmill.plans.lake.bronze import store_crawl
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD, WORKBOOK
+from sheetmill.scratch import output_dir
 from sheetmill.sinks.bronze import BronzeStore
 from sheetmill.sinks.runs import current_run, run_number
-from sheetmill.sinks.scratch import output_dir
 from sheetmill.sinks.silver import SilverStore
 from sheetmill.sinks.table import Table, publish
 from sheetmill.sources import file_tree
@@ -26,6 +26,13 @@ def extract_all(spark: SparkSession, data_dir: str, *, silver_dir: str | None =
     return silver.facts()
 
 
+def extract_store(spark: SparkSession, data_dir: str, *, silver_dir: str | None = None) -> DataFrame:
+    """The silver job on a bronze store that the bronze job has written to DATA_DIR."""
+    silver = SilverStore(spark, output_dir(spark, silver_dir, "silver"))
+    silver.rebuild(objects.balanced_for_decoding(BronzeStore(spark, data_dir).report_files()))
+    return silver.facts()
+
+
 def extract_rejects(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Log every stored file and expected table that the silver job cannot use, without loading any."""
     files = objects.load_files(read_input(spark, data_dir, "bronze_objects"))
@@ -50,11 +57,22 @@ def extract_incremental(
     return silver.file_summary()
 
 
+def bronze_trade_current(spark: SparkSession, data_dir: str, *, silver_dir: str | None = None) -> DataFrame:
+    """Catch the silver store up with the stored files, and give the current trade figures among them."""
+    silver = SilverStore(spark, output_dir(spark, silver_dir, "silver"))
+    with current_run(spark, silver.folder) as run:
+        silver.catch_up(read_input(spark, data_dir, "bronze_objects"), run.number)
+    return trade.current_figures(silver.with_editions(TRADE))
+
+
 def trade_from_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Lay the stored workbooks out as a tree of plain files, and extract trade from that tree."""
     out_dir = output_dir(spark, out_dir, "files")
-    files = objects.load_files(read_input(spark, data_dir, "bronze_objects"))
-    publish(file_tree.write_files(files, f"{out_dir}/workbooks"), f"{out_dir}/unwritten_files")
+    writes = read_input(spark, data_dir, "bronze_objects")
+    listed = objects.list_files(writes)
+    unwritable = publish(file_tree.unwritable(listed), f"{out_dir}/unwritable_keys")
+    files = objects.load_files(writes, listed.join(unwritable, list(FILE_KEY), "left_anti"))
+    file_tree.write_files(files, f"{out_dir}/workbooks")
     return trade_from_tree(spark, f"{out_dir}/workbooks", silver_dir=f"{out_dir}/silver")
 
 
@@ -78,13 +96,13 @@ def pages_to_silver(
     A run that stopped after its bronze stage is taken up at the silver stage.
     """
     lake_dir = output_dir(spark, lake_dir, "lake")
-    bronze, silver = BronzeStore(spark, f"{lake_dir}/bronze"), SilverStore(spark, f"{lake_dir}/silver")
+    bronze = BronzeStore(spark, f"{lake_dir}/bronze")
     with current_run(spark, lake_dir) as run:
         if not run.has_done("bronze"):
             store_crawl(Crawl(spark, data_dir, stop_marker, months), bronze)
             run.mark_done("bronze")
-        silver.rebuild(objects.balanced_for_decoding(bronze.read()))
-    return silver.facts().join(bronze.origins.read().drop("attachment_url"), [*FILE_KEY, *REPORT_PERIOD], "left")
+        facts = extract_store(spark, bronze.folder, silver_dir=f"{lake_dir}/silver")
+    return facts.join(bronze.origins.read().drop("attachment_url"), [*FILE_KEY, *REPORT_PERIOD], "left")
 
 
 def silver_sink(spark: SparkSession, data_dir: str, *, silver_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from sheetmill.layouts.datasets import GDP
 from sheetmill.operators import extraction, gdp, investment, trade
 from sheetmill.plans.series.trade import trade_balance
 from sheetmill.schemas import WORKBOOK
-from sheetmill.sinks.scratch import output_dir, stage
+from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input
 
@@ -47,4 +47,5 @@ def investment_backfill(spark: SparkSession, data_dir: str, *, out_dir: str | No
 def quarterly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put monthly trade and quarterly investment side by side in one quarterly table per archive."""
     invested = investment.quarterly_totals(read_input(spark, data_dir, "investment_facts"))
-    return trade.quarterly_totals(trade_balance(spark, data_dir)).join(invested, list(investment.ARCHIVE_QUARTER), "full")
+    traded = trade.quarterly_totals(trade_balance(spark, data_dir))
+    return traded.join(invested, list(investment.ARCHIVE_QUARTER), "full")

@@ -7,8 +7,8 @@ from sheetmill.models.forecast import forecast_latest
 from sheetmill.models.revisions import fit_revisions
 from sheetmill.operators import spelling, trade
 from sheetmill.operators.relational import with_key
+from sheetmill.scratch import output_dir
 from sheetmill.sinks.csv_export import export_csv
-from sheetmill.sinks.scratch import output_dir
 from sheetmill.sources.inputs import read_input
 
 PLAUSIBILITY_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -1,13 +1,21 @@
 """Check workbooks against their layouts, their own totals, and the workbooks before them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheetmill.functions.cells import local_figure
 from sheetmill.layouts.datasets import SILVER_LAYOUTS, TRADE
 from sheetmill.operators import editions, extraction, investment
-from sheetmill.sinks.scratch import output_dir, stage
+from sheetmill.operators.relational import latest_per
+from sheetmill.plans.sheets.explore import sheet_topic_model
+from sheetmill.schemas import WORKBOOK
+from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input, read_sheets
 
+# The hand-made topics that are named otherwise than the tables they hold.
+ITEM_OF_TOPIC = {"imports": "import", "exports": "export"}
+
 
 def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables that each workbook should have for its period but that cannot be cut out."""
@@ -17,11 +25,23 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.missing_tables(tables, facts, SILVER_LAYOUTS).drop("detail")
 
 
+def suggested_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table whose sheet no rule finds, suggest the sheet that the topic model takes for it."""
+    missing = sheet_rejects(spark, data_dir).filter(F.col("reason") == "no_sheet").drop("reason")
+    sheets = sheet_topic_model(spark, data_dir).replace(ITEM_OF_TOPIC, subset=["topic"]).drop("split")
+    candidates = missing.join(sheets.withColumnRenamed("topic", "item"), ["workbook_id", "item"])
+    return latest_per(candidates, [*WORKBOOK, "item"], ["confidence", "sheet_idx"])
+
+
 def unparsed_measures(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Log the trade figures that were printed but are no readable number, with the cell of each."""
-    rows = read_sheets(spark, data_dir)
-    cells = extraction.unreadable_figures(rows, stage(extraction.locate_tables(rows, TRADE.layouts)), TRADE.layouts)
-    return publish(cells.withColumnRenamed("series", "flow"), f"{output_dir(spark, out_dir, 'sheets')}/measure_rejects")
+    return publish(_unreadable_trade(spark, data_dir), f"{output_dir(spark, out_dir, 'sheets')}/measure_rejects")
+
+
+def recovered_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read those unparsed trade figures that merely have a decimal comma or a footnote mark."""
+    cells = _unreadable_trade(spark, data_dir).withColumn("value", local_figure(F.col("cell_text")))
+    return cells.filter(F.isnotnull("value")).drop("kind")
 
 
 def header_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +69,9 @@ def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_drift(spark: SparkSession, data_dir: str, *, months_apart: int = 3) -> DataFrame:
     """Find sheets that appear in or vanish from an archive's reports, a sign that layouts have changed."""
     return editions.sheet_drift(read_input(spark, data_dir, "sheet_rows"), months_apart)
+
+
+def _unreadable_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_sheets(spark, data_dir)
+    tables = stage(extraction.locate_tables(rows, TRADE.layouts))
+    return extraction.unreadable_figures(rows, tables, TRADE.layouts).withColumnRenamed("series", "flow")

@@ -10,7 +10,7 @@ from sheetmill.functions.text import Keywords
 from sheetmill.layouts import catalog
 from sheetmill.models import layout_proposals, topics
 from sheetmill.operators import extraction, profiling
-from sheetmill.sinks.scratch import output_dir, stage
+from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input, read_sheets
 
@@ -83,7 +83,8 @@ def sheet_topic_model(
     held_out = F.col("workbook_id") % hold_out_one_in == 0
     split = F.when(F.isnull("topic"), "unlabelled").when(held_out, "test").otherwise("train")
     words = topics.sheet_words(read_sheets(spark, data_dir))
-    sheets = stage(words.join(read_input(spark, data_dir, "sheet_topics"), topics.SHEET, "left").withColumn("split", split))
+    labels = read_input(spark, data_dir, "sheet_topics")
+    sheets = stage(words.join(labels, topics.SHEET, "left").withColumn("split", split))
     predicted = topics.predict_topics(topics.fit_topics(sheets.filter(F.col("split") == "train")), sheets)
     scores = publish(topics.accuracy(predicted, "split"), f"{output_dir(spark, out_dir, 'topics')}/topic_accuracy")
     for score in scores.collect():

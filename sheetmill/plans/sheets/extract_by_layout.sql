@@ -11,7 +11,8 @@ FROM (
         FROM (
             SELECT workbook_id, layout, if(take_last, max(sheet_idx), min(sheet_idx)) AS sheet_idx
             FROM readable_rows
-            JOIN sheet_layouts ON report_year * 100 + report_month BETWEEN first_period AND coalesce(last_period, 999999)
+            JOIN sheet_layouts
+                ON report_year * 100 + report_month BETWEEN first_period AND coalesce(last_period, 999999)
             WHERE lead_key IS NOT NULL AND len(list_filter(title_keys, lambda k: NOT contains(lead_key, k))) = 0
             GROUP BY workbook_id, layout, take_last
         )

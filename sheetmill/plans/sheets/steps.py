@@ -14,7 +14,7 @@ from sheetmill.operators import extraction, grid
 from sheetmill.operators.relational import named
 from sheetmill.plans.sheets.explore import MEASURE_COLS
 from sheetmill.schemas import REPORT_PERIOD, WORKBOOK
-from sheetmill.sinks.scratch import stage
+from sheetmill.scratch import stage
 from sheetmill.sources.inputs import read_sheets
 
 

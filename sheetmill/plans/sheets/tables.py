@@ -14,7 +14,7 @@ from sheetmill.layouts.spec import Layout
 from sheetmill.operators import extraction
 from sheetmill.operators.relational import named
 from sheetmill.schemas import FIGURE, REPORT_PERIOD, WORKBOOK
-from sheetmill.sinks.scratch import output_dir, staged
+from sheetmill.scratch import output_dir, staged
 from sheetmill.sinks.table import Table, publish
 from sheetmill.sources.inputs import read_input, read_sheets
 

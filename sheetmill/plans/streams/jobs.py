@@ -1,7 +1,7 @@
 """The streaming jobs.
 
-Each keeps its tables and its checkpoint in ``out_dir``, and takes what the input holds in about
-``batches`` batches. It then returns its table, and a later call goes on from the checkpoint. With
+Each keeps its tables and its checkpoint in ``out_dir``, and takes what the input holds in
+``batches`` or more. It then returns its table, and a later call goes on from the checkpoint. With
 ``every``, such as '5 minutes', it keeps running instead.
 """
 
@@ -62,7 +62,8 @@ def stream_fetch_health(
     """Monitor the crawl: count requests, failures and timeouts per archive and hour."""
     job = StreamJob(spark, data_dir, "fetch_health", out_dir, batches, every)
     health = crawl_monitor.hourly_health({kind: job.input(name) for kind, name in FETCH_LOGS.items()})
-    return job.upsert(health, ["archive_id", "kind", "hour_start"], year=F.year("hour_start"), month=F.month("hour_start"))
+    hour = F.col("hour_start")
+    return job.upsert(health, ["archive_id", "kind", "hour_start"], year=F.year(hour), month=F.month(hour))
 
 
 def stream_attachment_downloads(

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.location import WorkFolder
 from sheetmill.session import is_local
-from sheetmill.sinks.location import WorkFolder
 
 log = logging.getLogger(__name__)
 

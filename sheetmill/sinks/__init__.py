@@ -1 +1 @@
-"""Where results are written: scratch space, partitioned tables, and the bronze and silver stores."""
+"""Where results are written: partitioned tables, the bronze and silver stores, and CSV exports."""

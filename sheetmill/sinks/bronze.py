@@ -1,8 +1,10 @@
 """The bronze store: workbook bytes, unchanged, under their archive and key."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmill.functions.addresses import is_report_file
 from sheetmill.operators.objects import fingerprint
 from sheetmill.schemas import FILE_COLUMNS, FILE_KEY, REPORT_PERIOD
 from sheetmill.sinks.table import Table
@@ -30,3 +32,9 @@ class BronzeStore:
     def read(self) -> DataFrame:
         """All stored objects."""
         return self.objects.read()
+
+    def report_files(self) -> DataFrame:
+        """The stored objects that are files under the reports' prefix. The store must exist."""
+        if not self.objects.exists():
+            raise FileNotFoundError(f"there is no bronze store in {self.folder}")
+        return self.read().filter(is_report_file(F.col("path")))

@@ -21,4 +21,5 @@ def export_csv(rows: DataFrame, path: str, folder_by: str) -> DataFrame:
     spark = rows.sparkSession
     with default_settings(spark, WRITE_SETTINGS):
         rows.hint("rebalance", folder_by).write.options(**_DIALECT).partitionBy(folder_by).csv(path, mode="overwrite")
-    return spark.read.schema(rows.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path).select(rows.columns)
+    reader = spark.read.schema(rows.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(path).select(rows.columns)

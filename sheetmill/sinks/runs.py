@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from sheetmill.sinks.location import Location
+from sheetmill.location import Location
 
 _FINISHED = "finished"
 

@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from sheetmill.layouts.datasets import FACT_COLUMNS, SILVER_DATASETS, Dataset
 from sheetmill.operators import objects
 from sheetmill.operators.file_extraction import extract_files
-from sheetmill.operators.relational import latest_per, union_all
+from sheetmill.operators.relational import latest_per, look_up, union_all
 from sheetmill.schemas import FILE_COLUMNS, FILE_KEY, REPORT_PERIOD
+from sheetmill.scratch import staged
 from sheetmill.session import run_together
-from sheetmill.sinks.scratch import staged
 from sheetmill.sinks.table import Table
 
 _FILE = (*FILE_KEY, *REPORT_PERIOD)
+_YEAR = ("report_year",)
 
 
 class SilverStore:
@@ -33,8 +34,8 @@ class SilverStore:
         self.spark = spark
         self.folder = silver_dir
         self.tables = {dataset: table(dataset.name, dataset.columns, REPORT_PERIOD) for dataset in datasets}
-        self.rejects = table("rejects", "item string, reason string, detail string", ["report_year"])
-        self.damaged_sheets = table("damaged_sheets", "sheet_idx int, sheet_name string, detail string", ["report_year"])
+        self.rejects = table("rejects", "item string, reason string, detail string", _YEAR)
+        self.damaged_sheets = table("damaged_sheets", "sheet_idx int, sheet_name string, detail string", _YEAR)
         self.ledger = table("ledger", "put_id bigint, stored_at timestamp_ntz, run int", [])
 
     def facts(self) -> DataFrame:
@@ -42,6 +43,12 @@ class SilverStore:
         facts = union_all(dataset.to_facts(table.read()) for dataset, table in self.tables.items())
         return facts.select(*_FILE, *(name for name in FACT_COLUMNS if name in facts.columns))
 
+    def with_editions(self, dataset: Dataset) -> DataFrame:
+        """A table with each file's write as ``workbook_id`` and ``loaded_at``, as the series operators need it."""
+        writes = latest_per(self.ledger.read().select(*FILE_KEY, *objects.WRITE_ORDER), FILE_KEY, objects.WRITE_ORDER)
+        editions = writes.withColumnsRenamed({"put_id": "workbook_id", "stored_at": "loaded_at"})
+        return look_up(self.tables[dataset].read(), editions, FILE_KEY)
+
     def file_summary(self) -> DataFrame:
         """Per file of the ledger: its write, the run that took it, whether it replaced another, and its rows."""
         files = latest_per(self.ledger.read(), FILE_KEY, objects.WRITE_ORDER, rewritten=F.count("*") > 1)

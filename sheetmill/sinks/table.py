@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmill.location import Location, WorkFolder
 from sheetmill.operators.relational import look_up
+from sheetmill.scratch import written
 from sheetmill.session import default_settings
-from sheetmill.sinks.location import Location, WorkFolder
-from sheetmill.sinks.scratch import written
 
 # A small write that spans many folders costs more in opening files than in bytes, so adaptive
 # execution should not gather it into one task.

@@ -1,7 +1,7 @@
 """Workbooks as plain files at ``{root}/{archive_id}/{path}``, written, listed and read by tasks.
 
 Spark's own file sources hide names that start with '_' or '.', skip empty files, and cannot write
-bytes under a chosen name, so this goes through Arrow's file systems (local, HDFS, S3, GCS, Azure).
+bytes under a chosen name, so this goes through Arrow's file systems.
 """
 
 import posixpath
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import is_report_file, path_period
+from sheetmill.location import Location
 from sheetmill.operators.relational import named
 from sheetmill.schemas import FILE_KEY
-from sheetmill.sinks.location import Location
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,18 +28,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SHARED_LEVELS = 4
 _BYTES_PER_BATCH = 32 << 20
 _UNFINISHED = "_unfinished"
+_NO_NAMES = ("", ".", "..")
+_MAX_NAME_BYTES = 255
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each file's ``content`` under its key when the result is computed.
+def unwritable(listed: DataFrame) -> DataFrame:
+    """The listed keys that cannot be files: a part is no possible name, or another key lies below them."""
+    parts = F.split("path", "/")
+    is_no_name = F.exists(
+        parts, lambda part: part.isin(*_NO_NAMES) | part.contains("\0") | (F.octet_length(part) > _MAX_NAME_BYTES)
+    )
+    above = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    folders = listed.filter(~is_no_name).select("archive_id", F.explode(above).alias("path")).distinct()
+    reason = F.when(is_no_name, "no_file_name").when(F.col("is_folder"), "also_a_folder")
+    marked = listed.join(folders.withColumn("is_folder", F.lit(True)), list(FILE_KEY), "left")
+    return marked.select(*FILE_KEY, reason.alias("reason")).filter(F.isnotnull("reason"))
 
-    The result lists the keys that are no possible file name, such as those that would lead out of
-    the tree. Files are moved into place whole, so a repeated task does no harm.
-    """
+
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each file's ``content`` under its key. Files are moved into place whole, so tasks can be repeated."""
     tree = Location(files.sparkSession, root)
     (tree / _UNFINISHED).make_folder()
-    write = partial(_write, tree.qualified())
-    return files.select(*FILE_KEY, "content").mapInArrow(write, "archive_id bigint, path string, detail string")
+    writing = files.select(*FILE_KEY, "content").mapInArrow(partial(_write, tree.qualified()), "path string")
+    writing.write.format("noop").mode("append").save()
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -68,45 +79,44 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = fs.FileSystem.from_uri(root)
-    draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
+    tree, draft = _open_tree(root), f"{_UNFINISHED}/{uuid.uuid4().hex}"
     for batch in batches:
         for file in batch.to_pylist():
-            target = f"{base}/{file['archive_id']}/{file['path']}"
-            if not all(map(_is_file_name, file["path"].split("/"))):
-                del file["content"]
-                yield pa.RecordBatch.from_pylist([file | {"detail": "a part of the key cannot name a file"}])
-                continue
-            with store.open_output_stream(draft, compression=None) as stream:
+            entry = f"{file['archive_id']}/{file['path']}"
+            if any(part in _NO_NAMES for part in entry.split("/")):
+                raise ValueError(f"{entry!r} names no file within the tree")
+            with tree.open_output_stream(draft, compression=None) as stream:
                 stream.write(file["content"])
-            store.create_dir(posixpath.dirname(target))
-            store.move(draft, target)
-
+            tree.create_dir(posixpath.dirname(entry))
+            tree.move(draft, entry)
+        yield batch.select(["path"])
 
-def _is_file_name(name: str) -> bool:
-    return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= 255
 
-
-def _list(root: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder by what it holds, and pass files on."""
-    store, base = fs.FileSystem.from_uri(root)
-    tree = fs.SubTreeFileSystem(base, store)
+    tree = _open_tree(root)
+    kinds = [fs.FileType.File] if recursive else [fs.FileType.File, fs.FileType.Directory]
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
         for folder in batch.filter(batch["is_folder"])["entry"].to_pylist():
-            found = tree.get_file_info(fs.FileSelector(folder, recursive=to_the_bottom))
-            found = [info for info in found if info.is_file or (info.type == fs.FileType.Directory and not to_the_bottom)]
-            yield pa.record_batch([[info.path for info in found], [not info.is_file for info in found]], batch.schema)
+            found = tree.get_file_info(fs.FileSelector(folder, recursive=recursive))
+            entries = [{"entry": info.path, "is_folder": not info.is_file} for info in found if info.type in kinds]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = fs.FileSystem.from_uri(root)
+    tree = _open_tree(root)
     for batch in batches:
         contents, size = [], 0
         for done, entry in enumerate(batch["entry"].to_pylist(), start=1):
-            with store.open_input_stream(f"{base}/{entry}", compression=None) as stream:
+            with tree.open_input_stream(entry, compression=None) as stream:
                 contents.append(stream.readall())
             size += len(contents[-1])
             if size >= _BYTES_PER_BATCH or done == len(batch):
                 yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
+
+
+def _open_tree(root: str) -> fs.FileSystem:
+    store, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    return fs.SubTreeFileSystem(base, store)

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from sheetmill.operators import objects
 from sheetmill.operators.trade import TRADE_MONTH, as_current, prevailing_facts
-from sheetmill.schemas import FILE_KEY, INPUTS, PRECEDENCE, REPORT_PERIOD
+from sheetmill.schemas import FILE_KEY, INPUTS, REPORT_PERIOD
+from sheetmill.scratch import staged
 from sheetmill.sinks.bronze import OBJECT_COLUMNS
-from sheetmill.sinks.scratch import staged
 from sheetmill.sinks.table import Table
 
 

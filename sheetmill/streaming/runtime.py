@@ -6,14 +6,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sheetmill.location import Location
 from sheetmill.schemas import INPUTS
+from sheetmill.scratch import output_dir
 from sheetmill.session import default_settings, is_local
-from sheetmill.sinks.location import Location
-from sheetmill.sinks.scratch import output_dir
 from sheetmill.sinks.table import Table
 from sheetmill.sources.inputs import input_path, read_input
 
 BATCHES = 3
+# However large the backlog, a stop costs no more than the work on this much input.
+MAX_BATCH_BYTES = 256 << 30
 
 # State that no watermark expires must be able to outgrow the heap, so it is kept in RocksDB.
 STATE_SETTINGS = {
@@ -39,10 +41,10 @@ class StreamJob:
         self.name = name
         self.out_dir = output_dir(spark, out_dir, name)
         self.batches = batches
-        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self.every = every
 
     def input(self, table: str) -> DataFrame:
-        """Read an input table as a stream that takes about ``batches`` batches over what is there now.
+        """Read an input table as a stream. A run that ends divides it into ``batches`` or more.
 
         A folder is read in place, so files that land in it later are picked up. Spark's file source
         cannot divide a single file, so such a table is first split, once, below the output folder.
@@ -54,8 +56,8 @@ class StreamJob:
                 rows = read_input(self.spark, self.data_dir, table)
                 writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.batches))
                 writer.mode("overwrite").parquet(folder.uri)
-        files = len(self.spark.read.schema(INPUTS[table]).parquet(folder.uri).inputFiles())
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(files / self.batches)))
+        share = MAX_BATCH_BYTES if self.every else folder.size() // self.batches + 1
+        reader = self.spark.readStream.option("maxBytesPerTrigger", min(share, MAX_BATCH_BYTES))
         return reader.schema(INPUTS[table]).parquet(folder.uri)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
@@ -77,11 +79,12 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoints/{self.name}")
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         context = self.spark.sparkContext
         # Every state partition opens a store in each batch, and one machine has no use for 200 of them.
         partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(self.spark) else {}
         with default_settings(self.spark, STATE_SETTINGS | partitions):
-            query = writer.trigger(**self._trigger).start()
+            query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -23,7 +23,7 @@ LEADS = [
 ]
 MEASURES = [
     *(None, None, 0, -3, 12.5, 1234.5678905, 5e-7, 1e22, float("nan"), float("inf"), True, " 7.25 ", "1.234,5", "-"),
-    *("1e3", "quý I", {"kind": "date", "text": None, "num": 45000.0}),
+    *("1e3", "quý I", "ƯỚC THÁNG 1/2026", "tháng 13/2026", {"kind": "date", "text": None, "num": 45000.0}),
 ]
 SHEET_NAMES = ["NK", "2.Xuất khẩu", "XK-NK", "Giá NK", "XK quý", "Tồn kho", "1.Gdp", "G.D.P", "VĐTTXH", "", "Sheet1"]
 PERIODS = [(2018, month) for month in (1, 3, 6, 8, 9, 12)] + [(2019, month) for month in (1, 3, 6, 12)]
@@ -51,7 +51,8 @@ def _sheets(random: Random) -> list[tuple[str, list[list]]]:
 
 def _file(random: Random) -> bytes:
     sound = xlsx(*_sheets(random))
-    return random.choice([sound] * 5 + [b"", b"<html>", b"<html>", sound[:-30], bytes.fromhex("d0cf11e0"), xlsx(("XK", []))])
+    useless = [b"", b"<html>", b"<html>", sound[:-30], bytes.fromhex("d0cf11e0"), xlsx(("XK", []))]
+    return random.choice([sound] * 5 + useless)
 
 
 def _workbooks(random: Random) -> dict[str, list[tuple]]:
@@ -78,18 +79,25 @@ def _crawl(random: Random) -> dict[str, list[tuple]]:
     ids = count()
 
     def requests(archive: int, url: str, body) -> list[tuple]:
-        outcomes = random.choices([(200, True)] * 5 + [(200, False), (404, True), (None, False)], k=random.randint(0, 3))
+        outcomes = [(200, True)] * 5 + [(200, False), (404, True), (None, False)]
         times = [0, 0, 59.99, 60, 60.01, 130]
-        return [(next(ids), archive, url, at(random.choice(times)), code, body() if sent else None) for code, sent in outcomes]
+        return [
+            (next(ids), archive, url, at(random.choice(times)), status, body() if has_body else None)
+            for status, has_body in random.choices(outcomes, k=random.randint(0, 3))
+        ]
 
     periods = ["tháng Một năm 2026", "quý III năm 2025", "THÁNG MƯỜI HAI NĂM 2025", "năm 2025", "tháng 2 (sơ bộ)"]
     titles = [f"{REPORT} {period}" for period in periods] * 6 + ["Thông cáo", None, None, f"{REPORT} năm 2024"]
     posts, files = [f"/p{n}" for n in range(14)], ["/a/t.xlsx", "/b/t.xlsx", "u.xls", "/v.XLSX", "/w.xlsx?v=2"]
 
     def listing() -> str:
-        entries = [(random.choice(titles), random.choice(posts[:5] * 4 + [None, "/2024"])) for _ in range(random.randint(0, 6))]
+        links = posts[:5] * 4 + [None, "/2024"]
+        entries = [(random.choice(titles), random.choice(links)) for _ in range(random.randint(0, 6))]
         return random.choice([listing_page(*entries)] * 9 + ["<p>bảo trì"])
 
+    def article() -> str:
+        return article_page(*random.choices(posts + files * 3, k=4))
+
     tables = {"report_archives": [], "listing_pages": [], "article_pages": [], "downloads": []}
     for archive in range(12):
         base = f"https://a{archive}.example/(x)+/"
@@ -97,7 +105,7 @@ def _crawl(random: Random) -> dict[str, list[tuple]]:
         for suffix in ("", "?paged=1", "?paged=2", "?paged=02", "?paged=3", "?paged=40000", "?paged=999999999"):
             tables["listing_pages"] += requests(archive, base + suffix, listing)
         for post in posts:
-            tables["article_pages"] += requests(archive, post, lambda: article_page(*random.choices(posts + files * 3, k=4)))
+            tables["article_pages"] += requests(archive, post, article)
         for file in files:
             tables["downloads"] += requests(archive, file, lambda: _file(random))
     return tables
@@ -114,7 +122,8 @@ def _facts(random: Random) -> dict[str, list[tuple]]:
             start = (*workbook, row_pos, ("reported", "restated")[back])
             trade_year, trade_month = divmod(year * 12 + month - 1 - back, 12)
             for flow in random.choice([["import"], ["export"]] + [["import", "export"]] * 9):
-                tables["trade_facts"].append((*start, trade_year, trade_month + 1, flow, label, *random.choices(FIGURES, k=2)))
+                figures = random.choices(FIGURES, k=2)
+                tables["trade_facts"].append((*start, trade_year, trade_month + 1, flow, label, *figures))
             if month % 3 == 0:
                 quarter_year, quarter = divmod(year * 4 + month // 3 - 1 - back, 4)
                 tables["investment_facts"].append((*start, quarter_year, quarter + 1, label, random.choice(FIGURES)))

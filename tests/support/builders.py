@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from sheetmill.schemas import INPUTS
 
+Sheet = tuple[str, list[list]]
+
 PREFIX = "economic_report_excel_files"
 REPORT = "Báo cáo tình hình kinh tế - xã hội"
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -57,7 +59,7 @@ def cell(value):
     return {"kind": "bool" if isinstance(value, bool) else "number", "text": None, "num": float(value)}
 
 
-def sheet_rows(period: tuple[int, int], *sheets: tuple[str, list[list]], workbook=1, archive=1, loaded=0) -> list[tuple]:
+def sheet_rows(period: tuple[int, int], *sheets: Sheet, workbook=1, archive=1, loaded=0) -> list[tuple]:
     """Rows of ``sheet_rows`` for one workbook, whose sheets are (name, rows of plain values)."""
     return [
         (workbook, archive, *period, at(loaded), sheet_idx, name, row_idx, [cell(value) for value in row])
@@ -89,7 +91,7 @@ def xlsx_from_xml(*sheets: tuple[str, str], **parts: str) -> bytes:
     return zipped(members)
 
 
-def xlsx(*sheets: tuple[str, list[list]]) -> bytes:
+def xlsx(*sheets: Sheet) -> bytes:
     """A workbook whose sheets are (name, rows of texts, numbers and None)."""
 
     def cell_xml(value) -> str:
@@ -109,7 +111,9 @@ def exports_file(**values: float) -> bytes:
 
 def listing_page(*posts: tuple[str | None, str | None]) -> str:
     """A listing of posts, each a (title, link) of which either may be missing."""
-    items = [(f'<a href="{link}">xem</a>' if link else "") + (f"<h3>{title}</h3>" if title else "") for title, link in posts]
+    items = [
+        (f'<a href="{link}">xem</a>' if link else "") + (f"<h3>{title}</h3>" if title else "") for title, link in posts
+    ]
     return f'<div class="archive-container">{"".join(f"<div>{item}</div>" for item in items)}</div><h3>Khác</h3>'
 
 

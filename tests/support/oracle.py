@@ -40,10 +40,15 @@ class Oracle:
         return self.db.sql(equivalent_sql.statement(name))
 
 
+def columns_of(relation) -> list[tuple[str, str]]:
+    """The names and types of a DuckDB relation's columns, as Spark would give them."""
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    return list(zip(relation.columns, types))
+
+
 def assert_matches(frame, relation) -> None:
     """The DataFrame has the columns, types and rows of the DuckDB relation."""
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-    assert frame.dtypes == list(zip(relation.columns, types))
+    assert frame.dtypes == columns_of(relation)
     assert_same_rows(frame.collect(), relation.fetchall())
 
 

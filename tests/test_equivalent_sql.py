@@ -1,17 +1,35 @@
 """Every job that has a SQL statement beside it gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sheetmill.cli import find_jobs
 from sheetmill.plans import equivalent_sql
-from tests.support.oracle import assert_matches
+from tests.support.oracle import assert_matches, assert_same_rows, columns_of
 
 JOBS = find_jobs()
 
 
-@pytest.mark.parametrize("name", [name for name in equivalent_sql.names() if name in JOBS])
-def test_job_matches_its_sql(spark, data_dir, oracle, name):
-    assert_matches(JOBS[name](spark, data_dir), oracle.result(name))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' columns and rows. On small tables a job mostly waits, so several run at once."""
+
+    def run(job: str):
+        frame = JOBS[job](spark, data_dir)
+        return frame.dtypes, frame.collect()
+
+    cases = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in dict.fromkeys(case["job"] for case in cases)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [name for name in equivalent_sql.names() if name in JOBS])
+def test_job_matches_its_sql(results, oracle, job):
+    (columns, rows), expected = results[job].result(), oracle.result(job)
+    assert columns == columns_of(expected)
+    assert_same_rows(rows, expected.fetchall())
 
 
 def test_crawl_rejects_lists_every_failure_with_a_message(spark, data_dir, oracle):

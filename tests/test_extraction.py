@@ -91,7 +91,8 @@ def test_gdp_on_two_sheets_takes_the_last_unit_of_the_current_prices(spark):
 
 
 def test_annual_gdp_takes_group_labels_from_their_own_row_only(spark):
-    table = [["Tổng số và các ngành"], ["TỔNG SỐ", _, 400, 440], ["Dịch vụ", _, 280, 300], [_, _, 1, 2], ["*", "Bán", 3, 4]]
+    table = [["Tổng số và các ngành"], ["TỔNG SỐ", _, 400, 440], ["Dịch vụ", _, 280, 300]]
+    table += [[_, _, 1, 2], ["*", "Bán", 3, 4]]
     facts = extract(spark, GDP.layouts, (2018, 12), ("a", [CURRENT, *table]), ("b", [CONSTANT]))
     assert pick(facts, "row_pos", "label", "year", "quarter", "value") == [
         (0, "Dịch vụ", 2017, _, 280),
@@ -156,7 +157,8 @@ def test_stored_layouts_run_in_passes_and_faulty_ones_are_logged(spark, tmp_path
         ("outside", 201501, _, ["vondautu"], True, _, 0, 1, [{"name": "now", "col": _}]),
         ("twice", 201501, _, ["vondautu"], True, _, 0, 1, [now, now]),
     ]
-    data = write_inputs(tmp_path / "in", sheet_rows=sheet_rows((2016, 3), ("a", INVESTMENT)), sheet_layouts=sound + faulty)
+    rows = sheet_rows((2016, 3), ("a", INVESTMENT))
+    data = write_inputs(tmp_path / "in", sheet_rows=rows, sheet_layouts=sound + faulty)
     for _rerun in range(2):
         figures = tables.extract_by_layout(spark, data, out_dir=str(tmp_path))
     assert pick(figures, "layout", "value") == [(f"copy {n}", 24) for n in range(3)]

@@ -69,7 +69,8 @@ def test_take_until_stops_at_the_first_marker(spark):
 
 
 def test_figures_are_exact_or_null(spark):
-    readable = {0.1: "0.1", -2.0000005: "-2.000001", " -007.50 ": "-7.5", "0." + "3" * 60: "0.333333", "9" * 22: "9" * 22}
+    readable = {0.1: "0.1", -2.0000005: "-2.000001", " -007.50 ": "-7.5"}
+    readable |= {"0." + "3" * 60: "0.333333", "9" * 22: "9" * 22}
     unreadable = [True, None, 1e22, float("nan"), float("-inf"), "1" + "0" * 22, "1.234,5", "1e3", "12(*)", "-", "+1"]
     unreadable += ["1.", ".5", "1\n", "\t1", "١٢", {"kind": "date", "text": None, "num": 45000.0}]
     values = map(cell, [*readable, *unreadable])
@@ -77,6 +78,12 @@ def test_figures_are_exact_or_null(spark):
     assert figures == [*map(Decimal, readable.values()), *[None] * len(unreadable)]
 
 
+def test_figures_in_local_notation(spark):
+    cases = {"1.234,5": "1234.5", " -0,25 ": "-0.25", "1.234.567": "1234567", "1.234(*)": "1.234", "7,5 (**) ": "7.5"}
+    unreadable = dict.fromkeys(["-", "…", "1,2,3", "12.34,5", "(*)", None])
+    assert_maps(spark, cells.local_figure(F.col("x")), {text: Decimal(cases[text]) for text in cases} | unreadable)
+
+
 def test_period_stated_by_a_title(spark):
     cases = {
         "tháng Một năm 2026": (2026, 1),
@@ -91,7 +98,8 @@ def test_period_stated_by_a_title(spark):
         "tháng 7 năm 2025\n": (None, 7),
     }
     period = F.struct(periods.title_year("x"), periods.title_month("x"))
-    assert_maps(spark, period, {f"{REPORT} {title}": expected for title, expected in cases.items()} | {"12": (None, None)})
+    titles = {f"{REPORT} {title}": expected for title, expected in cases.items()}
+    assert_maps(spark, period, titles | {"12": (None, None)})
 
 
 def test_month_before_january_lies_in_the_previous_year(spark):
@@ -103,7 +111,7 @@ def test_month_before_january_lies_in_the_previous_year(spark):
 def test_page_number_accepts_only_canonical_addresses(spark):
     base = "https://a.example/(x)=2"
     cases = {"": 1, "?paged=2": 2, "?paged=999999999": 999999999}
-    cases |= dict.fromkeys(["?paged=1", "?paged=0", "?paged=02", "?paged=2&p=3", "?paged=1234567890", "?paged=2\n", "/"])
+    cases |= dict.fromkeys(["/", *(f"?paged={number}" for number in ("1", "0", "02", "2&p=3", "1234567890", "2\n"))])
     assert_maps(spark, addresses.page_number(F.lit(base), F.concat(F.lit(base), "x")), cases)
 
 

@@ -56,6 +56,7 @@ def test_clusters_follow_chains_of_single_edits_between_long_keys(spark):
         {long + "a": 2, long + "b": 2, long[1:] + "a": 1},
         {"z" + long + "z": 1},
     ]
-    counts = spark.createDataFrame([item for cluster in clusters for item in cluster.items()], "key string, uses bigint")
+    uses = [item for cluster in clusters for item in cluster.items()]
+    counts = spark.createDataFrame(uses, "key string, uses bigint")
     expected = sorted((key, next(iter(cluster)), len(cluster)) for cluster in clusters for key in cluster)
     assert pick(spelling.cluster_keys(counts, "key", "uses", 7), "key", "standard_key", "cluster_size") == expected

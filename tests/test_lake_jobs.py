@@ -1,5 +1,7 @@
 """The jobs that decode workbook files, against a plain decoder followed by the SQL of the extractors."""
 
+import re
+import unicodedata
 from collections import Counter
 from datetime import datetime
 
@@ -65,6 +67,11 @@ def stored(data_dir) -> Files:
     return Files(data_dir, f"SELECT f.*, content FROM ({listed}) f JOIN bronze_objects USING (put_id)")
 
 
+@pytest.fixture(scope="module")
+def crawled(data_dir) -> Files:
+    return Files(data_dir, equivalent_sql.statement("crawled_objects"))
+
+
 def test_workbook_scan(spark, data_dir, stored):
     expected = []
     for archive, path, digest in stored.oracle.rows("SELECT archive_id, path, sha256(content) FROM files"):
@@ -134,6 +141,27 @@ def test_trade_from_files(spark, data_dir, stored):
     assert_matches(silver.trade_from_files(spark, data_dir), stored.select(columns, equivalent_sql.statement("trade")))
 
 
-def test_pages_to_silver(spark, data_dir):
-    crawled = Files(data_dir, equivalent_sql.statement("crawled_objects"))
+def test_bronze_trade_current(spark, data_dir, stored):
+    facts = f"""SELECT * REPLACE (put_id AS workbook_id), stored_at AS loaded_at
+                FROM ({equivalent_sql.statement("trade")}) NATURAL JOIN files"""
+    current = f"WITH trade_facts AS ({facts}) SELECT * FROM ({equivalent_sql.statement('trade_current')})"
+    assert_matches(silver.bronze_trade_current(spark, data_dir), stored.oracle.db.sql(current))
+
+
+def test_misfiled_workbooks(spark, data_dir, crawled):
+    printed = {}
+    for key, _, _, cells in crawled.sheets():
+        texts = unicodedata.normalize("NFC", "|".join(cell["text"] or "" for cell in (cells or {}).values())).lower()
+        for month, year in re.findall(r"tháng (\d+)/(\d{4})", texts):
+            if int(month) <= 12:
+                printed[key] = max(printed.get(key, ()), (int(year), int(month)))
+    expected = []
+    for (archive, path), (year, month) in printed.items():
+        filed_year, filed_month = map(int, path.split("/")[1:3])
+        if months_off := (filed_year - year) * 12 + filed_month - month:
+            expected.append((archive, path, filed_year, filed_month, year, month, months_off))
+    assert_same_rows(bronze.misfiled_workbooks(spark, data_dir).collect(), expected)
+
+
+def test_pages_to_silver(spark, data_dir, crawled):
     assert_matches(silver.pages_to_silver(spark, data_dir), crawled.facts("title", "article_url"))

@@ -46,7 +46,8 @@ def test_container_ends_at_its_own_end_tag_or_with_the_page(spark):
 
 def test_all_entities_decode_as_in_the_standard_library(spark):
     texts = [f"a&{name} b" for name in html5]
-    texts += ["&#7871", "&#x1EBF;", "&#X1f600;", "&#150;", "&#0;", "&#xD800;", "&#99999999999;", "&#x123456789abcdef01;"]
+    texts += ["&#7871", "&#x1EBF;", "&#X1f600;", "&#150;", "&#0;", "&#xD800;"]
+    texts += ["&#99999999999;", "&#x123456789abcdef01;"]
     texts += ["&", "&#", "&#x;", "&&amp;amp;", "&nosuch;", "&copy2025", "&notit;", "&ampere;"]
     assert evaluate(spark, markup.decode_entities(F.col("x")), texts) == list(map(html.unescape, texts))
 

@@ -12,7 +12,7 @@ from sheetmill.models.forecast import forecast_latest
 from sheetmill.models.layout_proposals import propose_layouts
 from sheetmill.operators import extraction
 from sheetmill.plans.series import trade
-from sheetmill.plans.sheets import explore
+from sheetmill.plans.sheets import checks, explore
 from sheetmill.sources.inputs import read_input
 from tests.support.builders import frame, sheet_rows, write_inputs
 from tests.support.oracle import Oracle, assert_matches
@@ -25,8 +25,11 @@ def test_forecast_beats_the_last_value_on_held_out_months(spark, sample_dir):
     forecasts = trade.trade_forecast(spark, sample_dir)
     assert_matches(forecasts.drop("forecast"), Oracle(sample_dir).result("held_out_months"))
     rows = forecasts.collect()
-    errors = {name: median(abs(float(row[name]) / float(row.actual) - 1) for row in rows) for name in ("forecast", "naive")}
-    assert errors["forecast"] < 0.8 * errors["naive"]
+
+    def error(prediction: str) -> float:
+        return median(abs(float(row[prediction]) / float(row.actual) - 1) for row in rows)
+
+    assert error("forecast") < 0.8 * error("naive")
 
 
 def test_forecast_sees_through_gaps_and_slips_and_never_sees_the_held_out_value(spark):
@@ -36,7 +39,11 @@ def test_forecast_sees_through_gaps_and_slips_and_never_sees_the_held_out_value(
     history = {month: law(month) * (1000 if month in (20, 38) else 1) for month in range(39) if month % 7}
     series = {"a": history | {39: 1}, "b": history | {39: 1e9}, "far": history | {30_000: 1}}
     series["split"] = {month: 1e9 if month % 2 else 1e-3 for month in range(25)}
-    rows = [(1, "export", key, 2020 + n // 12, n % 12 + 1, Decimal(f"{v:.6f}")) for key in series for n, v in series[key].items()]
+    rows = [
+        (1, "export", key, 2020 + month // 12, month % 12 + 1, Decimal(f"{value:.6f}"))
+        for key in series
+        for month, value in series[key].items()
+    ]
     columns = "archive_id bigint, flow string, product_key string, year int, month int, value decimal(28,6)"
     forecasts = dict(pick(forecast_latest(spark.createDataFrame(rows, columns), 25), "product_key", "forecast"))
     assert forecasts["a"] == pytest.approx(forecasts["b"])
@@ -54,7 +61,16 @@ def test_topics_of_held_out_sheets_are_recognised_and_the_accuracy_reported(spar
 
     accuracy = mean(row.topic == labels[row[:2]] for row in predicted if row.split == "test")
     assert accuracy > 0.9
-    assert dict(pick(spark.read.parquet(f"{tmp_path}/topic_accuracy"), "split", "accuracy"))["test"] == pytest.approx(accuracy)
+    reported = dict(pick(spark.read.parquet(f"{tmp_path}/topic_accuracy"), "split", "accuracy"))
+    assert reported["test"] == pytest.approx(accuracy)
+
+
+def test_a_nameless_sheet_is_suggested_for_the_table_that_the_rules_miss(spark, tmp_path):
+    exports, prices = [["Hàng xuất khẩu"], ["Mặt hàng chủ yếu"], [_, "Gạo", 1, 2]], [["Biến động giá"]]
+    rows = sheet_rows((2020, 1), ("XK", exports), ("CPI", prices))
+    rows += sheet_rows((2020, 2), ("Sheet1", prices), ("Sheet2", exports), workbook=2) * 2
+    data = write_inputs(tmp_path, sheet_rows=rows, sheet_topics=[(1, 0, "exports"), (1, 1, "prices")])
+    assert pick(checks.suggested_sheets(spark, data), "workbook_id", "item", "sheet_idx") == [(2, "export", 1)]
 
 
 def test_topics_come_from_training_labels_only_even_for_a_sheet_without_words(spark, tmp_path):

@@ -11,7 +11,16 @@ from sheetmill.plans.lake import bronze, silver
 from sheetmill.sinks.bronze import BronzeStore
 from sheetmill.sinks.silver import SilverStore
 from sheetmill.sinks.table import Table
-from tests.support.builders import PREFIX, REPORT, article_page, at, exports_file, listing_page, sheet_rows, write_inputs
+from tests.support.builders import (
+    PREFIX,
+    REPORT,
+    article_page,
+    at,
+    exports_file,
+    listing_page,
+    sheet_rows,
+    write_inputs,
+)
 from tests.support.spark import pick, stopped_at
 
 BASE = "https://stats.example/"
@@ -75,6 +84,11 @@ def test_a_run_stopped_after_bronze_goes_on_with_silver(spark, site, tmp_path):
     assert (tmp_path / "silver/trade/report_year=2026/report_month=1").is_dir()
 
 
+def test_a_mistyped_bronze_folder_does_not_empty_the_silver_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        silver.extract_store(spark, str(tmp_path / "missing"), silver_dir=str(tmp_path))
+
+
 def test_a_stop_between_facts_and_ledger_neither_loses_nor_doubles_facts(spark, tmp_path):
     early, late = at(), at(500_000)
     writes = [("same", early, 1), ("redone", early, 2), ("redone", late, 3), ("spoilt", early, 4), ("new", late, 5)]
@@ -94,8 +108,10 @@ def test_a_stop_between_facts_and_ledger_neither_loses_nor_doubles_facts(spark,
 
 
 def test_a_load_replaces_its_own_reports_only_however_often_it_is_written(spark, tmp_path):
-    reports = [(1, 1), (1, 2), (2, 1)]
-    earlier = [(n, a, 2025, m, at(), 0, "reported", 2025, m, "import", "Gạo", None, None) for n, (a, m) in enumerate(reports)]
+    earlier = [
+        (workbook, archive, 2025, month, at(), 0, "reported", 2025, month, "import", "Gạo", None, None)
+        for workbook, (archive, month) in enumerate([(1, 1), (1, 2), (2, 1)])
+    ]
     sheets = sheet_rows((2025, 1), ("XK", [["Mặt hàng chủ yếu"], [None, "Chè"]]), workbook=9)
     data = write_inputs(tmp_path / "in", trade_facts=earlier, sheet_rows=sheets + sheet_rows((2025, 2), ("Bìa", [[]])))
     with stopped_at(Table, "_rewrite"):

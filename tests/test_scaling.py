@@ -43,7 +43,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
 
 def test_running_totals_are_exact_across_blocks(spark):
     random = Random(3)
-    rows = sorted((group, position, random.randrange(5)) for group in "ab" for position in random.sample(range(400), 150))
+    rows = sorted((group, n, random.randrange(5)) for group in "ab" for n in random.sample(range(400), 150))
     expected, sums = [], Counter()
     for group, position, amount in rows:
         expected.append((group, position, sums[group]))
@@ -71,7 +71,8 @@ def test_extraction_prunes_by_period_and_shuffles_the_rows_once(spark, sample_di
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(tables.trade_one_month(spark, sample_dir))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(report_year,2018\)", plan)
-    assert re.findall(r"Exchange hashpartitioning\(workbook_id#\w+, (\w+)#\w+, (\w+)#", plan) == [("sheet_idx", "block")] * 2
+    shuffles = re.findall(r"Exchange hashpartitioning\(workbook_id#\w+, (\w+)#\w+, (\w+)#", plan)
+    assert shuffles == [("sheet_idx", "block")] * 2
 
 
 def test_picking_sheets_by_name_reads_no_cells(spark, sample_dir):
@@ -82,8 +83,15 @@ def test_picking_sheets_by_name_reads_no_cells(spark, sample_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        *(pages.listing_titles, pages.page_anchors, discovery.discover_reports, checks.edition_diff),
-        *(explore.keyword_search, trade.trade_growth, trade.top_products, trade.trade_forecast, quarterly.quarterly_panel),
+        pages.listing_titles,
+        pages.page_anchors,
+        discovery.discover_reports,
+        checks.edition_diff,
+        explore.keyword_search,
+        trade.trade_growth,
+        trade.top_products,
+        trade.trade_forecast,
+        quarterly.quarterly_panel,
     ],
     ids=lambda job: job.__name__,
 )

@@ -9,8 +9,8 @@ from unittest import mock
 import pytest
 from pyspark.sql.types import StructType
 
+from sheetmill import scratch
 from sheetmill.session import default_settings, run_together
-from sheetmill.sinks import scratch
 from sheetmill.sinks.csv_export import export_csv
 from sheetmill.sinks.table import Table
 from tests.support.spark import pick, stopped_at
@@ -65,7 +65,9 @@ def test_a_stop_between_deleting_and_renaming_a_folder_loses_nothing(spark, tabl
     assert content(table) == pick(spark.read.parquet(table.path), "key", "value") == expected
 
 
-@pytest.mark.parametrize(("method", "after"), [("matching", False), ("_write", True), ("append", False), ("append", True)])
+@pytest.mark.parametrize(
+    ("method", "after"), [("matching", False), ("_write", True), ("append", False), ("append", True)]
+)
 def test_repeating_a_stopped_replace_doubles_nothing(table, rows, method, after):
     load = rows(("a", 1, 1), ("e", 3, 1))
     with stopped_at(Table, method, after=after):
@@ -112,11 +114,12 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
 
 
 def test_csv_export_changes_no_text_and_replaces_the_earlier_one(spark, tmp_path):
-    texts = [" a, b ", '"c"', "d\ne", "f\r\ng", "h\r", "\\", '\\"', "#i", "null", "\tj\t", "﻿k", "l\0m"]
-    texts += ["Gạo", unicodedata.normalize("NFD", "Gạo")]
+    texts = [" a, b ", '"c"', "d\ne", "f\r\ng", "h\r", "\\", '\\"', "#i", "null", "\tj\t"]
+    texts += ["\N{BYTE ORDER MARK}k", "l\0m", "Gạo", unicodedata.normalize("NFD", "Gạo")]
     values = [None, Decimal("0.000001"), Decimal("-" + "9" * 22 + ".999999")]
     rows = [(text, 2020 + n % 2, values[n % 3]) for n, text in enumerate(texts)]
     columns = "product string, year int, value decimal(28,6)"
     export_csv(spark.createDataFrame([("earlier", 1999, None)], columns), str(tmp_path / "export"), "year")
-    assert sorted(export_csv(spark.createDataFrame(rows, columns), str(tmp_path / "export"), "year").collect()) == sorted(rows)
+    exported = export_csv(spark.createDataFrame(rows, columns), str(tmp_path / "export"), "year")
+    assert sorted(exported.collect()) == sorted(rows)
     assert next(tmp_path.glob("export/year=2020/*.csv")).read_bytes().startswith(b"product,value\n")

@@ -36,14 +36,16 @@ def test_a_newer_file_without_facts_removes_the_older_facts_for_good(spark, tmp_
 
 def test_a_higher_ranking_workbook_displaces_all_products_in_any_order_of_arrival(spark, tmp_path):
     def fact(workbook: int, month: int, row_pos: int, product: str) -> tuple:
-        return (workbook, 1, 2025, month, at(), row_pos, "reported", 2025, month, "export", product, None, Decimal(row_pos))
+        origin = (workbook, 1, 2025, month, at())
+        return (*origin, row_pos, "reported", 2025, month, "export", product, None, Decimal(row_pos))
 
     data, out = tmp_path / "in", str(tmp_path / "out")
     land(data, "trade_facts", [fact(1, 1, 0, "Gạo"), fact(1, 1, 1, "Chè"), fact(4, 2, 0, "123")])
     land(data, "trade_facts", [fact(2, 1, 7, "GẠO"), fact(2, 1, 8, "Điều")])
     with stopped_at(Table, "_rewrite"):
         jobs.stream_trade_current(spark, str(data), out_dir=out)
-    land(data, "trade_facts", [fact(2, 1, 5, "Gạo"), fact(2, 1, 8, "Điều"), fact(1, 1, 2, "Tiêu"), fact(3, 2, 0, "Gạo")])
+    outranked = [fact(1, 1, 2, "Tiêu"), fact(3, 2, 0, "Gạo")]
+    land(data, "trade_facts", [fact(2, 1, 5, "Gạo"), fact(2, 1, 8, "Điều"), *outranked])
     current = jobs.stream_trade_current(spark, str(data), out_dir=out)
     assert pick(current, "workbook_id", "value", "product") == [(2, 5, "Gạo"), (2, 8, "Điều")]
 
@@ -78,7 +80,8 @@ def test_fetch_health_uses_clock_hours_whatever_the_time_zone(spark, tmp_path):
 def test_downloads_are_matched_across_batches_and_restarts(spark, tmp_path):
     data, out = tmp_path / "in", tmp_path / "out"
     article = (1, 1, "/a", at(30), 200, article_page("/t.xlsx"))
-    downloads = [(n, 1, "/t.xlsx", at(minutes), 200, b"abc") for n, minutes in enumerate([29.999, 30, 89.999, 90, 90.001])]
+    times = map(at, [29.999, 30, 89.999, 90, 90.001])
+    downloads = [(n, 1, "/t.xlsx", time, 200, b"abc") for n, time in enumerate(times)]
     land(data, "article_pages", [(2, 1, "/a", at(YEARS), 200, article_page("/t.xlsx")), article])
     land(data, "downloads", downloads[:3])
     jobs.stream_attachment_downloads(spark, str(data), out_dir=str(out))
@@ -87,4 +90,5 @@ def test_downloads_are_matched_across_batches_and_restarts(spark, tmp_path):
     land(data, "article_pages", [article])
     land(data, "downloads", downloads[2:])
     pairs = jobs.stream_attachment_downloads(spark, str(data), out_dir=str(out))
-    assert pick(pairs, "article_fetch_id", "download_fetch_id", "delay_seconds") == [(1, 1, 0), (1, 2, 3599), (1, 3, 3600)]
+    expected = [(1, 1, 0), (1, 2, 3599), (1, 3, 3600)]
+    assert pick(pairs, "article_fetch_id", "download_fetch_id", "delay_seconds") == expected

@@ -1,6 +1,7 @@
 """Decoding workbook bytes, checked on hand-written XML. The damaged files are made up for the tests."""
 
 import pytest
+from pyspark.errors import PythonException
 
 from sheetmill.sources import file_tree, workbooks
 from sheetmill.sources.xlsx import Workbook
@@ -92,12 +93,15 @@ def test_file_tree_returns_files_of_any_name_and_depth(spark, tmp_path):
     root = str(tmp_path / "cây 100%")
     rows = spark.createDataFrame(stored, "archive_id bigint, path string, content binary")
     for _ in range(2):
-        assert file_tree.write_files(rows, root).collect() == []
+        file_tree.write_files(rows, root)
     assert pick(file_tree.read_tree(spark, root), "archive_id", "path", "content") == sorted(stored)
 
 
-def test_file_tree_refuses_keys_that_would_leave_it(spark, tmp_path):
-    paths = ["../../outside", f"{PREFIX}//a", f"{PREFIX}/{'x' * 300}"]
-    rows = spark.createDataFrame([(1, path, b"x") for path in paths], "archive_id bigint, path string, content binary")
-    assert pick(file_tree.write_files(rows, str(tmp_path / "tree")), "path") == [(path,) for path in paths]
+def test_keys_that_cannot_be_files_are_found_and_never_written(spark, tmp_path):
+    reasons = dict.fromkeys(["../../outside", "a//b", "ế" * 90], "no_file_name") | {"a/b": "also_a_folder"}
+    keys = [(1, path, b"x") for path in [*reasons, "a/b/c"]] + [(2, "a/b", b"x")]
+    rows = spark.createDataFrame(keys, "archive_id bigint, path string, content binary")
+    assert pick(file_tree.unwritable(rows), "path", "reason") == sorted(reasons.items())
+    with pytest.raises(PythonException, match="names no file within the tree"):
+        file_tree.write_files(rows.filter("path = '../../outside'"), str(tmp_path / "tree"))
     assert not any(path.is_file() for path in tmp_path.rglob("*"))
