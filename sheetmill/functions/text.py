@@ -17,7 +17,7 @@ _BASE_LETTERS = {
     for character in map(chr, range(_LAST_ACCENTED + 1))
     if (base := unicodedata.normalize("NFD", character)[0]) in string.ascii_letters and character != base.lower()
 }
-_BARRED_D = {"đ": "d", "Đ": "d"}
+KEY_LETTERS = _BASE_LETTERS | {"đ": "d", "Đ": "d"}
 
 
 def text_key(text: Column | str, *, fold_d: bool = True) -> Column:
@@ -46,7 +46,7 @@ def key_words(text: Column | str) -> Column:
 
 
 def _fold(text: Column | str, fold_d: bool) -> Column:
-    table = _BASE_LETTERS | _BARRED_D if fold_d else _BASE_LETTERS
+    table = KEY_LETTERS if fold_d else _BASE_LETTERS
     return F.translate(text, "".join(table), "".join(table.values()))
 
 
@@ -59,18 +59,20 @@ class Keywords:
     any_of: tuple[str, ...] = ()
     none_of: tuple[str, ...] = ()
 
-    def matches(self, text: Column | str, *, ignore_case: bool = False) -> Column:
-        """Whether the text meets the rule; null for a null text.
-
-        The rule is one regular expression, so that a filter computes a costly key only once.
-        """
+    @property
+    def pattern(self) -> str:
+        """The rule as one regular expression, so that a filter computes a costly key only once."""
         parts = [f"(?=.*{re.escape(word)})" for word in self.all_of]
         parts += [f"(?!.*{re.escape(word)})" for word in self.none_of]
         if self.any_of:
             parts.append(f"(?=.*(?:{'|'.join(map(re.escape, self.any_of))}))")
         if self.equals is not None:
-            parts.append(rf"{re.escape(self.equals)}\z")
-        return F.rlike(text, F.lit(("(?is)^" if ignore_case else "(?s)^") + "".join(parts)))
+            parts.append(f"{re.escape(self.equals)}(?!.)")
+        return f"^(?s:{''.join(parts)})"
+
+    def matches(self, text: Column | str, *, ignore_case: bool = False) -> Column:
+        """Whether the text meets the rule; null for a null text."""
+        return F.rlike(text, F.lit(f"(?i){self.pattern}" if ignore_case else self.pattern))
 
 
 def containing(*words: str) -> Keywords:

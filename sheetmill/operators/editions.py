@@ -1,5 +1,7 @@
 """Workbooks in time: the editions of one report, drift between reports, and wrongly dated ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from sheetmill.functions.cells import text_of
 from sheetmill.functions.periods import heading_period, month_index, month_of, year_of
 from sheetmill.functions.text import text_key
 from sheetmill.operators.grid import workbook_columns
-from sheetmill.operators.relational import latest_per, named, rows_of_latest_workbook, with_key
+from sheetmill.operators.relational import in_blocks, latest_per, named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, REPORT_PERIOD
 
 REPORT = ("archive_id", *REPORT_PERIOD)
@@ -16,18 +18,19 @@ REPORT = ("archive_id", *REPORT_PERIOD)
 def reissues(rows: DataFrame) -> DataFrame:
     """Each workbook that is not its report's first, with the ``previous_workbook_id``.
 
-    Editions are ordered within each hour of loading, and an hour's first edition follows the last of
-    the hour before. A report with very many editions is thus never sorted by one task.
+    Editions are ordered within blocks, and a block's first edition follows the last of the block
+    before. A report with very many editions is thus never sorted by one task.
     """
-    editions = rows.select(*REPORT, *EDITION_ORDER).distinct()
-    editions = editions.withColumn("hour", F.struct(F.col("loaded_at").cast("date"), F.hour("loaded_at")))
-    hours = latest_per(editions, [*REPORT, "hour"], EDITION_ORDER).select(
-        *REPORT, "hour", F.lag("workbook_id").over(Window.partitionBy(*REPORT).orderBy("hour")).alias("before_hour")
-    )
-    within_hour = F.lag("workbook_id").over(Window.partitionBy(*REPORT, "hour").orderBy(*EDITION_ORDER))
+
+    def previous(partition: Sequence[str], *order: str) -> Column:
+        return F.lag("workbook_id").over(Window.partitionBy(*partition).orderBy(*order))
+
+    block = [*REPORT, "block"]
+    editions = in_blocks(rows.select(*REPORT, *EDITION_ORDER).distinct(), [*REPORT, *EDITION_ORDER])
+    handovers = latest_per(editions, block, EDITION_ORDER).select(*block, previous(REPORT, "block").alias("before"))
     return (
-        editions.join(hours, [*REPORT, "hour"])
-        .select("workbook_id", F.coalesce(within_hour, "before_hour").alias("previous_workbook_id"))
+        editions.join(handovers, block)
+        .select("workbook_id", F.coalesce(previous(block, *EDITION_ORDER), "before").alias("previous_workbook_id"))
         .filter(F.isnotnull("previous_workbook_id"))
     )
 

@@ -31,6 +31,7 @@ REJECT_REASONS = {
     "no_rows": "the table has no labelled row",
 }
 
+_MATCHES_NOTHING = "(?!)"
 _LAYOUT_FIELDS = (
     "array<struct<name:string, item:string, span:int, skip_heading:boolean, label_col:int, fallback_label_col:int, "
     "readings:array<struct<series:string, value_col:int, quantity_col:int, vintage:string>>>>"
@@ -116,7 +117,12 @@ def table_rows(
 
 
 def read_facts(
-    rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY
+    rows: DataFrame,
+    tables: DataFrame,
+    layouts: Sequence[Layout],
+    key: Sequence[str] = WORKBOOK_KEY,
+    *,
+    rows_repeat: bool = True,
 ) -> DataFrame:
     """One row per labelled table row and reading, whether or not its figures could be read.
 
@@ -127,13 +133,12 @@ def read_facts(
     workbook = grid.workbook_columns(rows)
     read = ["series", "vintage", "sheet_idx", "row_pos", "label", "quantity", "value", "unit"]
     # Keeping the columns of the join lets the repeats be dropped without another shuffle.
-    return (
+    facts = (
         _readings(rows, tables, layouts, key)
         .withColumns({"quantity": figure_at(F.col("quantity_col")), "value": figure_at(F.col("value_col"))})
         .select(*workbook, "table", "block", *read)
-        .distinct()
-        .select(*workbook, *_description(layouts), *read)
     )
+    return (facts.distinct() if rows_repeat else facts).select(*workbook, *_description(layouts), *read)
 
 
 def column_periods(tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY) -> DataFrame:
@@ -184,6 +189,15 @@ def layout_for_report(layouts: Sequence[Layout]) -> Column:
     return F.coalesce(*(F.when(layout.covers_report(), layout.name) for layout in layouts))
 
 
+def wanted_name_keys(layouts: Sequence[Layout]) -> Column:
+    """A pattern for the name keys of all sheets that the layouts of a row's period could pick."""
+    patterns = (
+        F.when(layout.covers_report(), layout.sheet.keywords.pattern if layout.sheet.tests == "name_key" else "")
+        for layout in layouts
+    )
+    return F.concat_ws("|", *patterns, F.lit(_MATCHES_NOTHING))
+
+
 def sheet_width(layouts: Sequence[Layout]) -> int:
     """How many leading columns of a sheet the layouts look at."""
     return max(layout.width for layout in layouts)

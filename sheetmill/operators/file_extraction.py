@@ -32,7 +32,8 @@ def extract_files(files: DataFrame, layouts: Sequence[Layout]) -> Iterator[FileE
     """
     has_period = F.isnotnull("report_year")
     dated = files.select(*FILE_KEY, *REPORT_PERIOD, F.when(has_period, F.col("content")).alias("content"))
-    with staged(decode_workbooks(dated, width=extraction.sheet_width(layouts))) as decoded:
+    name_keys, width = extraction.wanted_name_keys(layouts), extraction.sheet_width(layouts)
+    with staged(decode_workbooks(dated, name_keys=name_keys, width=width)) as decoded:
         # The row that each sound file has for itself makes a workbook without cells expect its tables.
         sound = decoded.filter(F.col("status") == "ok").drop("status", "detail")
         failures = decode_failures(decoded)
@@ -47,7 +48,7 @@ def extract_files(files: DataFrame, layouts: Sequence[Layout]) -> Iterator[FileE
         )
         with (
             staged(extraction.locate_tables(sound, layouts, FILE_KEY)) as tables,
-            staged(extraction.read_facts(grid_rows(decoded), tables, layouts, FILE_KEY)) as facts,
+            staged(extraction.read_facts(grid_rows(decoded), tables, layouts, FILE_KEY, rows_repeat=False)) as facts,
         ):
             yield FileExtraction(
                 facts=facts,

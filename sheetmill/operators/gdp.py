@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.numbers import growth_pct, ratio
 from sheetmill.layouts.catalog import PRICE_BASES
+from sheetmill.operators import history
 from sheetmill.operators.relational import named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, FIGURE, PRECEDENCE, REPORT_PERIOD
 
 SECTOR_YEAR = ("archive_id", "price_basis", "sector_key", "year")
 GDP_FIGURE = (*SECTOR_YEAR, "quarter")
+MAX_SORTED_ROWS = 2_000_000
 
 
 def fourth_quarters(facts: DataFrame) -> DataFrame:
@@ -44,26 +46,22 @@ def quarterly_series(facts: DataFrame) -> DataFrame:
     return _printed_figures(latest).filter(~F.col("rivalled")).select(*SECTOR_YEAR, *described)
 
 
-def figure_history(facts: DataFrame) -> DataFrame:
+def figure_history(facts: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
     """The successive values of each figure with the time that each was valid. Quarter 0 is the year.
 
-    The rows are first reduced to one statement per workbook, so a window holds only the editions of
-    the two reports that print the figure.
+    The rows of a period bound the statements of its figures. If some period has more than one task
+    should sort, the history is built in blocks.
     """
     first_row_reported_first = F.col("row_pos") + F.when(F.col("vintage") == "reported", 0.0).otherwise(0.5)
-    in_load_order = Window.partitionBy(*GDP_FIGURE).orderBy(*EDITION_ORDER)
-    place = F.row_number().over(in_load_order)
-    opens_version = (place == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_load_order))
-    validity = named(valid_from=F.col("loaded_at"), valid_to=F.lead("loaded_at").over(in_load_order))
-    return (
+    statements = (
         with_key(facts, "sector")
         .withColumn("quarter", F.coalesce("quarter", F.lit(0)))
         .groupBy(*GDP_FIGURE, *EDITION_ORDER)
         .agg(F.min_by("value", first_row_reported_first).alias("value"))
-        .withColumn("opens_version", opens_version)
-        .filter("opens_version")
-        .select(*GDP_FIGURE, place.alias("version"), "value", "workbook_id", *validity)
     )
+    crowded = facts.groupBy("archive_id", "year", "quarter").count().filter(F.col("count") > max_sorted_rows)
+    build = history.versions if crowded.isEmpty() else history.versions_in_blocks
+    return build(statements, GDP_FIGURE)
 
 
 def real_growth(facts: DataFrame) -> DataFrame:

@@ -28,13 +28,16 @@ def list_files(writes: DataFrame, **taken: Column) -> DataFrame:
 
 
 def load_files(writes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
-    """The key, period and ``content`` of listed files; by default of all that are in the store.
+    """The listed files, by default all that are in the store, with their bytes and ready for decoding.
 
     The listing is made from the small columns alone, so overwritten versions are never decoded.
     """
-    listed = list_files(writes) if listed is None else listed
-    files = rows_with_ids(balanced_for_decoding(writes), listed.select("put_id"))
-    return files.select(*FILE_KEY, *named(**path_period("path")), "content")
+    return contents_of(balanced_for_decoding(writes), list_files(writes) if listed is None else listed)
+
+
+def contents_of(writes: DataFrame, listed: DataFrame) -> DataFrame:
+    """The key, period and ``content`` of the writes whose ``put_id`` is listed."""
+    return rows_with_ids(writes, listed.select("put_id")).select(*FILE_KEY, *named(**path_period("path")), "content")
 
 
 def balanced_for_decoding(scan: DataFrame) -> DataFrame:

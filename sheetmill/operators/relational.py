@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.text import has_key, text_key
+from sheetmill.scratch import stage
 
 # A set of this many 8-byte ids takes about 100 MB as a hash table on each executor.
 MAX_BROADCAST_IDS = 4_000_000
@@ -84,6 +85,15 @@ def totals_before(
     return blocked.join(offsets, [group, "block"]).select(*rows.columns, *named(**totals))
 
 
+def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut rows into stretches of ``order`` that each fit a task, numbered in that order as ``block``.
+
+    The cuts follow a sample of the data, so they hold however its values are spread. A window over a
+    hot group can then run per block, followed by one over a single row for each block.
+    """
+    return stage(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame, *, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The rows whose id is in the one-column table ``ids``, for rows that are costly to shuffle.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.numbers import growth_pct, ratio
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
 from sheetmill.functions.text import has_key, key_equals, text_key
-from sheetmill.operators.relational import latest_per, latest_workbooks, named, rows_of_latest_workbook, with_key
+from sheetmill.operators.relational import latest_workbooks, named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, PRECEDENCE, TOTAL
 
 TRADE_MONTH = ("archive_id", "flow", "year", "month")
@@ -33,10 +33,12 @@ def prevailing_facts(facts: DataFrame) -> DataFrame:
     """The first row for each ``product_key``, even an empty one, of the workbook that counts for a month.
 
     The result can stand in for ``facts`` when more arrive. Each product is reduced to its best row
-    first, so that repeats and superseded editions shrink before anything is shuffled.
+    first. Spark applies such a limit within every task as well, so repeats and superseded editions
+    shrink before anything is shuffled.
     """
-    keyed = facts.withColumn("product_key", text_key("product"))
-    best = latest_per(keyed, [*TRADE_MONTH, "product_key"], [*PRECEDENCE, -F.col("row_pos")])
+    rivals = Window.partitionBy(*TRADE_MONTH, "product_key").orderBy(*map(F.desc, PRECEDENCE), "row_pos")
+    ranked = facts.withColumn("product_key", text_key("product")).withColumn("rank", F.row_number().over(rivals))
+    best = ranked.filter(F.col("rank") == 1).drop("rank")
     return best.join(latest_workbooks(facts, TRADE_MONTH, PRECEDENCE), [*TRADE_MONTH, "workbook_id"], "left_semi")
 
 

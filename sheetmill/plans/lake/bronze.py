@@ -53,7 +53,8 @@ def misfiled_workbooks(
 def bronze_sink(spark: SparkSession, data_dir: str, *, bronze_dir: str | None = None) -> DataFrame:
     """Store the newest bytes of every key in the write log, and list the store."""
     store = BronzeStore(spark, output_dir(spark, bronze_dir, "bronze"))
-    store.put(objects.newest_writes(read_input(spark, data_dir, "bronze_objects")))
+    writes = read_input(spark, data_dir, "bronze_objects")
+    store.put(objects.contents_of(writes, objects.newest_writes(writes.drop("content"))))
     return store.read().drop("content")
 
 

@@ -23,8 +23,8 @@ _YEAR = ("report_year",)
 class SilverStore:
     """One table per dataset, split by report period, with logs of what could not be used.
 
-    ``rejects`` lists bad files and missing tables, ``damaged_sheets`` the sheets that could not be
-    decoded, and ``ledger`` the writes that :meth:`catch_up` has processed.
+    ``rejects`` lists bad files and missing tables, ``damaged_sheets`` the needed sheets that could
+    not be decoded, and ``ledger`` the writes that :meth:`catch_up` has processed.
     """
 
     def __init__(self, spark: SparkSession, silver_dir: str, datasets: Sequence[Dataset] = SILVER_DATASETS):

@@ -78,8 +78,9 @@ class Table:
     def replace(self, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None) -> None:
         """Drop the stored rows that match ``keys`` in the columns ``on``, and add ``rows``.
 
-        ``keys`` defaults to those of ``rows``. It must hold the partition columns, which must follow
-        from the key. Only folders that lose a row are rewritten; all others are appended to.
+        ``keys`` defaults to those of ``rows``, and only then may ``rows`` be derived from this table. It
+        must hold the partition columns, which must follow from the key. Only folders that lose a row
+        are rewritten; all others are appended to.
 
         Spark swaps a partition by deleting and then renaming, so a stop in between would lose rows
         that were to be kept. The new content is therefore journalled first, and the next call
@@ -88,20 +89,22 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        for entry in self._unfinished():
-            self._rewrite(entry)
+        for stopped in self._unfinished():
+            self._rewrite(stopped)
 
         entry = WorkFolder(self.spark, f"{self.path}/{_JOURNAL}", "rewrite")
-        new = written(rows.select(self.schema.names), f"{entry.uri}/new")
-        keys = new if keys is None else keys
+        rows = unjournalled = rows.select(self.schema.names)
+        if keys is None:
+            rows = keys = written(rows, f"{entry.uri}/rows/new")
+            unjournalled = self._no_rows()
         folders = self._folders_of(self.matching(keys, on))
+        affected = self._folder.isin(folders)
         if folders:
-            stored = self._parquet(self.path).filter(self._folder.isin(folders))
-            kept = look_up(stored, self._distinct(keys, on), on, "left_anti")
-            kept.write.parquet(f"{entry.uri}/kept")
+            kept = look_up(self.read().filter(affected), self._distinct(keys, on), on, "left_anti")
+            kept.unionByName(unjournalled.filter(affected)).write.parquet(f"{entry.uri}/rows/rest")
             (entry / _READY).create("\n".join(folders))
             self._rewrite(entry)
-        self.append(new.filter(~self._folder.isin(folders)))
+        self.append(rows.filter(~affected))
         entry.remove()
 
     def _rewrite(self, entry: Location) -> None:
@@ -118,7 +121,7 @@ class Table:
 
     def _planned_rewrite(self, entry: Location) -> tuple[list[str], DataFrame]:
         folders = (entry / _READY).read_text().splitlines()
-        return folders, self._parquet(f"{entry.uri}/kept", f"{entry.uri}/new").filter(self._folder.isin(folders))
+        return folders, self._parquet(f"{entry.uri}/rows", recursiveFileLookup=True).filter(self._folder.isin(folders))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(self.schema.names)
@@ -136,8 +139,8 @@ class Table:
     def _distinct(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         return keys.select([F.col(name).cast(self.schema[name].dataType) for name in on]).distinct()
 
-    def _parquet(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+    def _parquet(self, path: str, **options: bool) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path, **options).select(self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
@@ -149,8 +152,11 @@ class Table:
     @property
     def _folder(self) -> Column:
         """The partition folder that a row belongs in. A filter on it prunes the scan."""
-        values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in self.partition_by]
-        return F.format_string("/".join(f"{name}=%s" for name in self.partition_by), *values)
+
+        def level(name: str) -> Column:
+            return F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+
+        return F.concat_ws("/", *map(level, self.partition_by))
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

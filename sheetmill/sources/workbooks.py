@@ -4,6 +4,7 @@ The input has the bytes in ``content``; its other columns are carried to every o
 file or sheet becomes a row that says what is wrong, and never stops the job.
 """
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -11,11 +12,12 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sheetmill.functions.text import KEY_LETTERS
 from sheetmill.schemas import CELLS
 from sheetmill.sources import xlsx
 
@@ -35,16 +37,22 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     return _expand_files(files, _describe, "status string, detail string, sheet_names array<string>")
 
 
-def decode_workbooks(files: DataFrame, *, sheet_idx: int | None = None, width: int = xlsx.MAX_COLS) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, *, sheet_idx: int | None = None, name_keys: Column | None = None, width: int = xlsx.MAX_COLS
+) -> DataFrame:
     """Decode files into one row per sheet row, up to each sheet's last row with a cell.
 
     Besides these, each file gives one row without a sheet that holds the file's ``status``, and each
     damaged sheet one with status 'damaged_sheet'; :func:`grid_rows` and :func:`decode_failures` tell
-    them apart. Spark cannot push work into Python, so the caller says what it needs: ``sheet_idx``
-    decodes one sheet only, and ``width`` leaves out the columns from that one on.
+    them apart.
+
+    Spark cannot push filters into Python, so the caller says what it needs: only the sheet at
+    ``sheet_idx``, only sheets whose name has a key that matches the file's pattern ``name_keys``, and
+    only the first ``width`` columns. Other sheets are not even unpacked.
     """
     columns = f"status string, detail string, sheet_idx int, sheet_name string, row_idx int, cells {CELLS}"
-    return _expand_files(files, partial(_decode, only_sheet=sheet_idx, width=width), columns)
+    decode = partial(_decode, only_sheet=sheet_idx, width=width)
+    return _expand_files(files, decode, columns, name_keys=F.lit("") if name_keys is None else name_keys)
 
 
 def grid_rows(decoded: DataFrame) -> DataFrame:
@@ -57,15 +65,16 @@ def decode_failures(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("status") != "ok").drop("row_idx", "cells").withColumnRenamed("status", "reason")
 
 
-def _expand_files(files: DataFrame, rows_of: Callable[[bytes], Iterable[tuple]], columns: str) -> DataFrame:
-    """Replace ``content`` by the rows made from it, in batches of bounded size."""
+def _expand_files(files: DataFrame, rows_of: Callable[..., Iterable[tuple]], columns: str, **more: Column) -> DataFrame:
+    """Replace ``content`` by the rows made from it and any ``more`` columns, in batches of bounded size."""
+    arguments = ["content", *more]
     added = StructType.fromDDL(columns)
     arrow_fields = to_arrow_schema(added)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried = batch.drop_columns("content")
-            rows = ((n, *row) for n, content in enumerate(batch["content"]) for row in rows_of(content.as_py()))
+            carried, given = batch.drop_columns(arguments), batch.select(arguments).to_pylist()
+            rows = ((n, *row) for n, file in enumerate(given) for row in rows_of(**file))
             for chunk in batched(rows, _ROWS_PER_BATCH):
                 owners, *values = zip(*chunk)
                 output = carried.take(pa.array(owners))
@@ -73,7 +82,7 @@ def _expand_files(files: DataFrame, rows_of: Callable[[bytes], Iterable[tuple]],
                     output = output.append_column(field, pa.array(column, field.type))
                 yield output
 
-    return files.mapInArrow(expand, StructType([*files.drop("content").schema, *added]))
+    return files.withColumns(more).mapInArrow(expand, StructType([*files.drop("content").schema, *added]))
 
 
 def _open(content: bytes | None) -> tuple[xlsx.Workbook | None, str, str | None]:
@@ -92,11 +101,11 @@ def _describe(content: bytes | None) -> Iterator[tuple]:
     yield status, detail, book.sheet_names if book else None
 
 
-def _decode(content: bytes | None, only_sheet: int | None, width: int) -> Iterator[tuple]:
+def _decode(content: bytes | None, name_keys: str, only_sheet: int | None, width: int) -> Iterator[tuple]:
     book, status, detail = _open(content)
     yield status, detail, None, None, None, None
     for sheet_idx, name in enumerate(book.sheet_names if book else ()):
-        if only_sheet not in (None, sheet_idx):
+        if only_sheet not in (None, sheet_idx) or not re.match(name_keys, _name_key(name)):
             continue
         try:
             grid = book.cells(sheet_idx)
@@ -108,6 +117,10 @@ def _decode(content: bytes | None, only_sheet: int | None, width: int) -> Iterat
             yield "ok", None, sheet_idx, name, row_idx, list(map(row.get, range(min(max(row, default=-1) + 1, width))))
 
 
+def _name_key(name: str) -> str:
+    return re.sub("[^a-z]+", "", "".join(KEY_LETTERS.get(letter, letter) for letter in name))
+
+
 def _damage(error: Exception) -> str:
     """Describe what damaged bytes made a reader raise. Lack of memory is no fault of the file."""
     if isinstance(error, MemoryError):

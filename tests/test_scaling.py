@@ -2,19 +2,23 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators import relational
+from sheetmill.operators import editions, gdp, relational
 from sheetmill.plans.crawl import discovery, pages
 from sheetmill.plans.series import quarterly, trade
 from sheetmill.plans.sheets import checks, explore, tables
 from sheetmill.sinks.table import publish
+from tests.support.builders import at, frame, sheet_rows
+from tests.support.oracle import assert_same_rows
 from tests.support.spark import executed_plan, pick, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+MANY_BLOCKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
@@ -53,6 +57,26 @@ def test_running_totals_are_exact_across_blocks(spark):
     assert pick(totals, "group", "position", "before") == expected
 
 
+def test_a_hot_figure_has_the_same_history_when_it_is_built_in_blocks(spark):
+    random = Random(4)
+    values = [value for _ in range(25) for value in [random.choice([None, 1, 2])] * random.choice([1, 1, 3, 40])]
+    rows = [
+        (n, 1, 2020, 3, at(n // 30), 0, "reported", 2020, 1, "current", sector, value and Decimal(value), None)
+        for n, value in enumerate(values)
+        for sector in ["Dịch vụ"] + ["Khai mỏ"] * (n % 50 == 0)
+    ]
+    facts = frame(spark, "gdp_facts", rows)
+    with settings(spark, MANY_BLOCKS):
+        assert_same_rows(gdp.figure_history(facts, max_sorted_rows=10).collect(), gdp.figure_history(facts).collect())
+
+
+def test_the_editions_of_a_hot_report_are_chained_across_blocks(spark):
+    rows = [row for n in range(200) for row in sheet_rows((2020, 1), ("a", [[]]), workbook=n, archive=n // 150)]
+    with settings(spark, MANY_BLOCKS):
+        pairs = sorted(editions.reissues(frame(spark, "sheet_rows", rows)).collect())
+    assert pairs == [(n, n - 1) for n in range(200) if n % 150]
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
 def test_ids_are_broadcast_only_up_to_their_limit(spark, limit, broadcast):
     with settings(spark, NO_BROADCAST):
@@ -75,6 +99,11 @@ def test_extraction_prunes_by_period_and_shuffles_the_rows_once(spark, sample_di
     assert shuffles == [("sheet_idx", "block")] * 2
 
 
+def test_superseded_trade_figures_are_dropped_before_the_shuffle(spark, sample_dir):
+    plan = executed_plan(trade.trade_current(spark, sample_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
 def test_picking_sheets_by_name_reads_no_cells(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         assert "cells" not in executed_plan(explore.sheet_by_name(spark, sample_dir))

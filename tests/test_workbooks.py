@@ -3,6 +3,8 @@
 import pytest
 from pyspark.errors import PythonException
 
+from sheetmill.layouts.datasets import SILVER_LAYOUTS
+from sheetmill.operators.extraction import wanted_name_keys
 from sheetmill.sources import file_tree, workbooks
 from sheetmill.sources.xlsx import Workbook
 from tests.support.builders import MAIN, PREFIX, xlsx, xlsx_from_xml, zipped
@@ -81,6 +83,14 @@ def test_a_damaged_sheet_costs_only_its_own_rows(spark):
     assert pick(workbooks.decode_failures(decoded), "sheet_name") == [("cut",), ("vast",)]
 
 
+def test_only_the_sheets_that_a_periods_layouts_could_pick_are_decoded(spark):
+    content = xlsx(*((name, [[1]]) for name in ("Bìa", "1.Nhập khẩu", "Giá NK")))
+    columns = "report_year int, report_month int, content binary"
+    reports = spark.createDataFrame([(2020, 2, content), (2020, 3, content)], columns)
+    rows = workbooks.grid_rows(workbooks.decode_workbooks(reports, name_keys=wanted_name_keys(SILVER_LAYOUTS)))
+    assert pick(rows, "report_month", "sheet_idx") == [(2, 1), (3, 0), (3, 1), (3, 2)]
+
+
 def test_blank_rows_are_kept_up_to_the_last_cell_even_if_that_is_cut_off(spark):
     content = xlsx(("S", [[], [None, 5], [], [None, None, None, "ghi chú"], [None], []]))
     rows = workbooks.grid_rows(workbooks.decode_workbooks(files(spark, a=content), width=2))
