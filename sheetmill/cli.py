@@ -1,4 +1,4 @@
-"""Run any job from the command line: ``python -m sheetmill JOB DATA_DIR [options]``."""
+"""Run any job from the command line: python -m sheetmill JOB DATA_DIR [options]."""
 
 import argparse
 import importlib
@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -65,4 +66,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"default: {default}")
     elif isinstance(default, str | int | float):
-        command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        choices = get_args(parameter.annotation) or None
+        command.add_argument(flag, type=type(default), choices=choices, default=default, help=f"default: {default}")

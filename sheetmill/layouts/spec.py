@@ -128,7 +128,7 @@ class Layout:
     # Whether ``start`` only finds a heading, so that the table begins at the first label from there.
     skip_heading: bool = False
     footer_rows: int = 0
-    # Whether the table ends at the last row with a figure, however many notes follow.
+    # Whether the table ends at the last row that prints a value, however many notes follow.
     end_at_last_figure: bool = False
     label_col: int = 1
     # Where to take the label from when the same row has no text in ``label_col``.
@@ -148,8 +148,30 @@ class Layout:
 
     def last_row(self) -> Column:
         """Probe for the row at which the table ends."""
-        return grid.last_figure_row() if self.end_at_last_figure else grid.last_row_above_footer(self.footer_rows)
+        if self.end_at_last_figure:
+            return grid.last_filled_row([reading.value_col for reading in self.readings])
+        return grid.last_row_above_footer(self.footer_rows)
 
     def covers_report(self) -> Column:
         """Whether the layout is the one to use for a row's report period."""
         return report_is_in(self.periods)
+
+
+def layout_for_report(layouts: Iterable[Layout]) -> Column:
+    """The name of the first layout that covers a row's report period; null if none does."""
+    return F.coalesce(*(F.when(layout.covers_report(), layout.name) for layout in layouts))
+
+
+def wanted_name_keys(layouts: Iterable[Layout]) -> Column:
+    """A pattern for the name keys of all sheets that the layouts of a row's period could pick."""
+    anything, nothing = "", "(?!)"
+    patterns = (
+        F.when(layout.covers_report(), layout.sheet.keywords.pattern if layout.sheet.tests == "name_key" else anything)
+        for layout in layouts
+    )
+    return F.concat_ws("|", *patterns, F.lit(nothing))
+
+
+def sheet_width(layouts: Iterable[Layout]) -> int:
+    """How many leading columns of a sheet the layouts look at."""
+    return max(layout.width for layout in layouts)

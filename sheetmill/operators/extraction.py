@@ -1,28 +1,26 @@
 """Cut tables out of all workbooks at once, for any number of layouts.
 
-Extraction takes two passes over the sheet rows. :func:`locate_tables` reduces them to one small row
-per workbook and layout that says where the table stands. :func:`read_facts` joins that back and
-reads the figures. The column numbers travel as data, so the plan barely grows with the layouts.
+Extraction takes two passes over the sheet rows. The first reduces them to one small row per workbook
+and layout that says where the table stands. The second joins that back and reads the figures. The
+column numbers travel as data, so the plan barely grows with the layouts.
 """
 
 import json
 import operator
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill import scratch
 from sheetmill.functions.cells import cell_at, figure_at, figure_of, text_at, text_of
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
-from sheetmill.layouts.spec import MONTH, QUARTER, Layout, SheetRule, report_is_in
+from sheetmill.layouts.spec import MONTH, QUARTER, Layout, SheetRule, report_is_in, sheet_width
 from sheetmill.operators import grid
 from sheetmill.operators.relational import earliest_per, named
 from sheetmill.schemas import REPORT_PERIOD
-from sheetmill.scratch import stage
-
-WORKBOOK_KEY = ("workbook_id",)
 
 # Why an expected table gave nothing, from the earliest step that can fail to the last.
 REJECT_REASONS = {
@@ -31,16 +29,162 @@ REJECT_REASONS = {
     "no_rows": "the table has no labelled row",
 }
 
-_MATCHES_NOTHING = "(?!)"
 _LAYOUT_FIELDS = (
     "array<struct<name:string, item:string, span:int, skip_heading:boolean, label_col:int, fallback_label_col:int, "
     "readings:array<struct<series:string, value_col:int, quantity_col:int, vintage:string>>>>"
 )
 
 
-def extract(rows: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY) -> DataFrame:
-    """The facts of all layouts in all workbooks; see :func:`read_facts` for the columns."""
-    return read_facts(rows, stage(locate_tables(rows, layouts, key)), layouts, key)
+@dataclass(frozen=True, eq=False)
+class Extraction:
+    """Some layouts applied to the sheet rows of many workbooks."""
+
+    rows: DataFrame
+    layouts: Sequence[Layout]
+    # The columns that tell one workbook from another.
+    key: Sequence[str] = ("workbook_id",)
+    rows_repeat: bool = True
+    stage: Callable[[DataFrame], DataFrame] = scratch.stage
+
+    @cached_property
+    def tables(self) -> DataFrame:
+        """One row per workbook and layout of its period, found or not.
+
+        ``table`` is the layout's place in ``layouts``. ``sheet_idx`` is null if a needed sheet is
+        missing, and ``first_row`` if the start is. ``last_row`` and ``unit`` complete the description.
+        """
+        numbered = list(enumerate(self.layouts))
+        tables = self.stage(
+            grid.outline(self._covered_rows, **{f"table_{n}": _candidate_place(layout) for n, layout in numbered})
+            .groupBy(*self._workbook)
+            .agg(*(layout.sheet.pick(f"table_{n}").alias(f"table_{n}") for n, layout in numbered))
+            .select(*self._workbook, F.inline(F.array(*(self._expected_table(n, layout) for n, layout in numbered))))
+            .filter(F.isnotnull("table"))
+            .select(*self._workbook, "table", "place.*")
+        )
+        if any(layout.skip_heading for layout in self.layouts):
+            return self.stage(self._skip_headings(tables))
+        return tables
+
+    def labelled_rows(self) -> DataFrame:
+        """The table rows that have a ``label``, with the ``printed_label``. Repeated rows are still repeated."""
+        return self._labelled_rows_of(self.tables)
+
+    def facts(self) -> DataFrame:
+        """One row per labelled table row and reading, whether or not its figures could be read.
+
+        After the workbook's columns come ``layout``, ``item``, the period described (``year``,
+        ``quarter``, ``month``), ``series``, ``vintage``, ``sheet_idx``, ``row_pos``, ``label``,
+        ``quantity``, ``value`` and ``unit``.
+        """
+        read = ["series", "vintage", "sheet_idx", "row_pos", "label", "quantity", "value", "unit"]
+        # Keeping the columns of the join lets the repeats be dropped without another shuffle.
+        facts = (
+            self._per_reading(self.labelled_rows())
+            .withColumns({"quantity": figure_at(F.col("quantity_col")), "value": figure_at(F.col("value_col"))})
+            .select(*self._workbook, "table", "block", *read)
+        )
+        return (facts.distinct() if self.rows_repeat else facts).select(*self._workbook, *self._description(), *read)
+
+    def column_periods(self) -> DataFrame:
+        """One row per reading of each sheet that was found: its columns, and the period that they describe."""
+        readings = self._per_reading(self.tables.filter(F.isnotnull("sheet_idx")))
+        columns = ["series", "vintage", "quantity_col", "value_col"]
+        return readings.select(*self.key, "sheet_idx", *self._description(), *columns)
+
+    def unreadable_figures(self) -> DataFrame:
+        """One row per fact and ``measure`` that is null although its cell is not blank, with that cell."""
+        cell = cell_at(F.col("col_idx"))
+        measures = F.create_map(F.lit("quantity"), "quantity_col", F.lit("value"), "value_col")
+        place = ["series", "row_pos", "vintage", "measure", "sheet_idx", "row_idx", "col_idx"]
+        return (
+            self._per_reading(self.labelled_rows())
+            .select("*", F.explode(measures).alias("measure", "col_idx"))
+            .filter(cell.isNotNull() & figure_of(cell).isNull())
+            .select(*self.key, *place, *named(kind=cell["kind"], cell_text=text_of(cell)))
+            .distinct()
+        )
+
+    def missing_tables(self, facts: DataFrame | None = None) -> DataFrame:
+        """One row per workbook and expected ``item`` of which a table gave no facts, with the reason.
+
+        If the ``facts`` have been written, passing them saves a pass over the sheet rows.
+        """
+        layout, step = self._layout, F.col("step")
+        which = named(layout=layout["name"], series=layout["readings"][0]["series"])
+        given = self.labelled_rows().select(*self.key, *which) if facts is None else facts
+        given = given.select(*self.key, "layout", "series").distinct()
+        failed_step = F.when(F.isnull("sheet_idx"), 0).when(F.isnull("first_row"), 1).otherwise(2)
+        expected = self.tables.select(*self._workbook, *which, *named(item=layout["item"], step=failed_step))
+        failed = earliest_per(expected.join(given, given.columns, "left_anti"), [*self.key, "item"], ["step"])
+        reason = F.get(F.lit(list(REJECT_REASONS)), step)
+        detail = F.concat_ws(": ", "layout", F.get(F.lit(list(REJECT_REASONS.values())), step))
+        return failed.select(*self._workbook, "item", *named(reason=reason, detail=detail))
+
+    @cached_property
+    def _workbook(self) -> list[str]:
+        return grid.workbook_columns(self.rows)
+
+    @cached_property
+    def _covered_rows(self) -> DataFrame:
+        return self.rows.filter(report_is_in(periods for layout in self.layouts for periods in layout.periods))
+
+    @cached_property
+    def _layout(self) -> Column:
+        """The settings of a row's layout, looked up by ``table`` in one constant array."""
+        return F.get(F.from_json(F.lit(json.dumps(list(map(asdict, self.layouts)))), _LAYOUT_FIELDS), F.col("table"))
+
+    def _expected_table(self, n: int, layout: Layout) -> Column:
+        """A layout's number and place in a workbook of its periods. It has no place unless its whole has."""
+        whole = [m for m, other in enumerate(self.layouts) if (other.name, other.item) == (layout.name, layout.item)]
+        place = F.when(reduce(operator.and_, (F.isnotnull(f"table_{m}") for m in whole)), F.col(f"table_{n}"))
+        return F.when(layout.covers_report(), F.struct(*named(table=F.lit(n), place=place)))
+
+    def _skip_headings(self, tables: DataFrame) -> DataFrame:
+        """Move each start that only found a heading on to the first label, which takes another pass."""
+        skips, table = self._layout["skip_heading"], [*self.key, "table"]
+        first_labels = self._labelled_rows_of(tables.filter(skips)).groupBy(*table).agg(F.min("row_idx").alias("found"))
+        return (
+            tables.join(first_labels, table, "left")
+            .withColumn("first_row", F.when(skips, F.col("found")).otherwise(F.col("first_row")))
+            .drop("found")
+        )
+
+    def _labelled_rows_of(self, tables: DataFrame) -> DataFrame:
+        printed = F.col("printed_label")
+        relabelled = [
+            F.when((F.col("table") == n) & rule.applies_to(printed), rule.label)
+            for n, layout in enumerate(self.layouts)
+            for rule in layout.relabels
+        ]
+        label_cols = self._layout["label_col"], self._layout["fallback_label_col"]
+        narrowed = self._covered_rows.withColumn("cells", F.slice("cells", 1, sheet_width(self.layouts)))
+        return (
+            grid.rows_within(narrowed, tables, self.key)
+            .withColumn("printed_label", F.coalesce(*map(text_at, label_cols)))
+            .withColumn("label", F.coalesce(*relabelled, printed))
+            .filter(F.isnotnull("label"))
+        )
+
+    def _per_reading(self, entries: DataFrame) -> DataFrame:
+        return entries.select("*", F.inline(self._layout["readings"]))
+
+    def _description(self) -> list[Column]:
+        """The layout and item of a reading, and the period that its figures describe."""
+        span = self._layout["span"]
+        period = month_index(*REPORT_PERIOD) - F.when(F.col("vintage") == "restated", span).otherwise(0)
+        return named(
+            layout=self._layout["name"],
+            item=self._layout["item"],
+            year=year_of(period),
+            quarter=F.when(span == QUARTER, quarter_of(period)),
+            month=F.when(span == MONTH, month_of(period)),
+        )
+
+
+def extract(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The facts of the layouts in all workbooks; see :meth:`Extraction.facts` for the columns."""
+    return Extraction(rows, layouts).facts()
 
 
 def pick_sheets(rows: DataFrame, rules: Mapping[str, SheetRule], **probes: Column) -> DataFrame:
@@ -63,146 +207,6 @@ def pick_sheets(rows: DataFrame, rules: Mapping[str, SheetRule], **probes: Colum
     return met.select(*workbook, "rule", "pick.*", "matches")
 
 
-def locate_tables(rows: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY) -> DataFrame:
-    """One row per workbook and layout of its period, found or not.
-
-    ``table`` is the layout's place in ``layouts``. ``sheet_idx`` is null if a needed sheet is
-    missing, and ``first_row`` if the start is. ``last_row`` and ``unit`` complete the description.
-    The result is read more than once, so it is worth staging.
-    """
-    workbook = grid.workbook_columns(rows)
-
-    def entry(n: int, layout: Layout) -> Column:
-        whole = [m for m, other in enumerate(layouts) if (other.name, other.item) == (layout.name, layout.item)]
-        complete = reduce(operator.and_, (F.isnotnull(f"table_{m}") for m in whole))
-        place = F.when(complete, F.col(f"table_{n}"))
-        return F.when(layout.covers_report(), F.struct(*named(table=F.lit(n), place=place)))
-
-    tables = (
-        grid.outline(
-            _of_covered_periods(rows, layouts),
-            **{f"table_{n}": _candidate_place(layout) for n, layout in enumerate(layouts)},
-        )
-        .groupBy(*workbook)
-        .agg(*(layout.sheet.pick(f"table_{n}").alias(f"table_{n}") for n, layout in enumerate(layouts)))
-        .select(*workbook, F.inline(F.array(*(entry(n, layout) for n, layout in enumerate(layouts)))))
-        .filter(F.isnotnull("table"))
-        .select(*workbook, "table", "place.*")
-    )
-    if any(layout.skip_heading for layout in layouts):
-        return _skip_headings(rows, stage(tables), layouts, key)
-    return tables
-
-
-def table_rows(
-    rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY
-) -> DataFrame:
-    """The rows of the located tables that have a label, as ``printed_label`` and after relabelling.
-
-    Repeated input rows are still repeated here.
-    """
-    layout, printed = _layout_of_table(layouts), F.col("printed_label")
-    relabelled = [
-        F.when((F.col("table") == n) & rule.applies_to(printed), rule.label)
-        for n, each in enumerate(layouts)
-        for rule in each.relabels
-    ]
-    within_reach = _of_covered_periods(rows, layouts).withColumn("cells", F.slice("cells", 1, sheet_width(layouts)))
-    return (
-        grid.rows_within(within_reach, tables, key)
-        .withColumn("printed_label", F.coalesce(text_at(layout["label_col"]), text_at(layout["fallback_label_col"])))
-        .withColumn("label", F.coalesce(*relabelled, printed))
-        .filter(F.isnotnull("label"))
-    )
-
-
-def read_facts(
-    rows: DataFrame,
-    tables: DataFrame,
-    layouts: Sequence[Layout],
-    key: Sequence[str] = WORKBOOK_KEY,
-    *,
-    rows_repeat: bool = True,
-) -> DataFrame:
-    """One row per labelled table row and reading, whether or not its figures could be read.
-
-    After the workbook's columns come ``layout``, ``item``, the period described (``year``,
-    ``quarter``, ``month``), ``series``, ``vintage``, ``sheet_idx``, ``row_pos``, ``label``, ``quantity``,
-    ``value`` and ``unit``.
-    """
-    workbook = grid.workbook_columns(rows)
-    read = ["series", "vintage", "sheet_idx", "row_pos", "label", "quantity", "value", "unit"]
-    # Keeping the columns of the join lets the repeats be dropped without another shuffle.
-    facts = (
-        _readings(rows, tables, layouts, key)
-        .withColumns({"quantity": figure_at(F.col("quantity_col")), "value": figure_at(F.col("value_col"))})
-        .select(*workbook, "table", "block", *read)
-    )
-    return (facts.distinct() if rows_repeat else facts).select(*workbook, *_description(layouts), *read)
-
-
-def column_periods(tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY) -> DataFrame:
-    """One row per located table and reading: its columns, and the period that they describe."""
-    readings = tables.select("*", F.inline(_layout_of_table(layouts)["readings"]))
-    return readings.select(*key, "sheet_idx", *_description(layouts), "series", "vintage", "quantity_col", "value_col")
-
-
-def unreadable_figures(
-    rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY
-) -> DataFrame:
-    """One row per fact and ``measure`` that is null although its cell is not blank, with that cell."""
-    cell = cell_at(F.col("col_idx"))
-    measures = F.create_map(F.lit("quantity"), "quantity_col", F.lit("value"), "value_col")
-    return (
-        _readings(rows, tables, layouts, key)
-        .select("*", F.explode(measures).alias("measure", "col_idx"))
-        .filter(cell.isNotNull() & figure_of(cell).isNull())
-        .withColumns({"kind": cell["kind"], "cell_text": text_of(cell)})
-        .select(*key, "series", "row_pos", "vintage", "measure", "sheet_idx", "row_idx", "col_idx", "kind", "cell_text")
-        .distinct()
-    )
-
-
-def missing_tables(
-    tables: DataFrame, facts: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = WORKBOOK_KEY
-) -> DataFrame:
-    """One row per workbook and expected ``item`` of which a table gave no facts, with the reason.
-
-    Only the key, ``layout`` and ``series`` of ``facts`` are read, so a written table serves well.
-    """
-    workbook = tables.columns[: tables.columns.index("table")]
-    layout = _layout_of_table(layouts)
-    failed_step = F.when(F.isnull("sheet_idx"), 0).when(F.isnull("first_row"), 1).otherwise(2)
-    expected = tables.select(
-        *workbook,
-        *named(item=layout["item"], layout=layout["name"], series=layout["readings"][0]["series"], step=failed_step),
-    )
-    given = facts.select(*key, "layout", "series").distinct()
-    failed = earliest_per(expected.join(given, given.columns, "left_anti"), [*key, "item"], ["step"])
-    reason = F.get(F.lit(list(REJECT_REASONS)), F.col("step"))
-    detail = F.concat_ws(": ", "layout", F.get(F.lit(list(REJECT_REASONS.values())), F.col("step")))
-    return failed.select(*workbook, "item", *named(reason=reason, detail=detail))
-
-
-def layout_for_report(layouts: Sequence[Layout]) -> Column:
-    """The name of the first layout that covers a row's report period; null if none does."""
-    return F.coalesce(*(F.when(layout.covers_report(), layout.name) for layout in layouts))
-
-
-def wanted_name_keys(layouts: Sequence[Layout]) -> Column:
-    """A pattern for the name keys of all sheets that the layouts of a row's period could pick."""
-    patterns = (
-        F.when(layout.covers_report(), layout.sheet.keywords.pattern if layout.sheet.tests == "name_key" else "")
-        for layout in layouts
-    )
-    return F.concat_ws("|", *patterns, F.lit(_MATCHES_NOTHING))
-
-
-def sheet_width(layouts: Sequence[Layout]) -> int:
-    """How many leading columns of a sheet the layouts look at."""
-    return max(layout.width for layout in layouts)
-
-
 def _candidate_place(layout: Layout) -> Column:
     """Probe for where the layout's table would stand on a sheet; null unless the sheet qualifies."""
     place = named(
@@ -211,43 +215,3 @@ def _candidate_place(layout: Layout) -> Column:
         unit=F.lit(None).cast("string") if layout.unit_col is None else grid.last_text(layout.unit_col),
     )
     return F.when(layout.sheet.is_met(), F.struct("sheet_idx", "sheet_name", *place))
-
-
-def _skip_headings(rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str]) -> DataFrame:
-    """Move each start that only found a heading on to the first label, which takes another pass."""
-    skips = _layout_of_table(layouts)["skip_heading"]
-    first_labels = (
-        table_rows(rows, tables.filter(skips), layouts, key).groupBy(*key, "table").agg(F.min("row_idx").alias("found"))
-    )
-    return (
-        tables.join(first_labels, [*key, "table"], "left")
-        .withColumn("first_row", F.when(skips, F.col("found")).otherwise(F.col("first_row")))
-        .select(tables.columns)
-    )
-
-
-def _of_covered_periods(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    return rows.filter(report_is_in(periods for layout in layouts for periods in layout.periods))
-
-
-def _readings(rows: DataFrame, tables: DataFrame, layouts: Sequence[Layout], key: Sequence[str]) -> DataFrame:
-    return table_rows(rows, tables, layouts, key).select("*", F.inline(_layout_of_table(layouts)["readings"]))
-
-
-def _description(layouts: Sequence[Layout]) -> list[Column]:
-    """The layout and item of a reading, and the period that its figures describe."""
-    layout = _layout_of_table(layouts)
-    span = layout["span"]
-    period = month_index(*REPORT_PERIOD) - F.when(F.col("vintage") == "restated", span).otherwise(0)
-    return named(
-        layout=layout["name"],
-        item=layout["item"],
-        year=year_of(period),
-        quarter=F.when(span == QUARTER, quarter_of(period)),
-        month=F.when(span == MONTH, month_of(period)),
-    )
-
-
-def _layout_of_table(layouts: Sequence[Layout]) -> Column:
-    """The settings of a row's layout, looked up by ``table`` in one constant array."""
-    return F.get(F.from_json(F.lit(json.dumps(list(map(asdict, layouts)))), _LAYOUT_FIELDS), F.col("table"))

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.layouts.spec import Layout
-from sheetmill.operators import extraction
+from sheetmill.layouts.spec import Layout, sheet_width, wanted_name_keys
+from sheetmill.operators.extraction import Extraction
 from sheetmill.operators.relational import named
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD
-from sheetmill.scratch import staged
-from sheetmill.sources.workbooks import decode_failures, decode_workbooks, grid_rows
+from sheetmill.scratch import staging
+from sheetmill.sources.workbooks import decode_failures, decode_workbooks
 
 
 @dataclass(frozen=True)
@@ -30,28 +30,27 @@ def extract_files(files: DataFrame, layouts: Sequence[Layout]) -> Iterator[FileE
 
     ``files`` has one row per key, with its report period and ``content``.
     """
-    has_period = F.isnotnull("report_year")
-    dated = files.select(*FILE_KEY, *REPORT_PERIOD, F.when(has_period, F.col("content")).alias("content"))
-    name_keys, width = extraction.wanted_name_keys(layouts), extraction.sheet_width(layouts)
-    with staged(decode_workbooks(dated, name_keys=name_keys, width=width)) as decoded:
+    content = F.when(F.isnotnull("report_year"), F.col("content"))
+    dated = files.select(*FILE_KEY, *REPORT_PERIOD, content.alias("content"))
+    with staging() as stage:
+        decoded = stage(decode_workbooks(dated, name_keys=wanted_name_keys(layouts), width=sheet_width(layouts)))
         # The row that each sound file has for itself makes a workbook without cells expect its tables.
         sound = decoded.filter(F.col("status") == "ok").drop("status", "detail")
-        failures = decode_failures(decoded)
-        bad_files = failures.filter(F.isnull("sheet_idx")).select(
-            *FILE_KEY,
-            *REPORT_PERIOD,
-            *named(
-                item=F.lit("file"),
-                reason=F.when(has_period, F.col("reason")).otherwise("bad_path"),
-                detail=F.when(has_period, F.col("detail")).otherwise("the key gives no year and month"),
-            ),
+        extraction = Extraction(sound, layouts, FILE_KEY, rows_repeat=False, stage=stage)
+        facts, failures = stage(extraction.facts()), decode_failures(decoded)
+        yield FileExtraction(
+            facts=facts,
+            rejects=_bad_files(failures).unionByName(extraction.missing_tables(facts)),
+            damaged_sheets=failures.filter(F.isnotnull("sheet_idx")),
         )
-        with (
-            staged(extraction.locate_tables(sound, layouts, FILE_KEY)) as tables,
-            staged(extraction.read_facts(grid_rows(decoded), tables, layouts, FILE_KEY, rows_repeat=False)) as facts,
-        ):
-            yield FileExtraction(
-                facts=facts,
-                rejects=bad_files.unionByName(extraction.missing_tables(tables, facts, layouts, FILE_KEY)),
-                damaged_sheets=failures.filter(F.isnotnull("sheet_idx")),
-            )
+
+
+def _bad_files(failures: DataFrame) -> DataFrame:
+    """Files without a period are among the failures, since their bytes were withheld from the decoder."""
+    has_period = F.isnotnull("report_year")
+    described = named(
+        item=F.lit("file"),
+        reason=F.when(has_period, F.col("reason")).otherwise("bad_path"),
+        detail=F.when(has_period, F.col("detail")).otherwise("the key gives no year and month"),
+    )
+    return failures.filter(F.isnull("sheet_idx")).select(*FILE_KEY, *REPORT_PERIOD, *described)

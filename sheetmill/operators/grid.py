@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import figure_of, text_at
+from sheetmill.functions.cells import cell_at, text_at
 from sheetmill.functions.text import Keywords, text_key
 from sheetmill.operators.relational import named
 
@@ -57,9 +57,9 @@ def last_row_above_footer(footer_rows: int) -> Column:
     return F.max("row_idx") - footer_rows
 
 
-def last_figure_row() -> Column:
-    """Probe for the last row that holds a figure in any column."""
-    return F.max(F.when(F.exists("cells", lambda cell: figure_of(cell).isNotNull()), F.col("row_idx")))
+def last_filled_row(cols: Sequence[int]) -> Column:
+    """Probe for the last row in which one of the columns is not blank."""
+    return F.max(F.when(F.coalesce(*(cell_at(col)["kind"] for col in cols)).isNotNull(), F.col("row_idx")))
 
 
 def last_text(col: int) -> Column:

@@ -4,6 +4,8 @@ A page stays one row, with its titles and links in arrays, until its place in th
 Numbering then needs only running totals over pages, so one archive may be of any length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,12 @@ def with_page_numbers(pages: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(fetches: DataFrame, archives: DataFrame) -> DataFrame:
-    """One row per listing page with its ``titles`` and ``links``; both are null without a container."""
+def parse_pages(fetches: DataFrame, archives: DataFrame, entries: Sequence[str] = ("titles", "links")) -> DataFrame:
+    """One row per listing page with its ``titles``, its ``links`` or both. They are null without a container."""
+    readers = {"titles": titles_in, "links": links_in}
     contained = fetches.withColumn("container", container_of("html"))
-    pages = latest_fetches(contained, titles=titles_in("container"), links=links_in("container"))
-    return with_page_numbers(pages, archives).select("archive_id", "page_no", "url", "titles", "links")
+    pages = latest_fetches(contained, **{name: readers[name]("container") for name in entries})
+    return with_page_numbers(pages, archives).select("archive_id", "page_no", "url", *entries)
 
 
 def chain_pages(pages: DataFrame, stop_marker: str | None) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from sheetmill.operators import fetches, listings, reports
 from sheetmill.operators.relational import union_all
 from sheetmill.operators.reports import MonthSource
-from sheetmill.plans.crawl.pages import last_attachment, listing_pages
+from sheetmill.plans.crawl.pages import last_attachment
 from sheetmill.schemas import ADDRESS, FILE_KEY, REPORT_PERIOD
 from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
-from sheetmill.sources.inputs import read_input
+from sheetmill.sources.inputs import read_input, read_pages
 
+# Listings run from new to old, so by default a crawl takes the reports from 2025 on.
 STOP_MARKER = "2024"
 
 
@@ -38,7 +39,8 @@ class Crawl:
     @cached_property
     def pages(self) -> DataFrame:
         """The parsed listing pages."""
-        return stage(listing_pages(self.spark, self.data_dir))
+        log = read_pages(self.spark, self.data_dir, "listing_pages")
+        return stage(listings.parse_pages(log, self.input("report_archives")))
 
     @cached_property
     def chained(self) -> DataFrame:

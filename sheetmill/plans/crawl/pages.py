@@ -18,20 +18,14 @@ def page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("archive_id", "page_no", "url", "fetch_id", F.col("attempts").alias("fetches"))
 
 
-def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every listing page into one row with its titles and links."""
-    archives = read_input(spark, data_dir, "report_archives")
-    return listings.parse_pages(read_pages(spark, data_dir, "listing_pages"), archives)
-
-
 def listing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the post titles of every listing page, in document order."""
-    return listing_pages(spark, data_dir).select("archive_id", "page_no", F.posexplode("titles").alias("pos", "title"))
+    return _listed(spark, data_dir, "titles", "title")
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the post links of every listing page, in document order."""
-    return listing_pages(spark, data_dir).select("archive_id", "page_no", F.posexplode("links").alias("pos", "href"))
+    return _listed(spark, data_dir, "links", "href")
 
 
 def title_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +61,9 @@ def article_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = links.select("src", post.alias("dst")).join(posts.select(post.alias("dst")), "dst", "left_semi")
     depths = graph.hop_distances(stage(nodes.select("node").join(listed, "node", "left_semi")), edges)
     return nodes.join(depths, "node", "left").select("node.*", "depth", "has_workbook")
+
+
+def _listed(spark: SparkSession, data_dir: str, entries: str, entry: str) -> DataFrame:
+    archives = read_input(spark, data_dir, "report_archives")
+    pages = listings.parse_pages(read_pages(spark, data_dir, "listing_pages"), archives, [entries])
+    return pages.select("archive_id", "page_no", F.posexplode(entries).alias("pos", entry))

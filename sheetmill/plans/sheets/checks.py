@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import local_figure
 from sheetmill.layouts.datasets import SILVER_LAYOUTS, TRADE
-from sheetmill.operators import editions, extraction, investment
+from sheetmill.operators import editions, investment
+from sheetmill.operators.extraction import Extraction, extract
 from sheetmill.operators.relational import latest_per
 from sheetmill.plans.sheets.explore import sheet_topic_model
 from sheetmill.schemas import WORKBOOK
-from sheetmill.scratch import output_dir, stage
+from sheetmill.scratch import output_dir
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input, read_sheets
 
@@ -19,10 +20,7 @@ ITEM_OF_TOPIC = {"imports": "import", "exports": "export"}
 
 def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables that each workbook should have for its period but that cannot be cut out."""
-    rows = read_sheets(spark, data_dir)
-    tables = stage(extraction.locate_tables(rows, SILVER_LAYOUTS))
-    facts = extraction.read_facts(rows, tables, SILVER_LAYOUTS)
-    return extraction.missing_tables(tables, facts, SILVER_LAYOUTS).drop("detail")
+    return Extraction(read_sheets(spark, data_dir), SILVER_LAYOUTS).missing_tables().drop("detail")
 
 
 def suggested_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def investment_method_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which trade figures changed when a workbook was issued again for the same period."""
     pairs = editions.reissues(read_input(spark, data_dir, "sheet_rows"))
-    facts = extraction.extract(read_sheets(spark, data_dir), TRADE.layouts)
+    facts = extract(read_sheets(spark, data_dir), TRADE.layouts)
     return editions.changed_figures(TRADE.from_facts(facts, ["workbook_id"]), pairs)
 
 
@@ -72,6 +70,5 @@ def layout_drift(spark: SparkSession, data_dir: str, *, months_apart: int = 3) -
 
 
 def _unreadable_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_sheets(spark, data_dir)
-    tables = stage(extraction.locate_tables(rows, TRADE.layouts))
-    return extraction.unreadable_figures(rows, tables, TRADE.layouts).withColumnRenamed("series", "flow")
+    cells = Extraction(read_sheets(spark, data_dir), TRADE.layouts).unreadable_figures()
+    return cells.withColumnRenamed("series", "flow")

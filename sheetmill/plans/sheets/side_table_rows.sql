@@ -1,4 +1,4 @@
--- The rows of the last sheet on each further subject, down to its last row with a figure.
+-- The rows of the last sheet on each further subject, down to its last row that prints a value.
 -- uses: readable_rows
 SELECT *, (report_month + 2) // 3 AS this_quarter,
        if(report_month <= 3, report_year - 1, report_year) AS year_before,
@@ -19,4 +19,8 @@ FROM readable_rows JOIN (
     WHERE subject IS NOT NULL GROUP BY ALL
 ) USING (workbook_id, sheet_idx)
 WINDOW sheet AS (PARTITION BY workbook_id, subject)
-QUALIFY row_idx <= max(row_idx) FILTER (list_count(figures) > 0) OVER sheet
+QUALIFY row_idx <= max(row_idx) FILTER (list_count(CASE
+    WHEN subject IN ('sectors', 'herds') THEN cells[3:4]
+    WHEN subject = 'labour' AND report_year <= 2018 THEN cells[2:4]
+    ELSE cells[3:5]
+END) > 0) OVER sheet

@@ -9,8 +9,9 @@ from sheetmill.functions.cells import cell_at, figure_at, text_at
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
 from sheetmill.layouts import catalog
 from sheetmill.layouts.datasets import GDP, SILVER_LAYOUTS, TRADE
-from sheetmill.layouts.spec import MONTH, QUARTER, YEAR, AfterMarker, FirstText, Layout
-from sheetmill.operators import extraction, grid
+from sheetmill.layouts.spec import MONTH, QUARTER, YEAR, AfterMarker, FirstText, Layout, layout_for_report
+from sheetmill.operators import grid
+from sheetmill.operators.extraction import Extraction
 from sheetmill.operators.relational import named
 from sheetmill.plans.sheets.explore import MEASURE_COLS
 from sheetmill.schemas import REPORT_PERIOD, WORKBOOK
@@ -37,18 +38,17 @@ def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_layout_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the GDP layout of each quarter-end workbook."""
-    return quarter_end_filter(spark, data_dir).withColumn("layout", extraction.layout_for_report(GDP.layouts))
+    return quarter_end_filter(spark, data_dir).withColumn("layout", layout_for_report(GDP.layouts))
 
 
 def trade_layout_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the trade layout of each workbook."""
-    return _workbooks(spark, data_dir).withColumn("layout", extraction.layout_for_report(TRADE.layouts))
+    return _workbooks(spark, data_dir).withColumn("layout", layout_for_report(TRADE.layouts))
 
 
 def period_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every table that was found which period each of its measure columns describes."""
-    tables = extraction.locate_tables(read_sheets(spark, data_dir), SILVER_LAYOUTS)
-    return extraction.column_periods(tables.filter(F.isnotnull("sheet_idx")), SILVER_LAYOUTS)
+    return Extraction(read_sheets(spark, data_dir), SILVER_LAYOUTS).column_periods()
 
 
 def keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,7 @@ def _trim(spark: SparkSession, data_dir: str, first_row: Column, footer_rows: in
 
 
 def _table_rows(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
-    rows = read_sheets(spark, data_dir)
-    return extraction.table_rows(rows, stage(extraction.locate_tables(rows, layouts)), layouts)
+    return Extraction(read_sheets(spark, data_dir), layouts).labelled_rows()
 
 
 def _relabelled(labelled: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from sheetmill.functions.text import key_words
 from sheetmill.layouts import catalog, stored
 from sheetmill.layouts.datasets import GDP, INVESTMENT, TRADE, Dataset
 from sheetmill.layouts.spec import Layout
-from sheetmill.operators import extraction
+from sheetmill.operators.extraction import Extraction, extract
 from sheetmill.operators.relational import named
 from sheetmill.schemas import FIGURE, REPORT_PERIOD, WORKBOOK
-from sheetmill.scratch import output_dir, staged
+from sheetmill.scratch import output_dir
 from sheetmill.sinks.table import Table, publish
 from sheetmill.sources.inputs import read_input, read_sheets
 
@@ -79,7 +79,7 @@ def investment_by_sheet_name(spark: SparkSession, data_dir: str, *, out_dir: str
 
 def investment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the investment in each economic sector, for this quarter and the one before."""
-    facts = extraction.extract(read_sheets(spark, data_dir), catalog.INVESTMENT_BY_SECTOR)
+    facts = extract(read_sheets(spark, data_dir), catalog.INVESTMENT_BY_SECTOR)
     return facts.select(*WORKBOOK, "row_pos", "vintage", "year", "quarter", F.col("label").alias("sector"), "value")
 
 
@@ -93,7 +93,7 @@ def labour_market(spark: SparkSession, data_dir: str) -> DataFrame:
         area=F.col("series"),
         unemployment_rate=F.col("value"),
     )
-    facts = extraction.extract(read_sheets(spark, data_dir), catalog.UNEMPLOYMENT)
+    facts = extract(read_sheets(spark, data_dir), catalog.UNEMPLOYMENT)
     return facts.select(*WORKBOOK, "row_pos", "year", "quarter", *described)
 
 
@@ -105,7 +105,7 @@ def farm_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("livestock")
     )
     described = named(branch=branch, product=F.col("label"), measure=F.col("series"))
-    facts = extraction.extract(read_sheets(spark, data_dir), catalog.FARMING)
+    facts = extract(read_sheets(spark, data_dir), catalog.FARMING)
     return facts.select(*WORKBOOK, "row_pos", "vintage", "year", "quarter", *described, "value")
 
 
@@ -119,18 +119,18 @@ def extract_by_layout(spark: SparkSession, data_dir: str, *, out_dir: str | None
     table = Table(spark, f"{out_dir}/layout_figures", StructType.fromDDL(_LAYOUT_FIGURES), ("layout", *REPORT_PERIOD))
     table.clear()
     for some_layouts in batched(stored.usable_layouts(layouts), LAYOUTS_PER_PASS):
-        facts = extraction.extract(read_sheets(spark, data_dir), some_layouts)
+        facts = extract(read_sheets(spark, data_dir), some_layouts)
         table.append(facts.withColumnRenamed("series", "measure"))
     return table.read()
 
 
 def _extract(spark: SparkSession, data_dir: str, dataset: Dataset, layouts: Sequence[Layout]) -> DataFrame:
-    return dataset.from_facts(extraction.extract(read_sheets(spark, data_dir), layouts), WORKBOOK).drop("layout")
+    return dataset.from_facts(extract(read_sheets(spark, data_dir), layouts), WORKBOOK).drop("layout")
 
 
 def _publish(rows: DataFrame, dataset: Dataset, layouts: Sequence[Layout], path: str) -> DataFrame:
     """Write a dataset split by report period, and beside it a log of the workbooks that lack it."""
-    with staged(extraction.locate_tables(rows, layouts)) as tables:
-        table = publish(dataset.from_facts(extraction.read_facts(rows, tables, layouts), WORKBOOK), path, REPORT_PERIOD)
-        publish(extraction.missing_tables(tables, dataset.to_facts(table), layouts), f"{path}_rejects")
+    extraction = Extraction(rows, layouts)
+    table = publish(dataset.from_facts(extraction.facts(), WORKBOOK), path, REPORT_PERIOD)
+    publish(extraction.missing_tables(dataset.to_facts(table)), f"{path}_rejects")
     return table

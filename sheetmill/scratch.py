@@ -6,13 +6,13 @@ a table outlives the loss of any executor, cuts the lineage, and tells the plann
 
 import logging
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.location import WorkFolder
-from sheetmill.session import is_local
+from sheetmill.session import SKEW_SETTINGS, default_settings, is_local
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,8 @@ def output_dir(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return them as read from it."""
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, SKEW_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,13 +54,16 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for a table that is needed only within the block."""
-    folder = _stage_folder(rows.sparkSession)
-    try:
-        yield written(rows, folder.uri)
-    finally:
-        folder.remove()
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`stage` whose tables are removed when the block ends."""
+    with ExitStack() as cleanup:
+
+        def stage_for_now(rows: DataFrame) -> DataFrame:
+            folder = _stage_folder(rows.sparkSession)
+            cleanup.callback(folder.remove)
+            return written(rows, folder.uri)
+
+        yield stage_for_now
 
 
 def _stage_folder(spark: SparkSession) -> WorkFolder:

@@ -9,11 +9,13 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs one more shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Recording the call site of every Column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

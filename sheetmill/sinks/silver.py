@@ -12,7 +12,7 @@ from sheetmill.operators import objects
 from sheetmill.operators.file_extraction import extract_files
 from sheetmill.operators.relational import latest_per, look_up, union_all
 from sheetmill.schemas import FILE_COLUMNS, FILE_KEY, REPORT_PERIOD
-from sheetmill.scratch import staged
+from sheetmill.scratch import staging
 from sheetmill.session import run_together
 from sheetmill.sinks.table import Table
 
@@ -71,8 +71,8 @@ class SilverStore:
         done = self.ledger.read().alias("done")
         same_key = [F.col(f"listed.{name}") == F.col(f"done.{name}") for name in FILE_KEY]
         not_newer = F.struct("listed.stored_at", "listed.put_id") <= F.struct("done.stored_at", "done.put_id")
-        unprocessed = listed.alias("listed").join(done, [*same_key, not_newer], "left_anti")
-        with staged(unprocessed) as pending:
+        with staging() as stage:
+            pending = stage(listed.alias("listed").join(done, [*same_key, not_newer], "left_anti"))
             if not pending.isEmpty():
                 self._extract(objects.load_files(writes, pending), partial(Table.replace, on=FILE_KEY, keys=pending))
                 self.ledger.append(pending.withColumn("run", F.lit(run)))

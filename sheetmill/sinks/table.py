@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sheetmill.location import Location, WorkFolder
 from sheetmill.operators.relational import look_up
 from sheetmill.scratch import written
-from sheetmill.session import default_settings
+from sheetmill.session import SKEW_SETTINGS, default_settings
 
 # A small write that spans many folders costs more in opening files than in bytes, so adaptive
 # execution should not gather it into one task.
@@ -129,7 +129,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         # With an attempt id of its own, a write cannot commit the task files that a killed one left.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
-        with default_settings(rows.sparkSession, WRITE_SETTINGS if self.partition_by else {}):
+        with default_settings(rows.sparkSession, SKEW_SETTINGS | (WRITE_SETTINGS if self.partition_by else {})):
             rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:

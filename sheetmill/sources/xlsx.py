@@ -11,10 +11,10 @@ from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 Cell = tuple[str, str | None, float | None]
 
 # Texts that stand for a missing value, as data-frame libraries read them by default.
-MISSING_MARKERS = frozenset(
-    ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"]
-    + ["<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
-)
+MISSING_MARKERS = {
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+}
 # The size of the largest sheet that the format allows.
 MAX_ROWS, MAX_COLS = 1_048_576, 16_384
 

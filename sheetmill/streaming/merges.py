@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from sheetmill.operators import objects
 from sheetmill.operators.trade import TRADE_MONTH, as_current, prevailing_facts
 from sheetmill.schemas import FILE_KEY, INPUTS, REPORT_PERIOD
-from sheetmill.scratch import staged
+from sheetmill.scratch import staging
 from sheetmill.sinks.bronze import OBJECT_COLUMNS
 from sheetmill.sinks.table import Table
 
@@ -25,7 +25,8 @@ class NewestObjects:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch of writes. Each row remembers the last batch counted in it, so none counts twice."""
         newest = objects.newest_writes(batch, writes=F.count("*")).withColumns(objects.fingerprint())
-        with staged(newest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as arrived:
+        with staging() as stage:
+            arrived = stage(newest.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             stored = self.table.matching(arrived, FILE_KEY)
             uncounted = arrived.join(stored.filter(F.col("batch_id") == batch_id), list(FILE_KEY), "left_anti")
             rivals = stored.unionByName(uncounted)

@@ -83,8 +83,8 @@ def test_task_files_left_by_a_killed_write_are_not_committed_by_the_next(table,
 
 
 def test_staged_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
-    with scratch.staged(spark.range(3)) as numbers:
-        file = Path(numbers.inputFiles()[0].removeprefix("file://"))
+    with scratch.staging() as stage:
+        file = Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
     assert not file.exists()
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from sheetmill.layouts.datasets import SILVER_LAYOUTS
-from sheetmill.operators.extraction import wanted_name_keys
+from sheetmill.layouts.spec import wanted_name_keys
 from sheetmill.sources import file_tree, workbooks
 from sheetmill.sources.xlsx import Workbook
 from tests.support.builders import MAIN, PREFIX, xlsx, xlsx_from_xml, zipped
