@@ -11,6 +11,7 @@ from sheetmill.functions.text import text_key
 from sheetmill.operators.grid import workbook_columns
 from sheetmill.operators.relational import in_blocks, latest_per, named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, REPORT_PERIOD
+from sheetmill.scratch import stage
 
 REPORT = ("archive_id", *REPORT_PERIOD)
 
@@ -77,25 +78,26 @@ def misfiled(rows: DataFrame) -> DataFrame:
 def sheet_drift(rows: DataFrame, months_apart: int) -> DataFrame:
     """The sheets, by the key of their name, that a report has gained or lost since an earlier one."""
     report, period = ["archive_id", "period"], F.col("period")
-    sheets = rows.select("archive_id", month_index(*REPORT_PERIOD).alias("period"), *EDITION_ORDER, "sheet_name")
-    sheets = sheets.distinct()
+    dated = rows.select("archive_id", month_index(*REPORT_PERIOD).alias("period"), *EDITION_ORDER, "sheet_name")
+    sheets = stage(dated.distinct().withColumn("sheet_key", text_key("sheet_name")))
 
-    def seen(entries: DataFrame, *key: Column) -> DataFrame:
+    def seen(entries: DataFrame, *key: str) -> DataFrame:
         """Count each entry in its own period, and as a precedent in the period that it is compared with."""
-        both = entries.select("archive_id", *key, F.posexplode(F.array(period, period + months_apart)))
-        return both.withColumnRenamed("col", "period").groupBy(*both.columns[:-2], "period").agg(
-            *named(now=F.bool_or(F.col("pos") == 0), before=F.bool_or(F.col("pos") == 1))
+        return (
+            entries.withColumn("age", F.explode(F.lit([0, months_apart])))
+            .groupBy("archive_id", *key, (period + F.col("age")).alias("period"))
+            .agg(*named(now=F.min("age") == 0, before=F.max("age") == months_apart))
         )
 
-    comparable = seen(sheets).filter(F.col("now") & F.col("before"))
+    described = named(
+        report_year=year_of(period),
+        report_month=month_of(period),
+        sheet_key=F.col("sheet_key"),
+        change=F.when(F.col("now"), "added").otherwise("removed"),
+    )
     return (
-        seen(rows_of_latest_workbook(sheets, report, EDITION_ORDER), text_key("sheet_name").alias("sheet_key"))
+        seen(rows_of_latest_workbook(sheets, report, EDITION_ORDER), "sheet_key")
         .filter(F.col("now") != F.col("before"))
-        .join(comparable, report, "left_semi")
-        .select(
-            "archive_id",
-            *named(report_year=year_of(period), report_month=month_of(period)),
-            "sheet_key",
-            F.when(F.col("now"), "added").otherwise("removed").alias("change"),
-        )
+        .join(seen(sheets).filter(F.col("now") & F.col("before")), report, "left_semi")
+        .select("archive_id", *described)
     )

@@ -80,8 +80,9 @@ def compare_methods(rows: DataFrame) -> DataFrame:
     by_title, by_name = layouts = catalog.INVESTMENT_BY_TITLE + catalog.INVESTMENT_BY_SHEET_NAME
     title_rows, name_rows, common_rows = F.col("title_rows"), F.col("name_rows"), F.col("common_rows")
     method = F.col("layout")
+    both = extraction.Extraction(rows, layouts)
     counts = (
-        extraction.extract(rows, layouts)
+        both.facts()
         .groupBy("workbook_id", "vintage", "label", "value")
         .agg(*named(title_rows=F.count_if(method == by_title.name), name_rows=F.count_if(method == by_name.name)))
         .withColumn("common_rows", F.least(title_rows, name_rows))
@@ -95,5 +96,5 @@ def compare_methods(rows: DataFrame) -> DataFrame:
         .when((common_rows == title_rows) & (common_rows == name_rows), "same")
         .otherwise("different")
     )
-    workbooks = rows.filter(by_title.covers_report()).select("workbook_id").distinct()
+    workbooks = both.tables.select("workbook_id").distinct()
     return workbooks.join(counts, "workbook_id", "left").fillna(0).withColumn("verdict", verdict)

@@ -139,21 +139,28 @@ def by_month_columns(current: DataFrame) -> DataFrame:
 
 def missing_months(facts: DataFrame) -> DataFrame:
     """The months that a flow's reports skip, and whether the next report restates them."""
-    flow, period = ["archive_id", "flow"], F.col("period")
-    months = facts.groupBy(*flow, month_index().alias("period")).agg(
-        *(F.bool_or(F.col("vintage") == vintage).alias(vintage) for vintage in ("reported", "restated"))
+    flow, printed, period = ["archive_id", "flow"], F.col("printed"), F.col("period")
+    forwards = Window.partitionBy(*flow).orderBy(printed)
+    later = Window.partitionBy(*flow).orderBy(printed.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    report = F.when(F.col("reported"), printed)
+    neighbours = {
+        "last_report": F.max(report).over(forwards),
+        "next_report": F.min(report).over(later),
+        "next_printed": F.min(printed).over(later),
+    }
+    gap = named(
+        year=year_of(period),
+        month=month_of(period),
+        gap_months=F.col("next_report") - F.col("last_report") - 1,
+        fillable=F.col("restated") & (period == printed),
     )
-    gaps = (
-        months.filter("reported")
-        .withColumn("gap_months", F.lead(period).over(Window.partitionBy(*flow).orderBy(period)) - period - 1)
-        .filter(F.col("gap_months") > 0)
-        .select(*flow, "gap_months", F.explode(F.sequence(period + 1, period + F.col("gap_months"))).alias("period"))
-    )
-    return gaps.join(months, [*flow, "period"], "left").select(
-        *flow,
-        *named(year=year_of(period), month=month_of(period)),
-        "gap_months",
-        F.coalesce("restated", F.lit(False)).alias("fillable"),
+    return (
+        facts.groupBy(*flow, month_index().alias("printed"))
+        .agg(*(F.bool_or(F.col("vintage") == vintage).alias(vintage) for vintage in ("reported", "restated")))
+        .withColumns(neighbours)
+        .withColumn("period", F.explode(F.sequence(printed, F.col("next_printed") - 1)))
+        .filter((period > F.col("last_report")) & (period < F.col("next_report")))
+        .select(*flow, *gap)
     )
 
 

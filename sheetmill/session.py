@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     **SKEW_SETTINGS,
     # Recording the call site of every Column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans in every batch, and they hold more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -3,6 +3,7 @@
 import io
 import posixpath
 import re
+import string
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
@@ -45,8 +46,7 @@ class Workbook:
         row_idx = -1
         for row in self._children(self._parts[self._sheet_ids[sheet_idx]], "*/{*}sheetData"):
             namespace = _namespace(row)
-            row_idx = int(row.get("r") or row_idx + 2) - 1
-            col_idx = -1
+            row_idx, col_idx = _row_index(row, after=row_idx), -1
             for element in row.findall(f"{namespace}c"):
                 address = element.get("r")
                 col_idx = _column_index(address) if address else col_idx + 1
@@ -117,9 +117,15 @@ def _namespace(element: Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 
 
+def _row_index(row: Element, after: int) -> int:
+    """A row's place by its own address or that of a cell in it; without either, it follows its predecessor."""
+    address = row.get("r") or next((cell.get("r") for cell in row if cell.get("r")), None)
+    return int(address.lstrip(string.ascii_letters)) - 1 if address else after + 1
+
+
 def _column_index(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in address.rstrip(string.digits):
         number = number * 26 + int(letter, 36) - 9
     return number - 1
 

@@ -3,8 +3,10 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from sheetmill.schemas import INPUTS
 from sheetmill.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_inputs
@@ -15,13 +17,13 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="check whole jobs on this folder of TEST_DATA_DIR, on 'awkward-SEED' or on 'empty'; may be repeated",
+        help="check whole jobs on a folder of TEST_DATA_DIR, 'awkward-SEED', 'empty' or a sum like 'sf0.01+awkward-1'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("--tables", None) or ["sf0.01", "awkward-1"]
+        chosen = metafunc.config.getoption("--tables", None) or ["sf0.01+awkward-1"]
         metafunc.parametrize("data_dir", chosen, indirect=True, scope="session")
 
 
@@ -48,12 +50,18 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def data_dir(request, spark, tmp_path_factory) -> str:
     """Each set of input tables that whole jobs are checked on."""
-    kind, _, seed = request.param.partition("-")
-    if kind in ("awkward", "empty"):
-        return write_inputs(tmp_path_factory.mktemp(kind), **(awkward_tables(int(seed)) if seed else {}))
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    parts = [_rows_of(part) for part in request.param.split("+") if part != "empty"]
+    tables = {name: [row for part in parts for row in part.get(name, [])] for name in INPUTS}
+    return write_inputs(tmp_path_factory.mktemp("tables"), **tables)
 
 
 @pytest.fixture(scope="session")
 def oracle(data_dir) -> Oracle:
     return Oracle(data_dir)
+
+
+def _rows_of(part: str) -> dict[str, list[tuple]]:
+    if part.startswith("awkward-"):
+        return awkward_tables(int(part.removeprefix("awkward-")))
+    files = {name: Path(os.environ["TEST_DATA_DIR"], part, f"{name}.parquet") for name in INPUTS}
+    return {name: [tuple(row.values()) for row in pq.read_table(file).to_pylist()] for name, file in files.items()}

@@ -58,6 +58,10 @@ def test_rows_and_cells_without_an_address_follow_their_predecessor():
     assert {row: list(cols) for row, cols in grid.items()} == {2: [27, 29], 4: [0]}
 
 
+def test_a_row_without_an_address_is_placed_by_that_of_its_cell():
+    assert list(cells_of('<row><c r="B7"><v>1</v></c></row><row><c><v>1</v></c></row>')) == [6, 7]
+
+
 def test_a_sheet_of_many_chunks_is_read_whole():
     grid = Workbook(xlsx(("S", [[f"dòng {n}", n] for n in range(30_000)]))).cells(0)
     assert grid == {n: {0: ("text", f"dòng {n}", None), 1: ("number", None, n)} for n in range(30_000)}
