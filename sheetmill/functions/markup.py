@@ -14,12 +14,16 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An attribute's value in any quoting, and a whole attribute with the space before it.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+# What must follow a tag's name, and all from there up to its ">". Quotes count only after "=".
 _NAME_END = r"(?=[\s/>])"
 _TAG_BODY = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+# Comments and scripts without their "<". Unclosed ones run to the end of the page.
 _COMMENT = r"!--.*?(?:-->|\z)"
 _SCRIPT = "|".join(rf"{tag}{_NAME_END}.*?(?:</{tag}\s*+>|\z)" for tag in ("script", "style"))
+# One comment, script, tag or declaration; and the text between these, in which a stray "<" may stand.
 _MARKUP = rf"<(?:{_COMMENT}|{_SCRIPT}|/?[a-z]{_TAG_BODY}>?|[!?][^>]*+>?)"
 _TEXT = rf"(?:[^<]++|(?!{_MARKUP})<)++"
 
@@ -74,7 +78,11 @@ def element_texts(page: Column | str, name: str, **conditions: str) -> Column:
 
 
 def first_element(page: Column | str, name: str, **conditions: str) -> Column:
-    """The first matching element, up to its own end tag or the page's end; null if there is none."""
+    """The first matching element, up to its own end tag or the page's end; null if there is none.
+
+    From its start tag on, the page is cut before every tag of the same name. The sections are then
+    counted until the nesting is back at 0.
+    """
 
     def track_depth(state: Column, section: Column) -> Column:
         depth = state["depth"] + F.when(section.startswith("</"), -1).otherwise(1)
@@ -115,7 +123,8 @@ def _numbered_character(entity: Column) -> Column:
     code = F.coalesce(decimal.try_cast("int"), hexadecimal.try_cast("int"))
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(is_character, F.translate(character, _C1_CONTROLS, _WINDOWS_1252)).otherwise("�")
+    meant = F.translate(character, _C1_CONTROLS, _WINDOWS_1252)
+    return F.when(is_character, meant).otherwise("\N{REPLACEMENT CHARACTER}")
 
 
 def _find_all(page: Column | str, pattern: str, skipping: str) -> Column:
@@ -124,6 +133,7 @@ def _find_all(page: Column | str, pattern: str, skipping: str) -> Column:
 
 
 def _up_to(pattern: str) -> str:
+    """The pattern of all text and markup before the next tag that matches ``pattern``."""
     return f"(?:[^<]++|(?!{pattern})(?:{_MARKUP}|<))*+"
 
 
@@ -132,6 +142,7 @@ def _any_tag(name: str) -> str:
 
 
 def _through_attribute(name: str) -> str:
+    """The pattern of a tag's attributes up to and including the name of the first that is called ``name``."""
     wanted = rf"[\s/]*+{name}(?![^\s/>=])"
     return f"(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
 

@@ -69,6 +69,7 @@ class FirstText:
     col: int
 
     def first_row(self) -> Column:
+        """Probe for the row at which the table starts."""
         return grid.first_text_row(self.col)
 
 
@@ -79,6 +80,7 @@ class AfterMarker:
     marker: Keywords
 
     def first_row(self) -> Column:
+        """Probe for the row at which the table starts."""
         return grid.first_row_led_by(self.marker) + 1
 
 
@@ -92,6 +94,7 @@ class Relabel:
     row_pos: int | None = None
 
     def applies_to(self, printed: Column) -> Column:
+        """Whether a table row with this printed label is one to rename."""
         if self.key is not None:
             return key_equals(printed, self.key)
         if self.text is not None:

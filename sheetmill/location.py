@@ -21,6 +21,7 @@ class Location:
 
     @property
     def name(self) -> str:
+        """The last segment of the path."""
         return self._path.getName()
 
     def qualified(self) -> str:
@@ -28,9 +29,11 @@ class Location:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether this is a file. It must exist."""
         return self._fs.getFileStatus(self._path).isFile()
 
     def size(self) -> int:
@@ -43,9 +46,11 @@ class Location:
         return [self / entry.getPath().getName() for entry in entries]
 
     def make_folder(self) -> None:
+        """Create this folder and any missing above it."""
         self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -71,7 +76,9 @@ class WorkFolder(Location):
         super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
+        """Delete the folder now."""
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Delete the folder, which must exist by now, when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -20,7 +20,7 @@ SHAPE = ["title_key", "label_col", "measure_cols"]
 
 # A column is a measure if at least this share of the data rows has a number in it.
 MIN_FILLED_SHARE = 0.1
-# The keys of "quý III", "tháng" and "năm", with which titles and headings name their period.
+# The keys of "quý III", "tháng" and "năm", with which titles name their period.
 _PERIOD_WORDS = r"(?<=.)(quy(i{1,3}|iv))?(thang)?(nam)?\z"
 
 
@@ -113,7 +113,10 @@ def _surroundings(placed: DataFrame) -> DataFrame:
 
 
 def _measure_columns(placed: DataFrame) -> DataFrame:
-    """The well-filled columns of each sheet, and the key of the lowest heading above each."""
+    """The well-filled columns of each sheet, and the key of the lowest heading above each.
+
+    The list that is collected for a sheet has at most one entry per column.
+    """
     is_data = F.col("own_label_col") == F.col("label_col")
     text_cols = F.array_compact(F.transform("texts", lambda text, col: F.when(text.isNotNull(), col)))
     cols = F.when(is_data, F.col("number_cols")).when(F.col("row_idx") < F.col("top"), text_cols)

@@ -43,6 +43,9 @@ class Extraction:
     layouts: Sequence[Layout]
     # The columns that tell one workbook from another.
     key: Sequence[str] = ("workbook_id",)
+    # The keys of the workbooks to read, if not all are wanted.
+    only: DataFrame | None = None
+    # Whether a sheet row may come more than once.
     rows_repeat: bool = True
     stage: Callable[[DataFrame], DataFrame] = scratch.stage
 
@@ -54,7 +57,7 @@ class Extraction:
         missing, and ``first_row`` if the start is. ``last_row`` and ``unit`` complete the description.
         """
         numbered = list(enumerate(self.layouts))
-        tables = self.stage(
+        located = (
             grid.outline(self._covered_rows, **{f"table_{n}": _candidate_place(layout) for n, layout in numbered})
             .groupBy(*self._workbook)
             .agg(*(layout.sheet.pick(f"table_{n}").alias(f"table_{n}") for n, layout in numbered))
@@ -62,6 +65,7 @@ class Extraction:
             .filter(F.isnotnull("table"))
             .select(*self._workbook, "table", "place.*")
         )
+        tables = self.stage(located if self.only is None else located.join(self.only, list(self.key), "left_semi"))
         if any(layout.skip_heading for layout in self.layouts):
             return self.stage(self._skip_headings(tables))
         return tables
@@ -157,12 +161,14 @@ class Extraction:
             for n, layout in enumerate(self.layouts)
             for rule in layout.relabels
         ]
-        label_cols = self._layout["label_col"], self._layout["fallback_label_col"]
+        label_cols = {name: self._layout[name] for name in ("label_col", "fallback_label_col")}
         narrowed = self._covered_rows.withColumn("cells", F.slice("cells", 1, sheet_width(self.layouts)))
+        # No filter is pushed through an explode. Without it, each filter on the label would copy the whole
+        # expression into the join, whose generated code then grows too long for the JVM to compile.
         return (
-            grid.rows_within(narrowed, tables, self.key)
-            .withColumn("printed_label", F.coalesce(*map(text_at, label_cols)))
-            .withColumn("label", F.coalesce(*relabelled, printed))
+            grid.rows_within(narrowed, tables.withColumns(label_cols), self.key)
+            .withColumn("printed_label", F.coalesce(*(text_at(F.col(name)) for name in label_cols)))
+            .withColumn("label", F.explode(F.array(F.coalesce(*relabelled, printed))))
             .filter(F.isnotnull("label"))
         )
 

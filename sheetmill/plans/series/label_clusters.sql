@@ -1,3 +1,4 @@
+-- Compares every two keys on purpose, as a check of the job on small tables.
 WITH RECURSIVE spellings AS (
     SELECT key_of(product) AS product_key, count(*) AS facts
     FROM (SELECT DISTINCT * FROM trade_facts) WHERE product_key <> '' GROUP BY ALL

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import local_figure
 from sheetmill.layouts.datasets import SILVER_LAYOUTS, TRADE
 from sheetmill.operators import editions, investment
-from sheetmill.operators.extraction import Extraction, extract
+from sheetmill.operators.extraction import Extraction
 from sheetmill.operators.relational import latest_per
 from sheetmill.plans.sheets.explore import sheet_topic_model
 from sheetmill.schemas import WORKBOOK
-from sheetmill.scratch import output_dir
+from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input, read_sheets
 
@@ -59,8 +59,9 @@ def investment_method_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which trade figures changed when a workbook was issued again for the same period."""
-    pairs = editions.reissues(read_input(spark, data_dir, "sheet_rows"))
-    facts = extract(read_sheets(spark, data_dir), TRADE.layouts)
+    pairs = stage(editions.reissues(read_input(spark, data_dir, "sheet_rows")))
+    compared = pairs.select(F.explode(F.array("workbook_id", "previous_workbook_id")).alias("workbook_id"))
+    facts = Extraction(read_sheets(spark, data_dir), TRADE.layouts, only=compared).facts()
     return editions.changed_figures(TRADE.from_facts(facts, ["workbook_id"]), pairs)
 
 

@@ -85,7 +85,8 @@ def sheet_topic_model(
     words = topics.sheet_words(read_sheets(spark, data_dir))
     labels = read_input(spark, data_dir, "sheet_topics")
     sheets = stage(words.join(labels, topics.SHEET, "left").withColumn("split", split))
-    predicted = topics.predict_topics(topics.fit_topics(sheets.filter(F.col("split") == "train")), sheets)
+    model = topics.fit_topics(sheets.filter(F.col("split") == "train"))
+    predicted = stage(topics.predict_topics(model, sheets).drop("words"))
     scores = publish(topics.accuracy(predicted, "split"), f"{output_dir(spark, out_dir, 'topics')}/topic_accuracy")
     for score in scores.collect():
         log.info("accuracy on %d %s sheets: %.3f", score.sheets, score.split, score.accuracy)

@@ -19,9 +19,11 @@ class Run:
     folder: Location
 
     def has_done(self, step: str) -> bool:
+        """Whether the step was completed, perhaps before a stop."""
         return (self.folder / step).exists()
 
     def mark_done(self, step: str) -> None:
+        """Record that the step is complete."""
         (self.folder / step).create()
 
 

@@ -108,13 +108,15 @@ def _decode(content: bytes | None, name_keys: str, only_sheet: int | None, width
         if only_sheet not in (None, sheet_idx) or not re.match(name_keys, _name_key(name)):
             continue
         try:
-            grid = book.cells(sheet_idx)
+            rows = book.rows(sheet_idx)
         except Exception as error:
             yield "damaged_sheet", _damage(error), sheet_idx, name, None, None
             continue
-        for row_idx in range(max(grid, default=-1) + 1):
-            row = grid.get(row_idx, {})
-            yield "ok", None, sheet_idx, name, row_idx, list(map(row.get, range(min(max(row, default=-1) + 1, width))))
+        next_row = 0
+        for filled_row, cells in rows:
+            for row_idx in range(next_row, filled_row + 1):
+                yield "ok", None, sheet_idx, name, row_idx, cells[:width] if row_idx == filled_row else []
+            next_row = filled_row + 1
 
 
 def _name_key(name: str) -> str:

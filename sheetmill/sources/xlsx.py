@@ -5,11 +5,13 @@ import posixpath
 import re
 import string
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import cached_property
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 Cell = tuple[str, str | None, float | None]
+Row = tuple[int, list[Cell | None]]
 
 # Texts that stand for a missing value, as data-frame libraries read them by default.
 MISSING_MARKERS = {
@@ -23,6 +25,7 @@ _BUILT_IN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(27, 37), *ra
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _DAY_ZERO = datetime(1899, 12, 30)
 _CHUNK_BYTES = 1 << 18
+_MAX_HELD_BYTES = 16 << 20
 
 
 class Workbook:
@@ -30,61 +33,68 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._zip = zipfile.ZipFile(io.BytesIO(content))
-        main = self._parts_linked_from("").get("officeDocument", "xl/workbook.xml")
-        sheets = fromstring(self._zip.read(main)).find("{*}sheets")
+        self._main = self._parts_linked_from("").get("officeDocument", "xl/workbook.xml")
+        sheets = fromstring(self._zip.read(self._main)).find("{*}sheets")
         if sheets is None:
-            raise ValueError(f"{main} has no list of sheets")
+            raise ValueError(f"{self._main} has no list of sheets")
         self.sheet_names = [sheet.get("name", "") for sheet in sheets]
         self._sheet_ids = [next((v for k, v in sheet.items() if k.endswith("}id")), None) for sheet in sheets]
-        self._parts = self._parts_linked_from(main)
-        self._strings: list[str] | None = None
-        self._date_styles: set[str] | None = None
 
-    def cells(self, sheet_idx: int) -> dict[int, dict[int, Cell]]:
-        """The (kind, text, num) of a sheet's cells that have a value, by row and column."""
-        grid: dict[int, dict[int, Cell]] = {}
+    def rows(self, sheet_idx: int) -> Iterable[Row]:
+        """The index and (kind, text, num) cells of each row with a value. Damage is raised by this call.
+
+        A sheet too large to hold is therefore read twice, first only to check it.
+        """
+        member = self._parts[self._sheet_ids[sheet_idx]]
+        if self._zip.getinfo(member).file_size <= _MAX_HELD_BYTES:
+            return list(self._rows(member))
+        for _ in self._rows(member):
+            pass
+        return self._rows(member)
+
+    def _rows(self, member: str) -> Iterator[Row]:
         row_idx = -1
-        for row in self._children(self._parts[self._sheet_ids[sheet_idx]], "*/{*}sheetData"):
-            namespace = _namespace(row)
-            row_idx, col_idx = _row_index(row, after=row_idx), -1
+        for row in self._children(member, "*/{*}sheetData"):
+            namespace, row_idx, col_idx, cells = _namespace(row), _row_index(row, after=row_idx), -1, {}
             for element in row.findall(f"{namespace}c"):
                 address = element.get("r")
                 col_idx = _column_index(address) if address else col_idx + 1
                 if len(element) and (cell := self._value(element, namespace)):
-                    if not (0 <= row_idx < MAX_ROWS and 0 <= col_idx < MAX_COLS):
-                        raise ValueError(f"row {row_idx}, column {col_idx} lies outside the sheet")
-                    grid.setdefault(row_idx, {})[col_idx] = cell
-        return grid
+                    cells[col_idx] = cell
+            if cells:
+                yield row_idx, list(map(cells.get, range(max(cells) + 1)))
 
     def _value(self, cell: Element, namespace: str) -> Cell | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if kind == "inlineStr":
-            text = "".join(_joined_runs(inline, namespace) for inline in cell.findall(f"{namespace}is"))
+            text = "".join([_joined_runs(inline, namespace) for inline in cell.findall(f"{namespace}is")])
         elif not stored or kind == "e":
             return None
         elif kind == "n":
-            return ("date" if self._shows_date(cell.get("s", "0")) else "number", None, float(stored))
+            return ("date" if cell.get("s", "0") in self._date_styles else "number", None, float(stored))
         elif kind == "b":
             return ("bool", None, float(stored.strip() in ("1", "true")))
         elif kind == "d":
             return ("date", None, (datetime.fromisoformat(stored).replace(tzinfo=None) - _DAY_ZERO) / timedelta(1))
         else:
-            text = self._shared_string(int(stored)) if kind == "s" else stored
+            text = self._shared_strings[int(stored)] if kind == "s" else stored
         return None if text in MISSING_MARKERS else ("text", text, None)
 
-    def _shared_string(self, index: int) -> str:
-        if self._strings is None:
-            part = self._parts.get("sharedStrings", "xl/sharedStrings.xml")
-            self._strings = [_joined_runs(item, _namespace(item)) for item in self._children(part, "*")]
-        return self._strings[index]
+    @cached_property
+    def _parts(self) -> dict[str, str]:
+        return self._parts_linked_from(self._main)
+
+    @cached_property
+    def _shared_strings(self) -> list[str]:
+        items = self._children(self._parts.get("sharedStrings", "xl/sharedStrings.xml"), "*")
+        return [_joined_runs(item, _namespace(item)) for item in items]
 
-    def _shows_date(self, style: str) -> bool:
-        if self._date_styles is None:
-            styles = self._optional_part(self._parts.get("styles", "xl/styles.xml"))
-            codes = {item.get("numFmtId"): item.get("formatCode", "") for item in styles.iterfind("{*}numFmts/*")}
-            formats = [item.get("numFmtId") for item in styles.iterfind("{*}cellXfs/*")]
-            self._date_styles = {str(n) for n, id_ in enumerate(formats) if _is_date_format(id_, codes.get(id_))}
-        return style in self._date_styles
+    @cached_property
+    def _date_styles(self) -> set[str]:
+        styles = self._optional_part(self._parts.get("styles", "xl/styles.xml"))
+        codes = {item.get("numFmtId"): item.get("formatCode", "") for item in styles.iterfind("{*}numFmts/*")}
+        formats = [item.get("numFmtId") for item in styles.iterfind("{*}cellXfs/*")]
+        return {str(style) for style, used in enumerate(formats) if _is_date_format(used, codes.get(used))}
 
     def _parts_linked_from(self, part: str) -> dict[str, str]:
         """The zip members that a part links to, by the link's id and by its kind."""
@@ -118,21 +128,26 @@ def _namespace(element: Element) -> str:
 
 
 def _row_index(row: Element, after: int) -> int:
-    """A row's place by its own address or that of a cell in it; without either, it follows its predecessor."""
-    address = row.get("r") or next((cell.get("r") for cell in row if cell.get("r")), None)
-    return int(address.lstrip(string.ascii_letters)) - 1 if address else after + 1
+    """A row's place by its own address or its first cell's; without either, it follows its predecessor."""
+    address = row.get("r") or (row[0].get("r") if len(row) else None)
+    row_idx = int(address.lstrip(string.ascii_letters)) - 1 if address else after + 1
+    if not after < row_idx < MAX_ROWS:
+        raise ValueError(f"row {row_idx + 1} is out of order or outside the sheet")
+    return row_idx
 
 
 def _column_index(address: str) -> int:
     number = 0
     for letter in address.rstrip(string.digits):
-        number = number * 26 + int(letter, 36) - 9
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    if not 0 < number <= MAX_COLS:
+        raise ValueError(f"cell {address} is outside the sheet")
     return number - 1
 
 
 def _joined_runs(item: Element, namespace: str) -> str:
     """The text of a plain or rich string, without its phonetic hints."""
-    return "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    return "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
 
 
 def _is_date_format(format_id: str | None, code: str | None) -> bool:

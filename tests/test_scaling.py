@@ -8,11 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators import editions, gdp, relational
+from sheetmill.layouts.datasets import SILVER_LAYOUTS
+from sheetmill.operators import editions, extraction, gdp, relational
 from sheetmill.plans.crawl import discovery, pages
 from sheetmill.plans.series import quarterly, trade
 from sheetmill.plans.sheets import checks, explore, tables
 from sheetmill.sinks.table import publish
+from sheetmill.sources.inputs import read_sheets
 from tests.support.builders import at, frame, sheet_rows
 from tests.support.oracle import assert_same_rows
 from tests.support.spark import executed_plan, pick, settings
@@ -99,6 +101,12 @@ def test_extraction_prunes_by_period_and_shuffles_the_rows_once(spark, sample_di
     assert shuffles == [("sheet_idx", "block")] * 2
 
 
+def test_the_generated_code_of_extraction_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        extraction.extract(read_sheets(spark, sample_dir), SILVER_LAYOUTS).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_superseded_trade_figures_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(trade.trade_current(spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

@@ -1,5 +1,7 @@
 """Decoding workbook bytes, checked on hand-written XML. The damaged files are made up for the tests."""
 
+from xml.etree.ElementTree import ParseError
+
 import pytest
 from pyspark.errors import PythonException
 
@@ -19,7 +21,8 @@ STYLES = f"""<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCo
 
 
 def cells_of(rows: str) -> dict:
-    return Workbook(xlsx_from_xml(("S", rows), sharedStrings=STRINGS, styles=STYLES)).cells(0)
+    book = Workbook(xlsx_from_xml(("S", rows), sharedStrings=STRINGS, styles=STYLES))
+    return {row_idx: {col: cell for col, cell in enumerate(cells) if cell} for row_idx, cells in book.rows(0)}
 
 
 def files(spark, **contents: bytes):
@@ -62,9 +65,13 @@ def test_a_row_without_an_address_is_placed_by_that_of_its_cell():
     assert list(cells_of('<row><c r="B7"><v>1</v></c></row><row><c><v>1</v></c></row>')) == [6, 7]
 
 
-def test_a_sheet_of_many_chunks_is_read_whole():
-    grid = Workbook(xlsx(("S", [[f"dòng {n}", n] for n in range(30_000)]))).cells(0)
-    assert grid == {n: {0: ("text", f"dòng {n}", None), 1: ("number", None, n)} for n in range(30_000)}
+def test_a_sheet_too_large_to_hold_is_streamed_whole_but_checked_first():
+    label = "dòng " * 100
+    rows = Workbook(xlsx(("S", [[label, n] for n in range(30_000)]))).rows(0)
+    assert not isinstance(rows, list)
+    assert list(rows) == [(n, [("text", label, None), ("number", None, n)]) for n in range(30_000)]
+    with pytest.raises(ParseError):
+        Workbook(xlsx_from_xml(("S", f"<row><c t='str'><v>{label}</v></c></row>" * 30_000 + "<row>"))).rows(0)
 
 
 def test_the_bytes_decide_a_files_status(spark):
