@@ -59,14 +59,18 @@ class Location:
 
     def create(self, text: str = "") -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft)
+        draft = Location(self.spark, f"{self.uri}.draft")
+        stream = self._fs.create(draft._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self.uri}")
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give a file another name, which must be free."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
 
 
 class WorkFolder(Location):

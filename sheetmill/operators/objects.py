@@ -21,6 +21,13 @@ def newest_writes(log: DataFrame, **totals: Column) -> DataFrame:
     return latest_per(log, FILE_KEY, WRITE_ORDER, **totals).withColumns(path_period("path"))
 
 
+def newer_writes(listed: DataFrame, known: DataFrame) -> DataFrame:
+    """The listed writes that come after every known write to their key."""
+    same_key = [F.col(f"listed.{name}") == F.col(f"known.{name}") for name in FILE_KEY]
+    listed_order, known_order = (F.struct(*(f"{side}.{name}" for name in WRITE_ORDER)) for side in ("listed", "known"))
+    return listed.alias("listed").join(known.alias("known"), [*same_key, listed_order <= known_order], "left_anti")
+
+
 def list_files(writes: DataFrame, **taken: Column) -> DataFrame:
     """The report files now in the store, with what is ``taken`` from their bytes in place of these."""
     files = writes.filter(is_report_file(F.col("path")))

@@ -36,7 +36,7 @@ class SilverStore:
         self.tables = {dataset: table(dataset.name, dataset.columns, REPORT_PERIOD) for dataset in datasets}
         self.rejects = table("rejects", "item string, reason string, detail string", _YEAR)
         self.damaged_sheets = table("damaged_sheets", "sheet_idx int, sheet_name string, detail string", _YEAR)
-        self.ledger = table("ledger", "put_id bigint, stored_at timestamp_ntz, run int", [])
+        self.ledger = table("ledger", "put_id bigint, stored_at timestamp_ntz, run int", _YEAR)
 
     def facts(self) -> DataFrame:
         """The rows of all tables in one shape; what a dataset lacks is null."""
@@ -68,11 +68,8 @@ class SilverStore:
         same files are extracted again and replace whatever part of their facts was written.
         """
         listed = objects.list_files(writes)
-        done = self.ledger.read().alias("done")
-        same_key = [F.col(f"listed.{name}") == F.col(f"done.{name}") for name in FILE_KEY]
-        not_newer = F.struct("listed.stored_at", "listed.put_id") <= F.struct("done.stored_at", "done.put_id")
         with staging() as stage:
-            pending = stage(listed.alias("listed").join(done, [*same_key, not_newer], "left_anti"))
+            pending = stage(objects.newer_writes(listed, self.ledger.matching(listed, FILE_KEY)))
             if not pending.isEmpty():
                 self._extract(objects.load_files(writes, pending), partial(Table.replace, on=FILE_KEY, keys=pending))
                 self.ledger.append(pending.withColumn("run", F.lit(run)))

@@ -17,6 +17,10 @@ from sheetmill.session import SKEW_SETTINGS, default_settings
 # execution should not gather it into one task.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
+# Spark starts a job to list more paths than this, which is no quicker than listing the table.
+_MAX_NAMED_FOLDERS = 32
+
+# A journal entry holds the new rows of some folders, and a marker file that lists these folders.
 _JOURNAL = "_journal"
 _READY = "FOLDERS"
 _DONE = "DONE"
@@ -42,20 +46,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written. A stopped rewrite is seen as complete."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self._parquet(self.path)
-        for entry in self._unfinished():
-            folders, content = self._planned_rewrite(entry)
-            rows = rows.filter(~self._folder.isin(folders)).unionByName(content)
-        return rows
+        return self._with_unfinished(self._parquet(self.path)) if self.exists() else self._no_rows()
 
     def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that match ``keys``, read from the partitions of those keys only."""
         if not self.exists():
             return self._no_rows()
-        nearby = self.read().filter(self._folder.isin(self._folders_of(keys)))
-        return look_up(nearby, self._distinct(keys, on), on, "left_semi")
+        return look_up(self._read_folders(self._folders_of(keys)), self._distinct(keys, on), on, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
         """Make the table from ``rows``, unless some write to it has been completed before."""
@@ -95,12 +92,13 @@ class Table:
         entry = WorkFolder(self.spark, f"{self.path}/{_JOURNAL}", "rewrite")
         rows = unjournalled = rows.select(self.schema.names)
         if keys is None:
+            # The rows are needed several times, so they are computed once, straight into the journal.
             rows = keys = written(rows, f"{entry.uri}/rows/new")
             unjournalled = self._no_rows()
         folders = self._folders_of(self.matching(keys, on))
         affected = self._folder.isin(folders)
         if folders:
-            kept = look_up(self.read().filter(affected), self._distinct(keys, on), on, "left_anti")
+            kept = look_up(self._read_folders(folders), self._distinct(keys, on), on, "left_anti")
             kept.unionByName(unjournalled.filter(affected)).write.parquet(f"{entry.uri}/rows/rest")
             (entry / _READY).create("\n".join(folders))
             self._rewrite(entry)
@@ -113,11 +111,26 @@ class Table:
         # A dynamic overwrite passes over folders that get no rows, though they too must lose theirs.
         for emptied in set(folders) - set(self._folders_of(content)):
             self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        (entry / _DONE).create()
+        # Withdrawn in one step, since an entry that a stop left half removed must never be replayed.
+        (entry / _READY).rename(entry / _DONE)
 
     def _unfinished(self) -> list[Location]:
-        entries = (self._root / _JOURNAL).children()
-        return [entry for entry in entries if (entry / _READY).exists() and not (entry / _DONE).exists()]
+        return [entry for entry in (self._root / _JOURNAL).children() if (entry / _READY).exists()]
+
+    def _with_unfinished(self, rows: DataFrame) -> DataFrame:
+        for entry in self._unfinished():
+            folders, content = self._planned_rewrite(entry)
+            rows = rows.filter(~self._folder.isin(folders)).unionByName(content)
+        return rows
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows of some folders. Naming a few spares Spark from listing all files of the table."""
+        paths = [self.path]
+        if len(folders) <= _MAX_NAMED_FOLDERS:
+            root = self._root
+            paths = [found.uri for found in (root / folder for folder in folders) if found.exists()]
+        rows = self._parquet(*paths, basePath=self.path) if paths else self._no_rows()
+        return self._with_unfinished(rows).filter(self._folder.isin(folders))
 
     def _planned_rewrite(self, entry: Location) -> tuple[list[str], DataFrame]:
         folders = (entry / _READY).read_text().splitlines()
@@ -139,8 +152,8 @@ class Table:
     def _distinct(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         return keys.select([F.col(name).cast(self.schema[name].dataType) for name in on]).distinct()
 
-    def _parquet(self, path: str, **options: bool) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path, **options).select(self.schema.names)
+    def _parquet(self, *paths: str, **options: str | bool) -> DataFrame:
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from sheetmill import scratch
+from sheetmill.location import WorkFolder
 from sheetmill.session import default_settings, run_together
 from sheetmill.sinks.csv_export import export_csv
 from sheetmill.sinks.table import Table
@@ -48,6 +49,12 @@ def test_replace_rewrites_only_folders_that_lose_a_row(spark, table, rows):
     assert list(Path(table.path, "_journal").iterdir()) == []
 
 
+def test_matching_rows_are_looked_for_in_the_folders_of_their_keys_only(table, rows):
+    found = table.matching(rows(("c", 2, 0), ("z", 9, 0)), ["key"])
+    assert pick(found, "key", "year") == [("c", 2)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"year=2"}
+
+
 def test_replacing_by_nothing_can_empty_a_folder(table, rows):
     table.replace(rows(), ["key"], keys=rows(("a", 1, 0), ("c", 2, 0), ("d", None, 0)))
     assert content(table) == [("b", 0)]
@@ -76,6 +83,16 @@ def test_repeating_a_stopped_replace_doubles_nothing(table, rows, method, after)
     assert content(table) == [("a", 1), ("b", 0), ("c", 0), ("d", 0), ("e", 1)]
 
 
+def test_a_half_removed_journal_entry_is_not_replayed(table, rows):
+    with stopped_at(WorkFolder, "remove"):
+        table.replace(rows(("a", 1, 1)), ["key"])
+    (entry,) = Path(table.path, "_journal").iterdir()
+    (entry / "DONE").unlink()
+    shutil.rmtree(entry / "rows/rest")
+    table.replace(rows(("c", 2, 2)), ["key"])
+    assert content(table) == [("a", 1), ("b", 0), ("c", 2), ("d", 0)]
+
+
 def test_task_files_left_by_a_killed_write_are_not_committed_by_the_next(table, rows):
     shutil.copytree(Path(table.path, "year=2"), Path(table.path, "_temporary/0/task_2025_0001_m_000000/year=9"))
     table.append(rows(("e", 3, 1)))
