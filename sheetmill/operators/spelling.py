@@ -7,7 +7,8 @@ from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
 from sheetmill.scratch import stage
 
-_DIGEST_LENGTH = 64
+# As long as a SHA-256 digest, so that a digest is never mistaken for a shorter text.
+_STRETCH = 64
 
 
 def cluster_keys(counts: DataFrame, key: str, uses: str, min_letters: int) -> DataFrame:
@@ -34,18 +35,33 @@ def _one_edit_links(keys: DataFrame, key: Column) -> DataFrame:
     are one edit apart exactly if they share such a pattern, so the keys of a pattern are all linked,
     and one edge from each to the least of them says as much.
     """
+    entries = _wildcard_patterns(keys, key).withColumnRenamed("node", "src")
+    shared = entries.groupBy("pattern").agg(*named(dst=F.min("src"), keys=F.count("*"))).filter(F.col("keys") > 1)
+    return entries.join(shared, "pattern").select("src", "dst")
 
-    def patterns(skipped: int) -> Column:
-        def with_wildcard(at: Column) -> Column:
-            return _shortened(F.overlay(key, F.lit("*"), at, skipped))
 
-        return F.transform(F.sequence(F.lit(1), F.length(key) + 1 - skipped), with_wildcard)
+def _wildcard_patterns(keys: DataFrame, key: Column) -> DataFrame:
+    """Each ``node`` with every ``pattern`` of its key.
 
-    entries = keys.select(F.col("node").alias("src"), F.explode(F.concat(patterns(0), patterns(1))).alias("pattern"))
-    shared = entries.groupBy("pattern").agg(*named(dst=F.min("src"), keys=F.count("*"))).filter(F.col("keys") > 1)
-    return entries.join(shared, "pattern").select("src", "dst")
+    Only the stretch around the wildcard is spelled out. What lies before and after it is digested once
+    per stretch, so the patterns of a very long key stay short.
+    """
+    replaced, start, stretch = F.col("replaced"), F.col("start"), F.col("stretch")
+    letters = _STRETCH - 1 + replaced
+    parts = named(
+        head=_shortened(F.left(key, start)),
+        stretch=F.substr(key, start + 1, letters),
+        tail=_shortened(F.substr(key, start + 1 + letters)),
+    )
+    return (
+        keys.withColumn("replaced", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(key) - replaced, F.lit(_STRETCH))))
+        .select("node", replaced, *parts)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(stretch) + 1 - replaced)))
+        .select("node", F.concat("head", F.overlay(stretch, F.lit("*"), "at", replaced), "tail").alias("pattern"))
+    )
 
 
 def _shortened(text: Column) -> Column:
-    """A long text's digest, so that the bytes shuffled for a key grow with its length, not the square."""
-    return F.when(F.length(text) >= _DIGEST_LENGTH, F.sha2(text, 256)).otherwise(text)
+    """A text, or its digest if that is no longer."""
+    return F.when(F.length(text) >= _STRETCH, F.sha2(text, 256)).otherwise(text)

@@ -53,17 +53,20 @@ def misfiled_workbooks(
 def bronze_sink(spark: SparkSession, data_dir: str, *, bronze_dir: str | None = None) -> DataFrame:
     """Store the newest bytes of every key in the write log, and list the store."""
     store = BronzeStore(spark, output_dir(spark, bronze_dir, "bronze"))
-    writes = read_input(spark, data_dir, "bronze_objects")
-    store.put(objects.contents_of(writes, objects.newest_writes(writes.drop("content"))))
+    store.put(_logged_objects(spark, data_dir))
     return store.read().drop("content")
 
 
 def bronze_upsert(
     spark: SparkSession, data_dir: str, *, bronze_dir: str | None = None, stop_marker: str | None = STOP_MARKER
 ) -> DataFrame:
-    """Merge a crawl into the store made from the write log, and tell what became of each key."""
+    """Merge a crawl into an existing store, and tell what became of each key.
+
+    The store is first made from the write log, unless an earlier run has made it.
+    """
     store = BronzeStore(spark, output_dir(spark, bronze_dir, "bronze"))
-    existing = stage(bronze_sink(spark, data_dir, bronze_dir=store.folder).select(*FILE_KEY))
+    store.create(_logged_objects(spark, data_dir))
+    existing = stage(store.read().select(*FILE_KEY))
     crawl = Crawl(spark, data_dir, stop_marker)
     store_crawl(crawl, store)
     crawled = reports.stored_reports(crawl.followed).select(*FILE_KEY, F.lit(True).alias("crawled"))
@@ -125,5 +128,10 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.decode_failures(workbooks.decode_workbooks(_files(spark, data_dir), width=0))
 
 
+def _logged_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    writes = read_input(spark, data_dir, "bronze_objects")
+    return objects.contents_of(writes, objects.newest_writes(writes.drop("content")))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.load_files(read_input(spark, data_dir, "bronze_objects")).drop(*REPORT_PERIOD)

@@ -10,8 +10,8 @@ WITH quarters AS (
     )
     GROUP BY ALL
 )
-SELECT quarters.*, CASE WHEN constant_value > 0 THEN 100 * current_value / constant_value END AS deflator,
-       CASE WHEN base > 0 THEN 100 * (constant_value / base - 1) END AS real_growth_pct
+SELECT quarters.*, CASE WHEN constant_value > 0 THEN 100 * (current_value / constant_value) END AS deflator,
+       CASE WHEN base > 0 THEN 100 * ((constant_value - base) / base) END AS real_growth_pct
 FROM quarters
 LEFT JOIN (SELECT archive_id, sector_key, year + 1 AS year, quarter, constant_value AS base FROM quarters)
     USING (archive_id, sector_key, year, quarter)

@@ -25,6 +25,10 @@ class BronzeStore:
         self.objects = Table(spark, f"{bronze_dir}/objects", StructType.fromDDL(OBJECT_COLUMNS), REPORT_PERIOD)
         self.origins = Table(spark, f"{bronze_dir}/origins", StructType.fromDDL(_ORIGIN_COLUMNS), ["report_year"])
 
+    def create(self, objects: DataFrame) -> None:
+        """Make the store from objects, one per key, unless it has been made before."""
+        self.objects.create(objects.withColumns(fingerprint()))
+
     def put(self, objects: DataFrame) -> None:
         """Store objects, one per key. A key that is written again is replaced; all others stay."""
         self.objects.replace(objects.withColumns(fingerprint()), FILE_KEY)

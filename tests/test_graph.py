@@ -1,6 +1,6 @@
 """Components, distances and spelling clusters against brute force."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 from unittest import mock
 
@@ -60,3 +60,15 @@ def test_clusters_follow_chains_of_single_edits_between_long_keys(spark):
     counts = spark.createDataFrame(uses, "key string, uses bigint")
     expected = sorted((key, next(iter(cluster)), len(cluster)) for cluster in clusters for key in cluster)
     assert pick(spelling.cluster_keys(counts, "key", "uses", 7), "key", "standard_key", "cluster_size") == expected
+
+
+def test_an_edit_is_found_at_every_position_of_a_long_key(spark):
+    random, uses, expected = Random(5), [], []
+    for length in (63, 64, 65, 128, 140):
+        for at, dropped in product(range(length + 1), (0, 1)):
+            key = "".join(random.choices("abcdefgh", k=length))
+            typo = key[:at] + "z" + key[at + dropped :]
+            uses += [(key, 2), (typo, 1), (f"y{typo}y", 1)]
+            expected += [(key, key), (typo, key), (f"y{typo}y",) * 2]
+    clusters = spelling.cluster_keys(spark.createDataFrame(uses, "key string, uses bigint"), "key", "uses", 7)
+    assert pick(clusters, "key", "standard_key") == sorted(expected)

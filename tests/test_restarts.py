@@ -68,8 +68,9 @@ def test_titles_can_date_the_reports_instead_of_the_countdown(spark, site):
 def test_a_stopped_merge_keeps_the_other_files_of_the_period(spark, site, tmp_path):
     with stopped_at(Table, "_rewrite"):
         bronze.bronze_upsert(spark, site, bronze_dir=str(tmp_path))
-    merged = bronze.crawl_to_bronze(spark, site, bronze_dir=str(tmp_path))
-    assert pick(merged, "size") == [(0,), (len(b"other"),), (len(exports_file(Gạo=1)),)]
+    for _ in range(2):
+        merged = bronze.bronze_upsert(spark, site, bronze_dir=str(tmp_path))
+        assert pick(merged, "size") == [(0,), (len(b"other"),), (len(exports_file(Gạo=1)),)]
 
 
 def test_a_run_stopped_after_bronze_goes_on_with_silver(spark, site, tmp_path):

@@ -1,9 +1,11 @@
 """Decoding workbook bytes, checked on hand-written XML. The damaged files are made up for the tests."""
 
+from random import Random
 from xml.etree.ElementTree import ParseError
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from sheetmill.layouts.datasets import SILVER_LAYOUTS
 from sheetmill.layouts.spec import wanted_name_keys
@@ -94,6 +96,14 @@ def test_a_damaged_sheet_costs_only_its_own_rows(spark):
     assert pick(workbooks.decode_failures(decoded), "sheet_name") == [("cut",), ("vast",)]
 
 
+def test_no_corruption_of_the_bytes_stops_the_job(spark):
+    random, sound = Random(6), xlsx_from_xml(("S", '<row><c t="s"><v>0</v></c></row>'), sharedStrings=STRINGS)
+    corrupted = {str(at): sound[:at] + random.randbytes(2) + sound[at + 2 :] for at in range(len(sound))}
+    decoded = workbooks.decode_workbooks(files(spark, **corrupted))
+    assert pick(decoded.filter("sheet_idx IS NULL"), "path") == sorted((path,) for path in corrupted)
+    assert set(pick(workbooks.grid_rows(decoded), F.col("cells")[0]["text"])) == {(" Gạo ",)}
+
+
 def test_only_the_sheets_that_a_periods_layouts_could_pick_are_decoded(spark):
     content = xlsx(*((name, [[1]]) for name in ("Bìa", "1.Nhập khẩu", "Giá NK")))
     columns = "report_year int, report_month int, content binary"
