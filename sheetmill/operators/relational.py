@@ -12,6 +12,9 @@ from sheetmill.scratch import stage
 # A set of this many 8-byte ids takes about 100 MB as a hash table on each executor.
 MAX_BROADCAST_IDS = 4_000_000
 
+MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_HASHED_ROW = 96
+
 # About the square root of the largest int, which bounds both levels of a running total.
 POSITIONS_PER_BLOCK = 1 << 15
 
@@ -104,6 +107,17 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, *, max_broadcast: int = MAX_B
     return rows.join(F.broadcast(ids) if few else ids, ids.columns, "left_semi")
 
 
+def fits_broadcast(table: DataFrame, varying_bytes: Column | int = 0) -> bool:
+    """Measure whether a table may be broadcast. ``varying_bytes`` is what a row holds in strings and arrays."""
+    (total,) = table.agg(F.sum(F.lit(_BYTES_PER_HASHED_ROW) + varying_bytes)).first()
+    return (total or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, varying_bytes: Column | int = 0) -> DataFrame:
+    """Mark a table for broadcast if :func:`fits_broadcast` allows it; otherwise its join goes through a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table, varying_bytes) else table
+
+
 def fill_cores(scan: DataFrame, tasks_per_core: int = 1) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cluster busy with costly work on each row.
 

@@ -5,28 +5,26 @@ a table outlives the loss of any executor, cuts the lineage, and tells the plann
 """
 
 import logging
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.location import WorkFolder
-from sheetmill.session import SKEW_SETTINGS, default_settings, is_local
+from sheetmill.session import SKEW_SETTINGS, default_settings, single_process_folder
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[DataFrame], DataFrame]
+
+# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+_WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return shared.rstrip("/")
-    if not is_local(spark):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmill-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared.rstrip("/") if shared else single_process_folder(spark)
 
 
 def output_dir(spark: SparkSession, chosen: str | None, purpose: str) -> str:
@@ -40,7 +38,7 @@ def output_dir(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return them as read from it."""
-    with default_settings(rows.sparkSession, SKEW_SETTINGS):
+    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -54,7 +52,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging() -> Iterator[Stage]:
     """Give a function like :func:`stage` whose tables are removed when the block ends."""
     with ExitStack() as cleanup:
 

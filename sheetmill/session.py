@@ -1,9 +1,12 @@
 """Spark session set-up, and helpers for running work on a session that the caller owns."""
 
+import atexit
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -34,8 +37,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all executors are on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def single_process_folder(spark: SparkSession) -> str:
+    """Scratch space for a local session that names none. It is removed when Python exits."""
+    if not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _temporary_folder().name
+
+
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    folder = TemporaryDirectory(prefix="sheetmill-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
 @contextmanager
