@@ -24,6 +24,7 @@ from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
 from sheetmill.scratch import stage, staging
 
+# The characters under a text's eight walks fill one 64-bit word, and so do the eight samples of a band.
 WALKS, BANDS_PER_WALK, SAMPLES_PER_BAND = 8, 6, 8
 BANDS = WALKS * BANDS_PER_WALK
 MAX_EDIT_SHARE = 0.05
@@ -90,7 +91,7 @@ def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE, seed: in
 
         links = _verified(entries.select(*named(src=F.col("node"), dst=F.col("first"))), nodes, max_share)
         roots = connected_components(links)
-        labelled = entries.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        labelled = entries.drop("first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         more = _verified(_unconnected_pairs(stage_for_now(labelled)), nodes, max_share)
         roots = connected_components(more.unionByName(roots.toDF("src", "dst")))
 
@@ -127,30 +128,28 @@ def _fingerprints(texts: pa.Array, seed: int) -> pa.ListArray:
     tape, starts = _tape(texts)
     draws = _reservoir_draws(seed)
     samples = np.zeros((BANDS * SAMPLES_PER_BAND, len(texts)), np.uint8)
-    walking, places = np.arange(len(texts)), np.tile(starts, (WALKS, 1))
+    walking, places = np.arange(len(texts)), np.repeat(starts[:, None], WALKS, axis=1)
     for first_step in count(0, _STEPS_PER_CHUNK):
-        unfinished = tape.take(places).any(axis=0)
-        walking, places = walking[unfinished], places.compress(unfinished, axis=1)
+        unfinished = tape.take(places).any(axis=1)
+        walking, places = walking[unfinished], places[unfinished]
         if not walking.size:
             return as_lists(samples.T.copy().view(">i8").astype(np.int64).ravel(), np.full(len(texts), BANDS))
-        noise = scrambled((seed << 48) + first_step * WALKS + np.arange(_STEPS_PER_CHUNK * WALKS))
-        masks, multipliers = ((noise >> shift).astype(np.uint16).reshape(-1, WALKS, 1) for shift in (0, 16))
-        for n, mask in enumerate(masks):
+        masks = scrambled((seed << 48) + first_step + np.arange(_STEPS_PER_CHUNK))
+        for step, mask, stamp in zip(count(first_step), masks, scrambled(masks).astype(np.uint8)):
             characters = tape.take(places)
-            for sample in draws.get(first_step + n, ()):
-                walk = sample // _SAMPLES_PER_WALK
-                inside = np.flatnonzero(characters[walk])
-                samples[sample, walking[inside]] = characters[walk, inside] * (multipliers[n, walk] | 1) >> 8
+            for sample in draws.get(step, ()):
+                seen = characters[:, sample // _SAMPLES_PER_WALK]
+                samples[sample, walking[seen > 0]] = seen[seen > 0] ^ stamp
             # The parity of some random bits is independent for any two characters, and 0 at a text's end.
-            places += np.bitwise_count(characters & mask) & 1
+            places += np.bitwise_count((characters.view(np.uint64) & mask).view(np.uint8)) & 1
 
 
 def _tape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all texts as numbers from 1 to 65535 with a 0 after each text, and where the texts start."""
+    """The characters of all texts folded to 1 to 255, with a 0 after each text, and where the texts start."""
     bounds = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-    tape = np.zeros(bounds[-1], np.uint16)
+    tape = np.zeros(bounds[-1], np.uint8)
     for text, start, end in zip(texts, bounds, bounds[1:] - 1):
-        tape[start:end] = np.frombuffer(text.as_py().encode("utf-32-le"), "<u4") % 0xFFFF + 1
+        tape[start:end] = np.frombuffer(text.as_py().encode("utf-32-le"), "<u4") % 255 + 1
     return tape, bounds[:-1]
 
 
