@@ -1,7 +1,7 @@
 """Hashed n-gram indicators of texts, in two views: words in lower case, and word shapes.
 
 A shape tells which classes of characters a word holds, starts and ends with, roughly how long it is, and
-whether it goes on repeating earlier words of the same text.
+whether it repeats the word before it or an earlier run of words.
 """
 
 import string
@@ -34,7 +34,7 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     encoded = words.dictionary_encode()
     numbers = encoded.indices.to_numpy()
     hashes = hash_each(pc.utf8_lower(encoded.dictionary))[numbers]
-    shapes = scrambled(_shapes(encoded.dictionary)[numbers] << 1 | _repeats(hashes, counts))
+    shapes = scrambled(_shapes(encoded.dictionary)[numbers] << 2 | _repeats(hashes, counts))
 
     keys = []
     for view, (tokens, orders) in enumerate(((hashes, WORD_ORDERS), (shapes, SHAPE_ORDERS))):
@@ -60,11 +60,12 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def _repeats(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Whether each word ends a run of words that its text has had before."""
+    """Two bits for each word: it equals the word before it; it ends a run of words that its text has had before."""
     grams, gram_counts = gram_hashes(hashes, counts, _REPEAT_WORDS)
     numbers = pa.array(grams + owners_of(gram_counts).view(np.uint64)).dictionary_encode().indices.to_numpy()
     # Runs are numbered in the order in which they first appear.
     is_old = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
-    repeats = np.zeros(len(hashes), bool)
-    repeats[ranges(offsets_of(counts)[:-1] + _REPEAT_WORDS - 1, gram_counts)] = is_old
+    repeats = np.full(len(hashes), 2, np.uint8)
+    repeats[run_starts(owners_of(counts), hashes)] = 0
+    repeats[ranges(offsets_of(counts)[:-1] + _REPEAT_WORDS - 1, gram_counts)] |= is_old
     return repeats
