@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
@@ -30,6 +31,13 @@ _BYTES_PER_CALL = 1 << 16
 # The last but one UTF-8 byte of every space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# How byte-level BPE splits a text before merging, and the bytes that its vocabulary spells from U+0100 on.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_RESPELLED_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+
+# A space and then printable Latin characters, which every version of Unicode classifies alike.
+_PLAIN_WORD = "^[ \n][!-~¡-ɏ]+$"
+
 
 class Encoder:
     """Turns texts into token ids, without added special tokens. Each task works on a copy of its own."""
@@ -69,7 +77,8 @@ class Encoder:
 class WordwiseEncoder(Encoder):
     """Gives the same results several times faster for byte-level BPE, by encoding each distinct word once.
 
-    Such a tokenizer never joins a character to a space that follows it, unless both are spaces.
+    Such a tokenizer never joins a character to a space that follows it, unless both are spaces. Plain words
+    are merged by ``tiktoken`` with the same vocabulary, which is quicker because it tracks no offsets.
     """
 
     def __init__(self, definition: Broadcast):
@@ -95,6 +104,12 @@ class WordwiseEncoder(Encoder):
         sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        spelling, vocabulary = dict(enumerate(_RESPELLED_BYTES, 0x100)), self._tokenizer.get_vocab(False)
+        ranks = {token.translate(spelling).encode("latin-1"): number for token, number in vocabulary.items()}
+        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
@@ -102,12 +117,25 @@ class WordwiseEncoder(Encoder):
         wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, as_lists(*super().ids(new))])
+        new = np.flatnonzero(places < 0)
+        plain = self._are_plain(words.take(new))
+        for some, encode in ((new[plain], self._plain_ids), (new[~plain], super().ids)):
+            places[some] = len(self._words) + np.arange(len(some))
+            self._words = pa.concat_arrays([self._words, words.take(some)])
+            self._word_ids = pa.concat_arrays([self._word_ids, as_lists(*encode(words.take(some)))])
         return self._word_ids.take(places)
 
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            plain = pc.and_not(plain, pc.match_substring(words, token.content))
+        return plain.to_numpy(zero_copy_only=False)
+
+    def _plain_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = utf8_bytes(words)
+        ids = np.array(self._merger.encode_ordinary(data.tobytes().decode()), np.uint32)
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -115,16 +143,20 @@ class WordwiseEncoder(Encoder):
 def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
     """Read a tokenizer file, by default the byte-level BPE in ``$TOKENIZER_DIR``. Executors need no copy of it."""
     definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-    kind = WordwiseEncoder if _encodes_words_apart(json.loads(definition)) else Encoder
+    kind = WordwiseEncoder if _is_plain_byte_bpe(json.loads(definition)) else Encoder
     return kind(spark.sparkContext.broadcast(definition))
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model.get("merges", ())]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["post_processor"])
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and merged == sorted(set(merged))
         and not any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
     )
 
