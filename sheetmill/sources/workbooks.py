@@ -42,8 +42,9 @@ def decode_workbooks(
 ) -> DataFrame:
     """Decode files into one row per sheet row, up to each sheet's last row with a cell.
 
-    Besides these, each file gives one row without a sheet that holds the file's ``status``, and each
-    damaged sheet one with status 'damaged_sheet'; :func:`grid_rows` and :func:`decode_failures` tell
+    Besides these, each file gives one row without a sheet that holds the file's ``status``. A sheet
+    whose XML is missing or malformed gives only a row with status 'damaged_sheet', and one with senseless
+    cells gives its other cells and a row 'lost_cells'. :func:`grid_rows` and :func:`decode_failures` tell
     them apart.
 
     Spark cannot push filters into Python, so the caller says what it needs: only the sheet at
@@ -61,7 +62,7 @@ def grid_rows(decoded: DataFrame) -> DataFrame:
 
 
 def decode_failures(decoded: DataFrame) -> DataFrame:
-    """The unreadable files and damaged sheets among the output of :func:`decode_workbooks`."""
+    """The unreadable files, damaged sheets and lost cells among the output of :func:`decode_workbooks`."""
     return decoded.filter(F.col("status") != "ok").drop("row_idx", "cells").withColumnRenamed("status", "reason")
 
 
@@ -108,10 +109,12 @@ def _decode(content: bytes | None, name_keys: str, only_sheet: int | None, width
         if only_sheet not in (None, sheet_idx) or not re.match(name_keys, _name_key(name)):
             continue
         try:
-            rows = book.rows(sheet_idx)
+            rows, lost = book.sheet(sheet_idx)
         except Exception as error:
             yield "damaged_sheet", _damage(error), sheet_idx, name, None, None
             continue
+        if lost:
+            yield "lost_cells", f"{lost} cells have an impossible value or address", sheet_idx, name, None, None
         next_row = 0
         for filled_row, cells in rows:
             for row_idx in range(next_row, filled_row + 1):

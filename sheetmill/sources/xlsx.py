@@ -1,14 +1,19 @@
 """Read the sheet list and the cell values of one ``.xlsx`` file. This runs inside Spark tasks."""
 
+import heapq
 import io
 import posixpath
 import re
 import string
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from functools import cached_property
-from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 Cell = tuple[str, str | None, float | None]
 Row = tuple[int, list[Cell | None]]
@@ -26,6 +31,15 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNO
 _DAY_ZERO = datetime(1899, 12, 30)
 _CHUNK_BYTES = 1 << 18
 _MAX_HELD_BYTES = 16 << 20
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+_PLACE = attrgetter("row_idx")
+
+
+class _StoredRow(NamedTuple):
+    row_idx: int
+    cells: dict[int, Cell]
+    lost: int
+    is_late: bool
 
 
 class Workbook:
@@ -40,29 +54,40 @@ class Workbook:
         self.sheet_names = [sheet.get("name", "") for sheet in sheets]
         self._sheet_ids = [next((v for k, v in sheet.items() if k.endswith("}id")), None) for sheet in sheets]
 
-    def rows(self, sheet_idx: int) -> Iterable[Row]:
-        """The index and (kind, text, num) cells of each row with a value. Damage is raised by this call.
+    def sheet(self, sheet_idx: int) -> tuple[Iterator[Row], int]:
+        """The index and (kind, text, num) cells of each row with a value, in order, and the number of lost cells.
 
-        A sheet too large to hold is therefore read twice, first only to check it.
+        A cell is lost if its value or address makes no sense. Malformed XML is raised by this call, so a
+        sheet too large to hold is read twice, and only the rows that it stores out of order are held.
         """
         member = self._parts[self._sheet_ids[sheet_idx]]
-        if self._zip.getinfo(member).file_size <= _MAX_HELD_BYTES:
-            return list(self._rows(member))
-        for _ in self._rows(member):
-            pass
-        return self._rows(member)
-
-    def _rows(self, member: str) -> Iterator[Row]:
-        row_idx = -1
+        held = list(self._stored_rows(member)) if self._zip.getinfo(member).file_size <= _MAX_HELD_BYTES else None
+        late, lost = [], 0
+        for row in held or self._stored_rows(member):
+            lost += row.lost
+            if row.is_late:
+                late.append(row)
+        in_order = (row for row in held or self._stored_rows(member) if not row.is_late)
+        return _joined_rows(heapq.merge(in_order, sorted(late, key=_PLACE), key=_PLACE)), lost
+
+    def _stored_rows(self, member: str) -> Iterator[_StoredRow]:
+        row_idx = furthest = -1
         for row in self._children(member, "*/{*}sheetData"):
-            namespace, row_idx, col_idx, cells = _namespace(row), _row_index(row, after=row_idx), -1, {}
+            namespace, row_idx, col_idx, cells, lost = _namespace(row), _row_index(row, after=row_idx), -1, {}, 0
             for element in row.findall(f"{namespace}c"):
-                address = element.get("r")
-                col_idx = _column_index(address) if address else col_idx + 1
-                if len(element) and (cell := self._value(element, namespace)):
+                try:
+                    col_idx = _column_index(address) if (address := element.get("r")) else col_idx + 1
+                    cell = self._value(element, namespace) if len(element) else None
+                except (ValueError, IndexError):
+                    lost += 1
+                    continue
+                if cell and 0 <= row_idx < MAX_ROWS and 0 <= col_idx < MAX_COLS:
                     cells[col_idx] = cell
-            if cells:
-                yield row_idx, list(map(cells.get, range(max(cells) + 1)))
+                elif cell:
+                    lost += 1
+            if cells or lost:
+                yield _StoredRow(row_idx, cells, lost, is_late=row_idx < furthest or not cells)
+                furthest = max(furthest, row_idx) if cells else furthest
 
     def _value(self, cell: Element, namespace: str) -> Cell | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
@@ -75,9 +100,13 @@ class Workbook:
         elif kind == "b":
             return ("bool", None, float(stored.strip() in ("1", "true")))
         elif kind == "d":
-            return ("date", None, (datetime.fromisoformat(stored).replace(tzinfo=None) - _DAY_ZERO) / timedelta(1))
+            return ("date", None, _day_serial(stored))
+        elif kind != "s":
+            text = _unescaped(stored)
+        elif int(stored) >= 0:
+            text = self._shared_strings[int(stored)]
         else:
-            text = self._shared_strings[int(stored)] if kind == "s" else stored
+            raise IndexError(f"there is no shared string {stored}")
         return None if text in MISSING_MARKERS else ("text", text, None)
 
     @cached_property
@@ -91,7 +120,11 @@ class Workbook:
 
     @cached_property
     def _date_styles(self) -> set[str]:
-        styles = self._optional_part(self._parts.get("styles", "xl/styles.xml"))
+        """The styles that show a number as a date; none if the styles are damaged."""
+        try:
+            styles = self._optional_part(self._parts.get("styles", "xl/styles.xml"))
+        except (ParseError, zipfile.BadZipFile, zlib.error):
+            return set()
         codes = {item.get("numFmtId"): item.get("formatCode", "") for item in styles.iterfind("{*}numFmts/*")}
         formats = [item.get("numFmtId") for item in styles.iterfind("{*}cellXfs/*")]
         return {str(style) for style, used in enumerate(formats) if _is_date_format(used, codes.get(used))}
@@ -130,24 +163,44 @@ def _namespace(element: Element) -> str:
 def _row_index(row: Element, after: int) -> int:
     """A row's place by its own address or its first cell's; without either, it follows its predecessor."""
     address = row.get("r") or (row[0].get("r") if len(row) else None)
-    row_idx = int(address.lstrip(string.ascii_letters)) - 1 if address else after + 1
-    if not after < row_idx < MAX_ROWS:
-        raise ValueError(f"row {row_idx + 1} is out of order or outside the sheet")
-    return row_idx
+    number = (address or "").lstrip(string.ascii_letters)
+    return int(number) - 1 if number.isdecimal() else after + 1
 
 
 def _column_index(address: str) -> int:
     number = 0
-    for letter in address.rstrip(string.digits):
+    for letter in address.rstrip(string.digits).upper():
         number = number * 26 + string.ascii_uppercase.index(letter) + 1
-    if not 0 < number <= MAX_COLS:
-        raise ValueError(f"cell {address} is outside the sheet")
     return number - 1
 
 
+def _joined_rows(ordered: Iterable[_StoredRow]) -> Iterator[Row]:
+    """One row for all that are stored under one index. Of two cells at one address, the later counts."""
+    for row_idx, parts in groupby(ordered, _PLACE):
+        cells = {}
+        for part in parts:
+            cells |= part.cells
+        if cells:
+            yield row_idx, list(map(cells.get, range(max(cells) + 1)))
+
+
+def _day_serial(iso: str) -> float:
+    """The days from day zero to a date, or the part of a day that a bare time stands for."""
+    moment = datetime.combine(_DAY_ZERO, time.fromisoformat(iso)) if ":" in iso[:4] else datetime.fromisoformat(iso)
+    return (moment.replace(tzinfo=None) - _DAY_ZERO) / timedelta(1)
+
+
 def _joined_runs(item: Element, namespace: str) -> str:
     """The text of a plain or rich string, without its phonetic hints."""
-    return "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
+    return "".join([_unescaped(run.findtext(f"{namespace}t", "")) for run in (item, *item.findall(f"{namespace}r"))])
+
+
+def _unescaped(text: str) -> str:
+    """Decode the escapes, such as _x000D_, that stand for UTF-16 code units which XML cannot hold."""
+    if "_x" not in text:
+        return text
+    units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _is_date_format(format_id: str | None, code: str | None) -> bool:
