@@ -107,6 +107,15 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, *, max_broadcast: int = MAX_B
     return rows.join(F.broadcast(ids) if few else ids, ids.columns, "left_semi")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is ``wanted``, and perhaps some more, without moving any. Use it before costly work.
+
+    Keys are hashed into ``MAX_BROADCAST_IDS`` slots, which bounds the broadcast however many are wanted.
+    """
+    slot = F.pmod(F.xxhash64(*keys), MAX_BROADCAST_IDS).alias("slot")
+    return rows.select("*", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+
+
 def fits_broadcast(table: DataFrame, varying_bytes: Column | int = 0) -> bool:
     """Measure whether a table may be broadcast. ``varying_bytes`` is what a row holds in strings and arrays."""
     (total,) = table.agg(F.sum(F.lit(_BYTES_PER_HASHED_ROW) + varying_bytes)).first()

@@ -64,5 +64,21 @@ def staging() -> Iterator[Stage]:
         yield stage_for_now
 
 
+def successive_stages() -> Stage:
+    """Give a function like :func:`stage` for the passes of a loop: each table is removed once the next is written."""
+    latest: list[WorkFolder] = []
+
+    def stage_next(rows: DataFrame) -> DataFrame:
+        folder = _stage_folder(rows.sparkSession)
+        table = written(rows, folder.uri)
+        folder.remove_at_exit()
+        if latest:
+            latest.pop().remove()
+        latest.append(folder)
+        return table
+
+    return stage_next
+
+
 def _stage_folder(spark: SparkSession) -> WorkFolder:
     return WorkFolder(spark, scratch_root(spark), "stage")

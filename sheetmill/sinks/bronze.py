@@ -6,12 +6,22 @@ from pyspark.sql.types import StructType
 
 from sheetmill.functions.addresses import is_report_file
 from sheetmill.operators.objects import fingerprint
+from sheetmill.operators.relational import broadcast_if_small
 from sheetmill.schemas import FILE_COLUMNS, FILE_KEY, REPORT_PERIOD
+from sheetmill.scratch import staging
 from sheetmill.sinks.table import Table
 
 OBJECT_COLUMNS = f"{FILE_COLUMNS}, size bigint, sha256 string, content binary"
 _ORIGIN_COLUMNS = f"{FILE_COLUMNS}, title string, article_url string, attachment_url string"
 
+# Bytes are costly to rewrite, so even a small cluster splits each period of them.
+MIN_OBJECT_BUCKETS = 8
+
+
+def object_table(spark: SparkSession, path: str, columns: str = OBJECT_COLUMNS) -> Table:
+    """A table of workbook bytes, split by report period and key."""
+    return Table(spark, path, StructType.fromDDL(columns), REPORT_PERIOD, FILE_KEY, MIN_OBJECT_BUCKETS)
+
 
 class BronzeStore:
     """A Parquet table split by report period, which spares the cluster millions of small files.
@@ -22,16 +32,27 @@ class BronzeStore:
 
     def __init__(self, spark: SparkSession, bronze_dir: str):
         self.folder = bronze_dir
-        self.objects = Table(spark, f"{bronze_dir}/objects", StructType.fromDDL(OBJECT_COLUMNS), REPORT_PERIOD)
-        self.origins = Table(spark, f"{bronze_dir}/origins", StructType.fromDDL(_ORIGIN_COLUMNS), ["report_year"])
+        self.objects = object_table(spark, f"{bronze_dir}/objects")
+        origins = StructType.fromDDL(_ORIGIN_COLUMNS)
+        self.origins = Table(spark, f"{bronze_dir}/origins", origins, ["report_year"], FILE_KEY)
 
     def create(self, objects: DataFrame) -> None:
         """Make the store from objects, one per key, unless it has been made before."""
         self.objects.create(objects.withColumns(fingerprint()))
 
     def put(self, objects: DataFrame) -> None:
-        """Store objects, one per key. A key that is written again is replaced; all others stay."""
-        self.objects.replace(objects.withColumns(fingerprint()), FILE_KEY)
+        """Store objects, one per key. A key is replaced if it comes with other bytes; all others stay as they are."""
+        objects = objects.withColumns(fingerprint())
+        if not self.objects.exists():
+            self.objects.append(objects)
+            return
+        version = [*FILE_KEY, "sha256"]
+        with staging() as stage:
+            offered = stage(objects.select(*version, *REPORT_PERIOD))
+            changed = stage(offered.join(self.objects.matching(offered, version), version, "left_anti"))
+            if not changed.isEmpty():
+                keys = broadcast_if_small(changed.select(*FILE_KEY), F.octet_length("path"))
+                self.objects.replace(objects.join(keys, list(FILE_KEY), "left_semi"), FILE_KEY)
 
     def read(self) -> DataFrame:
         """All stored objects."""

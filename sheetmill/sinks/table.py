@@ -1,8 +1,10 @@
 """A plain partitioned Parquet table whose rows can be replaced by key."""
 
+import logging
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,27 @@ from sheetmill.operators.relational import look_up
 from sheetmill.scratch import written
 from sheetmill.session import SKEW_SETTINGS, default_settings
 
+log = logging.getLogger(__name__)
+
 # A small write that spans many folders costs more in opening files than in bytes, so adaptive
 # execution should not gather it into one task.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
+# The number of buckets in each partition of a new table. By default there is one for so many cores.
+BUCKETS_SETTING = "spark.sheetmill.table.buckets"
+_CORES_PER_BUCKET = 8
+
 # Spark starts a job to list more paths than this, which is no quicker than listing the table.
 _MAX_NAMED_FOLDERS = 32
 
+# Marker files in the table's folder: a write has been completed; the number of buckets.
+_WRITTEN, _BUCKETS = "_WRITTEN", "_BUCKETS"
+
 # A journal entry holds the new rows of some folders, and a marker file that lists these folders.
-_JOURNAL = "_journal"
+_JOURNALS = "_journals"
 _READY = "FOLDERS"
 _DONE = "DONE"
+_WHOLE_TABLE = ["*"]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,53 +43,66 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table with one writer at a time. Any Parquet reader can read it.
 
-    Writes are rebalanced by the partition columns: a small partition becomes one file, and a hot
-    one is split over as many tasks as its size needs.
+    Each partition may be split into folders by a hash of ``bucket_by``, so that replacing a row rewrites
+    one bucket and not the partition. Writes are rebalanced by folder: a small one becomes one file, and
+    a hot one is split over as many tasks as its size needs.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    min_buckets: int = 1
 
     def exists(self) -> bool:
         """Whether a write to the table was ever begun."""
-        return self._root.exists()
+        return self._root.exists() or bool(self._unfinished())
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written. A stopped rewrite is seen as complete."""
-        return self._with_unfinished(self._parquet(self.path)) if self.exists() else self._no_rows()
+        stored = self._scan(self.path) if self._root.exists() else self._filed(self._no_rows())
+        return self._with_unfinished(stored).select(self.schema.names)
 
     def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that match ``keys``, read from the partitions of those keys only."""
+        """The stored rows that match ``keys``, read from the folders of those keys only."""
         if not self.exists():
             return self._no_rows()
         return look_up(self._read_folders(self._folders_of(keys)), self._distinct(keys, on), on, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
         """Make the table from ``rows``, unless some write to it has been completed before."""
-        if not (self._root / "_SUCCESS").exists():
+        if not ((self._root / _WRITTEN).exists() or self._unfinished()):
             self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows`` the whole table. An earlier table stays as it is until they are all in the journal."""
+        if not self.exists():
+            self.append(rows)
+            return
+        entry = self._new_entry()
+        written(rows.select(self.schema.names), f"{entry.uri}/rows/new")
+        (entry / _READY).create("\n".join(_WHOLE_TABLE))
+        self._rewrite(entry)
+        entry.remove()
 
     def clear(self) -> None:
         """Leave the table without rows."""
         if self.exists():
             self.overwrite(self._no_rows())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, **options: str) -> None:
+        """Add rows, creating the table if it is missing. The options are those of Spark's Parquet writer."""
+        self._finish_stopped_rewrites()
+        self._record_buckets()
+        self._write(rows, "append", **options)
 
     def replace(self, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None) -> None:
         """Drop the stored rows that match ``keys`` in the columns ``on``, and add ``rows``.
 
         ``keys`` defaults to those of ``rows``, and only then may ``rows`` be derived from this table. It
-        must hold the partition columns, which must follow from the key. Only folders that lose a row
-        are rewritten; all others are appended to.
+        must hold the partition and bucket columns, which must follow from the key. Only folders that lose
+        a row are rewritten; all others are appended to.
 
         Spark swaps a partition by deleting and then renaming, so a stop in between would lose rows
         that were to be kept. The new content is therefore journalled first, and the next call
@@ -86,10 +111,8 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        for stopped in self._unfinished():
-            self._rewrite(stopped)
 
-        entry = WorkFolder(self.spark, f"{self.path}/{_JOURNAL}", "rewrite")
+        entry = self._new_entry()
         rows = unjournalled = rows.select(self.schema.names)
         if keys is None:
             # The rows are needed several times, so they are computed once, straight into the journal.
@@ -99,77 +122,131 @@ class Table:
         affected = self._folder.isin(folders)
         if folders:
             kept = look_up(self._read_folders(folders), self._distinct(keys, on), on, "left_anti")
-            kept.unionByName(unjournalled.filter(affected)).write.parquet(f"{entry.uri}/rows/rest")
+            added = self._filed(unjournalled).filter(affected).select(self.schema.names)
+            kept.unionByName(added).write.parquet(f"{entry.uri}/rows/rest")
             (entry / _READY).create("\n".join(folders))
             self._rewrite(entry)
-        self.append(rows.filter(~affected))
+        self.append(self._filed(rows).filter(~affected))
         entry.remove()
 
+    def _new_entry(self) -> WorkFolder:
+        self._finish_stopped_rewrites()
+        return WorkFolder(self.spark, self._journal.uri, "rewrite")
+
+    def _finish_stopped_rewrites(self) -> None:
+        for stopped in self._unfinished():
+            self._rewrite(stopped)
+            log.warning("finished the rewrite of a stopped run; %s is no longer needed", stopped.uri)
+
     def _rewrite(self, entry: Location) -> None:
         folders, content = self._planned_rewrite(entry)
-        self._write(content, "overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over folders that get no rows, though they too must lose theirs.
-        for emptied in set(folders) - set(self._folders_of(content)):
-            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+        if folders == _WHOLE_TABLE:
+            self._write(content, "overwrite", partitionOverwriteMode="static")
+            self._record_buckets()
+        else:
+            self._write(content, "overwrite", partitionOverwriteMode="dynamic")
+            # A dynamic overwrite passes over folders that get no rows, though they too must lose theirs.
+            for emptied in set(folders) - set(self._folders_of(content)):
+                self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         # Withdrawn in one step, since an entry that a stop left half removed must never be replayed.
         (entry / _READY).rename(entry / _DONE)
 
     def _unfinished(self) -> list[Location]:
-        return [entry for entry in (self._root / _JOURNAL).children() if (entry / _READY).exists()]
+        return [entry for entry in self._journal.children() if (entry / _READY).exists()]
 
-    def _with_unfinished(self, rows: DataFrame) -> DataFrame:
+    def _with_unfinished(self, filed: DataFrame) -> DataFrame:
         for entry in self._unfinished():
             folders, content = self._planned_rewrite(entry)
-            rows = rows.filter(~self._folder.isin(folders)).unionByName(content)
-        return rows
+            filed = content if folders == _WHOLE_TABLE else filed.filter(~self._is_in(folders)).unionByName(content)
+        return filed
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         """The rows of some folders. Naming a few spares Spark from listing all files of the table."""
-        paths = [self.path]
-        if len(folders) <= _MAX_NAMED_FOLDERS:
-            root = self._root
-            paths = [found.uri for found in (root / folder for folder in folders) if found.exists()]
-        rows = self._parquet(*paths, basePath=self.path) if paths else self._no_rows()
-        return self._with_unfinished(rows).filter(self._folder.isin(folders))
+        root = self._root
+        named = [root / folder for folder in folders] if len(folders) <= _MAX_NAMED_FOLDERS else [root]
+        paths = [found.uri for found in named if found.exists()]
+        filed = self._scan(*paths) if paths else self._filed(self._no_rows())
+        return self._with_unfinished(filed).filter(self._is_in(folders)).select(self.schema.names)
 
     def _planned_rewrite(self, entry: Location) -> tuple[list[str], DataFrame]:
         folders = (entry / _READY).read_text().splitlines()
-        return folders, self._parquet(f"{entry.uri}/rows", recursiveFileLookup=True).filter(self._folder.isin(folders))
+        rows = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows", recursiveFileLookup=True)
+        return folders, self._filed(rows).filter(self._is_in(folders))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = self._filed(rows.select(self.schema.names))
+        if self._levels:
+            rows = rows.hint("rebalance", *self._levels)
         # With an attempt id of its own, a write cannot commit the task files that a killed one left.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
-        with default_settings(rows.sparkSession, SKEW_SETTINGS | (WRITE_SETTINGS if self.partition_by else {})):
-            rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
+        with default_settings(rows.sparkSession, SKEW_SETTINGS | (WRITE_SETTINGS if self._levels else {})):
+            rows.write.mode(mode).options(**options).partitionBy(*self._levels).parquet(self.path)
+        self._mark(_WRITTEN)
+
+    def _record_buckets(self) -> None:
+        if self.bucket_by:
+            self._mark(_BUCKETS, str(self._buckets))
+
+    def _mark(self, name: str, text: str = "") -> None:
+        if not (marker := self._root / name).exists():
+            marker.create(text)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        """The partition folders of some rows. Tables are split by period, so the calendar bounds them."""
-        return [folder for (folder,) in rows.select(*self.partition_by).distinct().select(self._folder).collect()]
+        """The folders of some rows. Tables are split by period, so the calendar and the buckets bound them."""
+        folders = self._filed(rows).select(*self._levels).distinct().select(self._folder)
+        return [folder for (folder,) in folders.collect()]
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with all columns that decide their folder."""
+        if not self.bucket_by:
+            return rows
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._typed(self.bucket_by)), self._buckets).cast("int"))
 
     def _distinct(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-        return keys.select([F.col(name).cast(self.schema[name].dataType) for name in on]).distinct()
+        return keys.select(self._typed(on)).distinct()
+
+    def _typed(self, names: Sequence[str]) -> list[Column]:
+        return [F.col(name).cast(self.schema[name].dataType) for name in names]
 
-    def _parquet(self, *paths: str, **options: str | bool) -> DataFrame:
-        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(self.schema.names)
+    def _scan(self, *paths: str) -> DataFrame:
+        schema = StructType([*self.schema]).add("bucket", "integer") if self.bucket_by else self.schema
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
 
-    @property
+    def _is_in(self, folders: list[str]) -> Column:
+        return F.lit(True) if folders == _WHOLE_TABLE else self._folder.isin(folders)
+
+    @cached_property
+    def _buckets(self) -> int:
+        if (recorded := self._root / _BUCKETS).exists():
+            return int(recorded.read_text())
+        by_cores = max(self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, self.min_buckets)
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(by_cores)))
+
+    @cached_property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
+    @cached_property
+    def _journal(self) -> Location:
+        """It lies beside the table, since Spark empties a folder that it overwrites."""
+        parent, _, name = self.path.rpartition("/")
+        return Location(self.spark, f"{parent or '.'}/{_JOURNALS}/{name}")
+
+    @property
+    def _levels(self) -> list[str]:
+        return [*self.partition_by, "bucket"] if self.bucket_by else [*self.partition_by]
+
     @property
     def _folder(self) -> Column:
-        """The partition folder that a row belongs in. A filter on it prunes the scan."""
+        """The folder that a filed row belongs in. A filter on it prunes the scan."""
 
         def level(name: str) -> Column:
             return F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
 
-        return F.concat_ws("/", *map(level, self.partition_by))
+        return F.concat_ws("/", *map(level, self._levels))
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,39 +3,56 @@
 The table is the only state, so its size is limited by storage alone and nothing is ever too late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmill.functions.addresses import path_period
 from sheetmill.operators import objects
+from sheetmill.operators.relational import named, rows_with_ids, union_all
 from sheetmill.operators.trade import TRADE_MONTH, as_current, prevailing_facts
-from sheetmill.schemas import FILE_KEY, INPUTS, REPORT_PERIOD
+from sheetmill.schemas import FILE_COLUMNS, FILE_KEY, INPUTS, REPORT_PERIOD
 from sheetmill.scratch import staging
-from sheetmill.sinks.bronze import OBJECT_COLUMNS
+from sheetmill.session import run_together
+from sheetmill.sinks.bronze import OBJECT_COLUMNS, object_table
 from sheetmill.sinks.table import Table
 
 
 class NewestObjects:
-    """A bronze table that holds each key's newest write, and how many writes the key has had."""
+    """A bronze table that holds each key's newest write, and a small one that counts the key's writes."""
 
     def __init__(self, spark: SparkSession, bronze_dir: str):
-        columns = f"{OBJECT_COLUMNS}, put_id bigint, stored_at timestamp_ntz, writes bigint, batch_id bigint"
-        self.table = Table(spark, f"{bronze_dir}/objects", StructType.fromDDL(columns), REPORT_PERIOD)
+        self.spark = spark
+        written = f"{OBJECT_COLUMNS}, put_id bigint, stored_at timestamp_ntz"
+        self.objects = object_table(spark, f"{bronze_dir}/objects", written)
+        counted = StructType.fromDDL(f"{FILE_COLUMNS}, writes bigint, batch_id bigint")
+        self.counts = Table(spark, f"{bronze_dir}/write_counts", counted, ["report_year"], FILE_KEY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch of writes. Each row remembers the last batch counted in it, so none counts twice."""
-        newest = objects.newest_writes(batch, writes=F.count("*")).withColumns(objects.fingerprint())
+        """Apply a batch of writes. One that comes too late to be the newest is counted, but moves no bytes."""
         with staging() as stage:
-            arrived = stage(newest.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            stored = self.table.matching(arrived, FILE_KEY)
-            uncounted = arrived.join(stored.filter(F.col("batch_id") == batch_id), list(FILE_KEY), "left_anti")
-            rivals = stored.unionByName(uncounted)
-            merged = objects.newest_writes(rivals, writes=F.sum("writes"), batch_id=F.max("batch_id"))
-            self.table.replace(merged, FILE_KEY)
+            arrived = stage(objects.newest_writes(batch.drop("content"), writes=F.count("*")))
+            newer = stage(objects.newer_writes(arrived, self.objects.matching(arrived, FILE_KEY)))
+            run_together(self.spark, partial(self._store, batch, newer), partial(self._count, arrived, batch_id))
 
     def read(self) -> DataFrame:
-        """All stored objects."""
-        return self.table.read().drop("batch_id")
+        """All stored objects, with their number of ``writes``."""
+        return self.objects.read().join(self.counts.read().select(*FILE_KEY, "writes"), list(FILE_KEY), "left")
+
+    def _store(self, batch: DataFrame, newer: DataFrame) -> None:
+        if not newer.isEmpty():
+            writes = rows_with_ids(batch, newer.select("put_id")).dropDuplicates(["put_id"])
+            self.objects.replace(writes.withColumns(path_period("path") | objects.fingerprint()), FILE_KEY)
+
+    def _count(self, arrived: DataFrame, batch_id: int) -> None:
+        """Each row remembers the last batch counted in it, so none counts twice."""
+        stored = self.counts.matching(arrived, FILE_KEY)
+        uncounted = arrived.join(stored.filter(F.col("batch_id") == batch_id), list(FILE_KEY), "left_anti")
+        parts = union_all([stored, uncounted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))])
+        totals = named(writes=F.sum("writes"), batch_id=F.max("batch_id"))
+        self.counts.replace(parts.groupBy(*FILE_KEY, *REPORT_PERIOD).agg(*totals), FILE_KEY)
 
 
 class CurrentTrade:
@@ -47,7 +64,7 @@ class CurrentTrade:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         schema = StructType.fromDDL(f"{INPUTS['trade_facts']}, product_key string")
-        self.table = Table(spark, f"{out_dir}/trade_current", schema, ("year", "month"))
+        self.table = Table(spark, f"{out_dir}/trade_current", schema, ("year", "month"), ["archive_id"])
 
     def merge(self, batch: DataFrame) -> None:
         """Let a batch compete with the stored figures of the months that it touches."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sheetmill.location import Location
 from sheetmill.schemas import INPUTS
-from sheetmill.scratch import output_dir
+from sheetmill.scratch import output_dir, staging
 from sheetmill.session import default_settings, is_local
 from sheetmill.sinks.table import Table
 from sheetmill.sources.inputs import input_path, read_input
@@ -46,16 +46,13 @@ class StreamJob:
     def input(self, table: str) -> DataFrame:
         """Read an input table as a stream. A run that ends divides it into ``batches`` or more.
 
-        A folder is read in place, so files that land in it later are picked up. Spark's file source
-        cannot divide a single file, so such a table is first split, once, below the output folder.
+        A folder is read in place, so files that land in it later are picked up. Spark's file source can
+        neither divide a single file nor notice that it has changed, so at each start the rows of such a table
+        that are new are first split into files below the output folder.
         """
         folder = Location(self.spark, input_path(self.data_dir, table))
         if folder.is_file():
-            folder = Location(self.spark, f"{self.out_dir}/landing/{table}")
-            if not (folder / "_SUCCESS").exists():
-                rows = read_input(self.spark, self.data_dir, table)
-                writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.batches))
-                writer.mode("overwrite").parquet(folder.uri)
+            folder = Location(self.spark, self._land_new_rows(table))
         share = MAX_BATCH_BYTES if self.every else folder.size() // self.batches + 1
         reader = self.spark.readStream.option("maxBytesPerTrigger", min(share, MAX_BATCH_BYTES))
         return reader.schema(INPUTS[table]).parquet(folder.uri)
@@ -65,9 +62,12 @@ class StreamJob:
         self._run(stream.writeStream.outputMode("update").foreachBatch(apply))
 
     def upsert(self, totals: DataFrame, key: Sequence[str], **folders: Column) -> DataFrame:
-        """Keep a streaming aggregate in the job's table, split by ``folders`` that follow from the key."""
+        """Keep a streaming aggregate in the job's table, split by ``folders`` that follow from the key.
+
+        The first column of the key chooses the bucket.
+        """
         filed = totals.withColumns(folders)
-        table = Table(self.spark, f"{self.out_dir}/{self.name}", filed.schema, list(folders))
+        table = Table(self.spark, f"{self.out_dir}/{self.name}", filed.schema, list(folders), key[:1])
         self.for_each_batch(filed, lambda changed, _: table.replace(changed, key))
         return table.read().drop(*folders)
 
@@ -77,6 +77,15 @@ class StreamJob:
         self._run(stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
+    def _land_new_rows(self, table: str) -> str:
+        rows = read_input(self.spark, self.data_dir, table)
+        landing = Table(self.spark, f"{self.out_dir}/landing/{table}", rows.schema)
+        with staging() as stage:
+            new = stage(rows.exceptAll(landing.read())) if landing.exists() else rows
+            if (count := new.count()) or not landing.exists():
+                landing.append(new, maxRecordsPerFile=str(math.ceil(count / self.batches)))
+        return landing.path
+
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoints/{self.name}")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

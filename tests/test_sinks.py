@@ -7,14 +7,15 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql.types import StructType
 
 from sheetmill import scratch
 from sheetmill.location import WorkFolder
 from sheetmill.session import default_settings, run_together
 from sheetmill.sinks.csv_export import export_csv
-from sheetmill.sinks.table import Table
-from tests.support.spark import pick, stopped_at
+from sheetmill.sinks.table import BUCKETS_SETTING, Table
+from tests.support.spark import pick, settings, stopped_at
 
 COLUMNS = "key string, year int, value int"
 
@@ -40,13 +41,17 @@ def files_in(table, folder: str) -> set[Path]:
     return set(Path(table.path, folder).glob("*.parquet"))
 
 
+def journal_of(table) -> Path:
+    return Path(table.path).parent / "_journals" / "table"
+
+
 def test_replace_rewrites_only_folders_that_lose_a_row(spark, table, rows):
     untouched = files_in(table, "year=2")
     table.replace(rows(("a", 1, 1), ("d", None, 1), ("e", 2, 1)), ["key"])
     expected = [("a", 1), ("b", 0), ("c", 0), ("d", 1), ("e", 1)]
     assert content(table) == pick(spark.read.parquet(table.path), "key", "value") == expected
     assert untouched < files_in(table, "year=2")
-    assert list(Path(table.path, "_journal").iterdir()) == []
+    assert list(journal_of(table).iterdir()) == []
 
 
 def test_matching_rows_are_looked_for_in_the_folders_of_their_keys_only(table, rows):
@@ -86,7 +91,7 @@ def test_repeating_a_stopped_replace_doubles_nothing(table, rows, method, after)
 def test_a_half_removed_journal_entry_is_not_replayed(table, rows):
     with stopped_at(WorkFolder, "remove"):
         table.replace(rows(("a", 1, 1)), ["key"])
-    (entry,) = Path(table.path, "_journal").iterdir()
+    (entry,) = journal_of(table).iterdir()
     (entry / "DONE").unlink()
     shutil.rmtree(entry / "rows/rest")
     table.replace(rows(("c", 2, 2)), ["key"])
@@ -99,6 +104,47 @@ def test_task_files_left_by_a_killed_write_are_not_committed_by_the_next(table,
     assert content(table) == [("a", 0), ("b", 0), ("c", 0), ("d", 0), ("e", 1)]
 
 
+def test_a_changed_key_rewrites_one_bucket_even_if_the_cluster_has_grown(spark, rows, tmp_path):
+    def bucketed() -> Table:
+        return Table(spark, str(tmp_path / "table"), StructType.fromDDL(COLUMNS), ["year"], ["key"])
+
+    with settings(spark, {BUCKETS_SETTING: "4"}):
+        bucketed().create(rows(*((f"k{n}", 1, 0) for n in range(40))))
+    before = set(tmp_path.rglob("*.parquet"))
+    with settings(spark, {BUCKETS_SETTING: "7"}):
+        bucketed().replace(rows(("k5", 1, 1)), ["key"])
+    assert (len(before), len(before - set(tmp_path.rglob("*.parquet")))) == (4, 1)
+    assert content(bucketed()) == sorted((f"k{n}", int(n == 5)) for n in range(40))
+
+
+def test_a_table_without_a_success_marker_is_not_created_again(table, rows):
+    Path(table.path, "_SUCCESS").unlink()
+    table.create(rows(("z", 9, 9)))
+    assert len(content(table)) == 4
+
+
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
+def test_an_overwrite_that_fails_or_is_stopped_leaves_a_whole_table(spark, rows, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "table"), StructType.fromDDL(COLUMNS), partition_by)
+    table.overwrite(rows(("old", 1, 0)))
+    with pytest.raises(ArithmeticException):
+        table.overwrite(rows(("new", 2, 0)).selectExpr("key", "year", "year % value AS value"))
+    assert pick(spark.read.parquet(table.path), "key") == [("old",)]
+
+    with stopped_at(Table, "_rewrite"):
+        table.overwrite(rows(("new", 2, 0)))
+    shutil.rmtree(table.path)
+    assert content(table) == [("new", 0)]
+    table.append(rows(("more", 3, 0)))
+    assert pick(spark.read.parquet(table.path), "key") == [("more",), ("new",)]
+
+
+def test_each_pass_of_a_loop_removes_the_table_before_it(spark):
+    next_pass = scratch.successive_stages()
+    files = [Path(next_pass(spark.range(3)).inputFiles()[0].removeprefix("file://")) for _ in range(2)]
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_staged_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
     with scratch.staging() as stage:
         file = Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 from sheetmill.plans.streams import jobs
 from sheetmill.sinks.silver import SilverStore
 from sheetmill.sinks.table import Table
-from tests.support.builders import PREFIX, REPORT, article_page, at, exports_file, land, listing_page
+from tests.support.builders import PREFIX, REPORT, article_page, at, exports_file, land, listing_page, write_inputs
 from tests.support.spark import pick, settings, stopped_at
 
 YEARS = 2_000_000
@@ -16,11 +16,21 @@ def test_bronze_store_counts_late_writes_once_and_keeps_the_newest_bytes(spark,
     data, out = tmp_path / "in", str(tmp_path / "out")
     land(data, "bronze_objects", [(1, 1, A, at(), b"first"), (2, 1, B, at(), b"")])
     land(data, "bronze_objects", [(3, 1, A, at(), b"newest")])
-    with stopped_at(Table, "replace", call=2, after=True):
+    with stopped_at(Table, "replace", call=2, after=True, when=lambda table, *_: table.path.endswith("counts")):
         jobs.stream_bronze_store(spark, str(data), out_dir=out)
     land(data, "bronze_objects", [(4, 1, A, at(-YEARS), b"late")])
+    files = set(tmp_path.glob("out/objects/**/*.parquet"))
     assert pick(jobs.stream_bronze_store(spark, str(data), out_dir=out), "put_id", "writes") == [(2, 1), (3, 3)]
     assert pick(spark.read.parquet(f"{out}/objects"), "content") == [(b"",), (b"newest",)]
+    assert set(tmp_path.glob("out/objects/**/*.parquet")) == files
+
+
+def test_a_resumed_stream_takes_in_the_new_rows_of_a_single_file(spark, tmp_path):
+    log = [(n, 1, A, at(n), b"%d" % n) for n in range(6)]
+    for size in (2, 6, 6):
+        data = write_inputs(tmp_path / "in", bronze_objects=log[:size])
+        store = jobs.stream_bronze_store(spark, data, out_dir=str(tmp_path / "out"), batches=1)
+        assert pick(store, "put_id", "writes") == [(size - 1, size)]
 
 
 def test_a_newer_file_without_facts_removes_the_older_facts_for_good(spark, tmp_path):
