@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.layouts.spec import Layout, sheet_width, wanted_name_keys
 from sheetmill.operators.extraction import Extraction
-from sheetmill.operators.relational import named
+from sheetmill.operators.relational import named, union_all
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD
 from sheetmill.scratch import staging
 from sheetmill.sources.workbooks import decode_failures, decode_workbooks
@@ -25,22 +25,23 @@ class FileExtraction:
 
 
 @contextmanager
-def extract_files(files: DataFrame, layouts: Sequence[Layout]) -> Iterator[FileExtraction]:
-    """Decode the files once and apply all layouts. The results can be read within the block.
+def extract_files(files: DataFrame, *passes: Sequence[Layout]) -> Iterator[FileExtraction]:
+    """Decode the files once and apply the layouts of each pass. The results can be read within the block.
 
     ``files`` has one row per key, with its report period and ``content``.
     """
+    layouts = [layout for some_layouts in passes for layout in some_layouts]
     content = F.when(F.isnotnull("report_year"), F.col("content"))
     dated = files.select(*FILE_KEY, *REPORT_PERIOD, content.alias("content"))
     with staging() as stage:
         decoded = stage(decode_workbooks(dated, name_keys=wanted_name_keys(layouts), width=sheet_width(layouts)))
         # The row that each sound file has for itself makes a workbook without cells expect its tables.
-        sound = decoded.filter(F.col("status") == "ok").drop("status", "detail")
-        extraction = Extraction(sound, layouts, FILE_KEY, rows_repeat=False, stage=stage)
-        facts, failures = stage(extraction.facts()), decode_failures(decoded)
+        sound, failures = decoded.filter(F.col("status") == "ok").drop("status", "detail"), decode_failures(decoded)
+        extractions = [Extraction(sound, some, FILE_KEY, rows_repeat=False, stage=stage) for some in passes]
+        facts = [stage(extraction.facts()) for extraction in extractions]
         yield FileExtraction(
-            facts=facts,
-            rejects=_bad_files(failures).unionByName(extraction.missing_tables(facts)),
+            facts=union_all(facts),
+            rejects=union_all([_bad_files(failures), *map(Extraction.missing_tables, extractions, facts)]),
             damaged_sheets=failures.filter(F.isnotnull("sheet_idx")),
         )
 

@@ -10,7 +10,7 @@ from sheetmill.operators.reports import MonthSource
 from sheetmill.plans.crawl.discovery import STOP_MARKER, Crawl
 from sheetmill.plans.lake.bronze import store_crawl
 from sheetmill.schemas import FILE_KEY, REPORT_PERIOD, WORKBOOK
-from sheetmill.scratch import output_dir
+from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.bronze import BronzeStore
 from sheetmill.sinks.runs import current_run, run_number
 from sheetmill.sinks.silver import SilverStore
@@ -22,7 +22,9 @@ from sheetmill.sources.inputs import read_input, read_sheets
 def extract_all(spark: SparkSession, data_dir: str, *, silver_dir: str | None = None) -> DataFrame:
     """The silver job: extract GDP, trade and investment from every stored workbook into their tables."""
     silver = SilverStore(spark, output_dir(spark, silver_dir, "silver"))
-    silver.rebuild(objects.load_files(read_input(spark, data_dir, "bronze_objects")))
+    writes = read_input(spark, data_dir, "bronze_objects")
+    listed = stage(objects.list_files(writes))
+    silver.rebuild(objects.load_files(writes, listed), listed)
     return silver.facts()
 
 
@@ -69,10 +71,8 @@ def trade_from_files(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """Lay the stored workbooks out as a tree of plain files, and extract trade from that tree."""
     out_dir = output_dir(spark, out_dir, "files")
     writes = read_input(spark, data_dir, "bronze_objects")
-    listed = objects.list_files(writes)
-    unwritable = publish(file_tree.unwritable(listed), f"{out_dir}/unwritable_keys")
-    files = objects.load_files(writes, listed.join(unwritable, list(FILE_KEY), "left_anti"))
-    file_tree.write_files(files, f"{out_dir}/workbooks")
+    listed = stage(objects.list_files(writes))
+    file_tree.write_files(objects.load_files(writes, listed), listed, f"{out_dir}/workbooks")
     return trade_from_tree(spark, f"{out_dir}/workbooks", silver_dir=f"{out_dir}/silver")
 
 
@@ -113,7 +113,8 @@ def silver_sink(spark: SparkSession, data_dir: str, *, silver_dir: str | None =
     earlier = read_input(spark, data_dir, "trade_facts").distinct().withColumn("origin", F.lit("kept"))
     load = TRADE.from_facts(extraction.extract(read_sheets(spark, data_dir), TRADE.layouts), WORKBOOK)
     load = load.drop("layout").withColumn("origin", F.lit("loaded"))
-    table = Table(spark, f"{output_dir(spark, silver_dir, 'silver')}/trade_loads", load.schema, REPORT_PERIOD)
+    path = f"{output_dir(spark, silver_dir, 'silver')}/trade_loads"
+    table = Table(spark, path, load.schema, REPORT_PERIOD, ["archive_id"])
     table.create(earlier)
     table.replace(load, ["archive_id", *REPORT_PERIOD])
     return table.read()

@@ -19,6 +19,14 @@ from sheetmill.sinks.table import Table
 _FILE = (*FILE_KEY, *REPORT_PERIOD)
 _YEAR = ("report_year",)
 
+REJECT_COLUMNS = "item string, reason string, detail string"
+DAMAGE_COLUMNS = "sheet_idx int, sheet_name string, detail string"
+
+
+def file_table(spark: SparkSession, folder: str, name: str, columns: str, partition_by: Sequence[str] = _YEAR) -> Table:
+    """A table whose rows each come from one file, and begin with its key and report period."""
+    return Table(spark, f"{folder}/{name}", StructType.fromDDL(f"{FILE_COLUMNS}, {columns}"), partition_by, FILE_KEY)
+
 
 class SilverStore:
     """One table per dataset, split by report period, with logs of what could not be used.
@@ -28,38 +36,59 @@ class SilverStore:
     """
 
     def __init__(self, spark: SparkSession, silver_dir: str, datasets: Sequence[Dataset] = SILVER_DATASETS):
-        def table(name: str, columns: str, partition_by: Sequence[str]) -> Table:
-            return Table(spark, f"{silver_dir}/{name}", StructType.fromDDL(f"{FILE_COLUMNS}, {columns}"), partition_by)
-
+        table = partial(file_table, spark, silver_dir)
         self.spark = spark
         self.folder = silver_dir
         self.tables = {dataset: table(dataset.name, dataset.columns, REPORT_PERIOD) for dataset in datasets}
-        self.rejects = table("rejects", "item string, reason string, detail string", _YEAR)
-        self.damaged_sheets = table("damaged_sheets", "sheet_idx int, sheet_name string, detail string", _YEAR)
-        self.ledger = table("ledger", "put_id bigint, stored_at timestamp_ntz, run int", _YEAR)
+        self.rejects = table("rejects", REJECT_COLUMNS)
+        self.damaged_sheets = table("damaged_sheets", DAMAGE_COLUMNS)
+        self.ledger = table("ledger", "put_id bigint, stored_at timestamp_ntz, run int")
 
     def facts(self) -> DataFrame:
         """The rows of all tables in one shape; what a dataset lacks is null."""
         facts = union_all(dataset.to_facts(table.read()) for dataset, table in self.tables.items())
         return facts.select(*_FILE, *(name for name in FACT_COLUMNS if name in facts.columns))
 
+    def written(self, dataset: Dataset) -> DataFrame:
+        """A dataset's table, which must exist."""
+        if not self.tables[dataset].exists():
+            raise FileNotFoundError(f"there is no {dataset.name} table in {self.folder}")
+        return self.tables[dataset].read()
+
     def with_editions(self, dataset: Dataset) -> DataFrame:
-        """A table with each file's write as ``workbook_id`` and ``loaded_at``, as the series operators need it."""
+        """A table with each file's write as ``workbook_id`` and ``loaded_at``, as the series operators need it.
+
+        A file that came from no logged write, such as a crawled one, has a hash of its key and no time.
+        """
         writes = latest_per(self.ledger.read().select(*FILE_KEY, *objects.WRITE_ORDER), FILE_KEY, objects.WRITE_ORDER)
         editions = writes.withColumnsRenamed({"put_id": "workbook_id", "stored_at": "loaded_at"})
-        return look_up(self.tables[dataset].read(), editions, FILE_KEY)
+        facts = look_up(self.tables[dataset].read(), editions, FILE_KEY, "left")
+        return facts.withColumn("workbook_id", F.coalesce("workbook_id", F.xxhash64(*FILE_KEY)))
+
+    def row_counts(self) -> DataFrame:
+        """For each file that has facts, how many it has in each table."""
+        counts = [F.count_if(F.col("dataset") == dataset.name).alias(f"{dataset.name}_rows") for dataset in self.tables]
+        return self.facts().groupBy(*FILE_KEY).agg(*counts)
 
     def file_summary(self) -> DataFrame:
         """Per file of the ledger: its write, the run that took it, whether it replaced another, and its rows."""
         files = latest_per(self.ledger.read(), FILE_KEY, objects.WRITE_ORDER, rewritten=F.count("*") > 1)
-        counts = [F.count_if(F.col("dataset") == dataset.name).alias(f"{dataset.name}_rows") for dataset in self.tables]
-        rows = self.facts().groupBy(*FILE_KEY).agg(*counts)
+        rows = self.row_counts()
         return files.select(*FILE_KEY, "put_id", "run", "rewritten").join(rows, list(FILE_KEY), "left").fillna(0)
 
-    def rebuild(self, files: DataFrame) -> None:
-        """Make the store hold exactly what the files give. They have a key, a period and ``content``."""
+    def rebuild(self, files: DataFrame, writes: DataFrame | None = None) -> None:
+        """Make the store hold exactly what the files give. They have a key, a period and ``content``.
+
+        If the logged ``writes`` behind the files are given, :meth:`catch_up` can go on from them.
+        """
         self.ledger.clear()
         self._extract(files, Table.overwrite)
+        if writes is not None:
+            self.ledger.append(writes.withColumn("run", F.lit(0)))
+
+    def replace(self, files: DataFrame, keys: DataFrame) -> None:
+        """Withdraw all that the ``keys``, with their periods, gave before, and extract the files in its place."""
+        self._extract(files, partial(Table.replace, on=FILE_KEY, keys=keys))
 
     def catch_up(self, writes: DataFrame, run: int) -> None:
         """Extract the logged writes that are newer than what the ledger has for their key.
@@ -71,7 +100,7 @@ class SilverStore:
         with staging() as stage:
             pending = stage(objects.newer_writes(listed, self.ledger.matching(listed, FILE_KEY)))
             if not pending.isEmpty():
-                self._extract(objects.load_files(writes, pending), partial(Table.replace, on=FILE_KEY, keys=pending))
+                self.replace(objects.load_files(writes, pending), pending)
                 self.ledger.append(pending.withColumn("run", F.lit(run)))
 
     def _extract(self, files: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:

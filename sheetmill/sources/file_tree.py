@@ -1,9 +1,11 @@
 """Workbooks as plain files at ``{root}/{archive_id}/{path}``, written, listed and read by tasks.
 
 Spark's own file sources hide names that start with '_' or '.', skip empty files, and cannot write
-bytes under a chosen name, so this goes through Arrow's file systems.
+bytes under a chosen name, so this goes through Arrow's file systems. A key that cannot be a file's path
+is stored under its digest in the folder ``_by_digest``, with the key itself in a file beside it.
 """
 
+import hashlib
 import posixpath
 import sys
 import uuid
@@ -19,38 +21,41 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import is_report_file, path_period
 from sheetmill.location import Location
-from sheetmill.operators.relational import named
+from sheetmill.operators.relational import broadcast_if_small, named
 from sheetmill.schemas import FILE_KEY
+from sheetmill.scratch import staging
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Archive, prefix, year and month: below these, one task lists a folder with all that it holds.
 _SHARED_LEVELS = 4
 _BYTES_PER_BATCH = 32 << 20
+_ENTRIES = "entry string, key string, is_folder boolean"
 _UNFINISHED = "_unfinished"
+_BY_DIGEST, _KEY_SUFFIX = "_by_digest", ".key"
 _NO_NAMES = ("", ".", "..")
-_MAX_NAME_BYTES = 255
+# What common file systems allow for a name, and object stores for a path below a root of some length.
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 768
 
 
-def unwritable(listed: DataFrame) -> DataFrame:
-    """The listed keys that cannot be files: a part is no possible name, or another key lies below them."""
-    parts = F.split("path", "/")
-    is_no_name = F.exists(
+def write_files(files: DataFrame, keys: DataFrame, root: str) -> None:
+    """Write each file's ``content`` so that :func:`list_tree` finds it under its key, whatever the key is.
+
+    ``keys`` lists the same files without their bytes. Files are moved into place whole, so tasks can be repeated.
+    """
+    tree, parts = Location(files.sparkSession, root), F.split("path", "/")
+    (tree / _UNFINISHED).make_folder()
+    is_no_path = (F.octet_length("path") > _MAX_PATH_BYTES) | F.exists(
         parts, lambda part: part.isin(*_NO_NAMES) | part.contains("\0") | (F.octet_length(part) > _MAX_NAME_BYTES)
     )
     above = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
-    folders = listed.filter(~is_no_name).select("archive_id", F.explode(above).alias("path")).distinct()
-    reason = F.when(is_no_name, "no_file_name").when(F.col("is_folder"), "also_a_folder")
-    marked = listed.join(folders.withColumn("is_folder", F.lit(True)), list(FILE_KEY), "left")
-    return marked.select(*FILE_KEY, reason.alias("reason")).filter(F.isnotnull("reason"))
-
-
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each file's ``content`` under its key. Files are moved into place whole, so tasks can be repeated."""
-    tree = Location(files.sparkSession, root)
-    (tree / _UNFINISHED).make_folder()
-    writing = files.select(*FILE_KEY, "content").mapInArrow(partial(_write, tree.qualified()), "path string")
-    writing.write.format("noop").mode("append").save()
+    folders = keys.filter(~is_no_path).select("archive_id", F.explode(above).alias("path")).distinct()
+    with staging() as stage:
+        also_folders = stage(keys.join(folders, list(FILE_KEY)).select(*FILE_KEY, F.lit(True).alias("is_folder")))
+        marked = files.join(broadcast_if_small(also_folders, F.octet_length("path")), list(FILE_KEY), "left")
+        columns = named(key=F.concat_ws("/", *FILE_KEY), by_digest=is_no_path | F.isnotnull("is_folder"))
+        writing = marked.select(*columns, "content").mapInArrow(partial(_write, tree.qualified()), "key string")
+        writing.write.format("noop").mode("append").save()
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -59,13 +64,13 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     Each level of folders is shuffled before it is listed, so a large archive is listed by many tasks.
     """
     uri, cores = Location(spark, root).qualified(), spark.sparkContext.defaultParallelism
-    entries = spark.range(1, numPartitions=1).select(*named(entry=F.lit(""), is_folder=F.lit(True)))
+    entries = spark.range(1, numPartitions=1).select(*named(entry=F.lit(""), key=F.lit(""), is_folder=F.lit(True)))
     for level in range(_SHARED_LEVELS + 1):
-        opened = entries.mapInArrow(partial(_list, uri, level == _SHARED_LEVELS), "entry string, is_folder boolean")
+        opened = entries.mapInArrow(partial(_list, uri, level == _SHARED_LEVELS), _ENTRIES)
         entries = opened.repartition(cores, "entry")
     files = entries.select(
-        F.regexp_extract("entry", "^(-?[0-9]+)/", 1).try_cast("bigint").alias("archive_id"),
-        F.regexp_replace("entry", "^[^/]*/", "").alias("path"),
+        F.regexp_extract("key", "^(-?[0-9]+)/", 1).try_cast("bigint").alias("archive_id"),
+        F.regexp_replace("key", "^[^/]*/", "").alias("path"),
         "entry",
     )
     return files.filter(F.isnotnull("archive_id") & is_report_file(F.col("path"))).withColumns(path_period("path"))
@@ -80,16 +85,25 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tree, draft = _open_tree(root), f"{_UNFINISHED}/{uuid.uuid4().hex}"
+
+    def put(entry: str, content: bytes) -> None:
+        if any(part in _NO_NAMES for part in entry.split("/")):
+            raise ValueError(f"{entry!r} names no file within the tree")
+        with tree.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        tree.create_dir(posixpath.dirname(entry))
+        tree.move(draft, entry)
+
     for batch in batches:
         for file in batch.to_pylist():
-            entry = f"{file['archive_id']}/{file['path']}"
-            if any(part in _NO_NAMES for part in entry.split("/")):
-                raise ValueError(f"{entry!r} names no file within the tree")
-            with tree.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["content"])
-            tree.create_dir(posixpath.dirname(entry))
-            tree.move(draft, entry)
-        yield batch.select(["path"])
+            entry = file["key"]
+            if file["by_digest"]:
+                digest = hashlib.sha256(entry.encode()).hexdigest()
+                entry = f"{_BY_DIGEST}/{digest[:2]}/{digest}"
+            put(entry, file["content"])
+            if file["by_digest"]:
+                put(entry + _KEY_SUFFIX, file["key"].encode())
+        yield batch.select(["key"])
 
 
 def _list(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +114,15 @@ def _list(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iter
         yield batch.filter(pc.invert(batch["is_folder"]))
         for folder in batch.filter(batch["is_folder"])["entry"].to_pylist():
             found = tree.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            entries = [{"entry": info.path, "is_folder": not info.is_file} for info in found if info.type in kinds]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+            yield pa.RecordBatch.from_pylist([_entry(tree, info) for info in found if info.type in kinds], batch.schema)
+
+
+def _entry(tree: fs.FileSystem, info: fs.FileInfo) -> dict:
+    """A file that holds a key stands for the bytes beside it."""
+    if info.path.startswith(f"{_BY_DIGEST}/") and info.path.endswith(_KEY_SUFFIX):
+        with tree.open_input_stream(info.path, compression=None) as stream:
+            return {"entry": info.path.removesuffix(_KEY_SUFFIX), "key": stream.readall().decode(), "is_folder": False}
+    return {"entry": info.path, "key": info.path, "is_folder": not info.is_file}
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,10 +51,12 @@ def site(spark, tmp_path):
     )
 
 
-def test_a_stopped_crawl_stores_and_rejects_nothing_twice(spark, site, tmp_path):
+def test_a_stopped_crawl_stores_and_rejects_nothing_twice_and_rewrites_no_bytes(spark, site, tmp_path):
     with stopped_at(BronzeStore, "put", after=True):
         bronze.crawl_to_bronze(spark, site, bronze_dir=str(tmp_path))
+    files = set(tmp_path.glob("objects/**/*.parquet"))
     bronze.crawl_to_bronze(spark, site, bronze_dir=str(tmp_path))
+    assert set(tmp_path.glob("objects/**/*.parquet")) == files
     stored = spark.read.parquet(f"{tmp_path}/objects")
     assert pick(stored, "path", "report_month", "content") == [(DECEMBER, 12, b""), (JANUARY, 1, exports_file(Gạo=1))]
     assert pick(spark.read.parquet(f"{tmp_path}/crawl_rejects"), "url", "reason") == [("/d", "no_article")]
@@ -85,6 +87,15 @@ def test_a_run_stopped_after_bronze_goes_on_with_silver(spark, site, tmp_path):
     assert (tmp_path / "silver/trade/report_year=2026/report_month=1").is_dir()
 
 
+def test_keys_that_cannot_be_files_give_their_trade_like_any_other(spark, tmp_path):
+    names = ["a.xlsx", "%C3%A1" * 50, "..", "a.xlsx/b.xlsx"]
+    log = [(n, 1, f"{PREFIX}/2025/1/{name}", at(), exports_file(Gạo=n)) for n, name in enumerate(names)]
+    log.append((9, 1, f"{PREFIX}//2025/1/a.xlsx", at(), exports_file(Gạo=9)))
+    data = write_inputs(tmp_path, bronze_objects=log)
+    from_tree = pick(silver.trade_from_files(spark, data), "path", "value")
+    assert from_tree == pick(silver.extract_all(spark, data), "path", "value") and len(from_tree) == 4
+
+
 def test_a_mistyped_bronze_folder_does_not_empty_the_silver_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         silver.extract_store(spark, str(tmp_path / "missing"), silver_dir=str(tmp_path))

@@ -22,9 +22,9 @@ STYLES = f"""<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCo
 <xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="166"/></cellXfs></styleSheet>"""
 
 
-def cells_of(rows: str) -> dict:
-    book = Workbook(xlsx_from_xml(("S", rows), sharedStrings=STRINGS, styles=STYLES))
-    return {row_idx: {col: cell for col, cell in enumerate(cells) if cell} for row_idx, cells in book.rows(0)}
+def cells_of(rows: str, styles: str = STYLES) -> dict:
+    decoded, _ = Workbook(xlsx_from_xml(("S", rows), sharedStrings=STRINGS, styles=styles)).sheet(0)
+    return {row_idx: {col: cell for col, cell in enumerate(cells) if cell} for row_idx, cells in decoded}
 
 
 def files(spark, **contents: bytes):
@@ -45,6 +45,9 @@ def files(spark, **contents: bytes):
         ('<c s="2"><v>43196</v></c>', ("date", None, 43196.0)),
         ('<c s="4"><v>1.5</v></c>', ("date", None, 1.5)),
         ('<c t="d"><v>2018-04-06T12:00:00</v></c>', ("date", None, 43196.5)),
+        ('<c t="d"><v>18:00:00</v></c>', ("date", None, 0.75)),
+        ('<c t="inlineStr"><is><t>a_x000D_b_x005F_x000D_</t></is></c>', ("text", "a\rb_x000D_", None)),
+        ('<c t="str"><v>_xD83D__xDE00__xD83D_</v></c>', ("text", "😀\N{REPLACEMENT CHARACTER}", None)),
         ('<c t="b"><v>0</v></c>', ("bool", None, 0.0)),
         ('<c t="e"><v>#DIV/0!</v></c>', None),
         ('<c t="s"><v>1</v></c>', None),
@@ -67,13 +70,30 @@ def test_a_row_without_an_address_is_placed_by_that_of_its_cell():
     assert list(cells_of('<row><c r="B7"><v>1</v></c></row><row><c><v>1</v></c></row>')) == [6, 7]
 
 
+def test_rows_that_are_stored_out_of_order_or_twice_are_placed_by_their_address():
+    stored = [("A3", 3), ("A1", 1), ("B3", 4), ("A2", 2), ("A1", 5)]
+    grid = cells_of("".join(f'<row r="{address[1]}"><c r="{address}"><v>{n}</v></c></row>' for address, n in stored))
+    numbers = [(row, [num for _, _, num in cells.values()]) for row, cells in grid.items()]
+    assert numbers == [(0, [5]), (1, [2]), (2, [3, 4])]
+
+
+@pytest.mark.parametrize(
+    "bad", ["<c><v>1,5</v></c>", '<c t="s"><v>99</v></c>', '<c t="d"><v>soon</v></c>', '<c r="ZZZZ1"><v>1</v></c>']
+)
+def test_a_senseless_cell_costs_only_itself(bad):
+    assert cells_of(f'<row>{bad}<c r="B1"><v>2</v></c></row>') == {0: {1: ("number", None, 2)}}
+
+
+def test_damaged_styles_turn_dates_into_numbers():
+    assert cells_of('<row><c s="1"><v>2</v></c></row>', styles="<styleSheet>") == {0: {0: ("number", None, 2)}}
+
+
 def test_a_sheet_too_large_to_hold_is_streamed_whole_but_checked_first():
     label = "dòng " * 100
-    rows = Workbook(xlsx(("S", [[label, n] for n in range(30_000)]))).rows(0)
-    assert not isinstance(rows, list)
+    rows, _ = Workbook(xlsx(("S", [[label, n] for n in range(30_000)]))).sheet(0)
     assert list(rows) == [(n, [("text", label, None), ("number", None, n)]) for n in range(30_000)]
     with pytest.raises(ParseError):
-        Workbook(xlsx_from_xml(("S", f"<row><c t='str'><v>{label}</v></c></row>" * 30_000 + "<row>"))).rows(0)
+        Workbook(xlsx_from_xml(("S", f"<row><c t='str'><v>{label}</v></c></row>" * 30_000 + "<row>"))).sheet(0)
 
 
 def test_the_bytes_decide_a_files_status(spark):
@@ -90,10 +110,12 @@ def test_the_bytes_decide_a_files_status(spark):
 
 def test_a_damaged_sheet_costs_only_its_own_rows(spark):
     row = "<row><c><v>1</v></c></row>"
-    content = xlsx_from_xml(("cut", row + "<row>"), ("sound", row), ("vast", '<row r="9999999"><c><v>1</v></c></row>'))
+    beyond = '<row r="9999999"><c><v>1</v></c></row>'
+    content = xlsx_from_xml(("cut", row + "<row>"), ("sound", row), ("vast", row + beyond))
     decoded = workbooks.decode_workbooks(files(spark, a=content))
-    assert pick(workbooks.grid_rows(decoded), "sheet_name", "row_idx") == [("sound", 0)]
-    assert pick(workbooks.decode_failures(decoded), "sheet_name") == [("cut",), ("vast",)]
+    assert pick(workbooks.grid_rows(decoded), "sheet_name", "row_idx") == [("sound", 0), ("vast", 0)]
+    failures = pick(workbooks.decode_failures(decoded), "sheet_name", "reason")
+    assert failures == [("cut", "damaged_sheet"), ("vast", "lost_cells")]
 
 
 def test_no_corruption_of_the_bytes_stops_the_job(spark):
@@ -124,15 +146,14 @@ def test_file_tree_returns_files_of_any_name_and_depth(spark, tmp_path):
     root = str(tmp_path / "cây 100%")
     rows = spark.createDataFrame(stored, "archive_id bigint, path string, content binary")
     for _ in range(2):
-        file_tree.write_files(rows, root)
+        file_tree.write_files(rows, rows, root)
     assert pick(file_tree.read_tree(spark, root), "archive_id", "path", "content") == sorted(stored)
 
 
-def test_keys_that_cannot_be_files_are_found_and_never_written(spark, tmp_path):
-    reasons = dict.fromkeys(["../../outside", "a//b", "ế" * 90], "no_file_name") | {"a/b": "also_a_folder"}
-    keys = [(1, path, b"x") for path in [*reasons, "a/b/c"]] + [(2, "a/b", b"x")]
-    rows = spark.createDataFrame(keys, "archive_id bigint, path string, content binary")
-    assert pick(file_tree.unwritable(rows), "path", "reason") == sorted(reasons.items())
-    with pytest.raises(PythonException, match="names no file within the tree"):
-        file_tree.write_files(rows.filter("path = '../../outside'"), str(tmp_path / "tree"))
-    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+def test_keys_that_cannot_be_files_stay_inside_the_tree_and_come_back(spark, tmp_path):
+    names = ["../../../outside", "a//b", "ế" * 100, "a/" * 3000 + "z", "n\0l", "a/b", "a/b/c"]
+    stored = [(1, f"{PREFIX}/{name}", name.encode()) for name in names] + [(2, f"{PREFIX}/a/b", b"x")]
+    rows, root = spark.createDataFrame(stored, "archive_id bigint, path string, content binary"), tmp_path / "tree"
+    file_tree.write_files(rows, rows, str(root))
+    assert pick(file_tree.read_tree(spark, str(root)), "archive_id", "path", "content") == sorted(stored)
+    assert list(tmp_path.iterdir()) == [root] and (root / f"2/{PREFIX}/a/b").is_file()
