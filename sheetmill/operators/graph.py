@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.relational import look_up, named
-from sheetmill.scratch import stage
+from sheetmill.scratch import stage, staging, successive_stages
 
 STEPS_PER_PASS = 5
 MAX_JUMPS_THROUGH_NODE = 16
@@ -20,37 +20,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never grow in number, and a chain takes a logarithmic number of passes.
     """
     oriented = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
-    links = stage(oriented.filter(F.col("node") != F.col("root")).distinct())
+    next_pass = successive_stages()
+    links = next_pass(oriented.filter(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = next_pass(_small_star(_large_star(links)))
     return links
 
 
 def hop_distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The least number of directed edges (``src``, ``dst``) from any seed ``node`` to each reachable one.
 
-    Distances are relaxed until none improves. Breadth-first search would need one step per hop, so
-    each pass also joins the longest jumps so far into jumps of twice the length, and a chain takes a
-    logarithmic number of passes. Jumps only save passes: the edges alone make the result exact.
+    Distances are relaxed until none improves. Each pass starts from the nodes that improved last and writes
+    only those that it improves. Breadth-first search would need one step per hop, so each pass also joins
+    the longest jumps so far into jumps of twice the length, and a chain takes a logarithmic number of
+    passes. Jumps only save passes: the edges alone make the result exact.
     """
-    start = seeds.select("node", F.lit(0).alias("depth")).distinct()
-    jumps = longest = stage(
-        edges.filter(F.col("src") != F.col("dst"))
-        .join(seeds.select(F.col("node").alias("dst")), "dst", "left_anti")
-        .select("src", "dst", F.lit(1).alias("hops"))
-        .distinct()
-    )
-    # Nothing leads back into the seeds, so they take part in the first hop only.
-    known = _relax(start, jumps).filter("improved")
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            known = _relax(known, jumps)
-        known = stage(known)
-        if known.filter("improved").isEmpty():
-            return start.unionByName(known.drop("improved"))
-        if not longest.isEmpty():
-            longest = stage(_doubled(longest))
-            jumps = jumps.unionByName(longest)
+    start = seeds.select("node", *named(depth=F.lit(0), improved=F.lit(True))).distinct()
+    with staging() as stage_for_now:
+        jumps = longest = stage_for_now(
+            edges.filter(F.col("src") != F.col("dst"))
+            .join(seeds.select(F.col("node").alias("dst")), "dst", "left_anti")
+            .select("src", "dst", F.lit(1).alias("hops"))
+            .distinct()
+        )
+        # Nothing leads back into the seeds, so they take part in the first hop only.
+        moved, settled = _relax(start, jumps).filter("improved"), start.limit(0)
+        while True:
+            for _ in range(STEPS_PER_PASS):
+                moved = _nearer_than(settled, _relax(moved, jumps))
+            moved = stage_for_now(moved)
+            moved, settled = moved.filter("improved"), settled.unionByName(moved.filter(~F.col("improved")))
+            if moved.isEmpty():
+                return stage(start.unionByName(settled).groupBy("node").agg(F.min("depth").alias("depth")))
+            if not longest.isEmpty():
+                longest = stage_for_now(_doubled(longest))
+                jumps = jumps.unionByName(longest)
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
@@ -80,13 +84,19 @@ def _degrees(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return ends.groupBy("node").agg(*named(leaving=F.count_if(F.col("end") == 0), entering=F.sum("end")))
 
 
-def _relax(known: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Let every reached node keep its depth and offer one to each node that it has a jump to."""
+def _nearer_than(settled: DataFrame, moved: DataFrame) -> DataFrame:
+    known = settled.select(*named(known_node=F.col("node"), known_depth=F.col("depth")))
+    no_nearer = (F.col("node") == F.col("known_node")) & (F.col("depth") >= F.col("known_depth"))
+    return moved.join(known, no_nearer, "left_anti")
+
+
+def _relax(moved: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Let every node keep its depth, and each one that has just improved offer one along its jumps."""
     depth = F.col("depth")
     kept = F.struct("node", depth, depth.alias("held"))
     offered = F.struct(*named(node=F.col("dst"), depth=depth + F.col("hops"), held=F.lit(None).cast("int")))
     return (
-        known.join(jumps.withColumnRenamed("src", "node"), "node", "left")
+        moved.join(jumps, (F.col("node") == F.col("src")) & F.col("improved"), "left")
         .select(F.inline(F.array(kept, offered)))
         .filter(depth.isNotNull())
         .groupBy("node")

@@ -4,6 +4,7 @@ from itertools import pairwise, product
 from random import Random
 from unittest import mock
 
+from sheetmill import scratch
 from sheetmill.operators import graph, spelling
 from tests.support.spark import pick
 
@@ -30,7 +31,7 @@ def test_components_of_a_long_chain_take_few_passes(spark):
     for node in sorted({src for src, _ in both_ways}):
         if node not in roots:
             roots |= dict.fromkeys(breadth_first([node], both_ways), node)
-    with mock.patch.object(graph, "stage", wraps=graph.stage) as passes:
+    with mock.patch.object(scratch, "written", wraps=scratch.written) as passes:
         found = graph.connected_components(spark.createDataFrame(edges, "src int, dst int"))
     assert pick(found, "node", "root") == sorted((node, root) for node, root in roots.items() if node != root)
     assert passes.call_count <= 12
@@ -41,12 +42,18 @@ def test_distances_along_a_long_two_way_chain_take_few_passes(spark):
     edges += [*pairwise(chain), *pairwise(reversed(chain)), (0, 589), (500, chain[0]), (chain[20], chain[90])]
     seeds = [0, 1, 1, 2000]
     nodes = spark.createDataFrame([(seed,) for seed in seeds], "node int")
-    with mock.patch.object(graph, "stage", wraps=graph.stage) as tables:
+    with mock.patch.object(scratch, "written", wraps=scratch.written) as tables:
         found = graph.hop_distances(nodes, spark.createDataFrame(edges, "src int, dst int"))
     assert pick(found, "node", "depth") == sorted(breadth_first(seeds, edges).items())
     assert tables.call_count <= 16
 
 
+def test_only_nodes_that_have_just_improved_offer_a_depth(spark):
+    moved = spark.createDataFrame([(1, 0, True), (2, 0, False)], "node int, depth int, improved boolean")
+    jumps = spark.createDataFrame([(1, 3, 1), (2, 4, 1)], "src int, dst int, hops int")
+    assert pick(graph._relax(moved, jumps), "node", "improved") == [(1, False), (2, False), (3, True)]
+
+
 def test_clusters_follow_chains_of_single_edits_between_long_keys(spark):
     long = "abcdefghij" * 30
     clusters = [
