@@ -19,9 +19,12 @@ from sheetmill.functions.cells import cell_at, figure_at, figure_of, text_at, te
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
 from sheetmill.layouts.spec import MONTH, QUARTER, Layout, SheetRule, report_is_in, sheet_width
 from sheetmill.operators import grid
-from sheetmill.operators.relational import earliest_per, named
+from sheetmill.operators.relational import earliest_per, named, union_all
 from sheetmill.schemas import REPORT_PERIOD
 
+# More layouts than this are applied in further passes, which keeps each plan a size that compiles.
+LAYOUTS_PER_PASS = 24
+
 # Why an expected table gave nothing, from the earliest step that can fail to the last.
 REJECT_REASONS = {
     "no_sheet": "a sheet that it needs was not found",
@@ -57,13 +60,15 @@ class Extraction:
         missing, and ``first_row`` if the start is. ``last_row`` and ``unit`` complete the description.
         """
         numbered = list(enumerate(self.layouts))
+        places = {f"table_{n}": _candidate_place(layout) for n, layout in numbered}
         located = (
-            grid.outline(self._covered_rows, **{f"table_{n}": _candidate_place(layout) for n, layout in numbered})
+            grid.outline(self._covered_rows, self._could_be_picked(), **places)
             .groupBy(*self._workbook)
             .agg(*(layout.sheet.pick(f"table_{n}").alias(f"table_{n}") for n, layout in numbered))
             .select(*self._workbook, F.inline(F.array(*(self._expected_table(n, layout) for n, layout in numbered))))
             .filter(F.isnotnull("table"))
             .select(*self._workbook, "table", "place.*")
+            .transform(self._with_units)
         )
         tables = self.stage(located if self.only is None else located.join(self.only, list(self.key), "left_semi"))
         if any(layout.skip_heading for layout in self.layouts):
@@ -144,6 +149,26 @@ class Extraction:
         place = F.when(reduce(operator.and_, (F.isnotnull(f"table_{m}") for m in whole)), F.col(f"table_{n}"))
         return F.when(layout.covers_report(), F.struct(*named(table=F.lit(n), place=place)))
 
+    def _could_be_picked(self) -> Column | None:
+        """Whether a sheet's name leaves it a chance; None if some layout goes by titles."""
+        rules = dict.fromkeys(layout.sheet for layout in self.layouts)
+        if any(rule.tests == "title" for rule in rules):
+            return None
+        return reduce(operator.or_, (rule.is_met() for rule in rules))
+
+    def _with_units(self, tables: DataFrame) -> DataFrame:
+        """Add each table's ``unit``. An aggregate of texts sorts its input, so it gets only the rows with one."""
+        probes = [
+            self._covered_rows.filter(layout.covers_report() & text_at(layout.unit_col).isNotNull())
+            .groupBy(*self.key, "sheet_idx")
+            .agg(*named(table=F.lit(n), unit=grid.last_text(layout.unit_col)))
+            for n, layout in enumerate(self.layouts)
+            if layout.unit_col is not None
+        ]
+        if not probes:
+            return tables.withColumn("unit", F.lit(None).cast("string"))
+        return tables.join(union_all(probes), [*self.key, "sheet_idx", "table"], "left")
+
     def _skip_headings(self, tables: DataFrame) -> DataFrame:
         """Move each start that only found a heading on to the first label, which takes another pass."""
         skips, table = self._layout["skip_heading"], [*self.key, "table"]
@@ -215,9 +240,5 @@ def pick_sheets(rows: DataFrame, rules: Mapping[str, SheetRule], **probes: Colum
 
 def _candidate_place(layout: Layout) -> Column:
     """Probe for where the layout's table would stand on a sheet; null unless the sheet qualifies."""
-    place = named(
-        first_row=layout.start.first_row(),
-        last_row=layout.last_row(),
-        unit=F.lit(None).cast("string") if layout.unit_col is None else grid.last_text(layout.unit_col),
-    )
+    place = named(first_row=layout.start.first_row(), last_row=layout.last_row())
     return F.when(layout.sheet.is_met(), F.struct("sheet_idx", "sheet_name", *place))

@@ -11,7 +11,6 @@ from sheetmill.schemas import EDITION_ORDER, FIGURE, PRECEDENCE, REPORT_PERIOD
 
 SECTOR_YEAR = ("archive_id", "price_basis", "sector_key", "year")
 GDP_FIGURE = (*SECTOR_YEAR, "quarter")
-MAX_SORTED_ROWS = 2_000_000
 
 
 def fourth_quarters(facts: DataFrame) -> DataFrame:
@@ -46,12 +45,8 @@ def quarterly_series(facts: DataFrame) -> DataFrame:
     return _printed_figures(latest).filter(~F.col("rivalled")).select(*SECTOR_YEAR, *described)
 
 
-def figure_history(facts: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
-    """The successive values of each figure with the time that each was valid. Quarter 0 is the year.
-
-    The rows of a period bound the statements of its figures. If some period has more than one task
-    should sort, the history is built in blocks.
-    """
+def figure_history(facts: DataFrame) -> DataFrame:
+    """The successive values of each figure with the time that each was valid. Quarter 0 is the year."""
     first_row_reported_first = F.col("row_pos") + F.when(F.col("vintage") == "reported", 0.0).otherwise(0.5)
     statements = (
         with_key(facts, "sector")
@@ -59,9 +54,7 @@ def figure_history(facts: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) ->
         .groupBy(*GDP_FIGURE, *EDITION_ORDER)
         .agg(F.min_by("value", first_row_reported_first).alias("value"))
     )
-    crowded = facts.groupBy("archive_id", "year", "quarter").count().filter(F.col("count") > max_sorted_rows)
-    build = history.versions if crowded.isEmpty() else history.versions_in_blocks
-    return build(statements, GDP_FIGURE)
+    return history.versions(statements, GDP_FIGURE)
 
 
 def real_growth(facts: DataFrame) -> DataFrame:

@@ -32,13 +32,14 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     return cells.filter(F.col("cell").isNotNull()).drop("cells")
 
 
-def outline(rows: DataFrame, **probes: Column) -> DataFrame:
+def outline(rows: DataFrame, wanted: Column | None = None, /, **probes: Column) -> DataFrame:
     """One row per sheet, with the value of each probe.
 
     Probes are aggregates such as :func:`first_text_row`. They may read ``lead_key``, the text key of
-    a row's column 0, where titles and markers stand.
+    a row's column 0, where titles and markers stand. It is not computed on sheets that are not ``wanted``.
     """
-    keyed = rows.withColumn("lead_key", text_key(text_at(0)))
+    lead = text_at(0)
+    keyed = rows.withColumn("lead_key", text_key(lead if wanted is None else F.when(lead.isNotNull() & wanted, lead)))
     return keyed.groupBy(*workbook_columns(rows), "sheet_idx", "sheet_name").agg(*named(**probes))
 
 

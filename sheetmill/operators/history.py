@@ -15,25 +15,13 @@ from sheetmill.scratch import stage
 
 
 def versions(statements: DataFrame, figure: Sequence[str]) -> DataFrame:
-    """One row per version, numbered from 1. Each figure is sorted by one task."""
-    in_order = Window.partitionBy(*figure).orderBy(*EDITION_ORDER)
-    place = F.row_number().over(in_order)
-    validity = named(valid_from=F.col("loaded_at"), valid_to=F.lead("loaded_at").over(in_order))
-    return (
-        statements.withColumn("opens", (place == 1) | ~F.equal_null("value", F.lag("value").over(in_order)))
-        .filter("opens")
-        .select(*figure, place.alias("version"), "value", "workbook_id", *validity)
-    )
-
-
-def versions_in_blocks(statements: DataFrame, figure: Sequence[str]) -> DataFrame:
-    """The same as :func:`versions`, for figures with any number of statements.
+    """One row per version, numbered from 1, for figures with any number of statements.
 
     Each block gets a history of its own, and these are spliced. A block that begins with the value on
     which the one before ended merely continues that version.
     """
     block, version, continued = [*figure, "block"], F.col("version"), F.col("continued")
-    parts = stage(versions(in_blocks(statements, [*figure, *EDITION_ORDER]), block))
+    parts = stage(_versions_within(in_blocks(statements, [*figure, *EDITION_ORDER]), block))
 
     forwards = Window.partitionBy(*figure).orderBy("block")
     later = Window.partitionBy(*figure).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,3 +44,15 @@ def versions_in_blocks(statements: DataFrame, figure: Sequence[str]) -> DataFram
         .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
         .select(parts.drop("block").columns)
     )
+
+
+def _versions_within(statements: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The history of each block on its own."""
+    in_order = Window.partitionBy(*block).orderBy(*EDITION_ORDER)
+    place = F.row_number().over(in_order)
+    validity = named(valid_from=F.col("loaded_at"), valid_to=F.lead("loaded_at").over(in_order))
+    return (
+        statements.withColumn("opens", (place == 1) | ~F.equal_null("value", F.lag("value").over(in_order)))
+        .filter("opens")
+        .select(*block, place.alias("version"), "value", "workbook_id", *validity)
+    )

@@ -14,7 +14,8 @@ from sheetmill.functions.addresses import page_number, page_url
 from sheetmill.functions.periods import is_report_title
 from sheetmill.functions.text import take_until
 from sheetmill.operators.fetches import latest_fetches
-from sheetmill.operators.relational import named, totals_before
+from sheetmill.operators.relational import named, narrowed_to, totals_before
+from sheetmill.schemas import ADDRESS
 
 # The classes of the element that holds a listing's posts, and of a post's note on the next release.
 CONTAINER_CLASS = "archive-container"
@@ -143,7 +144,9 @@ def next_releases(fetches: DataFrame, archives: DataFrame) -> DataFrame:
 
     posts = F.coalesce(container_of("html"), "html")
     notes = markup.element_texts(posts, "span", of_class=NEXT_RELEASE_CLASS)
-    announced = latest_fetches(fetches, next_release_date=F.array_max(F.transform(notes, date_in)))
+    first_pages = archives.select("archive_id", F.col("base_url").alias("url"))
+    latest_date = F.array_max(F.transform(notes, date_in))
+    announced = latest_fetches(narrowed_to(fetches, first_pages, ADDRESS), next_release_date=latest_date)
     days_ahead = F.datediff("next_release_date", F.col("fetched_at").cast("date"))
     status = (
         F.when(F.isnull("fetched_at"), "no_page")
@@ -151,11 +154,8 @@ def next_releases(fetches: DataFrame, archives: DataFrame) -> DataFrame:
         .when(days_ahead < 0, "overdue")
         .otherwise("scheduled")
     )
-    return (
-        archives.select("archive_id", F.col("base_url").alias("url"))
-        .join(announced, ["archive_id", "url"], "left")
-        .select("archive_id", "url", "fetched_at", "next_release_date", *named(days_ahead=days_ahead, status=status))
-    )
+    dated = first_pages.join(announced, list(ADDRESS), "left")
+    return dated.select(*ADDRESS, "fetched_at", "next_release_date", *named(days_ahead=days_ahead, status=status))
 
 
 def _numbered(chained: DataFrame, entries: str, entry: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sheetmill.functions.addresses import bronze_key
 from sheetmill.functions.periods import month_of, title_month, title_year
 from sheetmill.operators import listings
+from sheetmill.operators.articles import attachments
 from sheetmill.operators.fetches import is_good
-from sheetmill.operators.relational import latest_per, look_up, named, union_all
+from sheetmill.operators.relational import latest_per, look_up, named, narrowed_to, union_all
 from sheetmill.schemas import ADDRESS, FILE_KEY, REPORT_PERIOD
 
 MonthSource = Literal["countdown", "title"]
@@ -65,8 +66,11 @@ def audit_countdown(reports: DataFrame) -> DataFrame:
     )
 
 
-def discover(chained: DataFrame, attachments: DataFrame, months: MonthSource) -> DataFrame:
-    """One row per listed report, with its article, attachment, period, ``status`` and ``bronze_key``."""
+def discover(chained: DataFrame, article_log: DataFrame, months: MonthSource) -> DataFrame:
+    """One row per listed report, with its article, attachment, period, ``status`` and ``bronze_key``.
+
+    Only the articles that the chained pages link to are parsed.
+    """
     status = (
         F.when(F.isnull("article_url"), "no_link")
         .when(F.isnull("report_year") | F.isnull("report_month"), "no_period")
@@ -74,7 +78,9 @@ def discover(chained: DataFrame, attachments: DataFrame, months: MonthSource) ->
         .when(F.isnull("attachment_url"), "no_attachment")
         .otherwise("ok")
     )
-    articles = attachments.select("archive_id", F.col("url").alias("article_url"), "fetch_id", "attachment_url")
+    links = chained.select("archive_id", F.explode("links").alias("url"))
+    attached = attachments(narrowed_to(article_log, links, ADDRESS))
+    articles = attached.select("archive_id", F.col("url").alias("article_url"), "fetch_id", "attachment_url")
     linked = listings.with_links(dated_reports(chained, months), chained).withColumnRenamed("link", "article_url")
     return (
         look_up(linked, articles, ["archive_id", "article_url"], "left")

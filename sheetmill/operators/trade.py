@@ -12,6 +12,7 @@ from sheetmill.functions.periods import month_index, month_of, quarter_of, year_
 from sheetmill.functions.text import has_key, key_equals, text_key
 from sheetmill.operators.relational import latest_workbooks, named, rows_of_latest_workbook, with_key
 from sheetmill.schemas import EDITION_ORDER, PRECEDENCE, TOTAL
+from sheetmill.scratch import stage
 
 TRADE_MONTH = ("archive_id", "flow", "year", "month")
 SERIES = ("archive_id", "flow", "product_key")
@@ -105,7 +106,7 @@ def top_products(current: DataFrame, places: int) -> DataFrame:
     The total is a separate aggregate, which lets Spark cut each ranking short before its shuffle.
     """
     group = ["archive_id", "flow", "year"]
-    yearly = _yearly_values(current)
+    yearly = stage(_yearly_values(current))
     ranking = Window.partitionBy(*group).orderBy(F.desc("value"), "product_key")
     return (
         yearly.withColumn("place", F.row_number().over(ranking))

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.operators import fetches, listings, reports
-from sheetmill.operators.relational import union_all
+from sheetmill.operators.relational import rows_with_ids, union_all
 from sheetmill.operators.reports import MonthSource
-from sheetmill.plans.crawl.pages import last_attachment
 from sheetmill.schemas import ADDRESS, FILE_KEY, REPORT_PERIOD
 from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
@@ -50,18 +49,24 @@ class Crawl:
     @cached_property
     def discovered(self) -> DataFrame:
         """The listed reports with their articles, attachments and keys."""
-        return reports.discover(self.chained, last_attachment(self.spark, self.data_dir), self.months)
+        return reports.discover(self.chained, read_pages(self.spark, self.data_dir, "article_pages"), self.months)
 
     @cached_property
     def followed(self) -> DataFrame:
         """The discovered reports with the outcome of their downloads."""
         return stage(reports.follow_attachments(self.discovered, self.input("downloads")))
 
-    def objects(self) -> DataFrame:
-        """The key, period and ``content`` of each workbook to store. The bytes are joined in last."""
+    def chosen_downloads(self) -> DataFrame:
+        """The key and period of each workbook to store, with the ``fetch_id`` of its newest good download."""
         wanted = reports.stored_reports(self.followed).withColumnRenamed("attachment_url", "url")
-        bodies = fetches.latest_fetches(self.input("downloads"), content=F.col("content"))
-        return bodies.join(wanted, list(ADDRESS)).select(*FILE_KEY, *REPORT_PERIOD, "content")
+        newest = fetches.latest_fetches(self.input("downloads"))
+        return newest.join(wanted, list(ADDRESS)).select(*FILE_KEY, *REPORT_PERIOD, "fetch_id")
+
+    def objects(self) -> DataFrame:
+        """The key, period and ``content`` of each workbook to store. No other download's bytes leave the scan."""
+        chosen = stage(self.chosen_downloads())
+        bodies = rows_with_ids(self.input("downloads").select("fetch_id", "content"), chosen.select("fetch_id"))
+        return chosen.join(bodies.dropDuplicates(["fetch_id"]), "fetch_id").drop("fetch_id")
 
     def log_rejects(self, out_dir: str) -> DataFrame:
         """Write the reject log in place of any earlier one, and return it."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,16 +11,13 @@ from sheetmill.functions.text import key_words
 from sheetmill.layouts import catalog, stored
 from sheetmill.layouts.datasets import GDP, INVESTMENT, TRADE, Dataset
 from sheetmill.layouts.spec import Layout
-from sheetmill.operators.extraction import Extraction, extract
-from sheetmill.operators.relational import named
+from sheetmill.operators.extraction import LAYOUTS_PER_PASS, Extraction, extract
+from sheetmill.operators.relational import named, union_all
 from sheetmill.schemas import FIGURE, REPORT_PERIOD, WORKBOOK
-from sheetmill.scratch import output_dir
+from sheetmill.scratch import output_dir, staging
 from sheetmill.sinks.table import Table, publish
 from sheetmill.sources.inputs import read_input, read_sheets
 
-# More layouts than this are applied in further passes, which keeps each plan a size that compiles.
-LAYOUTS_PER_PASS = 24
-
 # The keys of words that mark a forest product: timber, firewood, bamboo, rattan and forest.
 FOREST_WORDS = ("go", "cui", "tre", "nua", "may", "rung")
 
@@ -97,30 +94,39 @@ def labour_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select(*WORKBOOK, "row_pos", "year", "quarter", *described)
 
 
-def farm_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the area, yield and output of crops, and the output of livestock and forestry."""
-    branch = (
+def farm_branch() -> Column:
+    """Whether a fact of the farming layouts is about 'crops', 'forestry' or 'livestock'."""
+    return (
         F.when(F.col("item") == "crops", "crops")
         .when(F.arrays_overlap(key_words("label"), F.lit(list(FOREST_WORDS))), "forestry")
         .otherwise("livestock")
     )
-    described = named(branch=branch, product=F.col("label"), measure=F.col("series"))
+
+
+def farm_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the area, yield and output of crops, and the output of livestock and forestry."""
+    described = named(branch=farm_branch(), product=F.col("label"), measure=F.col("series"))
     facts = extract(read_sheets(spark, data_dir), catalog.FARMING)
     return facts.select(*WORKBOOK, "row_pos", "vintage", "year", "quarter", *described, "value")
 
 
-def extract_by_layout(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write the tables that the rows of the layouts table describe, logging any faulty layout."""
-    out_dir = output_dir(spark, out_dir, "sheets")
+def user_layouts(spark: SparkSession, data_dir: str, out_dir: str) -> list[Layout]:
+    """The usable rows of the layouts table. The faulty ones are logged in the output folder."""
     layouts = read_input(spark, data_dir, "sheet_layouts")
     faulty = stored.with_problems(layouts).filter(F.isnotnull("problem")).select("layout", "problem")
     publish(faulty, f"{out_dir}/layout_rejects")
+    return list(stored.usable_layouts(layouts))
+
 
+def extract_by_layout(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Write the tables that the rows of the layouts table describe, logging any faulty layout."""
+    out_dir = output_dir(spark, out_dir, "sheets")
+    layouts = user_layouts(spark, data_dir, out_dir)
+    passes = [extract(read_sheets(spark, data_dir), some) for some in batched(layouts, LAYOUTS_PER_PASS)]
     table = Table(spark, f"{out_dir}/layout_figures", StructType.fromDDL(_LAYOUT_FIGURES), ("layout", *REPORT_PERIOD))
-    table.clear()
-    for some_layouts in batched(stored.usable_layouts(layouts), LAYOUTS_PER_PASS):
-        facts = extract(read_sheets(spark, data_dir), some_layouts)
-        table.append(facts.withColumnRenamed("series", "measure"))
+    with staging() as stage:
+        figures = [facts.withColumnRenamed("series", "measure") for facts in (*map(stage, passes[1:]), *passes[:1])]
+        table.overwrite(union_all([table.read().limit(0), *figures]))
     return table.read()
 
 

@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 from decimal import Decimal
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.layouts.datasets import SILVER_LAYOUTS
+from sheetmill.layouts.datasets import GDP, SILVER_LAYOUTS
 from sheetmill.operators import editions, extraction, gdp, relational
 from sheetmill.plans.crawl import discovery, pages
 from sheetmill.plans.series import quarterly, trade
@@ -16,7 +17,6 @@ from sheetmill.plans.sheets import checks, explore, tables
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_sheets
 from tests.support.builders import at, frame, sheet_rows
-from tests.support.oracle import assert_same_rows
 from tests.support.spark import executed_plan, pick, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -59,7 +59,7 @@ def test_running_totals_are_exact_across_blocks(spark):
     assert pick(totals, "group", "position", "before") == expected
 
 
-def test_a_hot_figure_has_the_same_history_when_it_is_built_in_blocks(spark):
+def test_the_history_of_a_hot_figure_is_spliced_across_blocks(spark):
     random = Random(4)
     values = [value for _ in range(25) for value in [random.choice([None, 1, 2])] * random.choice([1, 1, 3, 40])]
     rows = [
@@ -67,9 +67,14 @@ def test_a_hot_figure_has_the_same_history_when_it_is_built_in_blocks(spark):
         for n, value in enumerate(values)
         for sector in ["Dịch vụ"] + ["Khai mỏ"] * (n % 50 == 0)
     ]
-    facts = frame(spark, "gdp_facts", rows)
+    expected = []
+    for key, every in (("dichvu", 1), ("khaimo", 50)):
+        opening = [next(same) for _, same in groupby(range(0, len(values), every), values.__getitem__)]
+        ends = [*(at(n // 30) for n in opening[1:]), None]
+        expected += [(key, v, values[n], n, at(n // 30), end) for v, (n, end) in enumerate(zip(opening, ends), 1)]
     with settings(spark, MANY_BLOCKS):
-        assert_same_rows(gdp.figure_history(facts, max_sorted_rows=10).collect(), gdp.figure_history(facts).collect())
+        history = gdp.figure_history(frame(spark, "gdp_facts", rows))
+    assert pick(history, "sector_key", "version", "value", "workbook_id", "valid_from", "valid_to") == expected
 
 
 def test_the_editions_of_a_hot_report_are_chained_across_blocks(spark):
@@ -107,6 +112,26 @@ def test_the_generated_code_of_extraction_is_short_enough_for_the_jvm_to_compile
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_the_first_pass_of_extraction_sorts_no_sheet_rows_but_those_with_a_unit(spark, sample_dir):
+    first_pass = extraction.Extraction(read_sheets(spark, sample_dir), GDP.layouts, stage=lambda rows: rows).tables
+    with settings(spark, NO_BROADCAST):
+        per_sheet = re.findall(r"(\w+)Aggregate\(keys?=\[[^]]*sheet_name", executed_plan(first_pass))
+    assert set(per_sheet) == {"Hash"}
+
+
+def test_downloads_are_chosen_without_moving_their_bytes(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(discovery.Crawl(spark, sample_dir).chosen_downloads())
+    assert all(re.search("Filter|FileScan", line) for line in plan.splitlines() if "content" in line)
+
+
+@pytest.mark.parametrize("job", [discovery.discover_reports, pages.next_release_dates])
+def test_unwanted_pages_are_dropped_before_they_are_parsed(spark, sample_dir, job):
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(job(spark, sample_dir))
+    assert re.search(r"regexp.*html#.*\n(.*Project.*\n)*.*BroadcastHashJoin .*slot#.*LeftSemi", plan)
+
+
 def test_superseded_trade_figures_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(trade.trade_current(spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
