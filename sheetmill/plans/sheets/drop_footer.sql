@@ -1,2 +1,3 @@
 -- uses: readable_rows
-SELECT workbook_id, sheet_idx, row_idx, texts[1] AS lead, texts[2] AS label FROM readable_rows WHERE row_idx < end_row
+SELECT workbook_id, archive_id, report_year, report_month, sheet_idx, sheet_name, row_idx, cells FROM readable_rows
+WHERE row_idx < end_row

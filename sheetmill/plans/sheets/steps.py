@@ -1,12 +1,14 @@
 """Single steps of the extraction, each run alone, to see why a layout cuts what it does."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import cell_at, figure_at, text_at
 from sheetmill.functions.periods import month_index, month_of, quarter_of, year_of
+from sheetmill.functions.text import Keywords, containing
 from sheetmill.layouts import catalog
 from sheetmill.layouts.datasets import GDP, SILVER_LAYOUTS, TRADE
 from sheetmill.layouts.spec import MONTH, QUARTER, YEAR, AfterMarker, FirstText, Layout, layout_for_report
@@ -18,6 +20,8 @@ from sheetmill.schemas import REPORT_PERIOD, WORKBOOK
 from sheetmill.scratch import stage
 from sheetmill.sources.inputs import read_sheets
 
+MarkerMatch = Literal["contains", "equals"]
+
 
 def quarter_end_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the workbooks that end a quarter, the only ones with GDP and investment."""
@@ -83,9 +87,11 @@ def skip_until_text(spark: SparkSession, data_dir: str, *, col: int = 1) -> Data
     return _trim(spark, data_dir, FirstText(col).first_row()).drop("row_pos")
 
 
-def skip_through_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows of every sheet below its first heading of main commodities."""
-    return _trim(spark, data_dir, AfterMarker(catalog.COMMODITIES_MARKER).first_row()).drop("row_pos")
+def skip_through_marker(
+    spark: SparkSession, data_dir: str, *, marker: str = "mathangchuyeu", match: MarkerMatch = "contains"
+) -> DataFrame:
+    """Keep the rows of every sheet below the first whose text key in column 0 contains, or equals, a marker."""
+    return renumber_rows(spark, data_dir, marker=marker, match=match).drop("row_pos")
 
 
 def drop_footer(spark: SparkSession, data_dir: str, *, footer_rows: int = 1) -> DataFrame:
@@ -93,9 +99,12 @@ def drop_footer(spark: SparkSession, data_dir: str, *, footer_rows: int = 1) ->
     return _trim(spark, data_dir, F.min("row_idx"), footer_rows).drop("row_pos")
 
 
-def renumber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the rows below every sheet's total from 0, blank ones included."""
-    return _trim(spark, data_dir, AfterMarker(catalog.TOTAL_MARKER).first_row())
+def renumber_rows(
+    spark: SparkSession, data_dir: str, *, marker: str = "tongso", match: MarkerMatch = "equals"
+) -> DataFrame:
+    """Number the rows below every sheet's marker from 0, blank ones included."""
+    keywords = {"contains": containing(marker), "equals": Keywords(equals=marker)}[match]
+    return _trim(spark, data_dir, AfterMarker(keywords).first_row())
 
 
 def label_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +128,11 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trim(spark: SparkSession, data_dir: str, first_row: Column, footer_rows: int = 0) -> DataFrame:
+    """The rows that are left, as a grid like the input, so that steps can follow each other."""
     rows = read_sheets(spark, data_dir)
     spans = stage(grid.outline(rows, first_row=first_row, last_row=grid.last_row_above_footer(footer_rows)))
-    texts = named(lead=text_at(0), label=text_at(1))
-    return grid.rows_within(rows, spans).select(*grid.ROW_KEY, "block", "row_pos", *texts).distinct().drop("block")
+    kept = grid.rows_within(rows, spans).select(*rows.columns, "block", "row_pos")
+    return kept.dropDuplicates([*grid.ROW_KEY, "block"]).drop("block")
 
 
 def _table_rows(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:

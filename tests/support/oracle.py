@@ -7,10 +7,11 @@ import duckdb
 import pyarrow as pa
 
 from sheetmill.plans import equivalent_sql
-from sheetmill.schemas import INPUTS
+from sheetmill.schemas import CELLS, INPUTS
 from tests.support import plain_html
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES[str(duckdb.sqltype("STRUCT(kind VARCHAR, text VARCHAR, num DOUBLE)[]"))] = CELLS
 
 
 class Oracle:
@@ -66,6 +67,8 @@ def _order(row: tuple) -> list:
 
 
 def _equal(got, wanted) -> bool:
+    if isinstance(got, tuple) and isinstance(wanted, dict):
+        wanted = tuple(wanted.values())
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
