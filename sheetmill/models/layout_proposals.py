@@ -3,7 +3,7 @@
 A data row is one with a number that has a text somewhere to its left. From these rows follow a
 sheet's label and measure columns, and from the rows around them its title, marker, headings and
 footer. Sheets that agree in title, label column and measure columns form a group, and the group
-votes on the rest.
+votes on the rest. Each proposed rule is then tried on all workbooks, to see whose sheets it would pick.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,11 @@ SHAPE = ["title_key", "label_col", "measure_cols"]
 
 # A column is a measure if at least this share of the data rows has a number in it.
 MIN_FILLED_SHARE = 0.1
+# A shorter title would match too much by chance.
+MIN_TITLE_LETTERS = 6
+# A rule is usable if at least this share of the sheets that it picks have its shape.
+MIN_OWN_SHARE = 0.8
+_ONE_YEAR = 100
 # The keys of "quý III", "tháng" and "năm", with which titles name their period.
 _PERIOD_WORDS = r"(?<=.)(quy(i{1,3}|iv))?(thang)?(nam)?\z"
 
@@ -27,7 +32,11 @@ _PERIOD_WORDS = r"(?<=.)(quy(i{1,3}|iv))?(thang)?(nam)?\z"
 def propose_layouts(rows: DataFrame, min_sheets: int) -> DataFrame:
     """One row per shape that at least ``min_sheets`` sheets have, in the form of the layouts table.
 
-    The number of ``sheets``, their usual ``start_row`` and an example help to weigh a proposal.
+    ``own_picks`` and ``other_picks`` count the sheets of its own and of other groups that a proposal's rule
+    would pick. Its ``status`` is 'untitled' if it has no title to go by, 'outvoted' if its rule would too
+    often pick another group's sheet, and else 'usable'. Only usable proposals have ``title_keys``, so the
+    others are refused if they are put into the layouts table as they are. A shape that was seen in the year
+    before the newest report has no ``last_period``.
     """
 
     def vote(name: str) -> Column:
@@ -37,40 +46,85 @@ def propose_layouts(rows: DataFrame, min_sheets: int) -> DataFrame:
         name = F.concat_ws("_", F.coalesce(F.get("headings", n), F.lit("column")), col.cast("string"))
         return F.struct(*named(name=name, col=col))
 
-    groups = (
-        sheet_shapes(rows)
-        .groupBy(*SHAPE)
+    described = stage(_describe_rows(rows))
+    shapes = stage(sheet_shapes(described).withColumn("layout", _layout_name()))
+    newest = described.agg(F.max("period")).first()[0] or 0
+    last_period = F.when(F.max("period") <= newest - _ONE_YEAR, F.max("period"))
+    groups = stage(
+        shapes.groupBy("layout", *SHAPE)
         .agg(
-            *named(sheets=F.count("*"), first_period=F.min("period"), last_period=F.max("period")),
+            *named(sheets=F.count("*"), first_period=F.min("period"), last_period=last_period),
             F.min(F.struct(*SHEET)).alias("example"),
             *map(vote, ("start_marker", "start_row", "footer_rows", "headings")),
         )
+        .filter(F.col("sheets") >= min_sheets)
     )
-    columns = F.concat_ws("_", F.col("label_col").cast("string"), F.col("measure_cols").cast("array<string>"))
-    digest = F.left(F.md5(F.concat("title_key", columns)), F.lit(8))
-    return groups.filter(F.col("sheets") >= min_sheets).select(
-        F.concat_ws("_", F.left("title_key", F.lit(40)), digest).alias("layout"),
+    tried = groups.join(_try_rules(groups, described, shapes), "layout", "left").fillna(0, ["own_picks", "other_picks"])
+    own = F.col("own_picks")
+    status = (
+        F.when(F.length("title_key") < MIN_TITLE_LETTERS, "untitled")
+        .when((own == 0) | (own < MIN_OWN_SHARE * (own + F.col("other_picks"))), "outvoted")
+        .otherwise("usable")
+    )
+    return tried.select(
+        "layout",
         "first_period",
         "last_period",
-        F.array("title_key").alias("title_keys"),
-        F.lit(True).alias("take_last"),
+        F.when(status == "usable", F.array("title_key")).alias("title_keys"),
+        F.coalesce("take_last", F.lit(True)).alias("take_last"),
         F.nullif("start_marker", F.lit("")).alias("start_marker"),
         "footer_rows",
         "label_col",
         F.transform("measure_cols", measure).alias("measures"),
+        status.alias("status"),
+        "title_key",
         "start_row",
         "sheets",
+        "own_picks",
+        "other_picks",
         *named(example_workbook_id=F.col("example.workbook_id"), example_sheet_idx=F.col("example.sheet_idx")),
     )
 
 
-def sheet_shapes(rows: DataFrame) -> DataFrame:
+def sheet_shapes(described: DataFrame) -> DataFrame:
     """One row per sheet that has data rows, with its shape and the details that its group votes on."""
-    described = stage(_describe_rows(rows))
     placed = described.join(stage(_data_blocks(described)), SHEET)
     return _surroundings(placed).join(_measure_columns(placed), SHEET)
 
 
+def _layout_name() -> Column:
+    columns = F.concat_ws("_", F.col("label_col").cast("string"), F.col("measure_cols").cast("array<string>"))
+    return F.concat_ws("_", F.left("title_key", F.lit(40)), F.left(F.md5(F.concat("title_key", columns)), F.lit(8)))
+
+
+def _try_rules(groups: DataFrame, described: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Whether each layout does better to ``take_last`` or the first matching sheet, and what it then picks.
+
+    Titles are sought in the distinct keys of column 0, by an equi-join on their first letters.
+    """
+    lead, period = F.col("lead"), F.col("period")
+    leads = described.select(*SHEET, "period", text_key(F.get("texts", 0)).alias("lead")).distinct()
+    leads = leads.filter(F.length(lead) >= MIN_TITLE_LETTERS)
+    starts = F.regexp_extract_all(lead, F.lit(f"(?=(.{{{MIN_TITLE_LETTERS}}}))"), 1)
+    vocabulary = leads.select(lead).distinct().withColumn("start", F.explode(F.array_distinct(starts)))
+    rules = groups.withColumn("start", F.left("title_key", F.lit(MIN_TITLE_LETTERS)))
+    matches = vocabulary.join(rules, "start").filter(lead.contains(F.col("title_key")))
+
+    choices = F.create_map(F.lit(False), F.min("sheet_idx"), F.lit(True), F.max("sheet_idx"))
+    is_own = F.equal_null("layout", "shape")
+    outcomes = (
+        leads.join(matches.select(lead, "layout", "first_period", "last_period"), "lead")
+        .filter(period.between(F.col("first_period"), F.coalesce("last_period", period)))
+        .groupBy("layout", "workbook_id")
+        .agg(choices.alias("choices"))
+        .select("layout", "workbook_id", F.explode("choices").alias("take_last", "sheet_idx"))
+        .join(shapes.select(*SHEET, F.col("layout").alias("shape")), SHEET, "left")
+        .groupBy("layout", "take_last")
+        .agg(*named(own_picks=F.count_if(is_own), other_picks=F.count_if(~is_own)))
+    )
+    return latest_per(outcomes, ["layout"], ["own_picks", "take_last"])
+
+
 def _describe_rows(rows: DataFrame) -> DataFrame:
     """Reduce each distinct row to its texts, the columns of its numbers, and the column of its label."""
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import local_figure
 from sheetmill.layouts.datasets import SILVER_LAYOUTS, TRADE
+from sheetmill.models.suggestions import suggest_sheets
 from sheetmill.operators import editions, investment
 from sheetmill.operators.extraction import Extraction
-from sheetmill.operators.relational import latest_per
 from sheetmill.plans.sheets.explore import sheet_topic_model
 from sheetmill.schemas import WORKBOOK
 from sheetmill.scratch import output_dir, stage
@@ -24,11 +24,9 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggested_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each table whose sheet no rule finds, suggest the sheet that the topic model takes for it."""
-    missing = sheet_rejects(spark, data_dir).filter(F.col("reason") == "no_sheet").drop("reason")
-    sheets = sheet_topic_model(spark, data_dir).replace(ITEM_OF_TOPIC, subset=["topic"]).drop("split")
-    candidates = missing.join(sheets.withColumnRenamed("topic", "item"), ["workbook_id", "item"])
-    return latest_per(candidates, [*WORKBOOK, "item"], ["confidence", "sheet_idx"])
+    """For each sheet that a table needs and no rule finds, suggest the one that the topic model takes for it."""
+    topics = sheet_topic_model(spark, data_dir).replace(ITEM_OF_TOPIC, subset=["topic"]).drop("split")
+    return suggest_sheets(read_sheets(spark, data_dir), SILVER_LAYOUTS, topics.withColumnRenamed("topic", "item"))
 
 
 def unparsed_measures(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

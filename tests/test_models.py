@@ -13,9 +13,10 @@ from sheetmill.models.layout_proposals import propose_layouts
 from sheetmill.operators import extraction
 from sheetmill.plans.series import trade
 from sheetmill.plans.sheets import checks, explore
-from sheetmill.sources.inputs import read_input
+from sheetmill.sources.inputs import read_input, read_sheets
 from tests.support.builders import frame, sheet_rows, write_inputs
 from tests.support.oracle import Oracle, assert_matches
+from tests.support.reports import annual_gdp, exports
 from tests.support.spark import pick
 
 _ = None
@@ -73,6 +74,16 @@ def test_a_nameless_sheet_is_suggested_for_the_table_that_the_rules_miss(spark,
     assert pick(checks.suggested_sheets(spark, data), "workbook_id", "item", "sheet_idx") == [(2, "export", 1)]
 
 
+def test_no_sheet_is_suggested_that_a_rule_has_taken_or_excludes(spark, tmp_path):
+    (current, constant), (_, lines) = annual_gdp(1, 2), exports(Gạo=1)
+    misspelt = ("", [["Tổng sản phẩm trong nước, giá so sánh"], ["Tổng số"], [None, "Dịch vụ", 0, 2]])
+    rows = sheet_rows((2020, 6), current, constant, ("XK", lines))
+    rows += sheet_rows((2020, 6), current, ("XK quý", lines), workbook=2)
+    rows += sheet_rows((2020, 6), misspelt, current, workbook=3)
+    data = write_inputs(tmp_path, sheet_rows=rows, sheet_topics=[(1, 0, "gdp"), (1, 1, "gdp"), (1, 2, "exports")])
+    assert pick(checks.suggested_sheets(spark, data), "workbook_id", "series", "sheet_idx") == [(3, "constant", 0)]
+
+
 def test_topics_come_from_training_labels_only_even_for_a_sheet_without_words(spark, tmp_path):
     sheets = [("XK", [["Hàng xuất khẩu"]]), ("CPI", [["Biến động giá"]]), ("", [[]])]
     rows = [row for workbook in (1, 5) for row in sheet_rows((2020, 1), *sheets, workbook=workbook)]
@@ -100,14 +111,35 @@ def test_a_proposed_layout_cuts_out_the_table_that_it_was_learnt_from(spark):
     assert pick(facts, "workbook_id", "label", "series", "value") == [(n, *fact) for n in (1, 2) for fact in expected]
 
 
-def test_proposals_rediscover_the_layouts_that_users_wrote(spark, sample_dir):
-    proposals = stored.with_problems(explore.layout_discovery(spark, sample_dir))
-    proposals = proposals.withColumn("cols", F.col("measures.col")).collect()
-    assert len({proposal.layout for proposal in proposals if proposal.problem is None}) == len(proposals)
+def test_untitled_and_outvoted_shapes_are_unusable_and_only_old_ones_end(spark):
+    wide, narrow, untitled = [["Sản lượng"], [_, "Cá", 1, 2]], [["Sản lượng"], [_, "Cá", 1]], [[_, "Cá", 1]]
+    books = [((2018, 1), wide), ((2018, 2), narrow), *(((2020, month), wide) for month in range(1, 9))]
+    books += [((2020, 9), narrow), ((2017, 1), untitled)]
+    rows = [row for n, (period, sheet) in enumerate(books) for row in sheet_rows(period, ("", sheet), workbook=n)]
+    proposals = propose_layouts(frame(spark, "sheet_rows", rows), min_sheets=1)
+    assert pick(proposals, "status", "last_period", "own_picks", "other_picks") == [
+        ("outvoted", _, 2, 8),
+        ("untitled", 201701, 0, 0),
+        ("usable", _, 9, 2),
+    ]
+    assert len(list(stored.usable_layouts(proposals))) == 1
+
+
+def test_proposals_rediscover_the_layouts_that_users_wrote_and_pick_what_they_claim(spark, sample_dir):
+    table = explore.layout_discovery(spark, sample_dir)
+    proposals = stored.with_problems(table).withColumn("cols", F.col("measures.col")).collect()
+    assert len({proposal.layout for proposal in proposals}) == len(proposals)
+    assert all((proposal.problem is None) == (proposal.status == "usable") for proposal in proposals)
+    usable = {proposal.layout: proposal for proposal in proposals if proposal.problem is None}
     for written in read_input(spark, sample_dir, "sheet_layouts").collect():
         assert any(
             all(key in proposal.title_keys[0] for key in written.title_keys)
             and proposal.label_col == written.label_col
             and {measure.col for measure in written.measures} <= set(proposal.cols)
-            for proposal in proposals
+            for proposal in usable.values()
         ), written.layout
+
+    layouts = list(stored.usable_layouts(table))
+    picks = extraction.Extraction(read_sheets(spark, sample_dir), layouts).tables.filter(F.isnotnull("sheet_idx"))
+    picked = {layouts[n].name: count for n, count in picks.groupBy("table").count().collect()}
+    assert picked == {name: proposal.own_picks + proposal.other_picks for name, proposal in usable.items()}
