@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from sheetmill.plans import equivalent_sql
-from sheetmill.plans.lake import bronze, silver
+from sheetmill.plans.lake import bronze, further, repair, silver
 from sheetmill.plans.streams.jobs import stream_extract_all
 from sheetmill.sinks.silver import SilverStore
 from tests.support import plain_workbook
@@ -148,15 +148,58 @@ def test_bronze_trade_current(spark, data_dir, stored):
     assert_matches(silver.bronze_trade_current(spark, data_dir), stored.oracle.db.sql(current))
 
 
-def test_misfiled_workbooks(spark, data_dir, crawled):
+def printed_periods(files: Files) -> dict:
     printed = {}
-    for key, _, _, cells in crawled.sheets():
+    for key, _, _, cells in files.sheets():
         texts = unicodedata.normalize("NFC", "|".join(cell["text"] or "" for cell in (cells or {}).values())).lower()
         for month, year in re.findall(r"tháng (\d+)/(\d{4})", texts):
             if int(month) <= 12:
                 printed[key] = max(printed.get(key, ()), (int(year), int(month)))
+    return printed
+
+
+def test_further_tables_equal_those_cut_from_sheet_rows(spark, data_dir, stored):
+    figures = further.extract_further_tables(spark, data_dir).drop("report_year", "report_month")
+    columns = {
+        "extract_by_layout": "layout, row_pos, measure, NULL, NULL, label, value",
+        "investment_by_sheet_name": "'investment_by_sheet_name', row_pos, vintage, year, quarter, investment_type, value",
+    }
+    for name, own in columns.items():
+        expected = stored.select(own, equivalent_sql.statement(name)).fetchall()
+        assert_same_rows(figures.filter(figures.dataset == name).drop("dataset").collect(), expected)
+
+
+def test_derive_quarters(spark, data_dir, stored):
+    for table, name in (("gdp_facts", "gdp"), ("investment_facts", "investment_by_title")):
+        facts = f"SELECT *, NULL::TIMESTAMP AS loaded_at FROM ({equivalent_sql.statement(name)})"
+        stored.oracle.db.execute(f"CREATE OR REPLACE VIEW {table} AS {facts}")
+    expected = f"""
+        SELECT archive_id, 'gdp' AS dataset, price_basis AS series, year, 4 AS quarter, sector_key AS label,
+               NULL AS path, NULL AS row_pos, status, value
+        FROM ({equivalent_sql.statement("gdp_q4_residual")})
+        UNION ALL
+        SELECT archive_id, 'investment', 'investment', year, quarter, investment_type, path, row_pos,
+               if(vintage = 'reported', 'reported', 'filled'), value
+        FROM ({equivalent_sql.statement("investment_backfill")}) NATURAL JOIN files"""
+    assert_matches(further.derive_quarters(spark, data_dir), stored.oracle.db.sql(expected))
+
+
+def test_refile_workbooks(spark, data_dir, crawled):
+    outcome, printed = repair.refile_workbooks(spark, data_dir).collect(), printed_periods(crawled)
+    digests = crawled.oracle.rows("SELECT archive_id, path, sha256(content) FROM files")
+    assert sorted((row.archive_id, row.old_path, row.sha256) for row in outcome) == sorted(digests)
+    placed = {(row.archive_id, row.path) for row in outcome if row.path}
+    assert len(placed) == sum(row.action != "set_aside" for row in outcome)
+    for row in outcome:
+        prefix, *filed, name = row.old_path.split("/")
+        target = "/".join([prefix, *map(str, printed.get((row.archive_id, row.old_path), filed)), name])
+        assert (row.archive_id, target) in placed and row.path in (target, None)
+        assert (row.action == "kept") == (target == row.old_path)
+
+
+def test_misfiled_workbooks(spark, data_dir, crawled):
     expected = []
-    for (archive, path), (year, month) in printed.items():
+    for (archive, path), (year, month) in printed_periods(crawled).items():
         filed_year, filed_month = map(int, path.split("/")[1:3])
         if months_off := (filed_year - year) * 12 + filed_month - month:
             expected.append((archive, path, filed_year, filed_month, year, month, months_off))
