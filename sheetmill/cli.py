@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ from sheetmill.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, data_dir)`` in the plans package, by name."""
-    names = [found.name for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
+def find_jobs(package: ModuleType = plans) -> dict[str, Job]:
+    """The public functions of ``(spark, data_dir)`` in a package, by name."""
+    names = [found.name for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
     return {
         name: function
         for module in map(importlib.import_module, names)
@@ -29,11 +30,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = plans) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its simple keyword arguments."""
     parser = argparse.ArgumentParser(prog="sheetmill", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(package).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -45,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, package: ModuleType = plans) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(package).parse_args(argv))
     job, master, save = options.pop("job"), options.pop("master"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sheetmill").setLevel(logging.INFO)

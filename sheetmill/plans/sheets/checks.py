@@ -9,7 +9,6 @@ from sheetmill.models.suggestions import suggest_sheets
 from sheetmill.operators import editions, investment
 from sheetmill.operators.extraction import Extraction
 from sheetmill.plans.sheets.explore import sheet_topic_model
-from sheetmill.schemas import WORKBOOK
 from sheetmill.scratch import output_dir, stage
 from sheetmill.sinks.table import publish
 from sheetmill.sources.inputs import read_input, read_sheets

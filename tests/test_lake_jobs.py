@@ -162,10 +162,10 @@ def test_further_tables_equal_those_cut_from_sheet_rows(spark, data_dir, stored)
     figures = further.extract_further_tables(spark, data_dir).drop("report_year", "report_month")
     columns = {
         "extract_by_layout": "layout, row_pos, measure, NULL, NULL, label, value",
-        "investment_by_sheet_name": "'investment_by_sheet_name', row_pos, vintage, year, quarter, investment_type, value",
+        "investment_by_sheet_name": "'{name}', row_pos, vintage, year, quarter, investment_type, value",
     }
     for name, own in columns.items():
-        expected = stored.select(own, equivalent_sql.statement(name)).fetchall()
+        expected = stored.select(own.format(name=name), equivalent_sql.statement(name)).fetchall()
         assert_same_rows(figures.filter(figures.dataset == name).drop("dataset").collect(), expected)
 
 

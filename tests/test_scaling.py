@@ -129,7 +129,8 @@ def test_downloads_are_chosen_without_moving_their_bytes(spark, sample_dir):
 def test_unwanted_pages_are_dropped_before_they_are_parsed(spark, sample_dir, job):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(job(spark, sample_dir))
-    assert re.search(r"regexp.*html#.*\n(.*Project.*\n)*.*BroadcastHashJoin .*slot#.*LeftSemi", plan)
+    above, below = re.split("BroadcastHashJoin .*slot#.*LeftSemi", plan)
+    assert re.search("regexp.*html#", above) and "regexp" not in below and "html#" in below
 
 
 def test_superseded_trade_figures_are_dropped_before_the_shuffle(spark, sample_dir):

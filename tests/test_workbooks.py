@@ -4,7 +4,6 @@ from random import Random
 from xml.etree.ElementTree import ParseError
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sheetmill.layouts.datasets import SILVER_LAYOUTS

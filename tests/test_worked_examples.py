@@ -57,7 +57,8 @@ def test_a_resumed_crawl_owes_the_next_page_and_what_its_reports_lack(run):
     pages = [page(1, 1, report(3, "/a"), report(2, "/b")), page(1, 2, status=503), page(2, 1, ("2024", "/x"))]
     articles = [(1, 1, "/a", at(), 200, article_page("/t3.xlsx")), (2, 1, "/b", at(), 404, "")]
     articles += [(3, 1, "/b", at(1), _, _)] * 2
-    assert run(discovery.crawl_resume, report_archives=archives(_, _, _), listing_pages=pages, article_pages=articles) == [
+    owed = run(discovery.crawl_resume, report_archives=archives(_, _, _), listing_pages=pages, article_pages=articles)
+    assert owed == [
         (1, "article", "/b", 2, _),
         (1, "download", "/t3.xlsx", 0, _),
         (1, "listing", f"{BASE}?paged=2", 1, 503),
@@ -86,7 +87,7 @@ def test_copies_point_to_the_earliest_file_of_their_own_archive(run):
         (1, "2025/1/empty", 0, b""),
         (2, "2025/1/first", -9, b"x"),
     ]
-    log = [(n, archive, f"{PREFIX}/{name}", at(time), content) for n, (archive, name, time, content) in enumerate(files)]
+    log = [(n, archive, f"{PREFIX}/{name}", at(time), body) for n, (archive, name, time, body) in enumerate(files)]
     assert run(bronze.duplicate_workbooks, bronze_objects=log) == [
         (1, f"{PREFIX}/{name}", f"{PREFIX}/2025/1/first", 4, same)
         for name, same in [("2025/1/same", True), ("2025/2/other", False), ("undated", _)]
@@ -147,7 +148,8 @@ def test_drift_compares_the_latest_editions_three_months_apart(run):
         for n, (period, *names) in enumerate(books)
         for row in sheet_rows(period, *((name, [[]]) for name in names), workbook=n)
     ]
-    assert run(checks.layout_drift, sheet_rows=rows) == [(1, 2020, 3, "dulich", "added"), (1, 2020, 3, "gia", "removed")]
+    drift = run(checks.layout_drift, sheet_rows=rows)
+    assert drift == [(1, 2020, 3, "dulich", "added"), (1, 2020, 3, "gia", "removed")]
 
 
 def test_the_column_profile_counts_each_cell_once(run):
@@ -207,6 +209,6 @@ def test_the_panel_needs_three_months_of_trade_and_fills_investment_from_the_nex
 
 
 def test_trimming_below_any_marker_keeps_all_cells(spark, tmp_path):
-    data = write_inputs(tmp_path, sheet_rows=sheet_rows((2020, 1), ("S", [["x"], ["Cả nước:"], [], [_, "a", 1, 2]])) * 2)
-    kept = steps.renumber_rows(spark, data, marker="nuoc", match="contains")
+    rows = sheet_rows((2020, 1), ("S", [["x"], ["Cả nước:"], [], [_, "a", 1, 2]]))
+    kept = steps.renumber_rows(spark, write_inputs(tmp_path, sheet_rows=rows * 2), marker="nuoc", match="contains")
     assert pick(kept, "row_pos", "row_idx", "cells.num") == [(0, 2, []), (1, 3, [_, _, 1, 2])]
