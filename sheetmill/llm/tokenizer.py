@@ -35,8 +35,9 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _RESPELLED_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 
-# A space and then printable Latin characters, which every version of Unicode classifies alike.
-_PLAIN_WORD = "^[ \n][!-~¡-ɏ]+$"
+# A space and then printable Latin characters, which every version of Unicode classifies alike. Long words
+# are left out because merging them by rank takes quadratic time.
+_PLAIN_WORD = "^[ \n][!-~¡-ɏ]{1,64}$"
 
 
 class Encoder:

@@ -41,7 +41,8 @@ def test_every_piece_is_in_one_bin_and_no_later_piece_would_have_fitted(lengths)
 
 def test_pieces_lie_gapless_in_their_sequences_and_give_back_the_documents(spark, plain_tokenizer):
     exact = [(500 + n, "a" + " a" * n) for n in (61, 62, 63, 126, 127)]
-    rows = [*((n, prose(n, n % 23)) for n in range(300)), *exact, (600, prose(0, 20_000)), *ODD_ROWS]
+    rows = [*((n, prose(n, n % 23)) for n in range(300)), *exact, *ODD_ROWS]
+    rows += [(600, prose(0, 20_000)), (601, "one long " + "word" * 50_000)]
     packed = pack(cut_pieces(documents(spark, rows), end_id=2, capacity=64), 64)
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble(packed).collect()}
 
