@@ -27,7 +27,7 @@ QUERIES_PER_TASK = 2048
 MAX_PIVOTS = 1024
 MAX_SAMPLED_COMPONENTS = 1 << 21
 
-_LLOYD_STEPS = 5
+_SAMPLED_PER_PIVOT, _LLOYD_STEPS = 16, 5
 _DISTANCES_AT_ONCE = 1 << 21
 
 
@@ -113,7 +113,7 @@ def build_index(
 ) -> PivotIndex:
     """Index every row of ``vec_id`` and an integer ``vector``.
 
-    The pivots are k-means centres of a sample with at most ``max_sampled_components`` numbers in all. They
+    The pivots are k-means centres of a sample with about ``max_sampled_components`` numbers at most. They
     decide only how much a search can skip, never what it finds.
 
     A row takes no part if its id, its vector or a component is null, or if the vector's squared length does
@@ -122,8 +122,10 @@ def build_index(
     """
     rows = _usable(vectors, "vec_id")
     n_rows, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(max(max_sampled_components // width, 1)).toArrow()
-    centres = _k_means(annuli.matrix(sample["vector"], width).astype(float), min(math.isqrt(n_rows), max_pivots))
+    n_pivots = min(math.isqrt(n_rows), max_pivots)
+    n_sampled = min(_SAMPLED_PER_PIVOT * n_pivots, max_sampled_components // width + 1)
+    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(n_sampled).toArrow()
+    centres = _k_means(annuli.matrix(sample["vector"], width).astype(float), n_pivots)
     pivots = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,6 @@ def _with_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> It
 def _k_means(sample: np.ndarray, k: int) -> np.ndarray:
     if not len(sample):
         return np.zeros((1, sample.shape[1]))
-    sample = sample[: 16 * k]
     centres = sample[:k]
     for _ in range(_LLOYD_STEPS):
         parts = np.array_split(sample, len(sample) * k // _DISTANCES_AT_ONCE + 1)
