@@ -29,11 +29,6 @@ KEY_SETTING = "spark.sheetmill.pseudonyms.secret"
 TRIAL_KEY = "for trials only"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, spread over all cores if it has too few splits."""
-    return fill_cores(spark.read.parquet(input_path(data_dir, "documents")))
-
-
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """Train on the documents that have a quality label, except for a fifth that is held out."""
     labels = docs.sparkSession.read.parquet(input_path(data_dir, "labels"))
@@ -45,13 +40,13 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
         log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
-    changed = pseudonyms.pseudonymize(read_documents(spark, data_dir), key or TRIAL_KEY)
+    changed = pseudonyms.pseudonymize(_documents(spark, data_dir), key or TRIAL_KEY)
     return changed.withColumns({"n_chars": F.length("text").cast("long"), "n_replaced": F.size("replaced")})
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(read_documents(spark, data_dir), end_id=END_OF_DOCUMENT)
+    pieces = packing.cut_pieces(_documents(spark, data_dir), end_id=END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
@@ -90,12 +85,12 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger_dir: str | Non
 
 def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document, and how they fall to its lines."""
-    return token_counts.count_tokens(read_documents(spark, data_dir), token_counts.line_sections(text_or_empty()))
+    return token_counts.count_tokens(_documents(spark, data_dir), token_counts.line_sections(text_or_empty()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, the decision that follows, and whether its label was held out."""
-    docs = read_documents(spark, data_dir)
+    docs = _documents(spark, data_dir)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
     scored = quality_model(docs, data_dir).score(docs.select("doc_id", "text"))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -103,19 +98,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ in at most a twentieth of their characters."""
-    return edit_fingerprints.edit_classes(read_documents(spark, data_dir))
+    return edit_fingerprints.edit_classes(_documents(spark, data_dir))
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, with a digest of the words left."""
-    kept = remove_repeated_passages(read_documents(spark, data_dir))
+    kept = remove_repeated_passages(_documents(spark, data_dir))
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of at least 0.75 over five-word shingles."""
-    return jaccard_join.similarity_classes(read_documents(spark, data_dir)).drop("address")
+    return jaccard_join.similarity_classes(_documents(spark, data_dir)).drop("address")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus, spread over all cores if it has too few splits."""
+    return fill_cores(spark.read.parquet(input_path(data_dir, "documents")))
 
 
 def _held_out() -> Column:
