@@ -2,8 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder.
 Its result is written as Parquet in the shared checkpoint folder and read again by the next, so that losing
-an executor never costs more than one stage. All stages but the last return the columns that they are given.
-Odd rows fare as the operators' own descriptions say, and an empty table stays empty throughout.
+an executor never costs more than one stage. All stages but the last return the columns that they are given,
+whatever these are named and hold. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +18,27 @@ from sheetmill.sources.inputs import input_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects."""
+    """Drop the documents that a classifier trained on the folder's labels rejects.
+
+    A null text is judged as the empty one, and repeated rows share their fate. Without labels, all stay.
+    """
     rows = fill_cores(_with_only(docs, "doc_id", "text"))
     return unboxed(jobs.quality_model(rows, sf_dir).score(rows).filter(F.col("score") >= jobs.MIN_QUALITY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Repeated rows are kept once. A text without words belongs to no group, and stays.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in the place of each secret, and correct ``n_chars`` where that changes the text."""
+    """Put a marker in the place of each secret, and correct ``n_chars`` where that changes the text.
+
+    Every row stays, and one with a null or empty text stays as it is.
+    """
     scanned = Ledger(spark, output_dir(spark, None, "secret-ledger")).scan(_with_only(docs, "text"))
     clean = scanned.withColumn("text", redacted(F.col("row.text"), F.col("secrets")))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -37,12 +46,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source's share follows the square root of its size; shuffle."""
+    """Repeat and leave out documents until each source's share follows the square root of its size; shuffle.
+
+    Sizes are in characters, and a null source is a source of its own. Copies keep their document's id.
+    """
     return unboxed(mixing.mix_sources(_with_only(docs, "doc_id", "text", "source")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its token ids and its place in a sequence of 1024 tokens."""
+    """Return each piece of each document with its token ids and its place in a sequence of 1024 tokens.
+
+    Every copy of a document is packed, and a null or empty text is just the token that ends a document.
+    """
     return packing.pack(packing.cut_pieces(fill_cores(docs), end_id=jobs.END_OF_DOCUMENT))
 
 
