@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.llm.batches import as_lists, map_text, offsets_of, scrambled
+from sheetmill.llm.batches import as_lists, offsets_of, scrambled, slices
 from sheetmill.llm.columns import content_address, ids_and_texts
 from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
@@ -38,8 +38,22 @@ _BYTES_PER_SLICE = 40 << 20
 
 def fingerprint(text: Column, seed: int = 0) -> Column:
     """An array of ``BANDS`` longs, each with a byte for each of its samples. A null text counts as empty."""
-    whole = F.coalesce(text, F.lit(""))
-    return map_text(whole, lambda texts: _fingerprints(texts, seed), "array<long>", _BYTES_PER_SLICE)
+    return fingerprints(F.array(text), seed)[0]
+
+
+def fingerprints(texts: Column, seed: int = 0) -> Column:
+    """The :func:`fingerprint` of each text of an array. Equal texts in one batch of rows are walked once."""
+
+    @F.arrow_udf("array<array<long>>")
+    def embed(lists: pa.Array) -> pa.Array:
+        encoded = lists.flatten().fill_null("").dictionary_encode()
+        parts = [_walk(encoded.dictionary[part], seed) for part in slices(encoded.dictionary, _BYTES_PER_SLICE)]
+        bands = np.concatenate([np.empty((0, BANDS), np.int64), *parts])[encoded.indices.to_numpy()]
+        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return as_lists(as_lists(bands.ravel(), np.full(len(bands), BANDS)), counts)
+
+    # Spark would compute a deterministic function again for a filter on its result.
+    return embed.asNondeterministic()(texts)
 
 
 def as_hex(bands: Column) -> Column:
@@ -124,7 +138,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame
     return pairs.filter(verified_distance(F.col("src_text"), F.col("dst_text"), max_share) >= 0).select("src", "dst")
 
 
-def _fingerprints(texts: pa.Array, seed: int) -> pa.ListArray:
+def _walk(texts: pa.Array, seed: int) -> np.ndarray:
+    """One row of bands for each text."""
     tape, starts = _tape(texts)
     draws = _reservoir_draws(seed)
     samples = np.zeros((BANDS * SAMPLES_PER_BAND, len(texts)), np.uint8)
@@ -133,7 +148,7 @@ def _fingerprints(texts: pa.Array, seed: int) -> pa.ListArray:
         unfinished = tape.take(places).any(axis=1)
         walking, places = walking[unfinished], places[unfinished]
         if not walking.size:
-            return as_lists(samples.T.copy().view(">i8").astype(np.int64).ravel(), np.full(len(texts), BANDS))
+            return samples.T.copy().view(">i8").astype(np.int64)
         masks = scrambled((seed << 48) + first_step + np.arange(_STEPS_PER_CHUNK))
         for step, mask, stamp in zip(count(first_step), masks, scrambled(masks).astype(np.uint8)):
             characters = tape.take(places)

@@ -7,8 +7,15 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.llm.edit_fingerprints import BANDS, as_hex, edit_classes, fingerprint, likeness, shared_bands
-from sheetmill.llm.edit_fingerprints import verified_distance
+from sheetmill.llm.edit_fingerprints import (
+    BANDS,
+    as_hex,
+    edit_classes,
+    fingerprint,
+    likeness,
+    shared_bands,
+    verified_distance,
+)
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
@@ -55,8 +62,8 @@ def test_verification_is_exact_up_to_its_limit(spark):
 def test_near_copies_form_classes_and_texts_with_only_a_common_start_do_not(spark):
     originals = [f"{prose(0, 100)} {prose(n + 1, 60)}" for n in range(12)]
     rows = [(10 * n + copy, mistyped(text, copy, 2 * copy)) for n, text in enumerate(originals) for copy in range(4)]
-    odd = [(900, 900), (901, 900), (902, 902), (903, 903), (903, 903), (904, 904), (904, 904), (None, None), (None, 900)]
-    wanted = [*((doc_id, doc_id // 10 * 10) for doc_id, _ in rows), *odd, (-5, -5), (2**62, 2**62)]
+    wanted = [(doc_id, doc_id // 10 * 10) for doc_id, _ in rows]
+    wanted += [(doc_id, doc_id if text else 900) for doc_id, text in ODD_ROWS]
     assert bag(edit_classes(documents(spark, rows + ODD_ROWS)), "doc_id", "component_id") == Counter(wanted)
 
 

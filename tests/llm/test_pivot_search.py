@@ -32,7 +32,8 @@ def table(spark, rows, key):
 def clusters(n: int) -> np.ndarray:
     dice = np.random.default_rng(0)
     centres = dice.normal(size=(12, 8))
-    return (1000 * centres / annuli.norms(centres)[:, None])[np.arange(n) % 12].astype(int) + dice.integers(-9, 9, (n, 8))
+    centres *= 1000 / annuli.norms(centres)[:, None]
+    return centres[np.arange(n) % 12].astype(int) + dice.integers(-9, 9, (n, 8))
 
 
 @pytest.mark.parametrize("shard_size", [8192, 70])

@@ -22,7 +22,8 @@ def labels(spark, rows):
 
 def test_unseen_documents_are_classified_from_a_bounded_sample(spark):
     rows = [*((n, example(n)[0]) for n in range(800)), (800, prose(0, 100_000)), *ODD_ROWS]
-    noisy = [(n, example(n)[1] ^ (n % 97 == 0)) for n in range(500)] + [(900, 1), (903, 1), (3, None), (None, 0), (4, 1)]
+    noisy = [(n, example(n)[1] ^ (n % 97 == 0)) for n in range(500)]
+    noisy += [(900, 1), (903, 1), (3, None), (None, 0), (4, 1)]
     docs = documents(spark, rows)
     scored = train_quality_model(docs, labels(spark, noisy), max_rows=300).score(docs).collect()
 

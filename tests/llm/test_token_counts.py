@@ -15,7 +15,7 @@ from sheetmill.llm.token_counts import count_tokens, joined_fields, line_section
 from sheetmill.llm.tokenizer import WordwiseEncoder, load_encoder
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-TRICKY = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", " ", " ", "　", "'s", "'"]
+TRICKY = [*"  \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000", "'s", "'"]
 TRICKY += ["the", "é", "à", "ệ", "中", "😀", "12", "!", "<|endoftext|>"]
 
 
@@ -55,7 +55,8 @@ def test_lines_get_the_tokens_that_end_in_them(spark, file):
 @pytest.mark.parametrize(("rule", "wanted"), [("first", [2, 0, 0]), ("middle", [1, 1, 0]), ("last", [1, 0, 1])])
 def test_the_rule_decides_who_gets_a_token_that_crosses_boundaries(spark, rule, wanted):
     text, sections = joined_fields("", a=F.lit("hello w"), b=F.lit("or"), c=F.lit("ld"))
-    (row,) = count_tokens(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text")), sections, rule=rule).collect()
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    (row,) = count_tokens(docs, sections, rule=rule).collect()
     assert [(s.name, s.n_tokens, s.n_crossing) for s in row.sections] == list(zip("abc", wanted, [1, 1, 1]))
 
 
