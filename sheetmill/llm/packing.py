@@ -22,6 +22,9 @@ from sheetmill.scratch import stage
 
 SEQUENCE_LENGTH = 1024
 
+# A traded piece has at least 1 / n of a sequence's length.
+_SHORTEST_TRADED_PARTS = (6, 4, 8, 16)
+
 # Spark's increasing ids leave this many numbers to each partition.
 _IDS_PER_PARTITION = 1 << 33
 
@@ -88,22 +91,28 @@ def assemble(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(parts).select("sequence_id", *columns)
 
 
-def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Yield the lengths in a bin, and how many bins in a row are filled alike.
+def best_two_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The lengths in each bin, with the number of bins in a row that are filled alike.
 
-    A filling is repeated until one of its lengths runs short, so the number of fillings depends on
-    ``capacity`` and not on the number of pieces.
+    Short pieces are worth most as fillers of the last gaps, so trades may only take pieces above some length.
+    Planning is cheap, so a few such limits are tried and the plan with the fewest bins is kept.
     """
+    plans = (list(_fillings(histogram, capacity, capacity // part)) for part in _SHORTEST_TRADED_PARTS)
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _fillings(histogram: Mapping[int, int], capacity: int, shortest_traded: int) -> Iterator[tuple[Counter, int]]:
+    """A filling is repeated until one of its lengths runs short, so their number does not grow with the pieces."""
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(histogram)] = list(histogram.values())
     while unpacked.any():
-        filling = Counter(_fill_bin(unpacked.copy(), capacity))
+        filling = Counter(_fill_bin(unpacked.copy(), capacity, shortest_traded))
         repeats = min(int(unpacked[length]) // times for length, times in filling.items())
         unpacked[list(filling)] -= repeats * np.array(list(filling.values()))
         yield filling, repeats
 
 
-def _fill_bin(unpacked: np.ndarray, capacity: int) -> list[int]:
+def _fill_bin(unpacked: np.ndarray, capacity: int, shortest_traded: int) -> list[int]:
     """Take the longest piece that fits until none does, then try to trade the shortest for two."""
     taken, gap = [], capacity
     while (fitting := np.flatnonzero(unpacked[: gap + 1])).size:
@@ -112,6 +121,7 @@ def _fill_bin(unpacked: np.ndarray, capacity: int) -> list[int]:
         taken += [length] * times
         unpacked[length] -= times
         gap -= length * times
+    unpacked[:shortest_traded] = 0
     pair = _tightest_pair(unpacked, gap + taken[-1]) if gap and len(taken) > 1 else []
     return taken[:-1] + pair if sum(pair) > taken[-1] else taken
 
