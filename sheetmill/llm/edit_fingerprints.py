@@ -6,7 +6,8 @@ bits, so the walks over two texts fall back into step soon after an edit. As in
 (2017), sampled steps of several walks form bands, and texts that share a band are verified exactly.
 
 Each sample is a reservoir of one over the steps. It is thus uniform over the whole of a text of any
-length, and two texts sample the same step as often as their lengths allow.
+length, and two texts sample the same step as often as their lengths allow. A walk cannot be sped up, so
+a very long text is walked in legs side by side, and each sample comes from a leg that is drawn likewise.
 """
 
 from collections import defaultdict
@@ -31,6 +32,7 @@ MAX_EDIT_SHARE = 0.05
 
 _SAMPLES_PER_WALK = BANDS_PER_WALK * SAMPLES_PER_BAND
 _STEPS_PER_CHUNK = 128
+_CHARACTERS_PER_LEG = 1 << 16
 
 # All texts of a slice walk in step, so large slices spread the cost of a step over many texts.
 _BYTES_PER_SLICE = 40 << 20
@@ -47,7 +49,7 @@ def fingerprints(texts: Column, seed: int = 0) -> Column:
     @F.arrow_udf("array<array<long>>")
     def embed(lists: pa.Array) -> pa.Array:
         encoded = lists.flatten().fill_null("").dictionary_encode()
-        parts = [_walk(encoded.dictionary[part], seed) for part in slices(encoded.dictionary, _BYTES_PER_SLICE)]
+        parts = [_bands(encoded.dictionary[part], seed) for part in slices(encoded.dictionary, _BYTES_PER_SLICE)]
         bands = np.concatenate([np.empty((0, BANDS), np.int64), *parts])[encoded.indices.to_numpy()]
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         return as_lists(as_lists(bands.ravel(), np.full(len(bands), BANDS)), counts)
@@ -138,45 +140,58 @@ def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame
     return pairs.filter(verified_distance(F.col("src_text"), F.col("dst_text"), max_share) >= 0).select("src", "dst")
 
 
-def _walk(texts: pa.Array, seed: int) -> np.ndarray:
+def _bands(texts: pa.Array, seed: int) -> np.ndarray:
     """One row of bands for each text."""
-    tape, starts = _tape(texts)
-    draws = _reservoir_draws(seed)
-    samples = np.zeros((BANDS * SAMPLES_PER_BAND, len(texts)), np.uint8)
-    walking, places = np.arange(len(texts)), np.repeat(starts[:, None], WALKS, axis=1)
+    lengths = pc.utf8_length(texts).to_numpy()
+    n_legs = np.maximum(lengths - 1, 0) // _CHARACTERS_PER_LEG + 1
+    legs = np.zeros((BANDS * SAMPLES_PER_BAND, len(texts)), np.int32)
+    for character, drawn in sorted(_reservoir_draws(2 * seed + 1).items()):
+        if _CHARACTERS_PER_LEG <= character < lengths.max():
+            legs[np.ix_(drawn, lengths > character)] = character // _CHARACTERS_PER_LEG
+    samples = np.take_along_axis(_walk(*_tape(texts), seed), legs + offsets_of(n_legs)[:-1], axis=1)
+    return samples.T.copy().view(">i8").astype(np.int64)
+
+
+def _walk(tape: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
+    """A column of samples for each leg."""
+    draws = _reservoir_draws(2 * seed)
+    samples = np.zeros((BANDS * SAMPLES_PER_BAND, len(starts)), np.uint8)
+    walking, places = np.arange(len(starts)), np.repeat(starts[:, None], WALKS, axis=1)
     for first_step in count(0, _STEPS_PER_CHUNK):
         unfinished = tape.take(places).any(axis=1)
         walking, places = walking[unfinished], places[unfinished]
         if not walking.size:
-            return samples.T.copy().view(">i8").astype(np.int64)
+            return samples
         masks = scrambled((seed << 48) + first_step + np.arange(_STEPS_PER_CHUNK))
         for step, mask, stamp in zip(count(first_step), masks, scrambled(masks).astype(np.uint8)):
             characters = tape.take(places)
             for sample in draws.get(step, ()):
                 seen = characters[:, sample // _SAMPLES_PER_WALK]
                 samples[sample, walking[seen > 0]] = seen[seen > 0] ^ stamp
-            # The parity of some random bits is independent for any two characters, and 0 at a text's end.
+            # The parity of some random bits is independent for any two characters, and 0 at a leg's end.
             places += np.bitwise_count((characters.view(np.uint64) & mask).view(np.uint8)) & 1
 
 
 def _tape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all texts folded to 1 to 255, with a 0 after each text, and where the texts start."""
-    bounds = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-    tape = np.zeros(bounds[-1], np.uint8)
-    for text, start, end in zip(texts, bounds, bounds[1:] - 1):
-        tape[start:end] = np.frombuffer(text.as_py().encode("utf-32-le"), "<u4") % 255 + 1
-    return tape, bounds[:-1]
+    """The characters of all legs folded to 1 to 255, with a 0 after each leg, and where the legs start."""
+    tape, starts = bytearray(), []
+    for text in map(str, texts):
+        for first in range(0, max(len(text), 1), _CHARACTERS_PER_LEG):
+            code_points = np.frombuffer(text[first : first + _CHARACTERS_PER_LEG].encode("utf-32-le"), "<u4")
+            starts.append(len(tape))
+            tape += (code_points % 255 + 1).astype(np.uint8).tobytes() + b"\0"
+    return np.frombuffer(tape, np.uint8), np.array(starts)
 
 
 def _reservoir_draws(seed: int) -> dict[int, list[int]]:
-    """The samples that each step replaces. Step j replaces each of them with probability 1 / (j + 1)."""
+    """The samples that each item replaces. Item j replaces each of them with probability 1 / (j + 1)."""
     draws = defaultdict(list)
     samples = np.arange(BANDS * SAMPLES_PER_BAND)
-    steps, noise = np.zeros_like(samples), scrambled(~((seed << 48) + samples))
+    items, noise = np.zeros_like(samples), scrambled(~((seed << 48) + samples))
     while samples.size:
-        for step, sample in zip(steps.tolist(), samples.tolist()):
-            draws[step].append(sample)
-        later = (steps + 1) / (((noise >> 11) + 1) / 2**53)
-        reachable = later < 2**33
-        samples, steps, noise = samples[reachable], later[reachable].astype(np.int64), scrambled(noise[reachable])
+        for item, sample in zip(items.tolist(), samples.tolist()):
+            draws[item].append(sample)
+        later = (items + 1) / (((noise >> 11) + 1) / 2**53)
+        reachable = later < 2**31
+        samples, items, noise = samples[reachable], later[reachable].astype(np.int64), scrambled(noise[reachable])
     return draws

@@ -46,9 +46,9 @@ def test_likeness_falls_with_the_edit_distance(spark):
 
 
 def test_the_whole_of_a_long_text_counts_and_null_is_empty(spark):
-    text = prose(0, 12_000)
+    text = prose(0, 300_000)
     ending, shifted, nothing, tiny = compare(
-        spark, [(text, text[: len(text) // 2] + prose(1, 6000)), (text, "X" + text), (None, ""), ("😀", "a")]
+        spark, [(text, text[: len(text) // 2] + prose(1, 150_000)), (text, "X" + text), (None, ""), ("😀", "a")]
     )
     assert ending[0] == pytest.approx(0.54, abs=0.08) and shifted[0] > 0.85 and nothing[0] == 1 and tiny[0] < 0.1
 
