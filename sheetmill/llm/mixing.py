@@ -18,7 +18,7 @@ from sheetmill.scratch import stage
 
 # Counts further from the mean than this many standard deviations, plus as many copies, are rarer than 1 in 2**53.
 _TAIL = 12
-_COPIES_PER_CHUNK = 1024
+_COPIES_PER_CHUNK = 256
 
 
 def mix_sources(
@@ -44,8 +44,9 @@ def mix_sources(
     draws = boxed(docs, source_key=_source_key(), draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability <= uniform))
-    counted = draws.join(tables, "source_key").select("row", "draw", copies.alias("copies"))
-    keyed = _replicate(counted).withColumn("shuffle_key", F.xxhash64("draw", "copy"))
+    chunks = _chunks(draws.join(tables, "source_key").withColumn("copies", copies))
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_CHUNK, F.col("copies")) - 1)
+    keyed = chunks.withColumn("copy", F.explode(numbers)).withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     return unboxed(keyed.orderBy("shuffle_key"), copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
 
 
@@ -104,9 +105,13 @@ def _with_distribution(rates: DataFrame) -> DataFrame:
     return rates.filter(rate > 0).select(*named(source_key=_source_key(), fewest=fewest, cumulative=cumulative))
 
 
-def _replicate(counted: DataFrame) -> DataFrame:
-    """One row per copy. Going through chunks keeps the arrays small however many copies there are."""
-    last = F.col("copies") - 1
-    chunks = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK)))
-    numbers = F.sequence("chunk", F.least(F.col("chunk") + _COPIES_PER_CHUNK - 1, last))
-    return counted.withColumn("chunk", F.explode(chunks)).select("row", "draw", F.explode(numbers).alias("copy"))
+def _chunks(counted: DataFrame) -> DataFrame:
+    """One row for each chunk of a document's copies, with the number of its ``first`` copy.
+
+    A few documents of a tiny source may make much of the mixture, so their chunks are dealt out to all tasks.
+    """
+    firsts = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_CHUNK)))
+    chunks = counted.select("row", "draw", "copies", "fewest", F.explode(firsts).alias("first"))
+    many = F.col("fewest") > _COPIES_PER_CHUNK
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    return chunks.filter(~many).unionByName(chunks.filter(many).repartition(cores, "draw", "first"))
