@@ -31,7 +31,7 @@ TRIAL_KEY = "for trials only"
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """Train on the documents that have a quality label, except for a fifth that is held out."""
-    labels = docs.sparkSession.read.parquet(input_path(data_dir, "labels"))
+    labels = _table(docs.sparkSession, data_dir, "labels")
     return train_quality_model(docs, labels.filter(~_held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
@@ -40,7 +40,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
         log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
-    changed = pseudonyms.pseudonymize(_documents(spark, data_dir), key or TRIAL_KEY)
+    changed = pseudonyms.pseudonymize(_table(spark, data_dir, "documents"), key or TRIAL_KEY)
     return changed.withColumns({"n_chars": F.length("text").cast("long"), "n_replaced": F.size("replaced")})
 
 
@@ -52,12 +52,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mixture as large as the corpus, in which a source's share follows the square root of its size."""
-    return mixing.mix_sources(spark.read.parquet(input_path(data_dir, "documents")))
+    return mixing.mix_sources(_table(spark, data_dir, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 50, the five others with the highest quantised inner product."""
-    embeddings = spark.read.parquet(input_path(data_dir, "embeddings"))
+    embeddings = _table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", pivot_search.quantized(F.col("embedding")).alias("vector"))
     queries = vectors.filter(F.col("vec_id") % QUERY_EVERY == 0).withColumnRenamed("vec_id", "query_id")
     return pivot_search.build_index(vectors).search(queries, NEIGHBOURS)
@@ -69,7 +69,7 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger_dir: str | Non
     With the ``ledger_dir`` of an earlier run, only new texts and changed rules are scanned.
     """
     ledger = Ledger(spark, output_dir(spark, ledger_dir, "secret-ledger"))
-    scanned = ledger.scan(spark.read.parquet(input_path(data_dir, "documents")))
+    scanned = ledger.scan(_table(spark, data_dir, "documents"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -113,9 +113,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_classes(_documents(spark, data_dir)).drop("address")
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(input_path(data_dir, name))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, spread over all cores if it has too few splits."""
-    return fill_cores(spark.read.parquet(input_path(data_dir, "documents")))
+    return fill_cores(_table(spark, data_dir, "documents"))
 
 
 def _held_out() -> Column:
