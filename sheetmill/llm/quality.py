@@ -72,8 +72,9 @@ def train_quality_model(
     votes = labels.filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     with staging() as stage_for_now:
         known = stage_for_now(votes.groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("int").alias("label")))
-        labelled = ids_and_texts(docs).join(broadcast_if_small(known), "doc_id")
-        rows, classes = _sample(labelled, max_rows, max_features)
+        texts = ids_and_texts(docs)
+        labelled = texts.join(broadcast_if_small(known), "doc_id")
+        rows, classes = _sample(texts, labelled.drop("text"), max_rows, max_features)
         if len(set(classes)) < 2:
             return QualityModel(np.zeros(N_FEATURES), float(np.log((classes.sum() + 1) / ((1 - classes).sum() + 1))))
         counts = _class_counts(labelled)
@@ -90,12 +91,11 @@ def train_quality_model(
     return QualityModel(slope * weights, slope * bias + intercept)
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_features: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_features: int) -> tuple[list, np.ndarray]:
     """The features and the class of each sampled document."""
-    draw = F.xxhash64("doc_id")
-    (last_draw,) = labelled.select(draw.alias("draw")).orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
-    features = map_text(F.col("text"), lambda texts: as_lists(*ngram_features.indicators(texts)), "array<int>")
-    drawn = labelled.filter(draw <= last_draw).select(draw.alias("draw"), "label", features.alias("features"))
+    chosen = labels.distinct().withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
+    features = map_text(F.col("text"), lambda some: as_lists(*ngram_features.indicators(some)), "array<int>")
+    drawn = texts.join(F.broadcast(chosen), "doc_id").select("draw", "label", features.alias("features"))
     so_far = Window.orderBy("draw", "features").rowsBetween(Window.unboundedPreceding, 0)
     running = {"n": F.count("*").over(so_far), "total": F.sum(F.size("features")).over(so_far)}
     totals = drawn.distinct().withColumns(running)
