@@ -17,8 +17,9 @@ from sheetmill.operators.relational import look_up
 
 SHINGLE_WORDS = 5
 
-# A bucket then gets about 200,000 shingles of prose.
-_TEXT_BYTES_PER_BUCKET = 2 << 20
+# A bucket then gets some 600,000 shingles of prose, and at most 2 million of any text.
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_MIN_BUCKETS_PER_CORE = 16
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +46,8 @@ def count_lone_shingles(texts: DataFrame, total_bytes: int, n: int) -> DataFrame
     shuffle, and :func:`shared_shingles` counts all shingles of the rest. A slice of texts sends each of its
     shingles once, so a frequent shingle does not crowd its bucket.
     """
-    n_buckets = total_bytes // _TEXT_BYTES_PER_BUCKET + 1
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(total_bytes // _TEXT_BYTES_PER_BUCKET, _MIN_BUCKETS_PER_CORE * cores)
 
     def deal(batch: pa.RecordBatch) -> list:
         shingles, sizes = shingle_sets(batch["text"], n)
