@@ -6,7 +6,7 @@ descent runs on a bounded sample. A text is seen in two views, as n-grams of wor
 shapes, so that junk is recognised in words that training never saw.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -25,8 +25,7 @@ from sheetmill.scratch import staging
 MAX_SAMPLE_ROWS = 10_000
 MAX_SAMPLE_FEATURES = 8_000_000
 
-# One sampled row in so many is first held back, to learn what an unseen text's margin means.
-_CALIBRATE_EVERY = 4
+_HOLD_BACK_EVERY = 4
 _MAX_EPOCHS, _TOLERANCE = 30, 0.1
 
 
@@ -56,14 +55,15 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    cost: float = 0.1,
+    costs: Sequence[float] = (0.1, 1, 10),
     max_rows: int = MAX_SAMPLE_ROWS,
     max_features: int = MAX_SAMPLE_FEATURES,
 ) -> QualityModel:
     """Learn from the documents to which ``labels`` gives a ``label`` of 0 or 1 by ``doc_id``.
 
-    The hinge loss, weighted by ``cost``, is minimised on a hash-ordered sample of at most ``max_rows``
-    documents with at most ``max_features`` indicators in all.
+    The hinge loss is minimised on a hash-ordered sample of at most ``max_rows`` documents with at most
+    ``max_features`` indicators in all. Its weight is the least of ``costs`` that does about as well as the
+    best on a part of the sample that is first held back.
 
     Labels with a null id or value are ignored. Of several labels for one id the majority counts, and 1 in a
     tie. A null text is empty, and repeated documents count as often as they come. Without documents of
@@ -78,15 +78,7 @@ def train_quality_model(
         if len(set(classes)) < 2:
             return QualityModel(np.zeros(N_FEATURES), float(np.log((classes.sum() + 1) / ((1 - classes).sum() + 1))))
         counts = _class_counts(labelled)
-
-    held_back = np.arange(len(rows)) % _CALIBRATE_EVERY == 0
-    other_counts = counts.copy()
-    for n in np.flatnonzero(held_back):
-        other_counts[classes[n], rows[n]] -= 1
-    weights, bias = _fit(list(compress(rows, ~held_back)), classes[~held_back], other_counts, cost)
-    margins = np.array([weights[row] @ _values(row) + bias for row in compress(rows, held_back)])
-    slope, intercept = _calibration(margins, classes[held_back])
-
+    cost, slope, intercept = _tune(rows, classes, counts, costs)
     weights, bias = _fit(rows, classes, counts, cost)
     return QualityModel(slope * weights, slope * bias + intercept)
 
@@ -150,6 +142,25 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _tune(
+    rows: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, costs: Sequence[float]
+) -> tuple[float, float, float]:
+    """The cost, and the slope and intercept from margins to log-odds, judged on rows that a fit has not seen."""
+    held_back = np.arange(len(rows)) % _HOLD_BACK_EVERY == 0
+    other_counts = counts.copy()
+    for n in np.flatnonzero(held_back):
+        other_counts[classes[n], rows[n]] -= 1
+
+    errors = {}
+    for cost in costs:
+        weights, bias = _fit(list(compress(rows, ~held_back)), classes[~held_back], other_counts, cost)
+        margins = np.array([weights[row] @ _values(row) + bias for row in compress(rows, held_back)])
+        slope, intercept = _calibration(margins, classes[held_back])
+        errors[cost, slope, intercept] = np.count_nonzero((slope * margins + intercept > 0) != classes[held_back])
+    fewest = min(errors.values())
+    return min(choice for choice, wrong in errors.items() if wrong <= fewest + np.sqrt(fewest + 1))
+
+
 def _fit(rows: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Weights with the ratios folded in, and the bias."""
     ratios = log_count_ratios(counts)

@@ -33,6 +33,14 @@ def test_unseen_documents_are_classified_from_a_bounded_sample(spark):
     assert score_of[800] >= 0.3 and score_of[900] == score_of[901]
 
 
+def test_a_label_that_hangs_on_single_words_is_learnt_too(spark):
+    rows = [(n, f"{prose(n, 40)} {'spam' * (n % 4 == 0)} {prose(1000 + n, 40)}") for n in range(800)]
+    docs = documents(spark, rows)
+    model = train_quality_model(docs, labels(spark, [(n, int(n % 4 > 0)) for n in range(500)]))
+    unseen = model.score(docs.filter("doc_id >= 500")).collect()
+    assert fmean((row.score >= 0.3) == (row.doc_id % 4 > 0) for row in unseen) >= 0.97
+
+
 @pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_every_text_scores_the_smoothed_share(spark, known, score):
     docs = documents(spark, [(1, "a b"), (2, None), (3, "c")])
