@@ -38,6 +38,9 @@ _DONE = "DONE"
 _WHOLE_TABLE = ["*"]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The journal entries that this run has begun and not yet removed, by their location.
+_own_entries: dict[str, WorkFolder] = {}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -72,7 +75,7 @@ class Table:
 
     def create(self, rows: DataFrame) -> None:
         """Make the table from ``rows``, unless some write to it has been completed before."""
-        if not ((self._root / _WRITTEN).exists() or self._unfinished()):
+        if not (any((self._root / marker).exists() for marker in (_WRITTEN, "_SUCCESS")) or self._unfinished()):
             self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -84,7 +87,7 @@ class Table:
         written(rows.select(self.schema.names), f"{entry.uri}/rows/new")
         (entry / _READY).create("\n".join(_WHOLE_TABLE))
         self._rewrite(entry)
-        entry.remove()
+        _discard(entry)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -127,16 +130,18 @@ class Table:
             (entry / _READY).create("\n".join(folders))
             self._rewrite(entry)
         self.append(self._filed(rows).filter(~affected))
-        entry.remove()
+        _discard(entry)
 
     def _new_entry(self) -> WorkFolder:
         self._finish_stopped_rewrites()
-        return WorkFolder(self.spark, self._journal.uri, "rewrite")
+        entry = WorkFolder(self.spark, self._journal.uri, "rewrite")
+        _own_entries[entry.uri] = entry
+        return entry
 
     def _finish_stopped_rewrites(self) -> None:
         for stopped in self._unfinished():
             self._rewrite(stopped)
-            log.warning("finished the rewrite of a stopped run; %s is no longer needed", stopped.uri)
+            _discard(stopped)
 
     def _rewrite(self, entry: Location) -> None:
         folders, content = self._planned_rewrite(entry)
@@ -254,3 +259,11 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
     table.overwrite(rows)
     return table.read()
+
+
+def _discard(entry: Location) -> None:
+    """Remove a finished journal entry. One that another run made is only reported."""
+    if own := _own_entries.pop(entry.uri, None):
+        own.remove()
+    else:
+        log.warning("finished the rewrite of a stopped run; %s can be deleted", entry.uri)

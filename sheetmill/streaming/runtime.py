@@ -64,10 +64,10 @@ class StreamJob:
     def upsert(self, totals: DataFrame, key: Sequence[str], **folders: Column) -> DataFrame:
         """Keep a streaming aggregate in the job's table, split by ``folders`` that follow from the key.
 
-        The first column of the key chooses the bucket.
+        The last column of the key chooses the bucket, so it should be one that a batch has few values of.
         """
         filed = totals.withColumns(folders)
-        table = Table(self.spark, f"{self.out_dir}/{self.name}", filed.schema, list(folders), key[:1])
+        table = Table(self.spark, f"{self.out_dir}/{self.name}", filed.schema, list(folders), key[-1:])
         self.for_each_batch(filed, lambda changed, _: table.replace(changed, key))
         return table.read().drop(*folders)
 

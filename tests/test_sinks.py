@@ -75,6 +75,15 @@ def test_a_stop_between_deleting_and_renaming_a_folder_loses_nothing(spark, tabl
     table.replace(rows(("b", 1, 3)), ["key"])
     expected = [("a", 1), ("b", 3), ("c", 2), ("d", 0)]
     assert content(table) == pick(spark.read.parquet(table.path), "key", "value") == expected
+    assert list(journal_of(table).iterdir()) == []
+
+
+def test_the_entry_of_another_run_is_finished_and_reported_but_not_deleted(table, rows, caplog):
+    with mock.patch.dict("sheetmill.sinks.table._own_entries"), stopped_at(Table, "_rewrite"):
+        table.replace(rows(("a", 1, 1)), ["key"])
+    table.append(rows())
+    (entry,) = journal_of(table).iterdir()
+    assert (entry / "DONE").exists() and entry.name in caplog.text and ("a", 1) in content(table)
 
 
 @pytest.mark.parametrize(
