@@ -13,7 +13,7 @@ from sheetmill.llm import jaccard_join, jobs, mixing, packing
 from sheetmill.llm.columns import boxed, unboxed
 from sheetmill.llm.secret_ledger import Ledger, redacted
 from sheetmill.operators.relational import fill_cores
-from sheetmill.scratch import output_dir, stage, staging
+from sheetmill.scratch import output_dir, successive_stages
 from sheetmill.sources.inputs import input_path
 
 
@@ -72,12 +72,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
-    docs = spark.read.parquet(input_path(sf_dir, "documents"))
-    *filters, (_, last) = STAGES
-    with staging() as stage_for_now:
-        for _, function in filters:
-            docs = stage_for_now(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+    docs, write_next = spark.read.parquet(input_path(sf_dir, "documents")), successive_stages()
+    for _, function in STAGES:
+        docs = write_next(function(spark, docs, sf_dir))
+    return docs
 
 
 def _with_only(docs: DataFrame, *names: str) -> DataFrame:
