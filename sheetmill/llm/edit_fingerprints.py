@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm.batches import as_lists, offsets_of, scrambled, slices
+from sheetmill.llm.classes import with_component_ids, with_roots, with_strays
 from sheetmill.llm.columns import content_address, ids_and_texts
 from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
@@ -107,13 +108,8 @@ def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE, seed: in
 
         links = _verified(entries.select(*named(src=F.col("node"), dst=F.col("first"))), nodes, max_share)
         roots = connected_components(links)
-        labelled = entries.drop("first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        more = _verified(_unconnected_pairs(stage_for_now(labelled)), nodes, max_share)
-        roots = connected_components(more.unionByName(roots.toDF("src", "dst")))
-
-        rooted = nodes.join(roots, "node", "left").select("address", "doc_id", F.coalesce("root", "node").alias("root"))
-        names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        classes = look_up(rooted.drop("doc_id"), names, ["root"])
+        more = _verified(_unconnected_pairs(stage_for_now(with_roots(entries.drop("first"), roots))), nodes, max_share)
+        classes = with_component_ids(nodes.select("node", "address", "doc_id"), more.union(roots))
         return stage(rows.join(classes, "address").select("doc_id", "component_id"))
 
 
@@ -125,10 +121,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _unconnected_pairs(entries: DataFrame) -> DataFrame:
-    """The pairs of a bucket with different roots. One of the two lies outside the bucket's largest class."""
-    sizes = entries.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    strays = look_up(entries, largest, ["bucket"]).filter(F.col("root") != F.col("largest"))
+    strays = with_strays(entries, "bucket", "root").filter("strays")
     pairs = strays.alias("a").join(entries.alias("b"), "bucket").filter(F.col("a.root") != F.col("b.root"))
     return pairs.select(*named(src=F.greatest("a.node", "b.node"), dst=F.least("a.node", "b.node")))
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm import signature_tree
 from sheetmill.llm.batches import from_lists, offsets_of
+from sheetmill.llm.classes import with_component_ids, with_strays
 from sheetmill.llm.columns import boxed, content_address, ids_and_texts, text_or_empty, unboxed
 from sheetmill.llm.shingles import SHINGLE_WORDS, count_lone_shingles, hopeful_sets, shared_shingles
-from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
 from sheetmill.scratch import Stage, stage, staging
 
@@ -50,10 +50,7 @@ def similarity_classes(
     with staging() as stage_for_now:
         join = _Join(percent, words, tile_size, stage_for_now, spanning=True)
         members, nodes, sets = join.read(docs)
-        roots = connected_components(join.links(sets))
-        rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        classes = look_up(rooted.join(sets.select("node", "size"), "node").drop("doc_id"), names, ["root"])
+        classes = with_component_ids(nodes, join.links(sets)).join(sets.select("node", "size"), "node")
         component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         columns = named(n_shingles=F.col("size"), component_id=component)
         return stage(members.join(classes, "address").select("doc_id", *columns, "address"))
@@ -109,13 +106,12 @@ class _Join:
         """The address of each row's text, a node for each address, and the set of each node."""
         rows = ids_and_texts(docs).withColumns({"address": content_address("text"), "text_hash": F.xxhash64("text")})
         members = self.stage(rows.withColumn("n_bytes", F.octet_length("text")).drop("text"))
-        nodes = members.groupBy("address", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-        nodes = self.stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+        lone = count_lone_shingles(rows, members.agg(F.sum("n_bytes")).first()[0] or 0, self.words)
+        distinct = members.groupBy("address", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+        nodes = self.stage(distinct.join(lone, "text_hash", "left").withColumn("node", F.monotonically_increasing_id()))
 
-        lone = self.stage(count_lone_shingles(rows, members.agg(F.sum("n_bytes")).first()[0] or 0, self.words))
         key = _row_key(F.col("address")).alias("key")
-        wanted = nodes.join(lone, "text_hash", "left").select(key, "node", "n_lone")
-        texts = rows.select(key, "text").join(wanted.hint("shuffle_hash"), "key")
+        texts = rows.select(key, "text").join(nodes.select(key, "node", "n_lone").hint("shuffle_hash"), "key")
         return members, nodes, self.stage(hopeful_sets(texts, self.words, self.percent).dropDuplicates(["node"]))
 
     def links(self, sets: DataFrame) -> DataFrame:
@@ -145,14 +141,10 @@ class _Join:
         attached = (F.col("label") == F.col("leader")).alias("attached")
         nodes = unsettled.select("node", "size", "leader", attached).distinct()
         tiles = self.stage(self._tiled(nodes, "leader", "attached").select("node", "tile"))
-        labels = unsettled.groupBy("shingle", "label").count()
-        commonest = labels.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("commonest"))
-        entries = look_up(unsettled.drop("tile"), commonest, ["shingle"]).join(tiles, "node")
-        strays = F.bool_or(F.col("label") != F.col("commonest"))
-        summary = named(smallest=F.min("size"), largest=F.max("size"), strays=strays)
+        entries = with_strays(unsettled.drop("tile"), "shingle", "label").join(tiles, "node")
+        summary = named(smallest=F.min("size"), largest=F.max("size"), strays=F.bool_or("strays"))
         postings = self.stage(entries.groupBy("shingle", "tile").agg(*summary))
 
-        # Of two nodes with different labels, one strays from the shingle's commonest label.
         paired = postings.filter("strays").alias("a").join(postings.alias("b"), "shingle")
         for one, other in ("ab", "ba"):
             paired = paired.filter(100 * F.col(f"{one}.largest") >= self.percent * F.col(f"{other}.smallest"))

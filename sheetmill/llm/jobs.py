@@ -50,9 +50,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
-def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shuffled mixture as large as the corpus, in which a source's share follows the square root of its size."""
-    return mixing.mix_sources(_table(spark, data_dir, "documents"))
+def mixed_documents(
+    spark: SparkSession, data_dir: str, *, temperature: float = 2.0, epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """A shuffled mixture of ``epochs`` times the corpus, with shares that follow size ** (1 / temperature)."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"), temperature=temperature, epochs=epochs, seed=seed)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

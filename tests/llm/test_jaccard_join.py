@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sheetmill.llm import signature_tree
+from sheetmill.llm import jaccard_join, signature_tree
 from sheetmill.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from sheetmill.scratch import staging
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, bag, documents, jaccard_links, prose, reworded, shingles_of
 
@@ -53,6 +54,15 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert bag(pairs, "doc_id", "other_id", "similarity") == wanted
 
 
+def test_a_large_group_of_near_copies_is_split_into_tiles_and_joined_by_few_links(spark):
+    rows = [(n, reworded(prose(0, 100), n, 1)) for n in range(3000)]
+    with staging() as stage:
+        join = jaccard_join._Join(percent=75, words=5, tile_size=100_000, stage=stage, spanning=True)
+        _, _, sets = join.read(documents(spark, rows))
+        links = join.links(sets).collect()
+    assert len(rows) - 1 <= len(links) < 2 * len(rows) and max(Counter(link.tile for link in links).values()) < 700
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 100)
     rows = [(7, text), (3, reworded(text, 0, 1)), (3, reworded(text, 0, 1)), (5, prose(1, 100)), (8, None), (9, "")]

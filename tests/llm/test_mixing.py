@@ -47,7 +47,7 @@ def test_a_rate_too_large_for_plain_exponentials_is_still_poisson(skewed):
     assert fmean(copies) == pytest.approx(2500, rel=0.01) and pvariance(copies) == pytest.approx(2500, rel=0.3)
 
 
-def test_odd_rows_are_drawn_like_any_other(spark):
+def test_odd_rows_are_drawn_like_any_other(spark, nothing_fits_a_broadcast):
     rows = [*ODD_ROWS, (1, "long " * 200_000)]
     sources = ["empty", "empty", *[None] * (len(rows) - 2)]
     mixed = mix_sources(documents(spark, rows, source=sources), epochs=20).collect()

@@ -49,7 +49,7 @@ def test_search_is_exact_with_clusters_ties_and_any_lengths(spark, shard_size):
     assert max(bag(index.entries, "shard").values()) <= 2 * shard_size
 
 
-def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
+def test_odd_vectors_and_fewer_candidates_than_wanted(spark, nothing_fits_a_broadcast):
     big = 2**30 + 1
     usable = [(1, [big, big]), (2, [big, big - 1]), (3, [1]), (3, [1]), (4, []), (5, [-2, 0, 7])]
     rows = [*usable, (6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40])]

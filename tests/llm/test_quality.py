@@ -33,7 +33,7 @@ def test_unseen_documents_are_classified_from_a_bounded_sample(spark):
     assert score_of[800] >= 0.3 and score_of[900] == score_of[901]
 
 
-def test_a_label_that_hangs_on_single_words_is_learnt_too(spark):
+def test_a_label_that_hangs_on_single_words_is_learnt_too(spark, nothing_fits_a_broadcast):
     rows = [(n, f"{prose(n, 40)} {'spam' * (n % 4 == 0)} {prose(1000 + n, 40)}") for n in range(800)]
     docs = documents(spark, rows)
     model = train_quality_model(docs, labels(spark, [(n, int(n % 4 > 0)) for n in range(500)]))

@@ -39,7 +39,7 @@ def test_passages_of_fifty_words_go_and_shorter_ones_stay(spark):
 
 
 @pytest.mark.parametrize(("window", "bucket_size"), [(9, 4096), (7, 2)])
-def test_crowded_buckets_give_the_same_result_whole_or_split(spark, window, bucket_size):
+def test_crowded_buckets_give_the_same_result_whole_or_split(spark, window, bucket_size, nothing_fits_a_broadcast):
     rows = [(n, prose(n, n % 60, vocabulary=3)) for n in range(120)]
     kept = remove_repeated_passages(documents(spark, rows), window, bucket_size=bucket_size)
     assert results(kept) == Counter(by_dictionary(rows, window))

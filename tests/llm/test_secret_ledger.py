@@ -30,7 +30,7 @@ def plain_secrets(text):
     return tuple(sorted(found, key=lambda secret: secret[1]))
 
 
-def test_spans_are_those_of_leftmost_matching(spark, tmp_path):
+def test_spans_are_those_of_leftmost_matching(spark, tmp_path, nothing_fits_a_broadcast):
     dice = random.Random(0)
     rows = [(n, "".join(dice.choices(FRAGMENTS, k=n % 25))) for n in range(600)]
     rows += [(700, "token: token: abcdefgh"), (701, f"{prose(0, 30)} secret={HEX} " * 5000), *ODD_ROWS]
