@@ -1,6 +1,7 @@
 """Run array code in tasks on slices of bounded size, and handle lists that lie end to end in one array."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -11,8 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Working arrays take some twenty times the bytes of the text that they describe.
-BYTES_PER_SLICE = 2 << 20
+# Working arrays take up to fifty times the bytes of the text that they describe.
+BYTES_PER_SLICE = 1 << 20
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give the memory that a block has freed back to the system.
+
+    Spark keeps Python workers between tasks, and each would otherwise hold on to the most that it ever used,
+    once for Arrow's own allocator and once for NumPy's.
+    """
+    own_pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own_pool)
+        for pool in (own_pool, pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def slices(texts: pa.Array, limit: int = BYTES_PER_SLICE) -> Iterator[slice]:
@@ -30,9 +48,10 @@ def map_slices(
     fields = to_arrow_schema(result)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], limit):
-                yield pa.record_batch(list(function(batch[part])), names=fields.names).cast(fields)
+        with returning_memory():
+            for batch in batches:
+                for part in slices(batch["text"], limit):
+                    yield pa.record_batch(list(function(batch[part])), names=fields.names).cast(fields)
 
     return rows.mapInArrow(apply, result)
 
@@ -44,7 +63,8 @@ def map_text(
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts, limit)])
+        with returning_memory():
+            return pa.concat_arrays([function(texts[part]) for part in slices(texts, limit)])
 
     # Spark would compute a deterministic function again for a filter on its result.
     return apply.asNondeterministic()(text)

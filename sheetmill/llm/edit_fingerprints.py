@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.llm.batches import as_lists, offsets_of, scrambled, slices
+from sheetmill.llm.batches import as_lists, offsets_of, returning_memory, scrambled, slices
 from sheetmill.llm.classes import with_component_ids, with_roots, with_strays
 from sheetmill.llm.columns import content_address, ids_and_texts
 from sheetmill.operators.graph import connected_components
@@ -49,9 +49,8 @@ def fingerprints(texts: Column, seed: int = 0) -> Column:
 
     @F.arrow_udf("array<array<long>>")
     def embed(lists: pa.Array) -> pa.Array:
-        encoded = lists.flatten().fill_null("").dictionary_encode()
-        parts = [_bands(encoded.dictionary[part], seed) for part in slices(encoded.dictionary, _BYTES_PER_SLICE)]
-        bands = np.concatenate([np.empty((0, BANDS), np.int64), *parts])[encoded.indices.to_numpy()]
+        with returning_memory():
+            bands = _bands_of_distinct(lists.flatten().fill_null(""), seed)
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         return as_lists(as_lists(bands.ravel(), np.full(len(bands), BANDS)), counts)
 
@@ -133,6 +132,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame
     return pairs.filter(verified_distance(F.col("src_text"), F.col("dst_text"), max_share) >= 0).select("src", "dst")
 
 
+def _bands_of_distinct(texts: pa.Array, seed: int) -> np.ndarray:
+    encoded = texts.dictionary_encode()
+    parts = [_bands(encoded.dictionary[part], seed) for part in slices(encoded.dictionary, _BYTES_PER_SLICE)]
+    return np.concatenate([np.empty((0, BANDS), np.int64), *parts])[encoded.indices.to_numpy()]
+
+
 def _bands(texts: pa.Array, seed: int) -> np.ndarray:
     """One row of bands for each text."""
     lengths = pc.utf8_length(texts).to_numpy()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.llm import ngram_features
-from sheetmill.llm.batches import as_lists, from_lists, map_text, offsets_of, owners_of, slices
+from sheetmill.llm.batches import as_lists, map_text, owners_of, returning_memory, slices
 from sheetmill.llm.columns import ids_and_texts, text_or_empty
 from sheetmill.llm.ngram_features import N_FEATURES
 from sheetmill.operators.relational import broadcast_if_small
@@ -51,6 +51,7 @@ class QualityModel:
         return docs.withColumn("score", map_text(text_or_empty(), probabilities, "double"))
 
 
+@returning_memory()
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -92,8 +93,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_features: in
     running = {"n": F.count("*").over(so_far), "total": F.sum(F.size("features")).over(so_far)}
     totals = drawn.distinct().withColumns(running)
     sample = totals.filter((F.col("n") <= max_rows) & (F.col("total") <= max_features)).toArrow()
-    features, counts = from_lists(sample["features"])
-    return np.split(features, offsets_of(counts)[1:])[:-1], sample["label"].to_numpy()
+    return [row.values.to_numpy() for row in sample["features"]], sample["label"].to_numpy()
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
@@ -101,10 +101,11 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 * N_FEATURES, np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                features, counts = ngram_features.indicators(batch["text"][part])
-                np.add.at(totals, np.repeat(batch["label"][part].to_numpy(), counts) * N_FEATURES + features, 1)
+        with returning_memory():
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    features, counts = ngram_features.indicators(batch["text"][part])
+                    np.add.at(totals, np.repeat(batch["label"][part].to_numpy(), counts) * N_FEATURES + features, 1)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     summed = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
