@@ -2,7 +2,8 @@
 
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -83,11 +84,10 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        entry = self._new_entry()
-        written(rows.select(self.schema.names), f"{entry.uri}/rows/new")
-        (entry / _READY).create("\n".join(_WHOLE_TABLE))
-        self._rewrite(entry)
-        _discard(entry)
+        with self._new_entry() as entry:
+            written(rows.select(self.schema.names), f"{entry.uri}/rows/new")
+            (entry / _READY).create("\n".join(_WHOLE_TABLE))
+            self._rewrite(entry)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -96,9 +96,9 @@ class Table:
 
     def append(self, rows: DataFrame, **options: str) -> None:
         """Add rows, creating the table if it is missing. The options are those of Spark's Parquet writer."""
-        self._finish_stopped_rewrites()
-        self._record_buckets()
-        self._write(rows, "append", **options)
+        with self._recovered():
+            self._record_buckets()
+            self._write(rows, "append", **options)
 
     def replace(self, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None) -> None:
         """Drop the stored rows that match ``keys`` in the columns ``on``, and add ``rows``.
@@ -115,33 +115,39 @@ class Table:
             self.append(rows)
             return
 
-        entry = self._new_entry()
-        rows = unjournalled = rows.select(self.schema.names)
-        if keys is None:
-            # The rows are needed several times, so they are computed once, straight into the journal.
-            rows = keys = written(rows, f"{entry.uri}/rows/new")
-            unjournalled = self._no_rows()
-        folders = self._folders_of(self.matching(keys, on))
-        affected = self._folder.isin(folders)
-        if folders:
-            kept = look_up(self._read_folders(folders), self._distinct(keys, on), on, "left_anti")
-            added = self._filed(unjournalled).filter(affected).select(self.schema.names)
-            kept.unionByName(added).write.parquet(f"{entry.uri}/rows/rest")
-            (entry / _READY).create("\n".join(folders))
+        with self._new_entry() as entry:
+            rows = unjournalled = rows.select(self.schema.names)
+            if keys is None:
+                # The rows are needed several times, so they are computed once, straight into the journal.
+                rows = keys = written(rows, f"{entry.uri}/rows/new")
+                unjournalled = self._no_rows()
+            folders = self._folders_of(self.matching(keys, on))
+            affected = self._is_in(folders)
+            if folders:
+                kept = look_up(self._read_folders(folders), self._distinct(keys, on), on, "left_anti")
+                added = self._filed(unjournalled).filter(affected).select(self.schema.names)
+                kept.unionByName(added).write.parquet(f"{entry.uri}/rows/rest")
+                (entry / _READY).create("\n".join(folders))
+                self._rewrite(entry)
+            self.append(self._filed(rows).filter(~affected))
+
+    @contextmanager
+    def _new_entry(self) -> Iterator[WorkFolder]:
+        with self._recovered():
+            entry = WorkFolder(self.spark, self._journal.uri, "rewrite")
+            _own_entries[entry.uri] = entry
+            yield entry
+            _discard(entry)
+
+    @contextmanager
+    def _recovered(self) -> Iterator[None]:
+        """Finish stopped rewrites before a write. Their entries outlast it, since its rows may be read from them."""
+        stopped = self._unfinished()
+        for entry in stopped:
             self._rewrite(entry)
-        self.append(self._filed(rows).filter(~affected))
-        _discard(entry)
-
-    def _new_entry(self) -> WorkFolder:
-        self._finish_stopped_rewrites()
-        entry = WorkFolder(self.spark, self._journal.uri, "rewrite")
-        _own_entries[entry.uri] = entry
-        return entry
-
-    def _finish_stopped_rewrites(self) -> None:
-        for stopped in self._unfinished():
-            self._rewrite(stopped)
-            _discard(stopped)
+        yield
+        for entry in stopped:
+            _discard(entry)
 
     def _rewrite(self, entry: Location) -> None:
         folders, content = self._planned_rewrite(entry)
