@@ -17,8 +17,13 @@ log = logging.getLogger(__name__)
 
 Stage = Callable[[DataFrame], DataFrame]
 
-# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
-_WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    **SKEW_SETTINGS,
+    # Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held outside the heap, by both the executor and its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+}
 
 
 def scratch_root(spark: SparkSession) -> str:
