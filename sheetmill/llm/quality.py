@@ -51,7 +51,6 @@ class QualityModel:
         return docs.withColumn("score", map_text(text_or_empty(), probabilities, "double"))
 
 
-@returning_memory()
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -75,25 +74,30 @@ def train_quality_model(
         known = stage_for_now(votes.groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("int").alias("label")))
         texts = ids_and_texts(docs)
         labelled = texts.join(broadcast_if_small(known), "doc_id")
-        rows, classes = _sample(texts, labelled.drop("text"), max_rows, max_features)
-        if len(set(classes)) < 2:
-            return QualityModel(np.zeros(N_FEATURES), float(np.log((classes.sum() + 1) / ((1 - classes).sum() + 1))))
-        counts = _class_counts(labelled)
-    cost, slope, intercept = _tune(rows, classes, counts, costs)
-    weights, bias = _fit(rows, classes, counts, cost)
-    return QualityModel(slope * weights, slope * bias + intercept)
+        counts = docs.sparkSession.sparkContext.broadcast(_class_counts(labelled))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with returning_memory():
+                weights, bias = _learn(list(batches), counts.value, costs)
+            yield pa.record_batch({"weights": [weights], "bias": [bias]})
+
+        sample = _sample(texts, labelled.drop("text"), max_rows, max_features)
+        learnt = sample.mapInArrow(learn, "weights array<double>, bias double").toArrow()
+    counts.destroy()
+    if not len(learnt):
+        return QualityModel(np.zeros(N_FEATURES), 0.0)
+    return QualityModel(learnt["weights"][0].values.to_numpy(), learnt["bias"][0].as_py())
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_features: int) -> tuple[list, np.ndarray]:
-    """The features and the class of each sampled document."""
+def _sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_features: int) -> DataFrame:
+    """The ``features`` and the ``label`` of each sampled document, in one partition."""
     chosen = labels.distinct().withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
     features = map_text(F.col("text"), lambda some: as_lists(*ngram_features.indicators(some)), "array<int>")
     drawn = texts.join(F.broadcast(chosen), "doc_id").select("draw", "label", features.alias("features"))
     so_far = Window.orderBy("draw", "features").rowsBetween(Window.unboundedPreceding, 0)
     running = {"n": F.count("*").over(so_far), "total": F.sum(F.size("features")).over(so_far)}
     totals = drawn.distinct().withColumns(running)
-    sample = totals.filter((F.col("n") <= max_rows) & (F.col("total") <= max_features)).toArrow()
-    return [row.values.to_numpy() for row in sample["features"]], sample["label"].to_numpy()
+    return totals.filter((F.col("n") <= max_rows) & (F.col("total") <= max_features)).select("features", "label")
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
@@ -143,6 +147,17 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _learn(sample: list[pa.RecordBatch], counts: np.ndarray, costs: Sequence[float]) -> tuple[np.ndarray, float]:
+    """The weights and the bias of the log-odds."""
+    rows = [row.values.to_numpy() for batch in sample for row in batch["features"]]
+    classes = np.array([label for batch in sample for label in batch["label"].to_pylist()])
+    if len(set(classes)) < 2:
+        return np.zeros(N_FEATURES), float(np.log((classes.sum() + 1) / ((1 - classes).sum() + 1)))
+    cost, slope, intercept = _tune(rows, classes, counts, costs)
+    weights, bias = _fit(rows, classes, counts, cost)
+    return slope * weights, slope * bias + intercept
+
+
 def _tune(
     rows: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, costs: Sequence[float]
 ) -> tuple[float, float, float]:
