@@ -162,7 +162,8 @@ def _walk(tape: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
             return samples
         masks = scrambled((seed << 48) + first_step + np.arange(_STEPS_PER_CHUNK))
         for step, mask, stamp in zip(count(first_step), masks, scrambled(masks).astype(np.uint8)):
-            characters = tape.take(places)
+            # No walk leaves the tape; wrapping is merely quicker than checking that.
+            characters = tape.take(places, mode="wrap")
             for sample in draws.get(step, ()):
                 seen = characters[:, sample // _SAMPLES_PER_WALK]
                 samples[sample, walking[seen > 0]] = seen[seen > 0] ^ stamp
@@ -172,13 +173,12 @@ def _walk(tape: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
 
 def _tape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all legs folded to 1 to 255, with a 0 after each leg, and where the legs start."""
-    tape, starts = bytearray(), []
+    legs = []
     for text in map(str, texts):
         for first in range(0, max(len(text), 1), _CHARACTERS_PER_LEG):
             code_points = np.frombuffer(text[first : first + _CHARACTERS_PER_LEG].encode("utf-32-le"), "<u4")
-            starts.append(len(tape))
-            tape += (code_points % 255 + 1).astype(np.uint8).tobytes() + b"\0"
-    return np.frombuffer(tape, np.uint8), np.array(starts)
+            legs.append(np.append((code_points % 255 + 1).astype(np.uint8), np.uint8(0)))
+    return np.concatenate(legs), offsets_of(np.fromiter(map(len, legs), np.int64))[:-1]
 
 
 def _reservoir_draws(seed: int) -> dict[int, list[int]]:
