@@ -8,6 +8,8 @@ bits, so the walks over two texts fall back into step soon after an edit. As in
 Each sample is a reservoir of one over the steps. It is thus uniform over the whole of a text of any
 length, and two texts sample the same step as often as their lengths allow. A walk cannot be sped up, so
 a very long text is walked in legs side by side, and each sample comes from a leg that is drawn likewise.
+
+This module compares given texts; :mod:`sheetmill.llm.edit_join` finds the near copies in a whole corpus.
 """
 
 from collections import defaultdict
@@ -16,15 +18,10 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetmill.llm.batches import as_lists, offsets_of, returning_memory, scrambled, slices
-from sheetmill.llm.classes import with_component_ids, with_roots, with_strays
-from sheetmill.llm.columns import content_address, ids_and_texts
-from sheetmill.operators.graph import connected_components
-from sheetmill.operators.relational import look_up, named
-from sheetmill.scratch import stage, staging
 
 # The characters under a text's eight walks fill one 64-bit word, and so do the eight samples of a band.
 WALKS, BANDS_PER_WALK, SAMPLES_PER_BAND = 8, 6, 8
@@ -88,50 +85,6 @@ def verified_distance(one: Column, other: Column, max_share: float = MAX_EDIT_SH
     return F.when(one == other, 0).otherwise(F.coalesce(*(F.get(F.array_remove(F.array(n), -1), 0) for n in attempts)))
 
 
-def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE, seed: int = 0) -> DataFrame:
-    """Return for each row ``doc_id`` and ``component_id``, the smallest id that verified links lead to.
-
-    Two texts link if they share a band and their :func:`verified_distance` is not null. No link is false;
-    one may be missed, the likelier the more separate edits there are. Each bucket is first compared with
-    one of its texts, and then only pairs that are not yet connected are.
-
-    Equal texts, null and empty ones among them, are one class. Repeated rows and rows without an id take
-    part like any other. Other columns are ignored, and an empty table gives no rows.
-    """
-    rows = ids_and_texts(docs).withColumn("address", content_address("text"))
-    with staging() as stage_for_now:
-        texts = rows.groupBy("address").agg(*named(doc_id=F.min("doc_id"), text=F.any_value("text")))
-        added = {"node": F.monotonically_increasing_id(), "bands": fingerprint(F.col("text"), seed)}
-        nodes = stage_for_now(texts.withColumns(added))
-        entries = stage_for_now(_shared_buckets(nodes))
-
-        links = _verified(entries.select(*named(src=F.col("node"), dst=F.col("first"))), nodes, max_share)
-        roots = connected_components(links)
-        more = _verified(_unconnected_pairs(stage_for_now(with_roots(entries.drop("first"), roots))), nodes, max_share)
-        classes = with_component_ids(nodes.select("node", "address", "doc_id"), more.union(roots))
-        return stage(rows.join(classes, "address").select("doc_id", "component_id"))
-
-
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``first`` node."""
-    entries = nodes.select("node", F.posexplode("bands")).select("node", F.xxhash64("pos", "col").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(*named(first=F.min("node"), last=F.max("node")))
-    return look_up(entries, buckets.filter(F.col("first") < F.col("last")).drop("last"), ["bucket"])
-
-
-def _unconnected_pairs(entries: DataFrame) -> DataFrame:
-    strays = with_strays(entries, "bucket", "root").filter("strays")
-    pairs = strays.alias("a").join(entries.alias("b"), "bucket").filter(F.col("a.root") != F.col("b.root"))
-    return pairs.select(*named(src=F.greatest("a.node", "b.node"), dst=F.least("a.node", "b.node")))
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame:
-    pairs = pairs.filter(F.col("src") != F.col("dst")).distinct()
-    for end in ("dst", "src"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
-    return pairs.filter(verified_distance(F.col("src_text"), F.col("dst_text"), max_share) >= 0).select("src", "dst")
-
-
 def _bands_of_distinct(texts: pa.Array, seed: int) -> np.ndarray:
     encoded = texts.dictionary_encode()
     parts = [_bands(encoded.dictionary[part], seed) for part in slices(encoded.dictionary, _BYTES_PER_SLICE)]

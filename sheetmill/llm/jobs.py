@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.llm import edit_fingerprints, jaccard_join, mixing, packing, pivot_search, pseudonyms, token_counts
+from sheetmill.llm import edit_join, jaccard_join, mixing, packing, pivot_search, pseudonyms, token_counts
 from sheetmill.llm.columns import text_or_empty
 from sheetmill.llm.quality import QualityModel, train_quality_model
 from sheetmill.llm.repeated_passages import remove_repeated_passages
@@ -100,7 +100,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ in at most a twentieth of their characters."""
-    return edit_fingerprints.edit_classes(_documents(spark, data_dir))
+    return edit_join.edit_classes(_documents(spark, data_dir))
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:

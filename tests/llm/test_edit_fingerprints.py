@@ -1,31 +1,12 @@
-"""Fingerprints are near for texts that few edits part, and banding with verification groups those texts."""
+"""Fingerprints are near for texts that few edits part, and verification gives their exact distance."""
 
-import random
-from collections import Counter
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.llm.edit_fingerprints import (
-    BANDS,
-    as_hex,
-    edit_classes,
-    fingerprint,
-    likeness,
-    shared_bands,
-    verified_distance,
-)
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-
-
-def mistyped(text: str, seed: int, n_edits: int) -> str:
-    """The text with insertions, deletions and substitutions that are made up for the test."""
-    dice = random.Random(seed)
-    for _ in range(n_edits):
-        place = dice.randrange(len(text))
-        text = text[:place] + dice.choice(["", "X", "X" + text[place]]) + text[place + 1 :]
-    return text
+from sheetmill.llm.edit_fingerprints import BANDS, as_hex, fingerprint, likeness, shared_bands, verified_distance
+from tests.llm.corpus import mistyped, prose
 
 
 def compare(spark, pairs):
@@ -57,15 +38,3 @@ def test_verification_is_exact_up_to_its_limit(spark):
     pairs = [("a" * 100, "a" * 100), ("a" * 100, "a" * 95), ("a" * 100, "a" * 94), ("", ""), ("", "a"), (None, "a")]
     distances = spark.createDataFrame(pairs, "a string, b string").select(verified_distance(F.col("a"), F.col("b")))
     assert [row[0] for row in distances.collect()] == [0, 5, None, 0, None, None]
-
-
-def test_near_copies_form_classes_and_texts_with_only_a_common_start_do_not(spark):
-    originals = [f"{prose(0, 100)} {prose(n + 1, 60)}" for n in range(12)]
-    rows = [(10 * n + copy, mistyped(text, copy, 2 * copy)) for n, text in enumerate(originals) for copy in range(4)]
-    wanted = [(doc_id, doc_id // 10 * 10) for doc_id, _ in rows]
-    wanted += [(doc_id, doc_id if text else 900) for doc_id, text in ODD_ROWS]
-    assert bag(edit_classes(documents(spark, rows + ODD_ROWS)), "doc_id", "component_id") == Counter(wanted)
-
-
-def test_an_empty_table_has_no_classes(spark):
-    assert edit_classes(documents(spark, [])).count() == 0
