@@ -8,7 +8,7 @@ bound reaches its k-th score. Within a shard it expands annuli, best bound first
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.llm import annuli
-from sheetmill.llm.batches import as_lists
 from sheetmill.operators.relational import broadcast_if_small, named
 from sheetmill.scratch import stage, staging
 
@@ -37,6 +36,60 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(F.forall(doubles, lambda x: F.abs(x) < math.inf), F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
+class Router:
+    """Tells which shards a ``query`` with a ``vector`` must visit.
+
+    A pivot's vectors in one shard are a segment, with its ``inner`` and ``outer`` radius and its ``longest``
+    vector. Whole pivots are ruled out first, in the query's own task, so it is joined only to the segments
+    of the rest. That takes one row for each pivot to be shared with all tasks.
+    """
+
+    def __init__(self, pivots: Broadcast, segments: DataFrame):
+        extents = named(inner=F.min("inner"), outer=F.max("outer"), longest=F.max("longest"))
+        cells = segments.groupBy("pivot").agg(*extents).toArrow()
+        self.cells = {name: cells[name].to_numpy() for name in cells.column_names}
+        self.pivots, self.segments = pivots, broadcast_if_small(segments)
+
+    def homes(self, queries: DataFrame) -> DataFrame:
+        """For each query, the ``shard`` that it would lie in. Queries that many suit are spread over them."""
+
+        def nearest(batch: pa.RecordBatch, norms: np.ndarray, distances: np.ndarray) -> np.ndarray:
+            return distances == distances.min(axis=1, keepdims=True, initial=np.inf)
+
+        best = F.min(F.struct("gap", F.xxhash64("query", "shard"), "shard"))["shard"]
+        return self._segments_of(queries.select("query", "vector"), nearest).groupBy("query").agg(best.alias("shard"))
+
+    def within_reach(self, queries: DataFrame) -> DataFrame:
+        """Each ``shard`` in which a query may reach its score ``to_beat``; every shard if that is null."""
+        cells = self.cells
+
+        def reachable(batch: pa.RecordBatch, norms: np.ndarray, distances: np.ndarray) -> np.ndarray:
+            gaps = np.maximum(distances - cells["outer"], cells["inner"] - distances).clip(0)
+            to_beat = batch["to_beat"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+            return annuli.score_bound(norms[:, None], cells["longest"], gaps) >= to_beat[:, None]
+
+        pairs = self._segments_of(queries.select("query", "to_beat", "vector"), reachable)
+        bound = annuli.score_bound(F.col("norm"), F.col("longest"), F.col("gap"))
+        promising = pairs.filter(F.col("to_beat").isNull() | (bound >= F.col("to_beat")))
+        return promising.select("query", "shard", "to_beat").distinct()
+
+    def _segments_of(self, queries: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
+        """Each query with its ``norm``, beside the segments of its chosen pivots and its ``gap`` from each."""
+        pivots, filled = self.pivots, self.cells["pivot"]
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, vectors, distances in _with_distances(batches, pivots.value[filled]):
+                norms = annuli.norms(vectors)
+                rows, chosen = np.nonzero(choose(batch, norms, distances))
+                own = batch.drop_columns("vector").take(rows)
+                added = [norms[rows], filled[chosen], distances[rows, chosen]]
+                yield pa.record_batch([*own.columns, *added], names=[*own.column_names, "norm", "pivot", "distance"])
+
+        schema = f"{queries.drop('vector').schema.toDDL()}, norm double, pivot int, distance double"
+        gap = F.greatest(F.col("distance") - F.col("outer"), F.col("inner") - F.col("distance"), F.lit(0.0))
+        return queries.mapInArrow(measure, schema).join(self.segments, "pivot").withColumn("gap", gap)
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     """The ``pivots``, and ``entries`` with each vector's ``pivot``, ``distance``, ``norm`` and ``shard``."""
@@ -56,40 +109,20 @@ class PivotIndex:
             asked = stage_for_now(asked)
             n_blocks = asked.count() // QUERIES_PER_TASK + 1
             extents = named(inner=F.min("distance"), outer=F.max("distance"), longest=F.max("norm"))
-            segments = broadcast_if_small(stage_for_now(self.entries.groupBy("pivot", "shard").agg(*extents)))
-            routes = stage_for_now(self._routes(asked, segments))
+            router = Router(self.pivots, stage_for_now(self.entries.groupBy("pivot", "shard").agg(*extents)))
 
-            # Queries that many shards suit equally well are spread over them.
-            nearest = F.min(F.struct("nearness", F.xxhash64("query", "shard"), "shard"))["shard"]
-            homes = stage_for_now(routes.groupBy("query").agg(nearest.alias("shard")))
+            homes = stage_for_now(router.homes(asked))
             visits = homes.withColumn("to_beat", F.lit(None).cast("long")).join(asked, "query")
             at_home = stage_for_now(self._search_shards(visits, k, n_blocks))
 
             kth_scores = at_home.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("to_beat"))
-            away = routes.join(homes, ["query", "shard"], "left_anti").join(kth_scores, "query", "left")
-            away = away.filter(F.col("to_beat").isNull() | (F.col("bound") >= F.col("to_beat")))
-            visits = stage_for_now(away.select("query", "shard", "to_beat")).join(asked, "query")
+            promising = router.within_reach(asked.join(kth_scores, "query", "left"))
+            visits = stage_for_now(promising.join(homes, ["query", "shard"], "left_anti")).join(asked, "query")
             found = at_home.unionByName(self._search_shards(visits, k, n_blocks))
 
             rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
             return stage(found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k))
 
-    def _routes(self, queries: DataFrame, segments: DataFrame) -> DataFrame:
-        """For each query and shard, a ``bound`` on the scores there and the ``nearness`` of its best annulus."""
-        pivots = self.pivots
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, vectors, distances in _with_distances(batches, pivots.value):
-                lists = as_lists(distances.ravel(), np.full(len(batch), distances.shape[1]))
-                yield pa.record_batch({"query": batch["query"], "norm": annuli.norms(vectors), "distances": lists})
-
-        measured = queries.mapInArrow(measure, "query long, norm double, distances array<double>")
-        pairs = measured.select("query", "norm", F.posexplode("distances").alias("pivot", "distance"))
-        gap = F.greatest(F.col("distance") - F.col("outer"), F.col("inner") - F.col("distance"), F.lit(0.0))
-        bound = annuli.score_bound(F.col("norm"), F.col("longest"), gap)
-        summary = named(bound=F.max(bound), nearness=F.min(F.col("distance") + gap))
-        return pairs.join(segments, "pivot").groupBy("query", "shard").agg(*summary)
-
     def _search_shards(self, visits: DataFrame, k: int, n_blocks: int) -> DataFrame:
         """Bring each shard together with its visitors, a block of them at a time."""
         pivots = self.pivots

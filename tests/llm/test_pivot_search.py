@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.llm import annuli, pivot_search
-from sheetmill.llm.pivot_search import build_index, quantized
+from sheetmill.llm.pivot_search import Router, build_index, quantized
 from tests.llm.corpus import bag
 
 RESULT = ("query_id", "rank", "vec_id", "score")
@@ -67,6 +67,19 @@ def test_quantising_floors_and_refuses_what_is_not_finite(spark):
     assert [row[0] for row in rows.collect()] == [[128, -1], None, None, None, None]
 
 
+def test_a_query_is_sent_only_to_the_shards_that_can_hold_its_score(spark):
+    pivots = spark.sparkContext.broadcast(np.array([[100.0, 0], [-100, 0], [0, 100]]))
+    segments = [(0, 0, 0.0, 5.0, 100.0), (0, 1, 50.0, 60.0, 100.0), (1, 2, 0.0, 5.0, 100.0)]
+    schema = "pivot int, shard int, inner double, outer double, longest double"
+    router = Router(pivots, spark.createDataFrame(segments, schema))
+    rows = [(0, 9900, [100, 0]), (1, 8000, [100, 0]), (2, None, [-1, 100])]
+    queries = spark.createDataFrame(rows, "query long, to_beat long, vector array<long>")
+
+    assert sorted(bag(router.homes(queries), "query", "shard")) == [(0, 0), (1, 0), (2, 2)]
+    reached = bag(router.within_reach(queries), "query", "shard")
+    assert reached == Counter([(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2)])
+
+
 def test_the_bounds_spare_most_of_a_clustered_shard():
     vectors = clusters(6000)
     distances = annuli.distances(vectors, vectors[:12])
