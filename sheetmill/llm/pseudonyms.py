@@ -22,6 +22,15 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (142, 517)
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 _DATE_FIELDS = {"yyyy": r"\d{4}", "MMMM": f"(?:{_MONTHS})", "MM": r"\d\d", "dd": r"\d\d", "d": r"\d\d?"}
 
+# The countries whose IBANs end in a full group of four, by the number of groups after the check digits.
+_IBAN_COUNTRIES_BY_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -83,6 +92,13 @@ def _permute_card(value: Column, cipher: Cipher) -> Column:
     return _keeping_separators(value, change)
 
 
+def _iban_pattern() -> str:
+    """Where no short group closes a spaced IBAN, only its country tells it from a number that follows it."""
+    group = "(?: [A-Z0-9]{4})"
+    full = "|".join(rf"(?<=(?:{codes})\d\d){group}{{{n}}}" for n, codes in _IBAN_COUNTRIES_BY_GROUPS.items())
+    return rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{full}|{group}{{2,7}}(?: [A-Z0-9]{{1,3}})?)"
+
+
 def _iban_remainder(iban: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
@@ -171,13 +187,12 @@ def standard_formats(*, day_first: bool = False) -> list[Format]:
     ``day_first`` says how to read dates with slashes.
     """
     email = r"(?<![._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
-    iban = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
     card = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-    phone = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ -]?\d){7,14}"
+    phone = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+[1-9](?:[ -]?\d){7,14}"
     layouts = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy" if day_first else "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
     return [
         Format("email", email, lambda value: F.lit(True), _permute_email),
-        Format("iban", iban, lambda value: _iban_remainder(_compact(value)) == 1, _permute_iban),
+        Format("iban", _iban_pattern(), lambda value: _iban_remainder(_compact(value)) == 1, _permute_iban),
         Format("card", card, lambda value: _luhn_remainder(_compact(value)) == 0, _permute_card),
         Format("ssn", r"\d{3}-\d\d-\d{4}", lambda value: ~value.rlike("^(000|666|9)|-00-|0000$"), _permute_ssn),
         Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _is_ipv4, _permute_ipv4),
@@ -189,8 +204,9 @@ def standard_formats(*, day_first: bool = False) -> list[Format]:
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] | None = None) -> DataFrame:
     """Replace the valid personal values in ``text``, and list their kinds in order as ``replaced``.
 
-    A value that fails its test, or that is part of a longer word or decimal number, is left alone. Keys
-    derived from ``key`` appear in the query plan, so plans and event logs are as secret as the key.
+    A value that fails its test, or that is part of a longer word or decimal number, is left alone. Of an
+    ISO timestamp only the date changes. Keys derived from ``key`` appear in the query plan, so plans and
+    event logs are as secret as the key.
 
     Each row is treated alone, so repeated rows stay repeated and an empty table stays empty. A null or
     empty text is returned as it is, with no kinds. Other columns are kept, except one named ``replaced``.
@@ -205,7 +221,7 @@ def restore(docs: DataFrame, key: str, formats: Sequence[Format] | None = None)
 
 def _rewrite(docs: DataFrame, cipher: Cipher, formats: Sequence[Format]) -> DataFrame:
     shapes = "|".join(f"(?:{form.pattern})" for form in formats)
-    candidate = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{shapes})(?![A-Za-z0-9]|\.\d)"
+    candidate = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{shapes})(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:\d\d))"
 
     def outcome_in(form: Format, value: Column) -> Column:
         replaced = record(kind=F.lit(form.kind), value=form.permute(value, cipher))

@@ -16,6 +16,8 @@ VALID = [
     ("email", "Jane.Doe+7@mail.example.com"),
     ("iban", "GB82WEST12345698765432"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
+    ("iban", "ES91 2100 0418 4502 0005 1332"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
     ("card", "4111111111111111"),
     ("card", "4111-1111-1111-1111"),
     ("card", "3782 822463 10005"),
@@ -23,6 +25,7 @@ VALID = [
     ("ipv4", "192.0.2.44"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202-555-0143"),
+    ("phone", "(202) 555 0143"),
     ("phone", "+44 20 7946 0958"),
     ("date", "2024-02-29"),
     ("date", "29.02.2024"),
@@ -36,6 +39,7 @@ ROWS = [
     (100, INVALID),
     (101, ", ".join(value for _, value in VALID)),
     (102, f"{prose(0, 100)} 192.0.2.44 " * 1500),
+    (103, "2024-02-29T23:59:01Z ES91 2100 0418 4502 0005 1332 2500 EUR"),
     *ODD_ROWS,
 ]
 
@@ -83,6 +87,11 @@ def test_a_value_has_one_pseudonym_in_all_documents_and_spellings(by_id, pseudon
     assert len({datetime.strptime(pseudonym_of[day], layout) for (_, day), layout in zip(VALID[-5:], layouts)}) == 1
 
 
+def test_a_time_after_a_date_and_an_amount_after_an_iban_do_not_hide_them(by_id, pseudonym_of):
+    day, iban = pseudonym_of["2024-02-29"], pseudonym_of["ES91 2100 0418 4502 0005 1332"]
+    assert by_id[103].text == f"{day}T23:59:01Z {iban} 2500 EUR"
+
+
 def test_invalid_values_and_odd_rows_are_left_alone(changed, by_id):
     assert bag(changed.filter(F.size("replaced") == 0), "doc_id", "text") == Counter([(100, INVALID), *ODD_ROWS])
     assert keeps_clashing_columns(by_id.values())
