@@ -153,32 +153,40 @@ def build_index(
     not fit a long. A short vector is padded with zeros, and a repeated row is indexed as often as it comes.
     Other columns are ignored. The index of an empty table answers no query.
     """
-    rows = _usable(vectors, "vec_id")
-    n_rows, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    n_pivots = min(math.isqrt(n_rows), max_pivots)
-    n_sampled = min(_SAMPLED_PER_PIVOT * n_pivots, max_sampled_components // width + 1)
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(n_sampled).toArrow()
-    centres = _k_means(annuli.matrix(sample["vector"], width).astype(float), n_pivots)
-    pivots = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, own, distances in _with_distances(batches, pivots.value):
-            keys = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1), annuli.norms(own)]
-            yield pa.record_batch([*batch.columns, *keys], names=[*batch.column_names, "pivot", "distance", "norm"])
-
     with staging() as stage_for_now:
-        keyed = rows.mapInArrow(assign, "vec_id long, vector array<long>, pivot int, distance double, norm double")
-        keyed = stage_for_now(keyed.withColumn("arrival", F.monotonically_increasing_id()))
+        # The rows are read three times, and Spark interprets the expressions over their components.
+        rows = stage_for_now(_usable(vectors, "vec_id"))
+        n_rows, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        n_pivots = min(math.isqrt(n_rows), max_pivots)
+        n_sampled = min(_SAMPLED_PER_PIVOT * n_pivots, max_sampled_components // width + 1)
+        sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(n_sampled).toArrow()
+        centres = _k_means(annuli.matrix(sample["vector"], width).astype(float), n_pivots)
+        pivots = vectors.sparkSession.sparkContext.broadcast(centres)
+
+        keyed = stage_for_now(_keyed(rows, pivots).withColumn("arrival", F.monotonically_increasing_id()))
         shards = keyed.repartitionByRange(n_rows // shard_size + 1, "pivot", "distance", "arrival")
         return PivotIndex(pivots, stage(shards.withColumn("shard", F.spark_partition_id()).drop("arrival")))
 
 
 def _usable(rows: DataFrame, key: str) -> DataFrame:
-    typed = rows.select(F.col(key).cast("long"), F.col("vector").cast("array<long>"))
+    # A filter on a generated column is not pushed down, so a computed vector is computed only once.
+    vector = F.explode(F.array(F.col("vector").cast("array<long>")))
+    typed = rows.select(F.col(key).cast("long").alias(key), vector.alias("vector"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return typed.filter(F.col(key).isNotNull() & (squared_length < 2.0**63))
 
 
+def _keyed(rows: DataFrame, pivots: Broadcast) -> DataFrame:
+    """Add each vector's nearest ``pivot``, its ``distance`` from that, and its ``norm``."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, own, distances in _with_distances(batches, pivots.value):
+            keys = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1), annuli.norms(own)]
+            yield pa.record_batch([*batch.columns, *keys], names=[*batch.column_names, "pivot", "distance", "norm"])
+
+    return rows.mapInArrow(assign, "vec_id long, vector array<long>, pivot int, distance double, norm double")
+
+
 def _with_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[tuple]:
     """Bounded parts of the batches, each with its vectors and their distances from all pivots."""
     step = _DISTANCES_AT_ONCE // max(pivots.shape) + 1
