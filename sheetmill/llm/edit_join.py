@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm import signature_tree
-from sheetmill.llm.batches import scrambled
+from sheetmill.llm.batches import map_slices, scrambled
 from sheetmill.llm.classes import with_component_ids, with_roots, with_strays
 from sheetmill.llm.columns import content_address, ids_and_texts
 from sheetmill.llm.edit_fingerprints import MAX_EDIT_SHARE, fingerprint, verified_distance
@@ -82,6 +82,13 @@ def plausible_pairs(tiles: pa.Table, max_share: float) -> pa.Table:
     return pa.table({"src": np.maximum(one, other), "dst": np.minimum(one, other)})
 
 
+def may_be_near(one: str, other: str, max_share: float) -> bool:
+    """Whether two texts share as many grams as they must if they link."""
+    longest = max(len(one), len(other))
+    shared = np.intersect1d(_numbered_grams(one), _numbered_grams(other), assume_unique=True)
+    return len(shared) >= longest - GRAM_CHARACTERS * int(longest * max_share)
+
+
 def _numbered_grams(text: str) -> np.ndarray:
     """A hash of the gram that starts at each character. Repeats are numbered, so that a set counts them all."""
     padded = np.frombuffer((text + " " * (GRAM_CHARACTERS - 1)).encode("utf-32-le"), "<u4")
@@ -118,7 +125,7 @@ def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
 
     tile = F.when(strays, F.pmod(draw, stray_tiles)).otherwise(stray_tiles + F.pmod(draw, other_tiles))
     partners = F.sequence(F.lit(0), stray_tiles + F.when(strays, other_tiles).otherwise(0) - 1)
-    tiled = look_up(entries, counts, ["bucket"]).select("bucket", "node", *named(tile=tile, partner=F.explode(partners)))
+    tiled = look_up(entries, counts, ["bucket"]).withColumn("tile", tile).withColumn("partner", F.explode(partners))
     return tiled.select("bucket", "node", "tile", F.sort_array(F.array("tile", "partner")).alias("meeting"))
 
 
@@ -131,9 +138,20 @@ def _screened(seats: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame:
+    """The pairs that are links. The count filter takes linear time, and spares most others the edit distance."""
+
+    def screen(batch: pa.RecordBatch) -> list:
+        texts = zip(batch["text"].to_pylist(), batch["other"].to_pylist())
+        return batch.filter([may_be_near(text, other, max_share) for text, other in texts]).columns
+
     # A pair is a few bytes but much work, so the partitions must not be merged for being small.
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.distinct().repartition(partitions, "src")
-    for end in ("dst", "src"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
-    return pairs.filter(verified_distance(F.col("src_text"), F.col("dst_text"), max_share) >= 0).select("src", "dst")
+    filled = (
+        pairs.distinct()
+        .join(nodes.select(*named(dst=F.col("node"), other=F.col("text"))), "dst")
+        .repartition(partitions, "src")
+        .join(nodes.select(F.col("node").alias("src"), "text"), "src")
+        .select("src", "dst", "text", "other")
+    )
+    hopeful = map_slices(filled, screen, "src long, dst long, text string, other string")
+    return hopeful.filter(verified_distance(F.col("text"), F.col("other"), max_share) >= 0).select("src", "dst")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetmill.llm import edit_join
-from sheetmill.llm.edit_join import edit_classes, plausible_pairs
+from sheetmill.llm.edit_join import edit_classes, may_be_near, plausible_pairs
 from tests.llm.corpus import ODD_ROWS, bag, documents, mistyped, prose, smallest_reachable
 
 
@@ -54,7 +54,8 @@ def test_texts_with_only_a_common_start_do_not_leave_their_tile_as_pairs():
 def test_the_count_filter_keeps_a_pair_whose_edits_spoil_all_the_grams_that_they_can():
     text = "".join(chr(0x4E00 + place) for place in range(200))
     edited = "".join("x" if place % 20 == 10 else character for place, character in enumerate(text))
-    assert screened([text, edited], [0, 0]) == {(1, 0)}
+    assert screened([text, edited], [0, 0]) == {(1, 0)} and may_be_near(text, edited, 0.05)
+    assert not may_be_near(text, "x" + edited[1:], 0.05)
 
 
 @settings(deadline=None)
@@ -62,4 +63,4 @@ def test_the_count_filter_keeps_a_pair_whose_edits_spoil_all_the_grams_that_they
 def test_the_count_filter_keeps_every_pair_within_the_limit(text, seed, n_edits):
     edited = mistyped(text, seed, n_edits)
     share = (n_edits + 0.01) / max(len(text), len(edited))
-    assert screened([text, edited], [0, 1], share) == {(1, 0)}
+    assert screened([text, edited], [0, 1], share) == {(1, 0)} and may_be_near(text, edited, share)
