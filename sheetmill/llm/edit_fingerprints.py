@@ -6,8 +6,8 @@ bits, so the walks over two texts fall back into step soon after an edit. As in
 (2017), sampled steps of several walks form bands, and texts that share a band are verified exactly.
 
 Each sample is a reservoir of one over the steps. It is thus uniform over the whole of a text of any
-length, and two texts sample the same step as often as their lengths allow. A walk cannot be sped up, so
-a very long text is walked in legs side by side, and each sample comes from a leg that is drawn likewise.
+length, and two texts sample the same step as often as their lengths allow. Every text is walked in one
+piece, because after an insertion the walks would have to fall back into step anew behind each cut.
 
 This module compares given texts; :mod:`sheetmill.llm.edit_join` finds the near copies in a whole corpus.
 """
@@ -30,7 +30,6 @@ MAX_EDIT_SHARE = 0.05
 
 _SAMPLES_PER_WALK = BANDS_PER_WALK * SAMPLES_PER_BAND
 _STEPS_PER_CHUNK = 128
-_CHARACTERS_PER_LEG = 1 << 16
 
 # All texts of a slice walk in step, so large slices spread the cost of a step over many texts.
 _BYTES_PER_SLICE = 40 << 20
@@ -93,18 +92,11 @@ def _bands_of_distinct(texts: pa.Array, seed: int) -> np.ndarray:
 
 def _bands(texts: pa.Array, seed: int) -> np.ndarray:
     """One row of bands for each text."""
-    lengths = pc.utf8_length(texts).to_numpy()
-    n_legs = np.maximum(lengths - 1, 0) // _CHARACTERS_PER_LEG + 1
-    legs = np.zeros((BANDS * SAMPLES_PER_BAND, len(texts)), np.int32)
-    for character, drawn in sorted(_reservoir_draws(2 * seed + 1).items()):
-        if _CHARACTERS_PER_LEG <= character < lengths.max():
-            legs[np.ix_(drawn, lengths > character)] = character // _CHARACTERS_PER_LEG
-    samples = np.take_along_axis(_walk(*_tape(texts), seed), legs + offsets_of(n_legs)[:-1], axis=1)
-    return samples.T.copy().view(">i8").astype(np.int64)
+    return _walk(*_tape(texts), seed).T.copy().view(">i8").astype(np.int64)
 
 
 def _walk(tape: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
-    """A column of samples for each leg."""
+    """A column of samples for each text."""
     draws = _reservoir_draws(2 * seed)
     samples = np.zeros((BANDS * SAMPLES_PER_BAND, len(starts)), np.uint8)
     walking, places = np.arange(len(starts)), np.repeat(starts[:, None], WALKS, axis=1)
@@ -120,18 +112,17 @@ def _walk(tape: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
             for sample in draws.get(step, ()):
                 seen = characters[:, sample // _SAMPLES_PER_WALK]
                 samples[sample, walking[seen > 0]] = seen[seen > 0] ^ stamp
-            # The parity of some random bits is independent for any two characters, and 0 at a leg's end.
+            # The parity of some random bits is independent for any two characters, and 0 at a text's end.
             places += np.bitwise_count((characters.view(np.uint64) & mask).view(np.uint8)) & 1
 
 
 def _tape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all legs folded to 1 to 255, with a 0 after each leg, and where the legs start."""
-    legs = []
+    """The characters of all texts folded to 1 to 255, with a 0 after each text, and where the texts start."""
+    folded = []
     for text in map(str, texts):
-        for first in range(0, max(len(text), 1), _CHARACTERS_PER_LEG):
-            code_points = np.frombuffer(text[first : first + _CHARACTERS_PER_LEG].encode("utf-32-le"), "<u4")
-            legs.append(np.append((code_points % 255 + 1).astype(np.uint8), np.uint8(0)))
-    return np.concatenate(legs), offsets_of(np.fromiter(map(len, legs), np.int64))[:-1]
+        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        folded.append(np.append((code_points % 255 + 1).astype(np.uint8), np.uint8(0)))
+    return np.concatenate(folded), offsets_of(np.fromiter(map(len, folded), np.int64))[:-1]
 
 
 def _reservoir_draws(seed: int) -> dict[int, list[int]]:

@@ -34,6 +34,12 @@ def test_the_whole_of_a_long_text_counts_and_null_is_empty(spark):
     assert ending[0] == pytest.approx(0.54, abs=0.08) and shifted[0] > 0.85 and nothing[0] == 1 and tiny[0] < 0.1
 
 
+def test_a_very_long_text_stays_near_its_copy_with_a_header(spark):
+    text, header = prose(0, 60_000)[:500_000], prose(1, 40)[:200]
+    ((share, bands, _, _),) = compare(spark, [(text, header + text)])
+    assert share > 0.5 and bands > 0
+
+
 def test_verification_is_exact_up_to_its_limit(spark):
     pairs = [("a" * 100, "a" * 100), ("a" * 100, "a" * 95), ("a" * 100, "a" * 94), ("", ""), ("", "a"), (None, "a")]
     distances = spark.createDataFrame(pairs, "a string, b string").select(verified_distance(F.col("a"), F.col("b")))
