@@ -2,8 +2,11 @@
 
 1. Equal texts become one node, and the nodes that agree in a band form a bucket.
 2. Every node is verified against the first of its bucket, which connects most near copies in linear work.
-3. A bucket whose other nodes are still apart, as when unrelated texts open alike, is dealt into tiles of
-   bounded size. Its tiles meet two at a time, and only pairs that pass the count filter leave the task.
+3. Bands miss links, the more the longer the texts. So :mod:`sheetmill.llm.edit_sketches` forms new buckets,
+   which hold every pair that is still apart and may be a link.
+4. These are dealt into tiles of bounded size. A bucket's tiles meet two at a time, and only pairs that pass
+   the count filter leave the task.
+5. One such pair is verified for each node, and then all the pairs that this has not connected.
 
 The count filter (Ukkonen, 1992) loses no link: an edit spoils at most q of a text's runs of q characters.
 """
@@ -12,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,8 @@ from sheetmill.llm import signature_tree
 from sheetmill.llm.batches import map_slices, scrambled
 from sheetmill.llm.classes import with_component_ids, with_roots, with_strays
 from sheetmill.llm.columns import content_address, ids_and_texts
-from sheetmill.llm.edit_fingerprints import MAX_EDIT_SHARE, fingerprint, verified_distance
+from sheetmill.llm.edit_fingerprints import MAX_EDIT_SHARE, fingerprint
+from sheetmill.llm.edit_sketches import suspect_groups
 from sheetmill.llm.words import gram_hashes
 from sheetmill.operators.graph import connected_components
 from sheetmill.operators.relational import look_up, named
@@ -31,15 +36,19 @@ GRAM_CHARACTERS = 5
 # Every node counts as this many characters more, which bounds the pairs in a tile of short texts.
 _NODE_WEIGHT = 256
 
+# Sketches are compared as they are, so a tile of them holds this many bytes in the place of a character.
+_SKETCH_BYTES_PER_CHARACTER = 32
+
+_CHARACTERS_PER_SLIDE = 64
+
 
 def edit_classes(
     docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE, seed: int = 0, tile_size: int = CHARACTERS_PER_TILE
 ) -> DataFrame:
     """Return for each row ``doc_id`` and ``component_id``, the smallest id that verified links lead to.
 
-    Two texts link if they share a band and their edit distance is at most ``max_share`` of the longer one.
-    No link is false; one may be missed for want of a band, the likelier the more separate edits there are.
-    ``tile_size`` bounds the memory of a task and does not change the result.
+    Two texts link if their edit distance is at most ``max_share`` of the longer one. No link is false and none
+    is missed. ``seed`` draws the bands and ``tile_size`` bounds the memory of a task; neither changes the result.
 
     Equal texts, null and empty ones among them, are one class. Repeated rows and rows without an id take
     part like any other. Other columns are ignored, and an empty table gives no rows.
@@ -49,13 +58,21 @@ def edit_classes(
         texts = rows.groupBy("address").agg(*named(doc_id=F.min("doc_id"), text=F.any_value("text")))
         numbered = texts.withColumns({"node": F.monotonically_increasing_id(), "length": F.length("text")})
         nodes = stage_for_now(numbered.withColumn("bands", fingerprint(F.col("text"), seed)))
-        followers = stage_for_now(_followers(nodes))
 
-        with_firsts = followers.select(*named(src=F.col("node"), dst=F.col("first")))
-        roots = connected_components(_verified(with_firsts, nodes, max_share))
-        unsettled = stage_for_now(_unsettled(with_roots(followers, roots)))
+        def texts_of(chosen: DataFrame) -> DataFrame:
+            return stage_for_now(nodes.select("node", "text").join(chosen, "node", "left_semi"))
+
+        with_firsts = stage_for_now(_with_firsts(nodes, max_share))
+        paired = texts_of(with_firsts.select(F.explode(F.array("src", "dst")).alias("node")))
+        roots = connected_components(_verified(with_firsts, paired, max_share))
+
+        unsettled = stage_for_now(suspect_groups(nodes, roots, max_share, tile_size * _SKETCH_BYTES_PER_CHARACTER))
         seats = _seats(stage_for_now(with_strays(unsettled, "bucket", "root")), tile_size)
-        more = _verified(_screened(seats, nodes, max_share), nodes, max_share)
+        suspects = texts_of(unsettled)
+        pairs = stage_for_now(_screened(seats, suspects, max_share))
+
+        roots = connected_components(_verified(_one_for_each_node(pairs), suspects, max_share).union(roots))
+        more = _verified(_still_apart(pairs, roots), suspects, max_share)
         classes = with_component_ids(nodes.select("node", "address", "doc_id"), more.union(roots))
         return stage(rows.join(classes, "address").select("doc_id", "component_id"))
 
@@ -89,6 +106,37 @@ def may_be_near(one: str, other: str, max_share: float) -> bool:
     return len(shared) >= longest - GRAM_CHARACTERS * int(longest * max_share)
 
 
+def is_near(one: str, other: str, max_share: float) -> bool:
+    """Whether the edit distance of two texts is at most ``max_share`` of the longer one.
+
+    For one more edit at a time, this finds how far each diagonal of the distance table can be followed
+    (Ukkonen, 1985). So the work grows with the square of the edits rather than of the texts.
+    """
+    limit, goal = int(max(len(one), len(other)) * max_share), len(other) - len(one)
+    if abs(goal) > limit:
+        return False
+    a, b = _windows(one, -1), _windows(other, -2)
+    furthest, middle = np.full(2 * limit + 3, -1), limit + 1
+    for edits in range(limit + 1):
+        # From the other diagonals, the edits that are left do not lead to the goal.
+        low, high = max(-edits, goal - limit + edits, -len(one)), min(edits, goal + limit - edits, len(other))
+        diagonals, before = np.arange(low, high + 1), furthest[middle + low - 1 : middle + high + 2]
+        rows = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
+        rows = np.minimum(rows, np.minimum(len(one), len(other) - diagonals))
+        sliding = (a[:, 0][rows] == b[:, 0][rows + diagonals]).nonzero()[0]
+        while sliding.size:
+            places = rows[sliding]
+            unequal = a[places] != b[places + diagonals[sliding]]
+            unequal[:, -1] = True
+            steps = unequal.argmax(axis=1)
+            rows[sliding] = places + steps
+            sliding = sliding[steps == _CHARACTERS_PER_SLIDE - 1]
+        before[1:-1] = rows
+        if furthest[middle + goal] == len(one):
+            return True
+    return False
+
+
 def _numbered_grams(text: str) -> np.ndarray:
     """A hash of the gram that starts at each character. Repeats are numbered, so that a set counts them all."""
     padded = np.frombuffer((text + " " * (GRAM_CHARACTERS - 1)).encode("utf-32-le"), "<u4")
@@ -96,21 +144,22 @@ def _numbered_grams(text: str) -> np.ndarray:
     return grams ^ scrambled(np.arange(len(grams)) - np.searchsorted(grams, grams))
 
 
-def _followers(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` except the bucket's ``first``."""
-    bands = nodes.select("node", "length", F.posexplode("bands"))
-    entries = bands.select("node", "length", F.xxhash64("pos", "col").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(*named(first=F.min("node"), last=F.max("node")))
-    shared = buckets.filter(F.col("first") < F.col("last")).drop("last")
-    return look_up(entries, shared, ["bucket"]).filter(F.col("node") != F.col("first"))
+def _windows(text: str, padding: int) -> np.ndarray:
+    """A row of the next code points for each place in a text, and for its end."""
+    padded = np.full(len(text) + _CHARACTERS_PER_SLIDE, padding, np.int32)
+    padded[: len(text)] = np.frombuffer(text.encode("utf-32-le"), "<i4")
+    return sliding_window_view(padded, _CHARACTERS_PER_SLIDE)
 
 
-def _unsettled(followers: DataFrame) -> DataFrame:
-    """The followers in buckets with more than one ``root``. Buckets with the same followers become one."""
-    summary = named(members=F.bit_xor(F.xxhash64("node")), apart=F.min("root") != F.max("root"))
-    buckets = followers.groupBy("bucket").agg(*summary).filter("apart")
-    renamed = look_up(followers, buckets, ["bucket"]).withColumn("bucket", F.col("members"))
-    return renamed.select("bucket", "node", "length", "root").distinct()
+def _with_firsts(nodes: DataFrame, max_share: float) -> DataFrame:
+    """Each node as ``src`` with the first of each of its buckets as ``dst``, unless their lengths rule out a link."""
+    bands = nodes.select("node", "length", F.posexplode("bands"))
+    entries = bands.select("node", "length", F.xxhash64("pos", "col").alias("bucket"))
+    summary = named(first=F.min("node"), last=F.max("node"), first_length=F.min_by("length", "node"))
+    shared = entries.groupBy("bucket").agg(*summary).filter(F.col("first") < F.col("last")).drop("last")
+    fitting = F.abs(F.col("length") - F.col("first_length")) <= F.greatest("length", "first_length") * max_share
+    followers = look_up(entries, shared, ["bucket"]).filter((F.col("node") != F.col("first")) & fitting)
+    return followers.select(*named(src=F.col("node"), dst=F.col("first"))).distinct()
 
 
 def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -137,12 +186,24 @@ def _screened(seats: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame
     return filled.groupBy("bucket", "meeting").applyInArrow(screen, "src long, dst long")
 
 
+def _one_for_each_node(pairs: DataFrame) -> DataFrame:
+    downwards = pairs.groupBy("src").agg(F.min("dst").alias("dst"))
+    return downwards.unionByName(pairs.groupBy("dst").agg(F.max("src").alias("src")))
+
+
+def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        pairs = with_roots(pairs.withColumn("node", F.col(end)), roots).withColumnRenamed("root", f"{end}_root")
+    return pairs.filter(F.col("src_root") != F.col("dst_root")).select("src", "dst")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame:
     """The pairs that are links. The count filter takes linear time, and spares most others the edit distance."""
 
     def screen(batch: pa.RecordBatch) -> list:
         texts = zip(batch["text"].to_pylist(), batch["other"].to_pylist())
-        return batch.filter([may_be_near(text, other, max_share) for text, other in texts]).columns
+        linked = [may_be_near(*pair, max_share) and is_near(*pair, max_share) for pair in texts]
+        return batch.select(["src", "dst"]).filter(linked).columns
 
     # A pair is a few bytes but much work, so the partitions must not be merged for being small.
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -153,5 +214,4 @@ def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame
         .join(nodes.select(F.col("node").alias("src"), "text"), "src")
         .select("src", "dst", "text", "other")
     )
-    hopeful = map_slices(filled, screen, "src long, dst long, text string, other string")
-    return hopeful.filter(verified_distance(F.col("text"), F.col("other"), max_share) >= 0).select("src", "dst")
+    return map_slices(filled, screen, "src long, dst long")

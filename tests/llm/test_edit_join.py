@@ -1,15 +1,19 @@
 """Banding with verification groups near copies, and its tiles and count filter lose no link."""
 
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetmill.llm import edit_join
-from sheetmill.llm.edit_join import edit_classes, may_be_near, plausible_pairs
+from sheetmill.llm.edit_join import CHARACTERS_PER_TILE, edit_classes, is_near, may_be_near, plausible_pairs
+from sheetmill.llm.edit_sketches import most_flips, sketch
 from tests.llm.corpus import ODD_ROWS, bag, documents, mistyped, prose, smallest_reachable
 
 
@@ -26,6 +30,24 @@ def test_near_copies_form_classes_and_texts_with_only_a_common_start_do_not(spar
     assert bag(edit_classes(documents(spark, rows + ODD_ROWS)), "doc_id", "component_id") == Counter(wanted)
 
 
+@pytest.mark.parametrize("lengths, tile_size", [((20, 300), 50), ((20, 300, 5000, 20_000), CHARACTERS_PER_TILE)])
+def test_every_copy_within_the_limit_is_found_wherever_its_edits_stand(spark, lengths, tile_size):
+    # The edits are made up for the test: a header, a cut, evenly spread typos, and one typo too many.
+    edits = [
+        lambda text: "#" * (len(text) // 19) + text,
+        lambda text: text[len(text) // 20 :],
+        lambda text: re.sub("(.{10}).(.{9})", r"\1#\2", text),
+        lambda text: "#" + re.sub("(.{10}).(.{9})", r"\1#\2", text)[1:],
+    ]
+    rows, wanted = [], []
+    for n, (length, edit) in enumerate(product(lengths, edits)):
+        text = prose(n, length)[:length]
+        rows += [(2 * n, text), (2 * n + 1, edit(text))]
+        wanted += [2 * n, 2 * n + (edit is edits[-1])]
+    classes = edit_classes(documents(spark, rows), tile_size=tile_size)
+    assert bag(classes, "doc_id", "component_id") == Counter(enumerate(wanted))
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_classes(documents(spark, [])).count() == 0
 
@@ -64,3 +86,24 @@ def test_the_count_filter_keeps_every_pair_within_the_limit(text, seed, n_edits)
     edited = mistyped(text, seed, n_edits)
     share = (n_edits + 0.01) / max(len(text), len(edited))
     assert screened([text, edited], [0, 1], share) == {(1, 0)} and may_be_near(text, edited, share)
+
+
+@settings(deadline=None)
+@given(st.text("abcdefg X😀", min_size=20, max_size=200), st.integers(0, 1000), st.integers(0, 10))
+def test_edits_flip_no_more_bits_of_a_sketch_than_are_allowed(text, seed, n_edits):
+    for longest in (210, 20_000):
+        one, other = (sketch(own, longest, 0.05) for own in (text, mistyped(text, seed, n_edits)))
+        assert np.bitwise_count(one ^ other).sum() <= most_flips(n_edits, longest)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab😀", max_size=30), st.text("ab😀", max_size=30), st.integers(0, 20))
+def test_nearness_turns_exactly_at_the_edit_distance(one, other, n_common_words):
+    one, other = (text[:10] + prose(0, n_common_words) + text[10:] for text in (one, other))
+    row = list(range(len(other) + 1))
+    for n, character in enumerate(one, 1):
+        above, row = row, [n]
+        for place, rival in enumerate(other):
+            row.append(min(above[place] + (character != rival), above[place + 1] + 1, row[-1] + 1))
+    for limit in (max(row[-1] - 1, 0), row[-1], row[-1] + 5):
+        assert is_near(one, other, (limit + 0.5) / max(len(one), len(other), 1)) == (row[-1] <= limit)
