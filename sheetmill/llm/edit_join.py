@@ -6,7 +6,8 @@
    which hold every pair that is still apart and may be a link.
 4. These are dealt into tiles of bounded size. A bucket's tiles meet two at a time, and only pairs that pass
    the count filter leave the task.
-5. One such pair is verified for each node, and then all the pairs that this has not connected.
+5. The likeliest such pair is verified for each node, and then all the pairs that this has not connected.
+   Pairs travel in bundles that hold each of their texts once.
 
 The count filter (Ukkonen, 1992) loses no link: an edit spoils at most q of a text's runs of q characters.
 """
@@ -15,14 +16,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm import signature_tree
-from sheetmill.llm.batches import map_slices, scrambled
+from sheetmill.llm.batches import from_lists, map_slices, offsets_of, owners_of, scrambled
 from sheetmill.llm.classes import with_component_ids, with_roots, with_strays
 from sheetmill.llm.columns import content_address, ids_and_texts
+from sheetmill.llm.edit_diagonals import near_pairs
 from sheetmill.llm.edit_fingerprints import MAX_EDIT_SHARE, fingerprint
 from sheetmill.llm.edit_sketches import suspect_groups
 from sheetmill.llm.words import gram_hashes
@@ -39,7 +40,8 @@ _NODE_WEIGHT = 256
 # Sketches are compared as they are, so a tile of them holds this many bytes in the place of a character.
 _SKETCH_BYTES_PER_CHARACTER = 32
 
-_CHARACTERS_PER_SLIDE = 64
+# For shorter texts, the count filter on a single pair costs more than the edit distance that it may spare.
+_CHARACTERS_WORTH_COUNTING = 1 << 16
 
 
 def edit_classes(
@@ -69,7 +71,7 @@ def edit_classes(
         unsettled = stage_for_now(suspect_groups(nodes, roots, max_share, tile_size * _SKETCH_BYTES_PER_CHARACTER))
         seats = _seats(stage_for_now(with_strays(unsettled, "bucket", "root")), tile_size)
         suspects = texts_of(unsettled)
-        pairs = stage_for_now(_screened(seats, suspects, max_share))
+        pairs = stage_for_now(_still_apart(_screened(seats, suspects, max_share), roots))
 
         roots = connected_components(_verified(_one_for_each_node(pairs), suspects, max_share).union(roots))
         more = _verified(_still_apart(pairs, roots), suspects, max_share)
@@ -80,7 +82,8 @@ def edit_classes(
 def plausible_pairs(tiles: pa.Table, max_share: float) -> pa.Table:
     """The pairs of ``node`` that neither the lengths nor the grams of their ``text`` rule out, as ``src`` > ``dst``.
 
-    The rows are of one ``tile`` or of two. If of two, each pair has a node from both.
+    The rows are of one ``tile`` or of two. If of two, each pair has a node from both. ``unshared`` counts the grams
+    of the longer text that the other lacks.
     """
     nodes, sides = tiles["node"].to_numpy(), tiles["tile"].to_numpy()
     grams = [_numbered_grams(text) for text in tiles["text"].to_pylist()]
@@ -92,11 +95,12 @@ def plausible_pairs(tiles: pa.Table, max_share: float) -> pa.Table:
 
     spoilt = GRAM_CHARACTERS * max_share
     least_percent = max(math.ceil(100 * (1 - spoilt) / (1 + spoilt)) - 1, 0)
-    a, b, _ = signature_tree.similar_leaves(trees[0], trees[-1], least_percent)
+    a, b, shared = signature_tree.similar_leaves(trees[0], trees[-1], least_percent)
     a, b = rows[0][a], rows[-1][b]
     fitting = np.abs(lengths[a] - lengths[b]) <= np.maximum(lengths[a], lengths[b]) * max_share
     one, other = nodes[a[fitting]], nodes[b[fitting]]
-    return pa.table({"src": np.maximum(one, other), "dst": np.minimum(one, other)})
+    unshared = (np.maximum(lengths[a], lengths[b]) - shared)[fitting]
+    return pa.table({"src": np.maximum(one, other), "dst": np.minimum(one, other), "unshared": unshared})
 
 
 def may_be_near(one: str, other: str, max_share: float) -> bool:
@@ -107,34 +111,8 @@ def may_be_near(one: str, other: str, max_share: float) -> bool:
 
 
 def is_near(one: str, other: str, max_share: float) -> bool:
-    """Whether the edit distance of two texts is at most ``max_share`` of the longer one.
-
-    For one more edit at a time, this finds how far each diagonal of the distance table can be followed
-    (Ukkonen, 1985). So the work grows with the square of the edits rather than of the texts.
-    """
-    limit, goal = int(max(len(one), len(other)) * max_share), len(other) - len(one)
-    if abs(goal) > limit:
-        return False
-    a, b = _windows(one, -1), _windows(other, -2)
-    furthest, middle = np.full(2 * limit + 3, -1), limit + 1
-    for edits in range(limit + 1):
-        # From the other diagonals, the edits that are left do not lead to the goal.
-        low, high = max(-edits, goal - limit + edits, -len(one)), min(edits, goal + limit - edits, len(other))
-        diagonals, before = np.arange(low, high + 1), furthest[middle + low - 1 : middle + high + 2]
-        rows = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-        rows = np.minimum(rows, np.minimum(len(one), len(other) - diagonals))
-        sliding = (a[:, 0][rows] == b[:, 0][rows + diagonals]).nonzero()[0]
-        while sliding.size:
-            places = rows[sliding]
-            unequal = a[places] != b[places + diagonals[sliding]]
-            unequal[:, -1] = True
-            steps = unequal.argmax(axis=1)
-            rows[sliding] = places + steps
-            sliding = sliding[steps == _CHARACTERS_PER_SLIDE - 1]
-        before[1:-1] = rows
-        if furthest[middle + goal] == len(one):
-            return True
-    return False
+    """Whether the edit distance of two texts is at most ``max_share`` of the longer one."""
+    return near_pairs(one + other, np.array([len(one), len(other)]), np.array([0]), np.array([1]), max_share).item()
 
 
 def _numbered_grams(text: str) -> np.ndarray:
@@ -144,13 +122,6 @@ def _numbered_grams(text: str) -> np.ndarray:
     return grams ^ scrambled(np.arange(len(grams)) - np.searchsorted(grams, grams))
 
 
-def _windows(text: str, padding: int) -> np.ndarray:
-    """A row of the next code points for each place in a text, and for its end."""
-    padded = np.full(len(text) + _CHARACTERS_PER_SLIDE, padding, np.int32)
-    padded[: len(text)] = np.frombuffer(text.encode("utf-32-le"), "<i4")
-    return sliding_window_view(padded, _CHARACTERS_PER_SLIDE)
-
-
 def _with_firsts(nodes: DataFrame, max_share: float) -> DataFrame:
     """Each node as ``src`` with the first of each of its buckets as ``dst``, unless their lengths rule out a link."""
     bands = nodes.select("node", "length", F.posexplode("bands"))
@@ -159,7 +130,7 @@ def _with_firsts(nodes: DataFrame, max_share: float) -> DataFrame:
     shared = entries.groupBy("bucket").agg(*summary).filter(F.col("first") < F.col("last")).drop("last")
     fitting = F.abs(F.col("length") - F.col("first_length")) <= F.greatest("length", "first_length") * max_share
     followers = look_up(entries, shared, ["bucket"]).filter((F.col("node") != F.col("first")) & fitting)
-    return followers.select(*named(src=F.col("node"), dst=F.col("first"))).distinct()
+    return followers.select(*named(src=F.col("node"), dst=F.col("first"), bundle=F.col("node"))).distinct()
 
 
 def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -179,39 +150,75 @@ def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _screened(seats: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame:
+    """Each plausible pair once, with one of the meetings that found it as its ``bundle``."""
+
     def screen(tiles: pa.Table) -> pa.Table:
-        return plausible_pairs(tiles, max_share)
+        pairs = plausible_pairs(tiles, max_share)
+        return pairs.append_column("bundle", pa.repeat(tiles["bundle"][0], len(pairs)))
 
-    filled = seats.join(nodes.select("node", "text"), "node")
-    return filled.groupBy("bucket", "meeting").applyInArrow(screen, "src long, dst long")
+    filled = seats.join(nodes.select("node", "text"), "node").withColumn("bundle", F.xxhash64("bucket", "meeting"))
+    meetings = _spread(filled, "bucket", "meeting").groupBy("bucket", "meeting")
+    pairs = meetings.applyInArrow(screen, "src long, dst long, unshared long, bundle long")
+    return pairs.groupBy("src", "dst").agg(*named(unshared=F.min("unshared"), bundle=F.min("bundle")))
 
 
 def _one_for_each_node(pairs: DataFrame) -> DataFrame:
-    downwards = pairs.groupBy("src").agg(F.min("dst").alias("dst"))
-    return downwards.unionByName(pairs.groupBy("dst").agg(F.max("src").alias("src")))
+    ends = pairs.withColumn("node", F.explode(F.array("src", "dst")))
+    likeliest = ends.groupBy("node").agg(F.min(F.struct("unshared", "src", "dst", "bundle")).alias("pair"))
+    return likeliest.select("pair.*").distinct()
 
 
 def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         pairs = with_roots(pairs.withColumn("node", F.col(end)), roots).withColumnRenamed("root", f"{end}_root")
-    return pairs.filter(F.col("src_root") != F.col("dst_root")).select("src", "dst")
+    return pairs.filter(F.col("src_root") != F.col("dst_root")).drop("node", "src_root", "dst_root")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, max_share: float) -> DataFrame:
-    """The pairs that are links. The count filter takes linear time, and spares most others the edit distance."""
-
-    def screen(batch: pa.RecordBatch) -> list:
-        texts = zip(batch["text"].to_pylist(), batch["other"].to_pylist())
-        linked = [may_be_near(*pair, max_share) and is_near(*pair, max_share) for pair in texts]
-        return batch.select(["src", "dst"]).filter(linked).columns
-
-    # A pair is a few bytes but much work, so the partitions must not be merged for being small.
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filled = (
-        pairs.distinct()
-        .join(nodes.select(*named(dst=F.col("node"), other=F.col("text"))), "dst")
-        .repartition(partitions, "src")
-        .join(nodes.select(F.col("node").alias("src"), "text"), "src")
-        .select("src", "dst", "text", "other")
+    """The pairs that are links."""
+
+    def verify(bundles: pa.RecordBatch) -> list:
+        return _links(bundles, max_share)
+
+    return map_slices(_bundled(pairs, nodes), verify, "src long, dst long")
+
+
+def _bundled(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A row for each ``bundle`` of pairs: its ``nodes``, their ``lengths`` and ``partners``, and all their ``text``."""
+    partner = F.when(F.col("node") == F.col("src"), F.col("dst"))
+    ends = pairs.withColumn("node", F.explode(F.array("src", "dst")))
+    members = ends.groupBy("bundle", "node").agg(F.collect_list(partner).alias("partners"))
+    member = F.struct("node", "partners", "text", F.length("text").alias("length"))
+    columns = named(
+        nodes=F.col("members.node"),
+        lengths=F.col("members.length"),
+        partners=F.col("members.partners"),
+        text=F.array_join("members.text", ""),
+    )
+    return (
+        _spread(members.join(nodes.select("node", "text"), "node"), "bundle")
+        .groupBy("bundle")
+        .agg(F.collect_list(member).alias("members"))
+        .select(*columns)
+        .sortWithinPartitions(F.array_max("lengths"))
     )
-    return map_slices(filled, screen, "src long, dst long")
+
+
+def _links(bundles: pa.RecordBatch, max_share: float) -> list:
+    text = "".join(bundles["text"].to_pylist())
+    (nodes, _), (lengths, _) = from_lists(bundles["nodes"]), from_lists(bundles["lengths"])
+    partners, counts = from_lists(bundles["partners"].flatten())
+    by_node, bounds = np.argsort(nodes), offsets_of(lengths)
+    a, b = owners_of(counts), by_node[np.searchsorted(nodes, partners, sorter=by_node)]
+
+    plausible = np.ones(len(a), bool)
+    for pair in np.flatnonzero(lengths[a] > _CHARACTERS_WORTH_COUNTING):
+        plausible[pair] = may_be_near(*(text[bounds[n] : bounds[n + 1]] for n in (a[pair], b[pair])), max_share)
+    a, b = a[plausible], b[plausible]
+    linked = near_pairs(text, lengths, a, b, max_share)
+    return [nodes[a[linked]], nodes[b[linked]]]
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys. These rows are few bytes but much work, so they must not be merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

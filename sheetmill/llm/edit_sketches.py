@@ -9,6 +9,7 @@ That work grows with the square of the shelf, but takes only a machine word for
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Every sketch counts as this many bytes more, which bounds the pairs in a tile of short texts.
 _SKETCH_WEIGHT = 256
 
+# The words that are compared in one go should fit a core's cache.
+_WORDS_PER_BLOCK = 1 << 16
+
 
 def suspect_groups(nodes: DataFrame, roots: DataFrame, max_share: float, tile_bytes: int) -> DataFrame:
     """Each ``node`` of each ``bucket``, with ``length`` and ``root``. Linked nodes of different roots share one."""
@@ -99,22 +103,45 @@ def _groups(tiles: pa.Table, max_share: float) -> pa.Table:
     tiles = tiles.sort_by("length")
     nodes, lengths, roots, sides = (tiles[name].to_numpy() for name in ("node", "length", "root", "tile"))
     sketches = np.frombuffer(b"".join(tiles["sketch"].to_pylist()), np.uint64).reshape(len(tiles), -1)
-    longest, one_tile = tiles["longest"][0].as_py(), sides.min() == sides.max()
     edits = (lengths * max_share).astype(np.int64)
-    firsts = np.searchsorted(lengths, lengths - edits)
+    firsts, allowed = np.searchsorted(lengths, lengths - edits), most_flips(edits, tiles["longest"][0].as_py())
+    at_home, both_sides = ~tiles["guest"].to_numpy(), np.unique(sides)
 
     labels = np.arange(len(tiles))
-    for row in np.flatnonzero(~tiles["guest"].to_numpy()):
-        shorter = slice(firsts[row], row)
-        wanted = (roots[shorter] != roots[row]) & (one_tile | (sides[shorter] != sides[row]))
-        others = firsts[row] + np.flatnonzero(wanted)
-        differences = sketches[others]
-        differences ^= sketches[row]
-        near = others[np.bitwise_count(differences).sum(axis=1, dtype=np.uint32) <= most_flips(edits[row], longest)]
-        if near.size:
-            labels[np.isin(labels, labels[near])] = labels[row]
+    for side, other_side in zip(both_sides, both_sides[::-1]):
+        rows, others = np.flatnonzero(at_home & (sides == side)), np.flatnonzero(sides == other_side)
+        for row, near in _near_rows(sketches, rows, others, firsts, allowed):
+            near = near[(roots[near] != roots[row]) & (labels[near] != labels[row])]
+            if near.size:
+                labels[np.isin(labels, labels[near])] = labels[row]
 
     buckets = np.zeros(len(tiles), np.int64)
     np.bitwise_xor.at(buckets, labels, scrambled(nodes).view(np.int64))
     members = pa.table({"bucket": buckets[labels], "node": nodes, "length": lengths, "root": roots})
     return members.filter(np.bincount(labels)[labels] > 1)
+
+
+def _near_rows(
+    sketches: np.ndarray, rows: np.ndarray, others: np.ndarray, firsts: np.ndarray, allowed: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the ``rows`` with those ``others``, from its first up to itself, that differ in few enough bits."""
+    words = np.ascontiguousarray(sketches[others].T)
+    count = max(_WORDS_PER_BLOCK // max(len(others), 1), 1)
+    for start in range(0, len(rows), count):
+        block = rows[start : start + count]
+        low, high = np.searchsorted(others, [firsts[block[0]], block[-1]])
+        shorter = others[low:high]
+        near = _differing_bits(sketches[block].T, words[:, low:high]) <= allowed[block, None]
+        near &= (firsts[block, None] <= shorter) & (shorter < block[:, None])
+        for place in np.flatnonzero(near.any(axis=1)):
+            yield block[place], shorter[near[place]]
+
+
+def _differing_bits(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Hamming distance from each column of words to each other one."""
+    shape = (some.shape[1], others.shape[1])
+    total = np.zeros(shape, np.min_scalar_type(64 * len(some)))
+    differences, counts = np.empty(shape, np.uint64), np.empty(shape, np.uint8)
+    for own, other in zip(some[:, :, None], others):
+        total += np.bitwise_count(np.bitwise_xor(own, other, out=differences), out=counts)
+    return total

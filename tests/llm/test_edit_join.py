@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetmill.llm import edit_join
+from sheetmill.llm.edit_diagonals import near_pairs
 from sheetmill.llm.edit_join import CHARACTERS_PER_TILE, edit_classes, is_near, may_be_near, plausible_pairs
 from sheetmill.llm.edit_sketches import most_flips, sketch
 from tests.llm.corpus import ODD_ROWS, bag, documents, mistyped, prose, smallest_reachable
@@ -107,3 +108,27 @@ def test_nearness_turns_exactly_at_the_edit_distance(one, other, n_common_words)
             row.append(min(above[place] + (character != rival), above[place + 1] + 1, row[-1] + 1))
     for limit in (max(row[-1] - 1, 0), row[-1], row[-1] + 5):
         assert is_near(one, other, (limit + 0.5) / max(len(one), len(other), 1)) == (row[-1] <= limit)
+
+
+@pytest.mark.parametrize("alphabet", [0, 300, 70_000])
+def test_pairs_that_go_in_step_each_keep_their_own_limit(spark, alphabet):
+    # The typos and the run of rare characters are made up for the test.
+    originals = [prose(0, 5), prose(0, 50), prose(0, 55), "ab" * 200]
+    texts = ["", *(mistyped(text, copy, 2 * copy) for text in originals for copy in range(10))]
+    pairs = [(i, j, a, b) for (i, a), (j, b) in combinations(enumerate(texts), 2)]
+    near = 20 * F.levenshtein("a", "b") <= F.greatest(F.length("a"), F.length("b"))
+    wanted = bag(spark.createDataFrame(pairs, "i int, j int, a string, b string").filter(near), "i", "j")
+
+    texts.append("".join(chr(0x10000 + n) for n in range(alphabet)))
+    a, b = np.array([pair[:2] for pair in pairs]).T
+    linked = near_pairs("".join(texts), np.array([len(text) for text in texts]), a, b, 0.05)
+    assert wanted and Counter(zip(a[linked], b[linked])) == wanted
+
+
+def test_a_text_is_sent_to_verification_once_for_all_its_pairs_in_a_bundle(spark):
+    texts = [prose(n, 20) for n in range(30)]
+    nodes = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    pairs = spark.createDataFrame(list(combinations(range(30), 2)), "dst long, src long").withColumn("bundle", F.lit(0))
+    (bundle,) = edit_join._bundled(pairs, nodes).collect()
+    assert bundle.text == "".join(texts[node] for node in bundle.nodes)
+    assert sorted(zip(bundle.nodes, map(sorted, bundle.partners))) == [(n, list(range(n))) for n in range(30)]
