@@ -1,4 +1,7 @@
-"""Fill the bronze store, and look at the files that the raw store's write log holds."""
+"""Fill the bronze store, and look at the files that the raw store's write log holds.
+
+What is decoded is staged, because only then do the files reach Python in small batches whatever the caller's action.
+"""
 
 from functools import partial
 
@@ -120,7 +123,7 @@ def sheet_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 def sheet_at_index(spark: SparkSession, data_dir: str, *, sheet_idx: int = 0) -> DataFrame:
     """Read the sheet at one position of every stored workbook as a grid, leaving the others packed."""
     decoded = workbooks.decode_workbooks(_files(spark, data_dir), sheet_idx=sheet_idx)
-    return workbooks.grid_rows(decoded).select(*FILE_KEY, "row_idx", "sheet_name", "cells")
+    return stage(workbooks.grid_rows(decoded).select(*FILE_KEY, "row_idx", "sheet_name", "cells"))
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:

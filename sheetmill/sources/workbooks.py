@@ -74,7 +74,9 @@ def _expand_files(files: DataFrame, rows_of: Callable[..., Iterable[tuple]], col
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried, given = batch.drop_columns(arguments), batch.select(arguments).to_pylist()
+            carried, taken = batch.drop_columns(arguments), batch.select(arguments)
+            # A batch may hold thousands of files, so only the one in hand is copied out of it.
+            given = (taken.slice(n, 1).to_pylist()[0] for n in range(len(batch)))
             rows = ((n, *row) for n, file in enumerate(given) for row in rows_of(**file))
             for chunk in batched(rows, _ROWS_PER_BATCH):
                 owners, *values = zip(*chunk)
