@@ -128,7 +128,7 @@ def sheet_at_index(spark: SparkSession, data_dir: str, *, sheet_idx: int = 0) ->
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored files and sheets that cannot be decoded, with the reason."""
-    return workbooks.decode_failures(workbooks.decode_workbooks(_files(spark, data_dir), width=0))
+    return stage(workbooks.decode_failures(workbooks.decode_workbooks(_files(spark, data_dir), width=0)))
 
 
 def _logged_objects(spark: SparkSession, data_dir: str) -> DataFrame:
