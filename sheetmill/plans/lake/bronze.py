@@ -50,7 +50,7 @@ def misfiled_workbooks(
 ) -> DataFrame:
     """Find the crawled workbooks that would be stored under another month than their own headings name."""
     crawled = objects.balanced_for_decoding(stage(Crawl(spark, data_dir, stop_marker, months).objects()))
-    return editions.misfiled(workbooks.grid_rows(workbooks.decode_workbooks(crawled)))
+    return stage(editions.misfiled(workbooks.grid_rows(workbooks.decode_workbooks(crawled))))
 
 
 def bronze_sink(spark: SparkSession, data_dir: str, *, bronze_dir: str | None = None) -> DataFrame:
@@ -103,13 +103,13 @@ def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open every stored file and tell which are readable workbooks."""
     opened = workbooks.open_workbooks(_files(spark, data_dir).withColumn("sha256", objects.fingerprint()["sha256"]))
-    return opened.select(*FILE_KEY, "status", F.array_size("sheet_names").alias("sheets"), "sha256")
+    return stage(opened).select(*FILE_KEY, "status", F.array_size("sheet_names").alias("sheets"), "sha256")
 
 
 def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sheet names of every stored workbook, in workbook order."""
     opened = workbooks.open_workbooks(_files(spark, data_dir))
-    return opened.select(*FILE_KEY, F.posexplode("sheet_names").alias("sheet_idx", "sheet_name"))
+    return stage(opened).select(*FILE_KEY, F.posexplode("sheet_names").alias("sheet_idx", "sheet_name"))
 
 
 def sheet_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

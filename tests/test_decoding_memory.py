@@ -31,7 +31,7 @@ def test_only_the_file_in_hand_is_copied_out_of_its_batch(large_files, monkeypat
         tracemalloc.stop()
 
 
-@pytest.mark.parametrize("job", [bronze.sheet_at_index, bronze.reject_log])
+@pytest.mark.parametrize("job", [bronze.sheet_at_index, bronze.reject_log, bronze.sheet_catalog, bronze.workbook_scan])
 def test_files_reach_the_decoder_in_small_batches(spark, large_files, monkeypatch, job):
     seen, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
     map_in_arrow = type(large_files).mapInArrow
