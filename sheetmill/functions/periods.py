@@ -26,6 +26,9 @@ MONTH_TOKENS = {
 _YEAR_SUFFIX_LENGTH = len("năm 2025")
 _MONTH_AND_YEAR = r"(?iu)th[aá]\p{M}*ng\s*(0?[1-9]|1[0-2])/([0-9]{4})"
 
+# No text without this sign is a heading that names a period.
+HEADING_SIGN = "/"
+
 
 def is_report_title(title: Column | str) -> Column:
     """Whether a post's title is that of a report, whatever its case, accents and punctuation."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import addresses
+from sheetmill.functions.periods import HEADING_SIGN
 from sheetmill.operators import editions, grid, objects, reports
 from sheetmill.operators.reports import MonthSource
 from sheetmill.plans.crawl.discovery import STOP_MARKER, Crawl
@@ -50,7 +51,8 @@ def misfiled_workbooks(
 ) -> DataFrame:
     """Find the crawled workbooks that would be stored under another month than their own headings name."""
     crawled = objects.balanced_for_decoding(stage(Crawl(spark, data_dir, stop_marker, months).objects()))
-    return stage(editions.misfiled(workbooks.grid_rows(workbooks.decode_workbooks(crawled))))
+    decoded = workbooks.decode_workbooks(crawled, containing=HEADING_SIGN)
+    return stage(editions.misfiled(workbooks.grid_rows(decoded)))
 
 
 def bronze_sink(spark: SparkSession, data_dir: str, *, bronze_dir: str | None = None) -> DataFrame:

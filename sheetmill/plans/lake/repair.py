@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill.functions.addresses import bronze_key, path_period
+from sheetmill.functions.periods import HEADING_SIGN
 from sheetmill.operators import editions, objects
 from sheetmill.operators.relational import broadcast_if_small, look_up, named
 from sheetmill.plans.lake.silver import pages_to_silver
@@ -68,7 +69,7 @@ class Repair:
 
     def _misfiled(self) -> DataFrame:
         files = objects.balanced_for_decoding(self.bronze.report_files().select(*FILE_KEY, *REPORT_PERIOD, "content"))
-        return editions.misfiled(workbooks.grid_rows(workbooks.decode_workbooks(files)))
+        return editions.misfiled(workbooks.grid_rows(workbooks.decode_workbooks(files, containing=HEADING_SIGN)))
 
     def _leaving(self) -> DataFrame:
         return self.plan.read().filter(F.col("action") != "kept")

@@ -38,7 +38,12 @@ def open_workbooks(files: DataFrame) -> DataFrame:
 
 
 def decode_workbooks(
-    files: DataFrame, *, sheet_idx: int | None = None, name_keys: Column | None = None, width: int = xlsx.MAX_COLS
+    files: DataFrame,
+    *,
+    sheet_idx: int | None = None,
+    name_keys: Column | None = None,
+    width: int = xlsx.MAX_COLS,
+    containing: str | None = None,
 ) -> DataFrame:
     """Decode files into one row per sheet row, up to each sheet's last row with a cell.
 
@@ -49,10 +54,11 @@ def decode_workbooks(
 
     Spark cannot push filters into Python, so the caller says what it needs: only the sheet at
     ``sheet_idx``, only sheets whose name has a key that matches the file's pattern ``name_keys``, and
-    only the first ``width`` columns. Other sheets are not even unpacked.
+    only the first ``width`` columns. Other sheets are not even unpacked. With ``containing``, all cells but the
+    texts that hold it are blank, and other rows are neither given nor checked for lost cells.
     """
     columns = f"status string, detail string, sheet_idx int, sheet_name string, row_idx int, cells {CELLS}"
-    decode = partial(_decode, only_sheet=sheet_idx, width=width)
+    decode = partial(_decode, only_sheet=sheet_idx, width=width, containing=containing)
     return _expand_files(files, decode, columns, name_keys=F.lit("") if name_keys is None else name_keys)
 
 
@@ -104,14 +110,16 @@ def _describe(content: bytes | None) -> Iterator[tuple]:
     yield status, detail, book.sheet_names if book else None
 
 
-def _decode(content: bytes | None, name_keys: str, only_sheet: int | None, width: int) -> Iterator[tuple]:
+def _decode(
+    content: bytes | None, name_keys: str, only_sheet: int | None, width: int, containing: str | None
+) -> Iterator[tuple]:
     book, status, detail = _open(content)
     yield status, detail, None, None, None, None
     for sheet_idx, name in enumerate(book.sheet_names if book else ()):
         if only_sheet not in (None, sheet_idx) or not re.match(name_keys, _name_key(name)):
             continue
         try:
-            rows, lost = book.sheet(sheet_idx)
+            rows, lost = book.sheet(sheet_idx, containing)
         except Exception as error:
             yield "damaged_sheet", _damage(error), sheet_idx, name, None, None
             continue
@@ -119,7 +127,7 @@ def _decode(content: bytes | None, name_keys: str, only_sheet: int | None, width
             yield "lost_cells", f"{lost} cells have an impossible value or address", sheet_idx, name, None, None
         next_row = 0
         for filled_row, cells in rows:
-            for row_idx in range(next_row, filled_row + 1):
+            for row_idx in range(filled_row if containing else next_row, filled_row + 1):
                 yield "ok", None, sheet_idx, name, row_idx, cells[:width] if row_idx == filled_row else []
             next_row = filled_row + 1
 

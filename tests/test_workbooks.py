@@ -139,6 +139,24 @@ def test_blank_rows_are_kept_up_to_the_last_cell_even_if_that_is_cut_off(spark):
     assert pick(rows, "row_idx", "cells.num") == [(0, []), (1, [None, 5]), (2, []), (3, [None, None])]
 
 
+def test_a_search_for_texts_gives_only_those_that_the_whole_grid_has(spark):
+    heading = '<row r="1"><c t="s"><v>-1</v></c><c t="str"><v>tháng 3_x002F_2025</v></c></row>'
+    stored = xlsx_from_xml(
+        ("escaped", heading),
+        ("shared", '<row><c t="s"><v>0</v></c></row>'),
+        ("overwritten", heading + '<row r="1"><c r="B1"><v>7</v></c></row>'),
+        ("cut", heading + "<row>"),
+        sharedStrings=f'<sst xmlns="{MAIN}"><si><r><t>4</t></r><r><t>/2025</t></r></si></sst>',
+    )
+    long = xlsx(("long", [["Gạo", 1]] * 500 + [["Ước", 2, "5/2025"], ["Than", 3]]))
+    rows = workbooks.grid_rows(workbooks.decode_workbooks(files(spark, a=stored, b=long), containing="/"))
+    assert pick(rows, "sheet_name", "row_idx", "cells.text") == [
+        ("escaped", 0, [None, "tháng 3/2025"]),
+        ("long", 500, [None, None, "5/2025"]),
+        ("shared", 0, ["4/2025"]),
+    ]
+
+
 def test_file_tree_returns_files_of_any_name_and_depth(spark, tmp_path):
     names = ["2025/3/_a.xlsx", "2025/3/.b", "2025/3/Số liệu [mới] {1}*%20:?#.xlsx.gz", "2025/3/x/y/z/deep", "shallow"]
     stored = [(archive, f"{PREFIX}/{name}", name.encode() * (archive > 0)) for archive in (-1, 7) for name in names]
